@@ -11,6 +11,7 @@ rows. A second pass replays the fitted steps on the rows that have gaps.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,39 +25,37 @@ from pricewright.functions.sql import chain, quote
 from pricewright.operators.cells import column_statistics, name_columns
 from pricewright.operators.columns import require_columns, with_expressions
 from pricewright.operators.gap_patterns import MAX_COLLECTED_BYTES, Step, pattern_products
-from pricewright.operators.least_squares import inverse_root
+from pricewright.operators.least_squares import least_squares_weights
 from pricewright.runtime.blocks import double_array, from_matrix, to_matrix
 from pricewright.runtime.stage import Fittable, Fitted
 
 # A predictor whose variance is below this share of its mean square is constant but for rounding.
 _CONSTANT_SHARE = 1e-12
+# Without a slight ridge, weights drawn for nearly collinear columns, such as a total and its parts, explode.
+_RIDGE = 1e-3
 
 
 def _regress(products: np.ndarray, target: int, random: np.random.Generator | None) -> Step:
-    """Fit one column on the others from cross-products whose last row and column belong to the constant 1.
-
-    With ``random``, the weights and the noise level are a draw from their posterior distribution.
-    """
+    """Fit one column on the others from cross-products whose last row and column belong to the constant 1."""
     n_rows = products[-1, -1]
     mean = products[-1, :-1] / n_rows
     covariance = products[:-1, :-1] / n_rows - np.outer(mean, mean)
-    varies = np.diag(covariance) > _CONSTANT_SHARE * np.diag(products)[:-1] / n_rows
-    varies[target] = False
-    root = inverse_root(covariance * np.outer(varies, varies))
-    coordinates = root.T @ covariance[target]
-    noise_std = 0.0
-    if random is not None:
-        residual_sum = n_rows * max(covariance[target, target] - coordinates @ coordinates, 0.0)
-        noise_std = float(np.sqrt(residual_sum / random.chisquare(max(n_rows - len(coordinates) - 1, 1))))
-        coordinates = coordinates + root.T @ _correlated_noise(covariance, random) * noise_std / np.sqrt(n_rows)
-    weights = root @ coordinates
-    return Step(target, np.append(weights, mean[target] - weights @ mean), noise_std)
-
-
-def _correlated_noise(covariance: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """A normal draw with this covariance. The symmetric root does not depend on eigenvectors' signs."""
-    variances, directions = np.linalg.eigh(covariance)
-    return directions @ (np.sqrt(variances.clip(min=0)) * (directions.T @ random.standard_normal(len(covariance))))
+    predictors = np.diag(covariance) > _CONSTANT_SHARE * np.diag(products)[:-1] / n_rows
+    predictors[target] = False
+    among, with_target = covariance[np.ix_(predictors, predictors)], covariance[target, predictors]
+
+    weights, level, noise_std = np.zeros(len(mean)), mean[target], 0.0
+    if random is None:
+        weights[predictors] = least_squares_weights(among, with_target)
+    else:
+        # The noise level, the weights and the level are drawn from their posterior distribution.
+        root = np.linalg.cholesky(among + _RIDGE * np.diag(np.diag(among)))
+        explained = np.linalg.solve(root, with_target)
+        residual_sum = n_rows * max(covariance[target, target] - explained @ explained, 0.0)
+        noise_std = math.sqrt(residual_sum / random.chisquare(max(n_rows - len(explained) - 1, 1)))
+        errors = random.normal(scale=noise_std / math.sqrt(n_rows), size=len(explained) + 1)
+        weights[predictors], level = np.linalg.solve(root.T, explained + errors[1:]), level + errors[0]
+    return Step(target, np.append(weights, level - weights @ mean), noise_std)
 
 
 def _row_noise(row_seeds: np.ndarray, step_no: int) -> np.ndarray:

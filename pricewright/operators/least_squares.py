@@ -16,20 +16,15 @@ def _correlations(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     return varying, std, covariance[np.ix_(varying, varying)] / np.outer(std, std)
 
 
-def inverse_root(covariance: np.ndarray) -> np.ndarray:
-    """A matrix R for which R R' is a generalised inverse, whatever the columns' scales. Constant columns get 0."""
+def least_squares_weights(covariance: np.ndarray, with_label: np.ndarray) -> np.ndarray:
+    """Weights of least squared error, on any scales. Collinear features share theirs, and constant ones get 0."""
     varying, std, correlation = _correlations(covariance)
     variances, directions = np.linalg.eigh(correlation)
     kept = variances > _RANK_TOLERANCE * variances.max(initial=0)
-    root = np.zeros((len(covariance), kept.sum()))
-    root[varying] = directions[:, kept] / np.sqrt(variances[kept]) / std[:, None]
-    return root
-
-
-def least_squares_weights(covariance: np.ndarray, with_label: np.ndarray) -> np.ndarray:
-    """Weights of least squared error. Collinear features share their weight, and constant ones get 0."""
-    root = inverse_root(covariance)
-    return root @ (root.T @ with_label)
+    along = (with_label[varying] / std) @ directions[:, kept] / variances[kept]
+    weights = np.zeros(len(covariance))
+    weights[varying] = directions[:, kept] @ along / std
+    return weights
 
 
 def penalized_weights(
