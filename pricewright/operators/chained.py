@@ -31,8 +31,8 @@ from pricewright.runtime.stage import Fittable, Fitted
 
 # A predictor whose variance is below this share of its mean square is constant but for rounding.
 _CONSTANT_SHARE = 1e-12
-# Without a slight ridge, weights drawn for nearly collinear columns, such as a total and its parts, explode.
-_RIDGE = 1e-3
+# A slight ridge keeps the weights' posterior proper for collinear columns, such as a total and its parts.
+_RIDGE = 1e-4
 
 
 def _regress(products: np.ndarray, target: int, random: np.random.Generator | None) -> Step:

@@ -257,9 +257,13 @@ def test_chained_draws_vary_in_the_gaps_only(run, data_dir):
     copies = run("impute_chained_draws", "draw_no", "house_id")[list(MEASURES)].to_numpy().reshape(10, *observed.shape)
     gaps, frontage = np.isnan(observed), MEASURES.index("lot_frontage")
     assert np.isfinite(copies).all() and (copies[:, ~gaps] == observed[~gaps]).all()
-    drawn, known = copies[:, gaps[:, frontage], frontage], observed[~gaps[:, frontage], frontage]
-    assert drawn.std(axis=0).min() > 0
-    assert_allclose([drawn.mean(), drawn.std()], [known.mean(), known.std()], rtol=0.15)
+
+    completed, missing = pd.DataFrame(copies.mean(axis=0)), gaps[:, frontage]
+    known, others = completed[frontage][~missing], completed.drop(columns=frontage)
+    predict = least_squares(others[~missing], known)
+    noise = (copies[:, missing, frontage] - predict(others[missing]).to_numpy()) / rms(predict(others[~missing]) - known)
+    assert noise.std(axis=0).min() > 0
+    assert_allclose([noise.mean(), noise.std()], [0, 1], atol=0.1)
 
 
 def test_approximate_medians_lie_in_the_middle(run, houses, data_dir):
