@@ -15,6 +15,7 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 
 WHOLE_NUMBER = r"[+-]?+[0-9]{1,18}+"
 DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+INFINITE_NUMBER = r"[+-]?+(?i:infinity|inf)"
 MISSING_MARK = "|".join(map(re.escape, MISSING_MARKS))
 ANY_FIELD = r'(?:"[^"]*+")++|[^",]*+'
 
@@ -64,9 +65,9 @@ def split_fields(line: str) -> str:
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def narrowest_type(field: str) -> str:
+def narrowest_type(field: str, double_pattern: str = DECIMAL_NUMBER) -> str:
     """Position in ``INFERRED_TYPES`` of the first type that holds a field. A gap takes a double."""
     return (
         f"CASE WHEN {field} IS NULL THEN 1 WHEN {matches(field, WHOLE_NUMBER)} THEN 0 "
-        f"WHEN {matches(field, DECIMAL_NUMBER)} THEN 1 ELSE 2 END"
+        f"WHEN {matches(field, double_pattern)} THEN 1 ELSE 2 END"
     )

@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from numbers import Integral, Real
 
 _PLAIN_TEXT = re.compile(r"[\w .,()&/#=*+-]*", re.ASCII)
@@ -42,12 +43,16 @@ def pick(values: Iterable, position: str) -> str:
     return f"{array_of(map(literal, values))}[{position}]"
 
 
-def map_lookup(mapping: dict, key: str) -> str:
-    """The value that a small constant map holds for ``key``, or null."""
+def _map_of(mapping: Mapping) -> str:
+    values = (_map_of(value) if isinstance(value, Mapping) else literal(value) for value in mapping.values())
+    return f"map({', '.join(f'{literal(key)}, {value}' for key, value in zip(mapping, values))})"
+
+
+def map_lookup(mapping: Mapping, *keys: str) -> str:
+    """The value that a small constant map, nested once per further key, holds for the keys; or null."""
     if not mapping:
         return "NULL"
-    entries = ", ".join(f"{literal(source)}, {literal(target)}" for source, target in mapping.items())
-    return f"try_element_at(map({entries}), {key})"
+    return reduce(lambda found, key: f"try_element_at({found}, {key})", keys, _map_of(mapping))
 
 
 def is_in(expression: str, values: Iterable) -> str:
@@ -55,6 +60,11 @@ def is_in(expression: str, values: Iterable) -> str:
     return f"({expression} IN ({listed}))" if listed else "false"
 
 
+def or_fail(result: str, source: str, problem: str) -> str:
+    """``result``, or an error that shows the problem and the value if a present ``source`` has none."""
+    return f"IF({source} IS NULL, NULL, coalesce({result}, raise_error(concat({literal(problem)}, {source}))))"
+
+
 def chain(operator: str, terms: Sequence[str]) -> str:
     """Terms joined by an associative operator, as a balanced tree so that long chains stay shallow."""
     if len(terms) == 1:

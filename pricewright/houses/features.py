@@ -1,30 +1,40 @@
 """From raw houses to numeric features, with everything that is learned taken from the training rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from pricewright.houses.fields import AMOUNTS, FLAGS, derive_fields
-from pricewright.houses.indices import INDICES, index_estimators
-from pricewright.houses.schema import CODES, EXTRAS, GRADES, MEASURES, NOMINALS, STANDARD_RANKS
+from pricewright.houses.indices import INDICES, index_estimators, with_period
+from pricewright.houses.schema import CODES, EXTRAS, GRADES, KEY, MEASURES, NOMINALS, OFFSET, PRICE, STANDARD_RANKS
+from pricewright.learners.validation import PREDICTION
+from pricewright.operators.cells import ColumnStatistics
 from pricewright.operators.columns import CATEGORICAL, CONTINUOUS, ORDINAL, PASS_THROUGH
 from pricewright.operators.encode import OneHot
-from pricewright.operators.impute import ImputerModel
+from pricewright.operators.impute import fill_with_medians
+from pricewright.operators.quantiles import MEDIAN, summarize_columns, summarize_without_each_group
 from pricewright.operators.ratio_index import RatioIndexModel
 from pricewright.operators.recipes import PLAIN, Operand, Recipe, RecipeFeatures, RecipeModel, form_recipes, source_columns
 from pricewright.operators.recode import RankMaps
-from pricewright.runtime.execution import concurrently
+from pricewright.operators.splits import Folds
+from pricewright.operators.targets import LABEL_NAMES
+from pricewright.runtime.execution import concurrently, concurrently_by_name
 from pricewright.runtime.stage import Fittable, Fitted
 
 NUMERIC_OPERANDS = (*MEASURES, *AMOUNTS, *INDICES, *GRADES, *FLAGS)
 CATEGORIES = (*CODES, *NOMINALS, "season")
 
+_RESERVED_NAMES = (KEY, PRICE, OFFSET, PREDICTION, *LABEL_NAMES)
 
-def check_operands(recipes: Sequence[Recipe]) -> None:
+
+def check_recipes(recipes: Sequence[Recipe]) -> None:
     """Refuse, by name, any operand that is not a measure, grade, derived field or indicator of a category."""
+    if clashes := [recipe.name for recipe in recipes if recipe.name.lower() in _RESERVED_NAMES]:
+        raise ValueError(f"Recipes may not be named: {', '.join(clashes)}")
     operands = [operand for recipe in recipes for operand in recipe.operands]
     unknown = [o.name for o in operands if o.column not in (NUMERIC_OPERANDS if o.level is None else CATEGORIES)]
     if unknown:
@@ -63,7 +73,7 @@ def recipe_roles(model: RecipeModel) -> dict[str, str]:
 
 @dataclass
 class HouseFeaturesModel(Fitted):
-    """Cleans houses, derives their fields, attaches the price indices, fills gaps and computes the recipes.
+    """Attaches the price indices to houses, cleans them, derives their fields, fills gaps and computes the recipes.
 
     A house's features never depend on the other rows of its table.
     """
@@ -71,7 +81,7 @@ class HouseFeaturesModel(Fitted):
     rank_maps: RankMaps
     time_grain: str
     indices: Sequence[RatioIndexModel]
-    imputer: ImputerModel
+    medians: dict[str, float]
     recipes: RecipeModel
 
     @property
@@ -80,8 +90,7 @@ class HouseFeaturesModel(Fitted):
 
     def operands(self, houses: DataFrame) -> DataFrame:
         """The complete, numeric fields that the recipes are computed from."""
-        fields = derive_fields(houses, self.rank_maps, self.time_grain)
-        return PipelineModel([*self.indices, self.imputer]).transform(fields)
+        return derive_fields(_with_indices(houses, self.time_grain, self.indices), self.rank_maps, self.medians)
 
     def select(self, houses: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns followed by the features."""
@@ -91,6 +100,22 @@ class HouseFeaturesModel(Fitted):
         return self.recipes.transform(self.operands(houses))
 
 
+def _with_indices(houses: DataFrame, time_grain: str, indices: Sequence[RatioIndexModel]) -> DataFrame:
+    return PipelineModel(indices).transform(with_period(houses, time_grain)).drop("period_no")
+
+
+def fold_column(name: str, fold_no: int) -> str:
+    """The column of ``FoldPreparations.fields`` that holds a field as learned without one fold."""
+    return f"{name}_without_{fold_no}" if name in INDICES else name
+
+
+class FoldPreparations(NamedTuple):
+    """The model learned without each fold, and the sales' unfilled fields with the indices of all of them."""
+
+    models: dict[int, HouseFeaturesModel]
+    fields: DataFrame
+
+
 @dataclass
 class HouseFeatures(Fittable):
     """Learns indices, medians and scaling from past sales, for just the fields that the recipes use.
@@ -105,20 +130,57 @@ class HouseFeatures(Fittable):
     time_grain: str = "season"
     log_extras: bool = True
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        check_recipes(self.recipes or [])
+
+    @property
+    def _numbers(self) -> Sequence[str]:
+        """The numeric fields in use."""
+        used = NUMERIC_OPERANDS if self.recipes is None else source_columns(self.recipes)
+        return [name for name in used if name in NUMERIC_OPERANDS]
+
+    def _fit_indices(self, sales: DataFrame) -> list[RatioIndexModel]:
+        keyed = with_period(sales, self.time_grain)
+        return concurrently(sales.sparkSession, [partial(index.fit, keyed) for index in index_estimators(self._numbers)])
+
+    def _list_recipes(self, sales: DataFrame) -> Sequence[Recipe]:
+        if self.recipes is not None:
+            return self.recipes
+        return all_recipes(OneHot(CATEGORIES).fit(derive_fields(sales, self.rank_maps)).levels, self.log_extras)
+
+    def _finish(
+        self,
+        sales: DataFrame,
+        recipes: Sequence[Recipe],
+        indices: Sequence[RatioIndexModel],
+        statistics: Mapping[str, ColumnStatistics],
+    ) -> HouseFeaturesModel:
+        medians, once_filled = fill_with_medians(statistics)
+        operands = derive_fields(_with_indices(sales, self.time_grain, indices), self.rank_maps, medians)
+        recipe_model = RecipeFeatures(recipes, strict=self.recipes is None, known=once_filled).fit(operands)
+        return HouseFeaturesModel(self.rank_maps, self.time_grain, indices, medians, recipe_model)
+
     def _fit(self, sales: DataFrame) -> HouseFeaturesModel:
-        is_listed = self.recipes is not None
-        if is_listed:
-            check_operands(self.recipes)
-        used = source_columns(self.recipes) if is_listed else NUMERIC_OPERANDS
-        fields = derive_fields(sales, self.rank_maps, self.time_grain)
-
-        wanted = [index for index in index_estimators(self.time_grain) if index.name in used]
-
-        def list_recipes() -> Sequence[Recipe]:
-            return self.recipes if is_listed else all_recipes(OneHot(CATEGORIES).fit(fields).levels, self.log_extras)
-
-        recipes, *indices = concurrently(sales.sparkSession, [list_recipes, *(partial(i.fit, fields) for i in wanted)])
-        indexed = PipelineModel(indices).transform(fields)
-        imputer, statistics = ImputerModel.of_medians(indexed, [name for name in used if name in NUMERIC_OPERANDS])
-        recipe_model = RecipeFeatures(recipes, strict=not is_listed, known=statistics).fit(imputer.transform(indexed))
-        return HouseFeaturesModel(self.rank_maps, self.time_grain, indices, imputer, recipe_model)
+        def measure() -> tuple[list[RatioIndexModel], dict[str, ColumnStatistics]]:
+            indices = self._fit_indices(sales)
+            fields = derive_fields(_with_indices(sales, self.time_grain, indices), self.rank_maps)
+            return indices, summarize_columns(fields, self._numbers, MEDIAN)
+
+        recipes, measured = concurrently(sales.sparkSession, [partial(self._list_recipes, sales), measure])
+        return self._finish(sales, recipes, *measured)
+
+    def fit_without_each_fold(self, sales: DataFrame, folds: Folds) -> FoldPreparations:
+        """The same models as one ``fit`` per fold on the other folds, but sharing the pass over the wide rows."""
+        spark, training = sales.sparkSession, {fold_no: folds.split(sales, fold_no)[0] for fold_no in folds.numbers}
+        indices = concurrently_by_name(spark, lambda _, rows: self._fit_indices(rows), training)
+        renamed = [replace(index, name=fold_column(index.name, n)) for n in folds.numbers for index in indices[n]]
+        fields = derive_fields(_with_indices(sales, self.time_grain, renamed), self.rank_maps)
+        columns = list(dict.fromkeys(fold_column(name, fold_no) for name in self._numbers for fold_no in folds.numbers))
+        statistics = summarize_without_each_group(fields, columns, MEDIAN, folds.fold_no)
+
+        def finish(fold_no: int, rows: DataFrame) -> HouseFeaturesModel:
+            of_fold = {name: statistics[fold_no][fold_column(name, fold_no)] for name in self._numbers}
+            return self._finish(rows, self._list_recipes(rows), indices[fold_no], of_fold)
+
+        return FoldPreparations(concurrently_by_name(spark, finish, training), fields)

@@ -1,9 +1,11 @@
 """Row-by-row rules for houses: which values are valid, and the fields derived from them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from pricewright.functions.numeric import INFINITY, clip_at_zero, finite, non_negative
-from pricewright.functions.sql import chain
+from pricewright.functions.sql import chain, literal
 from pricewright.houses.schema import CODES, EXTRAS, GRADES, MEASURES, MEASURES_AND_YEARS, OPTIONAL_GRADES, PRICE
 from pricewright.operators.columns import require_columns, with_expressions
 from pricewright.operators.recode import RankMaps, rank_of
@@ -29,45 +31,49 @@ NO_GARAGE = "0"
 
 
 def _age(year: str) -> str:
-    return clip_at_zero(f"double(yr_sold - {year})")
+    return clip_at_zero(f"double({{yr_sold}} - {{{year}}})")
 
 
-_TOTAL_SQF = "(total_bsmt_sf + gr_liv_area)"
+# In the formulas of the derived fields, a name in braces stands for that column once cleaned.
+_TOTAL_SQF = "({total_bsmt_sf} + {gr_liv_area})"
 _GARAGE_AGE_INVERSE = f"(1D / (1D + {_age('garage_yr_blt')}))"
 
 AMOUNTS = {
-    "total_sqf": _TOTAL_SQF,
-    "sqf_per_room": f"try_divide({_TOTAL_SQF}, tot_rms_abv_grd)",
+    "total_sqf": finite(_TOTAL_SQF),
+    "sqf_per_room": finite(f"try_divide({_TOTAL_SQF}, {{tot_rms_abv_grd}})"),
     "house_age": _age("year_built"),
     "remodel_age": _age("year_remod_add"),
     "garage_age_inv": _GARAGE_AGE_INVERSE,
-    "garage_idx": f"{_GARAGE_AGE_INVERSE} * garage_finish * garage_cars",
-    "prch_sq": chain("+", [f"coalesce({name}, 0D)" for name in MEASURES if "porch" in name]),
+    "garage_idx": _GARAGE_AGE_INVERSE + " * {garage_finish} * {garage_cars}",
+    "prch_sq": chain("+", [f"coalesce({{{name}}}, 0D)" for name in MEASURES if "porch" in name]),
 }
 FLAGS = {
-    "new_house": "(abs(yr_sold - year_built) < 2) IS TRUE",
-    "summer_sale": "(mo_sold IN (4, 5, 6, 7, 8)) IS TRUE",
+    "new_house": "(abs({yr_sold} - {year_built}) < 2) IS TRUE",
+    "summer_sale": "({mo_sold} IN (4, 5, 6, 7, 8)) IS TRUE",
     "large_house": f"({_TOTAL_SQF} > 4000) IS TRUE",
-    "has_pool": "(pool_area > 0) IS TRUE",
+    "has_pool": "({pool_area} > 0) IS TRUE",
 }
 DERIVED_FIELDS = {**AMOUNTS, "season": PERIODS["season"], **FLAGS}
 
+CLEANED_COLUMNS = (*MEASURES_AND_YEARS, *CODES, *GRADES, "garage_type")
+
+
+def field_expressions(rank_maps: RankMaps) -> dict[str, str]:
+    """Every cleaned column and derived field in terms of the raw columns, so that one projection gives all.
 
-def clean_houses(houses: DataFrame, rank_maps: RankMaps) -> DataFrame:
-    """Null the negative and non-finite numbers, rank the grades, and put 0 where missing means "has none"."""
-    numbers = (*MEASURES_AND_YEARS, *CODES)
-    require_columns(houses, [*numbers, *GRADES, "garage_type"])
-    cleaned = {name: non_negative(name) for name in numbers}
+    Cleaning nulls the negative and non-finite numbers, ranks the grades, and puts 0 where missing
+    means "has none". A missing input or a zero divisor makes an amount null and a flag false.
+    """
+    cleaned = {name: non_negative(name) for name in (*MEASURES_AND_YEARS, *CODES)}
     cleaned |= {name: rank_of(name, rank_maps.get(name, {})) for name in GRADES}
     cleaned |= {name: f"coalesce({cleaned[name]}, 0)" for name in ZERO_WHEN_MISSING}
-    return with_expressions(houses, cleaned | {"garage_type": f"coalesce(garage_type, '{NO_GARAGE}')"})
-
+    cleaned |= {"garage_type": f"coalesce(garage_type, '{NO_GARAGE}')"}
+    return cleaned | {name: formula.format(**cleaned) for name, formula in DERIVED_FIELDS.items()}
 
-def derive_fields(houses: DataFrame, rank_maps: RankMaps, time_grain: str = "season") -> DataFrame:
-    """Cleaned houses with their areas, ages, garage score, flags, season and period at ``time_grain``.
 
-    A missing input or a zero divisor makes an amount null and a flag false.
-    """
-    if time_grain not in PERIODS:
-        raise ValueError(f"Unknown time grain {time_grain!r}; choose from {', '.join(PERIODS)}")
-    return with_expressions(clean_houses(houses, rank_maps), DERIVED_FIELDS | {time_grain: PERIODS[time_grain]})
+def derive_fields(houses: DataFrame, rank_maps: RankMaps, fills: Mapping[str, float] | None = None) -> DataFrame:
+    """Cleaned houses with their derived fields. The columns in ``fills`` become doubles without gaps."""
+    require_columns(houses, CLEANED_COLUMNS)
+    fields = field_expressions(rank_maps)
+    filled = {name: f"coalesce(double({fields.get(name, name)}), {literal(fill)})" for name, fill in (fills or {}).items()}
+    return with_expressions(houses, fields | filled)

@@ -1,15 +1,14 @@
 """Price levels per square foot, by place and by time."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 
-from pricewright.functions.numeric import non_negative
 from pricewright.houses.fields import PERIODS, VALID_PRICE_PER_SQF
-from pricewright.operators.columns import with_expressions
+from pricewright.operators.columns import require_columns
 from pricewright.operators.ratio_index import RatioIndex, group_ratios, with_index
 
-INDICES = ("neighborhood_index", "time_index")
+INDICES = {"neighborhood_index": ("neighborhood",), "time_index": ("yr_sold", "period_no")}
 
 
 def price_index(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,11 +17,13 @@ def price_index(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_period(houses: DataFrame, grain: str) -> DataFrame:
-    """Add the period of the sale as a column named after the grain, and null an invalid ``yr_sold``."""
-    return with_expressions(houses, {"yr_sold": non_negative("yr_sold"), grain: PERIODS[grain]})
+    """Add ``period_no``, the season or month of the sale. It is null if the year or the month is invalid."""
+    if grain not in PERIODS:
+        raise ValueError(f"Unknown time grain {grain!r}; choose from {', '.join(PERIODS)}")
+    require_columns(houses, ["yr_sold", "mo_sold"])
+    return houses.selectExpr("*", f"IF(yr_sold >= 0, {PERIODS[grain]}, NULL) AS period_no")
 
 
-def index_estimators(time_grain: str = "season") -> list[RatioIndex]:
-    """The estimators of ``INDICES``, for tables that have the period column."""
-    keys = (["neighborhood"], ["yr_sold", time_grain])
-    return [RatioIndex(name, index_keys, VALID_PRICE_PER_SQF) for name, index_keys in zip(INDICES, keys)]
+def index_estimators(names: Container[str] = INDICES) -> list[RatioIndex]:
+    """The estimators of the named indices, for tables that have ``period_no``."""
+    return [RatioIndex(name, keys, VALID_PRICE_PER_SQF) for name, keys in INDICES.items() if name in names]

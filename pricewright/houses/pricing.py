@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pricewright.functions.numeric import finite
 from pricewright.houses.features import HouseFeatures, HouseFeaturesModel
 from pricewright.houses.fields import IS_PRICED, KNOWN_EXTRAS
-from pricewright.houses.schema import KEY, MEASURES_AND_YEARS, PRICE
+from pricewright.houses.schema import KEY, MEASURES_AND_YEARS, OFFSET, PRICE
 from pricewright.learners.base import Learner, Regressor
 from pricewright.learners.linear import LeastSquares, LinearLearner, LinearModel
 from pricewright.learners.validation import PREDICTION
@@ -18,14 +18,13 @@ from pricewright.runtime.execution import spread
 from pricewright.runtime.scratch import materialize
 from pricewright.runtime.stage import Fittable, Fitted
 
-OFFSET = "offset_value"
 LOG_PRICE = label_name()
 
 # The fixed fifth of the sales on which models are compared.
 IS_HELD_OUT = f"({KEY} % 5 = 0)"
 
-# A weighted sum of more recipes than this outgrows the largest method that Spark can generate.
-_MAX_INLINE_RECIPES = 150
+# Beyond this, the recipes cost more than the scan, and their weighted sum outgrows a generated method.
+_MANY_RECIPES = 150
 
 Preparation = HouseFeaturesModel | ImputerModel
 
@@ -84,7 +83,7 @@ class PriceModel(Fitted):
 
     def _predict(self, houses: DataFrame) -> DataFrame:
         preparation, regressor = self.preparation, self.regressor
-        is_long_sum = isinstance(regressor, LinearModel) and len(regressor.features) > _MAX_INLINE_RECIPES
+        is_long_sum = isinstance(regressor, LinearModel) and len(regressor.features) > _MANY_RECIPES
         if is_long_sum and isinstance(preparation, HouseFeaturesModel):
             prediction = preparation.recipes.weighted_sum(regressor.weights) + regressor.intercept
             return preparation.operands(houses).withColumn(PREDICTION, prediction)
@@ -106,7 +105,8 @@ def learning_task(learner: Learner, preparation: Preparation, rows: DataFrame, l
         prepared = keep_columns(preparation.transform(spread(rows, KEY)), [KEY, label, *preparation.columns])
         return learner, materialize(prepared, "features")
     if isinstance(preparation, HouseFeaturesModel):
-        return replace(learner, recipes=preparation.recipes), preparation.operands(spread(rows, KEY))
+        operands = preparation.operands(spread(rows, KEY) if len(learner.features) > _MANY_RECIPES else rows)
+        return replace(learner, recipes=preparation.recipes), operands
     return learner, preparation.transform(rows)
 
 

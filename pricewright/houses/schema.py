@@ -6,6 +6,8 @@ KEY = "house_id"
 PRICE = "sale_price"
 # The worth of extras, such as a shed, that are included in the price.
 EXTRAS = "misc_val"
+# The part of a predicted price that is known in advance rather than modelled.
+OFFSET = "offset_value"
 
 AREAS = (
     "first_flr_sf",

@@ -11,17 +11,18 @@ from pricewright.houses.features import HouseFeatures, HouseFeaturesModel, indic
 from pricewright.houses.fields import PRICE_PER_SQF
 from pricewright.houses.pricing import PriceTarget, training_rows
 from pricewright.houses.schema import CODES, EXTRAS, GRADES, KEY, MEASURES, NOMINALS, OPTIONAL_GRADES, PRICE, STANDARD_RANKS
-from pricewright.operators.cells import describe_columns
 from pricewright.operators.columns import LABEL, PASS_THROUGH, refuse_non_finite, title_of, with_expressions
 from pricewright.operators.encode import OneHot
-from pricewright.operators.impute import ImputerModel
+from pricewright.operators.impute import ImputerModel, fill_with_medians
 from pricewright.operators.outliers import drop_outliers
+from pricewright.operators.profile import ValueRange, value_ranges
+from pricewright.operators.quantiles import MEDIAN, summarize_columns
 from pricewright.operators.recipes import Recipe, RecipeFeatures, form_recipes
 from pricewright.operators.recode import RankMaps, recode_ranks
 from pricewright.operators.roles import set_roles
 from pricewright.runtime import files
-from pricewright.runtime.execution import concurrently, small_table, spread
-from pricewright.sources.snapshots import SnapshotTable
+from pricewright.runtime.execution import concurrently, concurrently_by_name, small_table, spread
+from pricewright.sources.snapshots import Snapshot, SnapshotTable
 
 TRAIN, SCORE = "train", "score"
 
@@ -61,23 +62,17 @@ def feature_table(model: HouseFeaturesModel, houses: DataFrame, labels: Iterable
 def publish_checked(train: DataFrame, score: DataFrame, features: Sequence[str], folder: str) -> FeatureTables:
     """Replace the tables ``train`` and ``score`` in a folder, but only if all features of both are finite."""
     spark = train.sparkSession
-    stores = {name: SnapshotTable(spark, files.join(folder, name)) for name in (TRAIN, SCORE)}
-
-    def stage(name: str, table: DataFrame):
-        staged = stores[name].stage(table)
-        figures = ["n_missing", "n_values", "min_value", "max_value", "mean_abs"]
-        return staged, {row.column_name: row[1:] for row in describe_columns(staged.rows, features, figures).collect()}
-
-    written = dict(zip(stores, concurrently(spark, [partial(stage, TRAIN, train), partial(stage, SCORE, score)])))
-    summary, invalid = [], []
-    for name, (staged, described) in written.items():
-        for field in (field for field in staged.rows.schema if field.name in features):
-            n_missing, *figures = described.get(field.name, (0, 0, None, None, None))
-            summary.append((name, title_of(field), *figures))
-            if n_missing:
-                invalid.append(f"{title_of(field)} ({name})")
-    refuse_non_finite(invalid)
-    published = [stores[name].publish(staged) for name, (staged, _) in written.items()]
+
+    def stage(name: str, table: DataFrame) -> tuple[Snapshot, dict[str, ValueRange]]:
+        staged = SnapshotTable(spark, files.join(folder, name)).stage(table)
+        ranges = value_ranges(staged.rows, features)
+        return staged, {title_of(field): ranges[field.name] for field in table.schema if field.name in ranges}
+
+    written = concurrently_by_name(spark, stage, {TRAIN: train, SCORE: score})
+    described = [(name, title, found) for name, (_, ranges) in written.items() for title, found in ranges.items()]
+    refuse_non_finite([f"{title} ({name})" for name, title, found in described if not found.is_finite])
+    published = [staged.publish() for staged, _ in written.values()]
+    summary = [(name, title, r.n_rows, r.min_value, r.max_value, r.mean_abs) for name, title, r in described]
     return FeatureTables(*published, small_table(spark, summary, _SUMMARY_SCHEMA))
 
 
@@ -116,17 +111,19 @@ def prepare_trimmed_tables(
         return recode_ranks(valid, {name: rank_maps.get(name, {}) for name in grades}, fills=dict.fromkeys(OPTIONAL_GRADES, 0))
 
     typical = with_expressions(drop_outliers(sales, PRICE, PRICE_PER_SQF), labels)
-    (imputer, statistics), of_sales, of_houses = concurrently(
+    statistics, of_sales, of_houses = concurrently(
         sales.sparkSession,
         [
-            partial(ImputerModel.of_medians, cleaned(typical), measures),
+            partial(summarize_columns, cleaned(typical), measures, MEDIAN),
             partial(OneHot(categories).fit, typical),
             partial(OneHot(categories).fit, houses),
         ],
     )
     shared = {name: [level for level in of_sales.levels[name] if level in of_houses.levels[name]] for name in categories}
     recipes = [*form_recipes([name for name in measures if name != EXTRAS]), *indicator_recipes(shared)]
-    model = RecipeFeatures(recipes, strict=True, known=statistics).fit(imputer.transform(cleaned(typical)))
+    medians, once_filled = fill_with_medians(statistics)
+    imputer = ImputerModel(medians)
+    model = RecipeFeatures(recipes, strict=True, known=once_filled).fit(imputer.transform(cleaned(typical)))
 
     def prepared(table: DataFrame, label_names: Sequence[str]) -> DataFrame:
         roles = {KEY: PASS_THROUGH, **dict.fromkeys(label_names, LABEL), EXTRAS: PASS_THROUGH}

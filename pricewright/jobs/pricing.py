@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.houses.features import HouseFeatures
-from pricewright.houses.pricing import OFFSET, PriceModel, PriceTarget, learning_task, training_rows
-from pricewright.houses.schema import HEADER_ALIASES, KEY, PRICE, SALE_SCHEMA, STANDARD_RANKS
+from pricewright.houses.inputs import read_houses, read_sales
+from pricewright.houses.pricing import PriceModel, PriceTarget, learning_task, training_rows
+from pricewright.houses.schema import KEY, OFFSET, PRICE, STANDARD_RANKS
 from pricewright.jobs.preparation import SCORE, TRAIN, feature_table
 from pricewright.learners import make_learner
 from pricewright.learners.validation import PREDICTION, CrossValidation
@@ -23,8 +24,7 @@ from pricewright.runtime.execution import concurrently, spread
 from pricewright.runtime.scratch import materialize
 from pricewright.runtime.session import tune_for_wide_tables
 from pricewright.sources.csv_files import export_versioned
-from pricewright.sources.snapshots import SnapshotTable
-from pricewright.sources.tables import read_table
+from pricewright.sources.snapshots import Snapshot, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -66,6 +66,7 @@ def price_houses(
     learner: str = "ols",
     recipes: Sequence[Recipe] | None = None,
     rank_maps: RankMaps = STANDARD_RANKS,
+    time_grain: str = "season",
     target: PriceTarget = PriceTarget(),
     learner_settings: Mapping | None = None,
     n_folds: int | None = 5,
@@ -76,15 +77,15 @@ def price_houses(
     Both inputs are Parquet tables or CSV files with a header. The prices go to the next free
     version of ``output_path``, and the feature tables replace those in the folder ``prepared``
     beside it. Without ``recipes`` all features are used. With them, a recipe that is not finite on
-    every training row is left out, and a house with an undefined feature gets no price.
+    every training row is left out, and a house with an undefined feature gets no price. Nothing is
+    published unless the whole run succeeds.
     """
     tune_for_wide_tables(spark)
     estimator = make_learner(learner, **(learner_settings or {}))
-    sales = read_table(spark, training_path, SALE_SCHEMA, aliases=HEADER_ALIASES)
-    houses = read_table(spark, scoring_path, SALE_SCHEMA, aliases=HEADER_ALIASES, optional=[PRICE])
+    features = HouseFeatures(recipes, rank_maps, time_grain, log_extras=target.use_log)
+    sales, houses = read_sales(spark, training_path), read_houses(spark, scoring_path)
 
     rows, unusable = training_rows(sales, target), sales.where(f"{target.is_usable} IS NOT TRUE")
-    features = HouseFeatures(recipes, rank_maps, log_extras=target.use_log)
     preparation, n_left_out, folds = concurrently(
         spark, [partial(features.fit, rows), unusable.count, lambda: n_folds and Folds.of(rows, KEY, n_folds)]
     )
@@ -96,16 +97,18 @@ def price_houses(
         model = PriceModel(preparation, validation.model if validation else bound.fit(table), target)
         return model, validation, materialize(model.transform(houses).select(*_PRICE_COLUMNS), "prices")
 
-    def write(name: str, table: DataFrame, labels: Iterable[str]) -> None:
+    def check_houses() -> None:
+        if recipes is None:
+            refuse_non_finite(preparation.recipes.undefined_on(preparation.operands(houses)))
+
+    def stage(name: str, table: DataFrame, labels: Iterable[str]) -> Snapshot:
         path = posixpath.join(posixpath.dirname(str(output_path)), "prepared", name)
-        SnapshotTable(spark, path).replace(feature_table(preparation, table, labels))
-
-    steps = [fit_and_price]
-    if write_prepared:
-        steps += [partial(write, TRAIN, rows, target.labels), partial(write, SCORE, houses, ())]
-    if recipes is None:
-        steps.append(lambda: refuse_non_finite(preparation.recipes.undefined_on(preparation.operands(houses))))
-    model, validation, prices = concurrently(spark, steps)[0]
+        return SnapshotTable(spark, path).stage(feature_table(preparation, table, labels))
+
+    writes = [partial(stage, TRAIN, rows, target.labels), partial(stage, SCORE, houses, ())] if write_prepared else []
+    (model, validation, prices), _, *staged = concurrently(spark, [fit_and_price, check_houses, *writes])
+    for snapshot in staged:
+        snapshot.publish()
     if validation:
         logger.info("Mean error of %s over %d folds: %.6f", learner, n_folds, validation.mean_rmse)
 

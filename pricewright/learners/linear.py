@@ -15,7 +15,7 @@ from statistics import fmean
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.functions.sql import chain, literal, quote
+from pricewright.functions.sql import chain, literal, pick, quote
 from pricewright.learners.base import Learner, Regressor
 from pricewright.learners.validation import PREDICTION, CrossValidation, FoldFit
 from pricewright.operators.columns import require_columns, with_expressions
@@ -84,6 +84,17 @@ def _mean_squared_error(weights: np.ndarray, intercept: float, moments: Moments)
     return float(max(residual @ moments.covariance @ residual, 0.0) + bias**2)
 
 
+class _LinearCrossValidation(CrossValidation):
+    def out_of_fold(self, df: DataFrame) -> DataFrame:
+        """In one scan: each row looks up its fold's weights."""
+        models = [fit.model for fit in self.fits]
+        by_feature = zip(models[0].features, np.transpose([model.weights for model in models]))
+        terms = [f"{pick(weights, '_fold')} * double({quote(name)})" for name, weights in by_feature]
+        prediction = chain("+", [pick((model.intercept for model in models), "_fold"), *terms])
+        placed = df.selectExpr("*", f"{self.folds.fold_no} - 1 AS _fold")
+        return with_expressions(placed, {PREDICTION: prediction}).drop("_fold")
+
+
 def _without(by_fold: Mapping[int, Moments], fold_no: int) -> Moments:
     return pool(moments for number, moments in by_fold.items() if number != fold_no)
 
@@ -103,7 +114,7 @@ class LinearLearner(Learner):
         return features, by_group
 
 
-class _DirectLearner(LinearLearner):
+class DirectLearner(LinearLearner):
     """A learner whose fit depends on the training rows through their pooled moments alone."""
 
     @abstractmethod
@@ -121,11 +132,11 @@ class _DirectLearner(LinearLearner):
         for fold_no, held_out in by_fold.items():
             model = self.solve(features, _without(by_fold, fold_no))
             fits.append(FoldFit(fold_no, model, held_out.n_rows, math.sqrt(model.mse(held_out))))
-        return CrossValidation(folds, fits, self.solve(features, pool(by_fold.values())) if refit else None)
+        return _LinearCrossValidation(folds, fits, self.solve(features, pool(by_fold.values())) if refit else None)
 
 
 @dataclass(kw_only=True)
-class LeastSquares(_DirectLearner):
+class LeastSquares(DirectLearner):
     """Ordinary least squares with an intercept. Features may be constant or collinear."""
 
     def solve(self, features: Sequence[str], moments: Moments) -> LinearModel:
@@ -134,7 +145,7 @@ class LeastSquares(_DirectLearner):
 
 
 @dataclass(kw_only=True)
-class ElasticNet(_DirectLearner):
+class ElasticNet(DirectLearner):
     """Minimises MSE / 2 + alpha (l1_share sum |w| + (1 - l1_share) sum w^2 / 2), with a free intercept.
 
     The penalty is on the features' own scales, or with ``standardize`` on that of unit deviation.

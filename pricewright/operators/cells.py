@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import finite
-from pricewright.functions.sql import aliased, array_of, pick, quote
+from pricewright.functions.sql import aliased, pick, quote
+from pricewright.operators.columns import title_of
 from pricewright.runtime.blocks import double_array
 
 _IS_CONSTANT = "min(value) = max(value)"
@@ -28,8 +29,6 @@ STATISTICS = {
     "min_value": "min(value)",
     "max_value": "max(value)",
     "skew_value": f"IF({_IS_CONSTANT}, NULL, skewness(value))",
-    "mean_abs": "avg(abs(value))",
-    "total": "sum(value)",
 }
 SCALING_STATISTICS = ("n_missing", "n_values", "mean_value", "std_value", "min_value", "max_value")
 
@@ -55,6 +54,15 @@ def name_columns(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     return cells.selectExpr([named if name == "column_no" else quote(name) for name in cells.columns])
 
 
+def to_long_form(df: DataFrame, key: str) -> DataFrame:
+    """One row per cell of a numeric table: the key, the column's title as ``column_name``, and ``value``."""
+    fields = [field for field in df.schema if field.name != key]
+    if not fields:
+        return df.selectExpr(quote(key), "'' AS column_name", "0D AS value").limit(0)
+    cells = explode_cells(df, double_array(quote(field.name) for field in fields), [key])
+    return name_columns(cells, [title_of(field) for field in fields])
+
+
 def describe_columns(
     df: DataFrame, columns: Sequence[str] | Mapping[str, str], statistics: Sequence[str] = SCALING_STATISTICS
 ) -> DataFrame:
@@ -91,10 +99,6 @@ class ColumnStatistics:
         low, high = min(self.min_value, fill), max(self.max_value, fill)
         return ColumnStatistics(0, n_rows, self.mean_value + share * gap, std, low, high)
 
-    @property
-    def sample_std(self) -> float | None:
-        return self.std_value * math.sqrt(self.n_values / (self.n_values - 1)) if self.n_values > 1 else None
-
 
 def column_statistics(
     df: DataFrame, columns: Sequence[str] | Mapping[str, str], statistics: Sequence[str] = SCALING_STATISTICS
@@ -103,12 +107,3 @@ def column_statistics(
     rows = describe_columns(df, columns, statistics).collect() if columns else []
     found = {row.column_name: ColumnStatistics(**{name: row[name] for name in statistics}) for row in rows}
     return {name: found.get(name, ColumnStatistics()) for name in columns}
-
-
-def aggregate_columns(df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per ``column_name`` from a single wide aggregate, for columns of mixed types.
-
-    ``aggregates`` maps each output name to one aggregate expression per column.
-    """
-    rows = array_of(f"struct({', '.join(map(aliased, values, aggregates))})" for values in zip(*aggregates.values()))
-    return name_columns(explode_cells(df, rows).select("column_no", "value.*"), columns)

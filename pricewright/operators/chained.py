@@ -104,41 +104,40 @@ class ChainedImputerModel(Fitted):
     burn_in: int
     seed: int
 
-    def _with_gap_values(self, df: DataFrame, *, averaged: bool) -> DataFrame:
-        """Append ``_fills``: the row's columns once, or once per kept sweep, with null for observed cells."""
+    def _with_fills(self, df: DataFrame, *, averaged: bool) -> DataFrame:
+        """Append ``_copies``: the row's columns once, or once per kept sweep, with null for observed cells."""
         require_columns(df, [self.key, *self.columns])
         means, sweeps, burn_in = self.means, [list(map(tuple, sweep)) for sweep in self.sweeps], self.burn_in
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf("array<array<double>>")
         def fill(cells: pa.Array, row_seeds: pa.Array) -> pa.Array:
             rows = to_matrix(cells)
             values = np.array(list(_replay(rows, row_seeds.to_numpy().view(np.uint64), means, sweeps, burn_in)))
             copies = values.mean(axis=0, keepdims=True) if averaged else values
-            fills = np.full((len(copies), *rows.shape), np.nan)
-            fills[:, ~np.isfinite(rows)] = copies
-            return from_matrix(np.hstack(fills))
+            fills = np.full((len(rows), len(copies), len(means)), np.nan)
+            fills.swapaxes(0, 1)[:, ~np.isfinite(rows)] = copies
+            return from_matrix(fills)
 
-        cells = F.expr(double_array([quote(name) for name in self.columns]))
-        return df.withColumn("_fills", fill(cells, F.xxhash64(quote(self.key), F.lit(self.seed))))
+        cells = F.expr(double_array(map(quote, self.columns)))
+        return df.withColumn("_copies", fill(cells, F.xxhash64(quote(self.key), F.lit(self.seed))))
 
-    def _completed(self, df: DataFrame, first: str) -> DataFrame:
-        values = {name: f"coalesce(_fills[{first} + {n}], {quote(name)})" for n, name in enumerate(self.columns)}
-        return with_expressions(df, values).drop("_fills")
+    def _completed(self, df: DataFrame) -> DataFrame:
+        values = {name: f"coalesce(_fills[{n}], {quote(name)})" for n, name in enumerate(self.columns)}
+        return with_expressions(df, values).drop("_copies", "_fills")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self._completed(self._with_gap_values(df, averaged=True), "0")
+        return self._completed(self._with_fills(df, averaged=True).selectExpr("*", "_copies[0] AS _fills"))
 
     def draws(self, df: DataFrame) -> DataFrame:
         """One completed copy of the table per sweep after the burn-in, numbered by ``draw_no`` from 1."""
-        draw_numbers = f"explode(sequence(1, {len(self.sweeps) - self.burn_in})) AS draw_no"
-        copies = self._with_gap_values(df, averaged=False).selectExpr("*", draw_numbers)
-        return self._completed(copies, f"(draw_no - 1) * {len(self.columns)}")
+        copies = self._with_fills(df, averaged=False).selectExpr("*", "posexplode_outer(_copies) AS (draw_no, _fills)")
+        return self._completed(copies).withColumn("draw_no", F.col("draw_no") + 1)
 
     def imputed_cells(self, df: DataFrame) -> DataFrame:
         """The key, ``column_name`` and ``imputed_value`` of every gap."""
         incomplete = df.where(chain("OR", [f"{is_finite(quote(name))} IS NOT TRUE" for name in self.columns]))
-        cells = self._with_gap_values(incomplete, averaged=True).selectExpr(
-            quote(self.key), "posexplode_outer(_fills) AS (column_no, imputed_value)"
+        cells = self._with_fills(incomplete, averaged=True).selectExpr(
+            quote(self.key), "posexplode_outer(_copies[0]) AS (column_no, imputed_value)"
         )
         return name_columns(cells.where("imputed_value IS NOT NULL"), self.columns)
 

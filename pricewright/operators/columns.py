@@ -4,8 +4,9 @@ import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from pricewright.functions.sql import aliased, is_in, quote
 
@@ -84,8 +85,13 @@ def with_metadata(df: DataFrame, metadata: Mapping[str, dict]) -> DataFrame:
     if not metadata:
         return df
     require_columns(df, metadata)
-    fields = [StructField(f.name, f.dataType, f.nullable, f.metadata | metadata.get(f.name, {})) for f in df.schema]
-    return df.to(StructType(fields))
+
+    def tagged(field: StructField) -> Column:
+        column = F.expr(quote(field.name))
+        entries = field.metadata | metadata.get(field.name, {})
+        return column if entries == field.metadata else column.alias(field.name, metadata=entries)
+
+    return df.select([tagged(field) for field in df.schema])
 
 
 def storable_names(titles: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

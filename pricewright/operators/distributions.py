@@ -121,7 +121,8 @@ def density_curves(
 
     grids = []
     for found in curves.values():
-        h = found.sample_std * found.n_values ** (-1 / 5)
+        sample_std = found.std_value * math.sqrt(found.n_values / (found.n_values - 1))
+        h = sample_std * found.n_values ** (-1 / 5)
         first, last = found.min_value - GRID_MARGIN * h, found.max_value + GRID_MARGIN * h
         grids.append((h, first, (last - first) / (points - 1), found.n_values * h * math.sqrt(2 * math.pi)))
     bandwidth, start, step, divisor = (pick(values, "column_no") for values in zip(*grids))

@@ -1,23 +1,22 @@
 """Filling gaps with a constant or with a statistic learned from training rows."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pricewright.functions.numeric import finite, is_finite, is_missing
+from pricewright.functions.numeric import is_finite, is_missing
 from pricewright.functions.sql import aliased, literal, pick, quote
 from pricewright.operators.cells import ColumnStatistics, column_statistics, finite_cells, name_columns, numeric_cells
 from pricewright.operators.columns import numeric_names, require_columns, with_expressions
-from pricewright.operators.quantiles import exact_medians, summarize_columns
+from pricewright.operators.quantiles import MEDIAN, summarize_columns
 from pricewright.runtime.stage import Fittable, Fitted
 
-# An approximate median is off by at most the inverse of this, as a share of the column's values.
-MEDIAN_ACCURACY = 10_000
+# An approximate median is off by at most this share of the column's values.
+MEDIAN_RANK_ERROR = 0.0009
 
 
 def fill_constant(df: DataFrame, columns: Sequence[str] | None = None, value: float | str = 0) -> DataFrame:
@@ -44,17 +43,16 @@ def _modes(df: DataFrame, columns: Sequence[str]) -> dict:
     return dict(name_columns(modes, columns).collect())
 
 
-def _approximate_medians(df: DataFrame, columns: Sequence[str]) -> dict:
-    medians = [f"percentile_approx({finite(quote(name))}, 0.5, {MEDIAN_ACCURACY})" for name in columns]
-    return dict(zip(columns, df.selectExpr(medians).first()))
+def _medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> dict:
+    return {name: found.quantiles[0] for name, found in summarize_columns(df, columns, MEDIAN, rank_error).items()}
 
 
 STRATEGIES = {
     "zero": lambda df, columns: dict.fromkeys(columns, 0.0),
     "mean": _means,
-    "median": exact_medians,
+    "median": _medians,
     "most_frequent": _modes,
-    "approximate_median": _approximate_medians,
+    "approximate_median": partial(_medians, rank_error=MEDIAN_RANK_ERROR),
 }
 
 
@@ -63,20 +61,19 @@ def _require_fills(fills: Mapping[str, float | None]) -> None:
         raise ValueError(f"No value to learn a fill from in: {', '.join(empty)}")
 
 
+def fill_with_medians(statistics: Mapping[str, ColumnStatistics]) -> tuple[dict[str, float], dict[str, ColumnStatistics]]:
+    """From statistics whose one quantile is the median: the fills, and the columns' statistics once filled."""
+    medians = {name: found.quantiles[0] for name, found in statistics.items()}
+    _require_fills(medians)
+    return medians, {name: found.filled_with(medians[name]) for name, found in statistics.items()}
+
+
 @dataclass
 class ImputerModel(Fitted):
     """Turns each of its columns into doubles, with the learned value for null, NaN and infinite cells."""
 
     fills: dict[str, float | None]
 
-    @classmethod
-    def of_medians(cls, df: DataFrame, columns: Sequence[str]) -> tuple[ImputerModel, dict[str, ColumnStatistics]]:
-        """The model of exact medians and, from the same pass, the statistics of the columns once filled."""
-        statistics = summarize_columns(df, columns, [0.5])
-        medians = {name: found.quantiles[0] for name, found in statistics.items()}
-        _require_fills(medians)
-        return cls(medians), {name: found.filled_with(medians[name]) for name, found in statistics.items()}
-
     @property
     def columns(self) -> list[str]:
         return list(self.fills)

@@ -1,7 +1,5 @@
 """Joins that hold up when the looked-up table is large or one key has a large share of the rows."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricewright.functions.sql import is_in, quote
+from pricewright.functions.sql import aliased, is_in, map_lookup, quote
 from pricewright.runtime.execution import shuffle_partitions, small_table
 from pricewright.runtime.scratch import materialize
 
@@ -17,6 +15,9 @@ from pricewright.runtime.scratch import materialize
 SMALL_TABLE_ROWS = 50_000
 SMALL_TABLE_CHARACTERS = 8_000_000
 
+# Up to this size, searching a constant map costs less than copying a wide row through a join.
+INLINE_ROWS = 256
+
 MAX_SALTS = 1024
 STREAM_SALTS = 16
 
@@ -60,25 +61,46 @@ def salted_join(
 
 
 @dataclass(frozen=True)
-class Lookup:
-    """A learned table with one row per key, computed once and ready to be attached to other tables."""
+class InlineLookup:
+    """A learned number per key, few enough to be a constant in the plan. ``values`` nests one map per key."""
 
-    table: DataFrame
     keys: Sequence[str]
-    is_small: bool
+    values: dict
+
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
+        """Append the number as column ``name``, null where a row's key is null or unknown."""
+        return rows.selectExpr("*", aliased(f"double({map_lookup(self.values, *map(quote, self.keys))})", name))
+
+
+@dataclass(frozen=True)
+class TableLookup:
+    """A learned number per key, in the last column of a table that is broadcast only if it proved small."""
 
-    @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], max_broadcast_rows: int = SMALL_TABLE_ROWS) -> Lookup:
-        rows = collect_if_small(table, max_broadcast_rows)
-        if rows is None:
-            return cls(materialize(table, "lookup"), keys, is_small=False)
-        return cls(small_table(table.sparkSession, rows, table.schema), keys, is_small=True)
+    keys: Sequence[str]
+    table: DataFrame
+    is_small: bool
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Append the table's other columns, null where a row's key is null or unknown."""
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
+        table = self.table.toDF(*self.keys, name)
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(self.keys), "left")
-        return salted_join(rows, self.table, self.keys)
+            return rows.join(F.broadcast(table), list(self.keys), "left")
+        return salted_join(rows, table, self.keys)
+
+
+Lookup = InlineLookup | TableLookup
+
+
+def make_lookup(table: DataFrame, max_inline_rows: int = INLINE_ROWS, max_broadcast_rows: int = SMALL_TABLE_ROWS) -> Lookup:
+    """Compute a table of unique keys followed by one number, and keep it in the cheapest form that its size allows."""
+    keys, rows = table.columns[:-1], collect_if_small(table, max_broadcast_rows)
+    if rows is None:
+        return TableLookup(keys, materialize(table, "lookup"), is_small=False)
+    if len(rows) > max_inline_rows or not all(isinstance(key, (str, int)) for row in rows for key in row[:-1]):
+        return TableLookup(keys, small_table(table.sparkSession, rows, table.schema), is_small=True)
+    values: dict = {}
+    for *outer_keys, last_key, value in sorted(rows):
+        reduce(lambda nested, key: nested.setdefault(key, {}), outer_keys, values)[last_key] = value
+    return InlineLookup(keys, values)
 
 
 def attach_columns(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ column's variance at exactly 0.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pricewright.operators.columns import refuse_non_finite
-from pricewright.runtime.blocks import summarize_arrays
+from pricewright.runtime.blocks import merge_by_key, summarize_arrays
 
 Expansion = Callable[[np.ndarray], np.ndarray]
 
@@ -76,6 +76,18 @@ def moments_by_group(df: DataFrame, array: str, group: str, expand: Expansion |
     return {number: Moments(*summaries[number]) for number in sorted(summaries)}
 
 
+def moments_of_parts(
+    df: DataFrame, array: str, split: Callable[[np.ndarray], Iterable[tuple[Hashable, np.ndarray]]]
+) -> dict[Hashable, Moments]:
+    """The moments of each named matrix that ``split`` makes of the rows, in one pass. Parts may overlap."""
+
+    def summarize(block: np.ndarray) -> dict:
+        return {name: block_moments(part) for name, part in split(block) if len(part)}
+
+    found = summarize_arrays(df, array, summarize, merge_by_key(pool_two))
+    return {name: Moments(*sums) for name, sums in found.get(0, {}).items()}
+
+
 def array_moments(df: DataFrame, array: str, expand: Expansion | None = None) -> Moments:
     return pool(moments_by_group(df, array, "0", expand).values())
 

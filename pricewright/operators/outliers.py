@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.numeric import finite
 from pricewright.functions.sql import literal
-from pricewright.operators.cells import column_statistics
 
 # Distance from the mean, in sample standard deviations, beyond which a value is outlying.
 OUTLIER_DEVIATIONS = 3.5
@@ -15,10 +14,12 @@ def is_typical(df: DataFrame, value: str, deviations: float = OUTLIER_DEVIATIONS
 
     It is null for a value that is not finite, and everywhere if ``df`` has fewer than two values.
     """
-    found = column_statistics(df, {"value": value})["value"]
-    if found.sample_std is None:
+    # The mean of equal values may come out a rounding error away from them.
+    figures = "least(greatest(avg(x), min(x)), max(x))", "stddev_samp(x)"
+    mean, std = df.selectExpr(f"{finite(value)} AS x").selectExpr(*figures).first()
+    if std is None:
         return "boolean(NULL)"
-    return f"(abs({finite(value)} - {literal(found.mean_value)}) <= {literal(deviations * found.sample_std)})"
+    return f"(abs({finite(value)} - {literal(mean)}) <= {literal(deviations * std)})"
 
 
 def survives_trimming(df: DataFrame, *values: str, deviations: float = OUTLIER_DEVIATIONS) -> str:

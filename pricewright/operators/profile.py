@@ -1,20 +1,22 @@
 """Finding the gaps, invalid numbers and shapes of a table's columns."""
 
+import math
 from collections.abc import Iterable, Sequence
 from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import INFINITY, is_missing
-from pricewright.functions.sql import chain, literal, quote
-from pricewright.operators.cells import aggregate_columns, describe_columns
+from pricewright.functions.sql import array_of, chain, literal, quote
+from pricewright.operators.cells import describe_columns, explode_cells, name_columns
 from pricewright.operators.columns import keep_columns, numeric_names, refuse_non_finite
 from pricewright.operators.moments import Expansion
 from pricewright.operators.quantiles import summarize_columns
 from pricewright.operators.scale import SKEW_THRESHOLD
-from pricewright.runtime.blocks import double_array, summarize_arrays
+from pricewright.runtime.blocks import double_array, merge_each, summarize_arrays
 from pricewright.runtime.execution import small_table
 
 # A HyperLogLog sketch with 2 ** 14 registers has a standard error of 0.8%.
@@ -26,10 +28,15 @@ _PROFILE_SCHEMA = (
 )
 
 
+def _missing_cells(df: DataFrame, *extra: str) -> DataFrame:
+    """``n_missing`` by ``column_no``, over the table's columns and then any extra conditions."""
+    flags = explode_cells(df, array_of([*map(is_missing, df.schema), *extra]))
+    return flags.where("value").groupBy("column_no").agg(F.count("*").alias("n_missing"))
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """``n_missing`` for each ``column_name``, of any type, that has null or NaN cells."""
-    counts = [f"count_if({is_missing(field)})" for field in df.schema]
-    return aggregate_columns(df, df.columns, {"n_missing": counts}).where("n_missing > 0")
+    return name_columns(_missing_cells(df), df.columns)
 
 
 class Thinned(NamedTuple):
@@ -39,8 +46,9 @@ class Thinned(NamedTuple):
 
 def drop_sparse_columns(df: DataFrame, max_missing_share: float = 0.8) -> Thinned:
     """The table without its mostly missing columns, and each column's ``missing_share`` and ``is_kept``."""
-    n_rows, *counts = df.selectExpr("count(*)", *(f"count_if({is_missing(field)})" for field in df.schema)).first()
-    shares = [count / n_rows if n_rows else None for count in counts]
+    counts = dict(_missing_cells(df, "true").collect())
+    n_rows = counts.get(len(df.columns))
+    shares = [n_rows and counts.get(column_no, 0) / n_rows for column_no in range(len(df.columns))]
     verdicts = [(name, share, share is None or share <= max_missing_share) for name, share in zip(df.columns, shares)]
     report = small_table(df.sparkSession, verdicts, "column_name string, missing_share double, is_kept boolean")
     return Thinned(keep_columns(df, [name for name, _, is_kept in verdicts if is_kept]), report)
@@ -54,13 +62,15 @@ def invalid_columns(
     With ``infinite`` or ``negative`` off, such cells are still counted but do not list a column.
     """
     names = numeric_names(df) if columns is None else columns
-    counts = {
-        "n_missing": [f"count_if({is_missing(df.schema[name])})" for name in names],
-        "n_infinite": [f"count_if(abs(double({quote(name)})) = {INFINITY})" for name in names],
-        "n_negative": [f"count_if({quote(name)} < 0)" for name in names],
+    conditions = {
+        "n_missing": "value IS NULL OR isnan(value)",
+        "n_infinite": f"abs(value) = {INFINITY}",
+        "n_negative": "value < 0",
     }
-    checked = [f"{count} > 0" for count, is_on in zip(counts, (True, infinite, negative)) if is_on]
-    return aggregate_columns(df, names, counts).where(chain("OR", checked))
+    invalid = explode_cells(df, double_array(map(quote, names))).where(chain("OR", list(conditions.values())))
+    counts = invalid.groupBy("column_no").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+    checked = [f"{name} > 0" for name, is_on in zip(conditions, (True, infinite, negative)) if is_on]
+    return name_columns(counts.where(chain("OR", checked)), names)
 
 
 def select_invalid_columns(df: DataFrame, key: str, *, infinite: bool = True, negative: bool = True) -> DataFrame:
@@ -104,6 +114,37 @@ def assert_finite(df: DataFrame, columns: Sequence[str] | None = None) -> None:
     refuse_non_finite([name for name, is_finite in zip(names, verdicts) if not is_finite])
 
 
+class ValueRange(NamedTuple):
+    """A column's extremes and its sum of absolute values. One missing cell makes all three NaN."""
+
+    n_rows: int = 0
+    min_value: float | None = None
+    max_value: float | None = None
+    total_abs: float = 0.0
+
+    @property
+    def is_finite(self) -> bool:
+        return not self.n_rows or (math.isfinite(self.min_value) and math.isfinite(self.max_value))
+
+    @property
+    def mean_abs(self) -> float | None:
+        return self.total_abs / self.n_rows if self.n_rows else None
+
+
+def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, ValueRange]:
+    """The range of each of several hundred columns that should have no gaps, in one pass."""
+
+    def summarize(block: np.ndarray) -> tuple:
+        return len(block), block.min(axis=0), block.max(axis=0), np.abs(block).sum(axis=0)
+
+    merge = merge_each(np.add, np.minimum, np.maximum, np.add)
+    found = summarize_arrays(df, double_array(map(quote, columns)), summarize, merge) if columns else {}
+    if not found:
+        return dict.fromkeys(columns, ValueRange())
+    n_rows, *figures = found[0]
+    return {name: ValueRange(int(n_rows), *values) for name, values in zip(columns, np.transpose(figures).tolist())}
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, range, exact quartiles, mean and population deviation of each column's finite values."""
     rows = [
@@ -121,8 +162,8 @@ def skewed_columns(df: DataFrame, columns: Sequence[str], threshold: float = SKE
 def approximate_level_counts(df: DataFrame) -> DataFrame:
     """The exact ``n_values`` and a sketch's ``approx_levels`` of every column, leaving out null and NaN."""
     hashes = [f"IF({is_missing(field)}, NULL, xxhash64({quote(field.name)}))" for field in df.schema]
-    aggregates = {
-        "n_values": [f"count_if(NOT {is_missing(field)})" for field in df.schema],
-        "approx_levels": [f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))" for value in hashes],
-    }
-    return aggregate_columns(df, df.columns, aggregates)
+    counts = explode_cells(df, array_of(hashes)).groupBy("column_no").agg(
+        F.count("value").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("approx_levels"),
+    )
+    return name_columns(counts, df.columns)

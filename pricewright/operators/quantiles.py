@@ -10,8 +10,10 @@ alone. A value that fills a third of the column costs no more than any other.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame
 from pricewright.functions.sql import array_of, chain, literal, quote
 from pricewright.operators.cells import ColumnStatistics
 from pricewright.operators.moments import Moments, block_moments, pool_two
-from pricewright.runtime.blocks import summarize_arrays
+from pricewright.runtime.blocks import merge_by_key, merge_each, summarize_arrays
 
 MAX_BUCKETS = 16_384
+MEDIAN = (0.5,)
 
 # Values share a bucket if they differ only in so many low bits; then each bucket's least value,
 # greatest value and size, in ascending order.
@@ -52,10 +55,14 @@ def _merge_histograms(first: Histogram, second: Histogram) -> Histogram:
 
 @dataclass
 class _Search:
-    """A wanted value, known to be the one at ``offset`` among the ``size`` from ``low`` to ``high``."""
+    """A wanted value, known to be the one at ``offset`` among the ``size`` from ``low`` to ``high``.
+
+    One that is at most ``slack`` ranks away will do.
+    """
 
     expression: str
     offset: int
+    slack: int = 0
     low: float = -math.inf
     high: float = math.inf
     size: int = 0
@@ -69,9 +76,9 @@ class _Search:
 
     @property
     def value(self) -> float | None:
-        if self.offset == 0 or self.low == self.high:
+        if self.offset <= self.slack or self.low == self.high:
             return self.low
-        return self.high if self.offset == self.size - 1 else None
+        return self.high if self.offset + self.slack >= self.size - 1 else None
 
 
 def _histograms_within(df: DataFrame, searches: Sequence[_Search]) -> list[Histogram]:
@@ -107,45 +114,71 @@ def _summarize_block(block: np.ndarray) -> tuple[int, dict]:
     return len(block), {n: (_histogram(x), block_moments(x[:, None])) for n, x in enumerate(columns) if len(x)}
 
 
-def _merge_summaries(first: tuple[int, dict], second: tuple[int, dict]) -> tuple[int, dict]:
-    (n_first, ours), (n_second, theirs) = first, second
-    shared = {
-        n: (_merge_histograms(ours[n][0], theirs[n][0]), pool_two(ours[n][1], theirs[n][1]))
-        for n in ours.keys() & theirs.keys()
-    }
-    return n_first + n_second, ours | theirs | shared
-
+_merge_summaries = merge_each(operator.add, merge_by_key(merge_each(_merge_histograms, pool_two)))
 
-def summarize_columns(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, ColumnStatistics]:
-    """The statistics of each column's finite values, with exact quantiles that are interpolated linearly."""
-    expressions = [f"double({quote(name)})" for name in columns]
-    summaries = summarize_arrays(df, array_of(expressions), _summarize_block, _merge_summaries) if columns else {}
-    n_rows, by_column = summaries.get(0, (0, {}))
 
+def _statistics(
+    df: DataFrame, columns: Mapping[str, tuple[int, tuple | None]], shares: Sequence[float], rank_error: float = 0.0
+) -> dict[str, ColumnStatistics]:
+    """Finish the statistics of expressions, each given with its row count and its merged summary."""
     searches = {}
-    for n, (histogram, (n_values, _, _)) in by_column.items():
-        for rank in {side(share * (n_values - 1)) for share in shares for side in (math.floor, math.ceil)}:
-            searches[n, rank] = _Search(expressions[n], rank).narrow(histogram)
+    for expression, (_, summary) in columns.items():
+        if summary:
+            histogram, (n_values, _, _) = summary
+            for rank in {side(share * (n_values - 1)) for share in shares for side in (math.floor, math.ceil)}:
+                searches[expression, rank] = _Search(expression, rank, int(rank_error * n_values)).narrow(histogram)
     _settle(df, list(searches.values()))
 
-    def quantile(n: int, position: float) -> float:
-        below, above = searches[n, math.floor(position)].value, searches[n, math.ceil(position)].value
+    def quantile(expression: str, position: float) -> float:
+        below, above = (searches[expression, side(position)].value for side in (math.floor, math.ceil))
         return below if below == above else below * (1 - position % 1) + above * (position % 1)
 
-    statistics = dict.fromkeys(columns, ColumnStatistics(n_missing=n_rows, quantiles=(None,) * len(shares)))
-    for n, ((_, lows, highs, _), sums) in by_column.items():
-        moments = Moments(*sums)
-        statistics[columns[n]] = ColumnStatistics(
+    def describe(expression: str, n_rows: int, summary: tuple | None) -> ColumnStatistics:
+        if not summary:
+            return ColumnStatistics(n_missing=n_rows, quantiles=(None,) * len(shares))
+        (_, lows, highs, _), moments = summary[0], Moments(*summary[1])
+        return ColumnStatistics(
             n_missing=n_rows - moments.n_rows,
             n_values=moments.n_rows,
             mean_value=moments.mean.item(),
             std_value=moments.std.item(),
             min_value=lows[0].item(),
             max_value=highs[-1].item(),
-            quantiles=tuple(quantile(n, share * (moments.n_rows - 1)) for share in shares),
+            quantiles=tuple(quantile(expression, share * (moments.n_rows - 1)) for share in shares),
         )
-    return statistics
 
+    return {expression: describe(expression, *found) for expression, found in columns.items()}
+
+
+def _summaries(df: DataFrame, expressions: Sequence[str], group: str = "0") -> dict[int, tuple[int, dict]]:
+    return summarize_arrays(df, array_of(expressions), _summarize_block, _merge_summaries, group) if expressions else {}
+
+
+def summarize_columns(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
+) -> dict[str, ColumnStatistics]:
+    """The statistics of each column's finite values, with quantiles that are interpolated linearly.
+
+    They are exact unless ``rank_error`` lets them be off by that share of the values, which spares
+    the later passes.
+    """
+    expressions = [f"double({quote(name)})" for name in columns]
+    n_rows, by_column = _summaries(df, expressions).get(0, (0, {}))
+    found = _statistics(df, {x: (n_rows, by_column.get(n)) for n, x in enumerate(expressions)}, shares, rank_error)
+    return {name: found[expression] for name, expression in zip(columns, expressions)}
+
+
+def summarize_without_each_group(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], group: str
+) -> dict[int, dict[str, ColumnStatistics]]:
+    """For each of a few groups of rows, ``summarize_columns`` of all the other rows. All share their passes."""
+
+    def outside(number: int, name: str) -> str:
+        return f"IF({group} = {number}, NULL, double({quote(name)}))"
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return {name: found.quantiles[0] for name, found in summarize_columns(df, columns, [0.5]).items()}
+    by_group, merged = _summaries(df, [f"double({quote(name)})" for name in columns], group), {}
+    for number in by_group:
+        n_rows, by_column = reduce(_merge_summaries, (by_group[other] for other in by_group if other != number), (0, {}))
+        merged |= {outside(number, name): (n_rows, by_column.get(n)) for n, name in enumerate(columns)}
+    found = _statistics(df, merged, shares)
+    return {number: {name: found[outside(number, name)] for name in columns} for number in by_group}

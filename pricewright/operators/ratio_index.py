@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import finite
-from pricewright.functions.sql import aliased, chain, quote
-from pricewright.operators.joins import SMALL_TABLE_ROWS, Lookup
+from pricewright.functions.sql import chain, quote
+from pricewright.operators.columns import keep_columns, require_columns
+from pricewright.operators.joins import Lookup, make_lookup
 from pricewright.runtime.stage import Fittable, Fitted
 
 
@@ -27,23 +28,25 @@ def group_ratios(df: DataFrame, keys: Sequence[str], ratio: str) -> DataFrame:
     )
 
 
-def with_index(groups: DataFrame, name: str = "price_index") -> DataFrame:
-    """Add each group's ``mean_ratio`` over the unweighted mean of all groups', so that indices average 1.
+def with_index(groups: DataFrame) -> DataFrame:
+    """Add ``price_index``: a group's ``mean_ratio`` over the unweighted mean of all groups', so that indices average 1.
 
     The overall mean is a scalar subquery, which reuses the groups' shuffle.
     """
     overall = groups.agg(F.avg("mean_ratio")).scalar()
-    return groups.withColumn(name, F.try_divide("mean_ratio", overall))
+    return groups.withColumn("price_index", F.try_divide("mean_ratio", overall))
 
 
 @dataclass
 class RatioIndexModel(Fitted):
     """Appends a learned index to any table with the key columns; an unseen group gets null."""
 
+    name: str
     index: Lookup
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self.index.attach(df)
+        require_columns(df, self.index.keys)
+        return self.index.attach(df, self.name)
 
 
 @dataclass
@@ -53,9 +56,7 @@ class RatioIndex(Fittable):
     name: str
     keys: Sequence[str]
     ratio: str
-    max_broadcast_rows: int = SMALL_TABLE_ROWS
 
     def _fit(self, df: DataFrame) -> RatioIndexModel:
         indexed = with_index(group_ratios(df, self.keys, self.ratio))
-        table = indexed.selectExpr(*map(quote, self.keys), aliased("price_index", self.name))
-        return RatioIndexModel(Lookup.of(table, self.keys, self.max_broadcast_rows))
+        return RatioIndexModel(self.name, make_lookup(keep_columns(indexed, [*self.keys, "price_index"])))

@@ -142,6 +142,11 @@ class RecipeModel(Fitted):
         """The column that holds each recipe."""
         return storable_names(recipe.name for recipe in self.recipes)
 
+    @property
+    def inputs(self) -> list[Operand]:
+        """The distinct columns and indicators that the recipes read."""
+        return list(dict.fromkeys(replace(o, form=PLAIN) for recipe in self.recipes for o in recipe.operands))
+
     def _operand(self, operand: Operand) -> str:
         if operand.form in SCALER_KINDS:
             scaler = self.scalers[operand.form]
@@ -165,12 +170,12 @@ class RecipeModel(Fitted):
         return lambda x: (x - centre) / scale
 
     def vectorized(self) -> tuple[list[str], Expansion]:
-        """The distinct operands' expressions, and a function from a matrix of those to one of the features.
+        """The expressions of ``inputs``, and a function from a matrix of those to one of the features.
 
         This lets a pass send few columns to its tasks and widen them there. Columns after the
         operands, such as a label, are passed through.
         """
-        sources = list(dict.fromkeys(operand.source for recipe in self.recipes for operand in recipe.operands))
+        sources = [operand.source for operand in self.inputs]
         steps = [
             (
                 ARRAY_OPERATIONS[operation_name(recipe.operation)] if recipe.operation else np.positive,

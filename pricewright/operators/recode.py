@@ -1,20 +1,20 @@
 """Replacing labels by other values, and graded labels by their ranks."""
 
 from collections.abc import Mapping
-from numbers import Integral
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pricewright.functions.numeric import is_missing
-from pricewright.functions.sql import array_of, is_in, literal, map_lookup, quote
+from pricewright.functions.sql import array_of, is_in, literal, map_lookup, or_fail, quote
 from pricewright.operators.cells import explode_cells, name_columns
 from pricewright.operators.columns import ORDINAL, require_columns, with_expressions
 from pricewright.operators.joins import collect_settings
 from pricewright.operators.roles import set_roles
 
 RankMaps = Mapping[str, Mapping[str, int]]
+RANK_SCHEMA = "column_name string, grade_code string, grade_rank int"
 
 
 def rank_maps_from_table(table: DataFrame) -> dict[str, dict[str, int]]:
@@ -26,9 +26,8 @@ def rank_maps_from_table(table: DataFrame) -> dict[str, dict[str, int]]:
     return maps
 
 
-def _or_fail(result: str, source: str, problem: str) -> str:
-    """``result``, or an error that shows the value if a present ``source`` has none."""
-    return f"IF({source} IS NULL, NULL, coalesce({result}, raise_error(concat({literal(problem)}, {source}))))"
+def _as_text(value: object) -> str | None:
+    return None if value is None else str(value)
 
 
 def recode_column(
@@ -41,24 +40,22 @@ def recode_column(
     require_columns(df, [column])
     field = df.schema[column]
     is_text = isinstance(field.dataType, StringType) or any(isinstance(v, str) for v in [*mapping.values(), fill])
-    common = "string({})" if is_text else "{}"
-    replaced = (
-        f"CASE WHEN {is_missing(field)} THEN NULL "
-        f"WHEN {is_in(quote(column), mapping)} THEN {common.format(map_lookup(mapping, quote(column)))} "
-        f"ELSE {common.format(quote(column))} END"
-    )
-    recoded = with_expressions(df, {column: f"coalesce({replaced}, {common.format(literal(fill))})"})
+    source, unlisted = quote(column), f"string({quote(column)})" if is_text else quote(column)
+    if is_text:
+        mapping, fill = {old: _as_text(new) for old, new in mapping.items()}, _as_text(fill)
+    replaced = f"IF({is_in(source, mapping)}, {map_lookup(mapping, source)}, {unlisted})"
+    recoded = with_expressions(df, {column: f"coalesce(IF({is_missing(field)}, NULL, {replaced}), {literal(fill)})"})
     if not (make_numeric and is_text):
         return recoded
-    number = _or_fail(f"try_cast({quote(column)} AS DOUBLE)", quote(column), f"{column} holds text that is no number - ")
+    number = or_fail(f"try_cast({quote(column)} AS DOUBLE)", quote(column), f"{column} holds text that is no number: ")
     return with_expressions(recoded, {column: number})
 
 
-def rank_of(column: str, ranks: Mapping[str, int], fill: Integral | None = None, strict: bool = False) -> str:
+def rank_of(column: str, ranks: Mapping[str, int], fill: int | None = None, strict: bool = False) -> str:
     """An expression for the rank of a column's exact text; ``fill`` if it is null or unlisted."""
     rank = f"int({map_lookup(ranks, quote(column))})"
     if strict:
-        rank = _or_fail(rank, quote(column), f"{column} has no rank for the value ")
+        rank = or_fail(rank, quote(column), f"{column} has no rank for the value ")
     return rank if fill is None else f"coalesce({rank}, {literal(fill)})"
 
 

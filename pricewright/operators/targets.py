@@ -9,6 +9,8 @@ from pricewright.functions.sql import quote
 from pricewright.operators.columns import LABEL, drop_columns, keep_columns, require_columns, with_expressions
 from pricewright.operators.roles import roles_of, set_roles
 
+LABEL_NAMES = ("price", "net_price", "log_price", "log_net_price")
+
 
 class TargetSplit(NamedTuple):
     features: DataFrame
@@ -16,7 +18,7 @@ class TargetSplit(NamedTuple):
 
 
 def label_name(*, use_log: bool = True, net: bool = False) -> str:
-    """One of ``price``, ``net_price``, ``log_price`` and ``log_net_price``."""
+    """One of ``LABEL_NAMES``."""
     return ("log_" if use_log else "") + ("net_" if net else "") + "price"
 
 

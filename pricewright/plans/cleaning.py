@@ -11,8 +11,9 @@ from pricewright.operators.chained import ChainedImputer
 from pricewright.operators.columns import keep_columns, names_matching
 from pricewright.operators.encode import OneHot
 from pricewright.operators.impute import Imputer, fill_constant
-from pricewright.operators.recode import recode_ranks, unranked_values
+from pricewright.operators.recode import recode_column, recode_ranks, unranked_values
 from pricewright.plans.tables import Tables
+from pricewright.runtime.execution import spread
 
 
 def fit_on_sales_apply_to_both(tables: Tables, estimator: Estimator, columns: Sequence[str]) -> DataFrame:
@@ -28,6 +29,12 @@ def recode_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return recode_ranks(graded, tables.rank_maps(), fills=dict.fromkeys(OPTIONAL_GRADES, 0))
 
 
+def recode_lot_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's shape with the three degrees of irregularity merged into one, and a name for the unknown ones."""
+    shapes = keep_columns(Tables(spark, data_dir).sales(), [KEY, "lot_shape"])
+    return recode_column(shapes, "lot_shape", {"IR1": "IR", "IR2": "IR", "IR3": "IR"}, fill="unknown", make_numeric=False)
+
+
 def unknown_grade_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded values without a rank, which would stop a strict recoding, and where to find one of each."""
     tables = Tables(spark, data_dir)
@@ -61,7 +68,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gap of both tables with the approximate median that fills it, which never takes a second pass."""
+    """Every gap of both tables with the approximate median that fills it, which spares the passes that pin one down."""
     tables = Tables(spark, data_dir)
     imputer = Imputer(MEASURES_AND_YEARS, "approximate_median", allow_empty=True).fit(tables.sales())
     return stack_rows({name: imputer.filled_cells(houses, KEY) for name, houses in tables.both().items()})
@@ -76,7 +83,7 @@ def impute_chained(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_chained_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten completed copies of the sales' measures, whose spread shows how uncertain each filled gap is."""
     measures = keep_columns(Tables(spark, data_dir).sales(), [KEY, *MEASURES])
-    copies = ChainedImputer(MEASURES, KEY, random_draws=True).fit(measures).draws(measures)
+    copies = ChainedImputer(MEASURES, KEY, random_draws=True).fit(measures).draws(spread(measures, KEY))
     return keep_columns(copies, ["draw_no", KEY, *MEASURES])
 
 

@@ -7,6 +7,10 @@ RECODE_GRADES = f"""
 SELECT house_id, {each(f"{RANK} AS @", REQUIRED_GRADES)}, {each(f"coalesce({RANK}, 0) AS @", OPTIONAL_GRADES)}
 FROM house_train"""
 
+RECODE_LOT_SHAPE = """
+SELECT house_id, if(lot_shape IN ('IR1', 'IR2', 'IR3'), 'IR', coalesce(lot_shape, 'unknown')) AS lot_shape
+FROM house_train"""
+
 UNKNOWN_GRADE_CODES = f"""
 SELECT dataset, column_name, x AS grade_code, count(*) AS n_rows, min(house_id) AS first_house_id
 FROM {cells(BOTH, GRADES, "VARCHAR", "dataset, house_id")} grades

@@ -2,27 +2,26 @@
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.functions.sql import pick, quote
 from pricewright.houses.fields import DERIVED_FIELDS, IS_PRICED, derive_fields
 from pricewright.houses.indices import INDICES, index_estimators, price_index, with_period
 from pricewright.houses.pricing import training_rows
 from pricewright.houses.schema import KEY, MEASURES, MEASURES_AND_YEARS, PRICE
 from pricewright.operators.alignment import stack_rows
-from pricewright.operators.cells import explode_cells
+from pricewright.operators.cells import to_long_form
 from pricewright.operators.chi_squared import ChiSquaredSelector
 from pricewright.operators.columns import keep_columns
 from pricewright.operators.impute import Imputer
 from pricewright.operators.interactions import Interactions
 from pricewright.operators.pca import PrincipalComponents
-from pricewright.operators.scale import MIN_MAX, STANDARD, Deskewer, Scaler
-from pricewright.operators.transforms import add_forms
+from pricewright.operators.scale import MIN_MAX, STANDARD, Deskewer, Scaler, ScalerModel
+from pricewright.operators.transforms import add_forms, transform_columns
 from pricewright.plans.cleaning import fit_on_sales_apply_to_both
 from pricewright.plans.tables import Tables
-from pricewright.runtime.blocks import double_array
 from pricewright.runtime.execution import concurrently, spread
+from pricewright.runtime.scratch import scratch_folder
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +38,7 @@ def neighborhood_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's price level per square foot in each month and in each season of each year."""
     sales = Tables(spark, data_dir).sales()
-    indices = {
-        grain: price_index(with_period(sales, grain), ["yr_sold", grain]).withColumnRenamed(grain, "period_no")
-        for grain in ("month", "season")
-    }
+    indices = {grain: price_index(with_period(sales, grain), INDICES["time_index"]) for grain in ("month", "season")}
     return stack_rows(indices, tag="grain").drop("mean_ratio")
 
 
@@ -70,6 +66,14 @@ def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_on_sales_apply_to_both(Tables(spark, data_dir), Scaler(MEASURES, MIN_MAX), MEASURES)
 
 
+def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The houses' measures, standardised by a scaler that was fitted on the sales, saved and loaded again."""
+    tables, scaler_path = Tables(spark, data_dir), scratch_folder(spark, "scaler")
+    Scaler(MEASURES).fit(tables.sales()).save(scaler_path)
+    measures = keep_columns(tables.houses(), [KEY, *MEASURES])
+    return transform_columns(measures, MEASURES, scaler=ScalerModel.load(scaler_path), replace=True).table
+
+
 def deskew_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales' measures, with the right-skewed ones logged and the others rescaled from 0 to 1."""
     measures = keep_columns(Tables(spark, data_dir).sales(), [KEY, *MEASURES])
@@ -83,13 +87,20 @@ def pairwise_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Interactions(MEASURES).fit(filled).report(spark)
 
 
+def guarded_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's products and quotients of living area, lot area and rooms, less those undefined on any sale."""
+    sizes = ["gr_liv_area", "lot_area", "tot_rms_abv_grd"]
+    sales = keep_columns(Tables(spark, data_dir).sales(), [KEY, *sizes])
+    widened = Pipeline(stages=[Imputer(sizes), Interactions(sizes, ["*", "/"])]).fit(sales).transform(sales)
+    return to_long_form(widened.drop(*sizes), KEY).toDF(KEY, "feature_name", "feature_value")
+
+
 def recipe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each listed feature for each house to be priced, with everything learned from past sales."""
     tables = Tables(spark, data_dir)
     model = tables.features().fit(training_rows(tables.sales()))
-    cells = explode_cells(model.select(spread(tables.houses(), KEY), [KEY]), double_array(map(quote, model.columns)), [KEY])
-    recipe_name = pick((recipe.name for recipe in model.recipes.recipes), "column_no")
-    return cells.where("column_no IS NOT NULL").selectExpr(KEY, f"string({recipe_name}) AS recipe_name", "double(value) AS feature_value")
+    features = model.select(spread(tables.houses(), KEY), [KEY])
+    return to_long_form(features, KEY).toDF(KEY, "recipe_name", "feature_value")
 
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:

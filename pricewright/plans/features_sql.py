@@ -1,5 +1,7 @@
 """DuckDB statements of the results in ``features``."""
 
+from collections.abc import Sequence
+
 from pricewright.houses.schema import MEASURES, MEASURES_AND_YEARS
 from pricewright.plans.common_sql import (
     BOTH,
@@ -60,16 +62,21 @@ def _rescaled(table: str, keys: str, value: str) -> str:
 
 SCALE_STANDARD = _rescaled(BOTH, "dataset, house_id", in_form("'normal'", "cell"))
 SCALE_MINMAX = _rescaled(BOTH, "dataset, house_id", in_form("'scale01'", "cell"))
+APPLY_SCALER = f"SELECT house_id, {each('@ AS @_normal', MEASURES)} FROM ({SCALE_STANDARD}) WHERE dataset = 'score'"
 DESKEW_FEATURES = _rescaled(
     "house_train",
     "house_id",
     "if(low < high AND skew > 0.75, ln(if(x > -1, 1 + x, NULL)), (x - low) / if(low = high, 1, high - low))",
 )
 
+
+def _median_filled(columns: Sequence[str]) -> str:
+    return f"""(SELECT * REPLACE (coalesce({finite("x")}, median({finite("x")}) OVER (PARTITION BY column_no)) AS x)
+    FROM {cells("house_train", columns)})"""
+
+
 PAIRWISE_INTERACTIONS = f"""
-WITH filled AS MATERIALIZED (
-    SELECT * REPLACE (coalesce({finite("x")}, median({finite("x")}) OVER (PARTITION BY column_no)) AS x)
-    FROM {cells("house_train", MEASURES)}),
+WITH filled AS MATERIALIZED {_median_filled(MEASURES)},
 combined AS (
     SELECT a.column_name AS left_column, b.column_name AS right_column, a.column_no < b.column_no AS is_in_order,
         unnest(['add', 'subtract', 'multiply', 'divide']) AS combine_op,
@@ -80,6 +87,17 @@ SELECT left_column, combine_op, right_column, count(*) - count({finite("result")
     if(is_accepted, avg(abs(result)), NULL) AS mean_abs
 FROM combined WHERE is_in_order OR combine_op = 'divide' GROUP BY 1, 2, 3"""
 
+GUARDED_INTERACTIONS = f"""
+WITH filled AS MATERIALIZED {_median_filled(["gr_liv_area", "lot_area", "tot_rms_abv_grd"])},
+combined AS (
+    SELECT a.house_id, a.column_name || '_multiply_' || b.column_name AS feature_name, a.x * b.x AS x
+    FROM filled a JOIN filled b ON a.house_id = b.house_id AND a.column_no < b.column_no
+    UNION ALL
+    SELECT a.house_id, a.column_name || '_divide_' || b.column_name, a.x / nullif(b.x, 0)
+    FROM filled a JOIN filled b ON a.house_id = b.house_id AND a.column_no != b.column_no)
+SELECT house_id, feature_name, {finite("x")} AS feature_value FROM combined
+QUALIFY bool_and(feature_value IS NOT NULL) OVER (PARTITION BY feature_name)"""
+
 RECIPE_FEATURES = f"""
 WITH {PREPARED_CELLS},
 named AS (SELECT left_operand AS operand FROM model_recipes UNION SELECT right_operand FROM model_recipes),

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.houses.pricing import OFFSET, PriceEstimator, PriceModel, PriceTarget
-from pricewright.houses.schema import KEY, PRICE
+from pricewright.houses.pricing import PriceEstimator, PriceModel, PriceTarget
+from pricewright.houses.schema import KEY, OFFSET, PRICE
 from pricewright.jobs.preparation import SCORE, TRAIN, prepare_tables, prepare_trimmed_tables
 from pricewright.jobs.pricing import PricingRun, price_houses
 from pricewright.learners.validation import PREDICTION

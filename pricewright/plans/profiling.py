@@ -1,7 +1,5 @@
 """Getting to know the tables: gaps, invalid numbers, distributions and correlations."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.houses.schema import KEY, MAIN_PREDICTORS, MEASURES, MEASURES_AND_YEARS, PRICE
@@ -9,7 +7,7 @@ from pricewright.operators import correlation, distributions, profile
 from pricewright.operators.alignment import stack_rows
 from pricewright.operators.columns import numeric_names
 from pricewright.plans.tables import Tables
-from pricewright.runtime.execution import concurrently
+from pricewright.runtime.execution import concurrently_by_name, spread
 
 # Merging values this finely moves a density curve by far less than 1% of its peak.
 _CELLS_PER_BANDWIDTH = 32
@@ -17,9 +15,11 @@ _CELLS_PER_BANDWIDTH = 32
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range, exact quartiles, mean and deviation of every numeric column of both tables."""
-    both = Tables(spark, data_dir).both()
-    actions = [partial(profile.profile_columns, houses, numeric_names(houses, exclude=[KEY])) for houses in both.values()]
-    return stack_rows(dict(zip(both, concurrently(spark, actions))))
+
+    def describe(_: str, houses: DataFrame) -> DataFrame:
+        return profile.profile_columns(houses, numeric_names(houses, exclude=[KEY]))
+
+    return stack_rows(concurrently_by_name(spark, describe, Tables(spark, data_dir).both()))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +73,4 @@ def skewed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each column has, which tells how wide one-hot encoding would get."""
-    return profile.approximate_level_counts(Tables(spark, data_dir).sales())
+    return profile.approximate_level_counts(spread(Tables(spark, data_dir).sales(), KEY))

@@ -1,13 +1,13 @@
 """Choosing columns and rows, and making tables agree."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.houses.fields import PRICE_PER_SQF
 from pricewright.houses.schema import CODES, EXTRAS, KEY, NOMINALS, ORDINARY_SALE_TYPES, PRICE
+from pricewright.jobs.preparation import SCORE
 from pricewright.operators import alignment, outliers, profile, targets
-from pricewright.operators.cells import describe_columns
 from pricewright.operators.columns import (
     CATEGORICAL,
     CONTINUOUS,
@@ -19,10 +19,11 @@ from pricewright.operators.columns import (
     numeric_names,
 )
 from pricewright.operators.encode import OneHot, count_levels
-from pricewright.operators.roles import cast_categorical, infer_roles, roles_of, set_roles
+from pricewright.operators.recode import recode_ranks
+from pricewright.operators.roles import cast_categorical, infer_roles, roles_of, set_roles, split_by_role
 from pricewright.operators.splits import TRAINING, VALIDATION, number_rows
 from pricewright.plans.tables import Tables
-from pricewright.runtime.execution import concurrently, small_table, spread
+from pricewright.runtime.execution import concurrently_by_name, small_table, spread
 
 
 def select_columns_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,13 @@ def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "column_name string, type_role string, guessed_role string, final_role string, n_levels bigint")
 
 
+def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categorical part of the sales when they are split by role: the codes, as text, and the ungraded text."""
+    tables = Tables(spark, data_dir)
+    tagged = infer_roles(cast_categorical(recode_ranks(tables.sales(), tables.rank_maps()), CODES))
+    return split_by_role(tagged, KEY)[CATEGORICAL]
+
+
 def split_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labels of every sale, log price and log price less extras, and the log worth of those extras."""
     labelled = targets.with_labels(Tables(spark, data_dir).sales(), PRICE, EXTRAS)
@@ -89,30 +97,39 @@ def stack_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encoded_separately(tables: Tables) -> dict[str, DataFrame]:
     """Both tables' categories, each one-hot encoded by its own levels."""
-    categories, both = [*CODES, *NOMINALS], tables.both()
+    categories = [*CODES, *NOMINALS]
 
-    def encode(houses: DataFrame) -> DataFrame:
+    def encode(_: str, houses: DataFrame) -> DataFrame:
         return OneHot(categories).fit(houses).transform(keep_columns(spread(houses, KEY), categories))
 
-    return dict(zip(both, concurrently(tables.spark, [partial(encode, houses) for houses in both.values()])))
+    return concurrently_by_name(tables.spark, encode, tables.both())
 
 
-def _count_ones(encoded: dict[str, DataFrame], aligned: tuple[DataFrame, ...]) -> DataFrame:
+def _count_ones(spark: SparkSession, encoded: dict[str, DataFrame], aligned: Sequence[DataFrame]) -> DataFrame:
     """Per ``dataset`` and column of its aligned table, ``n_ones`` and whether the alignment added it."""
 
-    def count(dataset: str, table: DataFrame) -> list[tuple]:
-        before = alignment.fields_by_title(encoded[dataset])
-        totals = dict(describe_columns(table, table.columns, ["total"]).collect())
-        fields = alignment.fields_by_title(table).items()
-        return [(dataset, title, int(totals.get(field.name, 0)), title not in before) for title, field in fields]
+    def count(dataset: str, table: DataFrame) -> DataFrame:
+        before, after = alignment.fields_by_title(encoded[dataset]), alignment.fields_by_title(table)
+        ranges = profile.value_ranges(table, table.columns)
+        rows = [(title, int(ranges[field.name].total_abs), title not in before) for title, field in after.items()]
+        return small_table(spark, rows, "column_name string, n_ones bigint, was_added boolean")
 
-    spark = aligned[0].sparkSession
-    counts = concurrently(spark, [partial(count, dataset, table) for dataset, table in zip(encoded, aligned)])
-    rows = [row for of_dataset in counts for row in of_dataset]
-    return small_table(spark, rows, "dataset string, column_name string, n_ones bigint, was_added boolean")
+    return alignment.stack_rows(concurrently_by_name(spark, count, dict(zip(encoded, aligned))))
 
 
 def align_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators of both separately encoded tables, after each is given the other's as zeros."""
     encoded = _encoded_separately(Tables(spark, data_dir))
-    return _count_ones(encoded, alignment.align_union(*encoded.values()))
+    return _count_ones(spark, encoded, alignment.align_union(*encoded.values()))
+
+
+def align_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicators that both separately encoded tables have."""
+    encoded = _encoded_separately(Tables(spark, data_dir))
+    return _count_ones(spark, encoded, alignment.align_intersect(*encoded.values())).drop("was_added")
+
+
+def align_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicators of the separately encoded houses, after they are given those of the sales as zeros."""
+    sales, houses = _encoded_separately(Tables(spark, data_dir)).values()
+    return _count_ones(spark, {SCORE: houses}, [alignment.align_to(houses, sales)]).drop("dataset")

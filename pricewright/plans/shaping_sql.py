@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``shaping``."""
 
 from pricewright.houses.schema import CODES, NOMINALS
-from pricewright.plans.common_sql import BOTH, COLUMN_TYPES, RAW_RATIO, TRIMMED_SALES, cells, gaps
+from pricewright.plans.common_sql import BOTH, COLUMN_TYPES, RAW_RATIO, TRIMMED_SALES, cells, each, gaps
 
 SELECT_COLUMNS_BY_RULE = "SELECT house_id, bsmt_unf_sf, total_bsmt_sf, bsmt_full_bath, bsmt_half_bath FROM house_train"
 
@@ -59,3 +59,10 @@ ALIGN_UNION = f"""
 SELECT *, n_ones = 0 AS was_added FROM (
     SELECT unnest(['train', 'score']) AS dataset, column_name, unnest([in_train, in_score]) AS n_ones
     FROM {_LEVEL_COUNTS})"""
+
+ALIGN_INTERSECT = f"""
+SELECT dataset, column_name, n_ones FROM ({ALIGN_UNION}) QUALIFY min(n_ones) OVER (PARTITION BY column_name) > 0"""
+
+ALIGN_TO_SCHEMA = f"SELECT column_name, n_ones, was_added FROM ({ALIGN_UNION}) WHERE dataset = 'score'"
+
+CATEGORICAL_COLUMNS = f"SELECT house_id, {each('@::VARCHAR AS @', CODES)}, {each('@', NOMINALS)} FROM house_train"

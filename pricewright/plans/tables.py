@@ -10,7 +10,7 @@ from pricewright.houses.schema import GRADES, HOUSE_SCHEMA, SALE_SCHEMA
 from pricewright.jobs.deliveries import LINE_SCHEMA
 from pricewright.jobs.preparation import SCORE, TRAIN
 from pricewright.operators.recipes import RECIPE_SCHEMA, Recipe, recipes_from_table
-from pricewright.operators.recode import RankMaps, rank_maps_from_table
+from pricewright.operators.recode import RANK_SCHEMA, RankMaps, rank_maps_from_table
 from pricewright.runtime import files
 from pricewright.runtime.session import tune_for_wide_tables
 from pricewright.sources.tables import stream_table
@@ -22,7 +22,7 @@ SCHEMAS = {
     "price_estimates": ESTIMATE_SCHEMA,
     "image_lines": "image_id bigint, line_text string",
     "token_lists": "list_id bigint, source_set string, liked int, token_ids array<int>",
-    "rank_maps": "column_name string, grade_code string, grade_rank int",
+    "rank_maps": RANK_SCHEMA,
     "model_recipes": RECIPE_SCHEMA,
     "net_weights": "net_name string, layer_no int, unit_no int, activation string, bias double, weights array<double>",
 }

@@ -26,10 +26,12 @@ def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as arrays, with null for NaN."""
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as arrays, nested once more for each further dimension, with null for NaN."""
+    if matrix.ndim == 1:
+        return pa.array(matrix, from_pandas=True)
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+    return pa.ListArray.from_arrays(offsets, from_matrix(matrix.reshape(-1, *matrix.shape[2:])))
 
 
 def multiply_rows(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -42,6 +44,16 @@ def add_each(first: tuple, second: tuple) -> tuple:
     return tuple(a + b for a, b in zip(first, second))
 
 
+def merge_each(*merges: Callable) -> Callable[[tuple, tuple], tuple]:
+    """A merge of summaries that are tuples, with one function per position."""
+    return lambda first, second: tuple(merge(a, b) for merge, a, b in zip(merges, first, second))
+
+
+def merge_by_key(merge: Callable[[Summary, Summary], Summary]) -> Callable[[dict, dict], dict]:
+    """A merge of dictionaries of summaries, which need not have the same keys."""
+    return lambda first, second: first | {key: merge(first[key], new) if key in first else new for key, new in second.items()}
+
+
 def summarize_arrays(
     df: DataFrame,
     array: str,
@@ -56,18 +68,16 @@ def summarize_arrays(
     ``group`` is an integer expression with few values, such as a fold number; a group without rows
     is absent from the result.
     """
-
-    def merge_groups(total: dict, part: dict) -> dict:
-        for number, summary in part.items():
-            total[number] = merge(total[number], summary) if number in total else summary
-        return total
+    merge_groups = merge_by_key(merge)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {}
         for batch in filter(len, batches):
             numbers, matrix = batch.column(0).to_numpy(), to_matrix(batch.column(1))
+            groups = np.unique(numbers).tolist()
             with np.errstate(all="ignore"):
-                merge_groups(total, {int(n): summarize(matrix[numbers == n]) for n in np.unique(numbers)})
+                parts = {n: summarize(matrix[numbers == n] if len(groups) > 1 else matrix) for n in groups}
+                total = merge_groups(total, parts)
         yield pa.record_batch([pa.array([pickle.dumps(total)])], ["summaries"])
 
     packed = df.selectExpr(f"int({group}) AS group_no", f"{array} AS cells")

@@ -1,8 +1,9 @@
 """Keeping the cluster busy: concurrent jobs, scoped caching and spreading small inputs."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -22,6 +23,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
         return [action.result() for action in running]
 
 
+def concurrently_by_name(spark: SparkSession, action: Callable, inputs: Mapping) -> dict:
+    """``action(name, input)`` for each named input, side by side."""
+    return dict(zip(inputs, concurrently(spark, [partial(action, *named) for named in inputs.items()])))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for one block. Its lineage is kept, so lost partitions are recomputed."""

@@ -9,8 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricewright.functions.csv_syntax import INFERRED_TYPES, narrowest_type, unless_missing
-from pricewright.functions.sql import aliased, quote
+from pricewright.functions.csv_syntax import (
+    DECIMAL_NUMBER,
+    INFERRED_TYPES,
+    INFINITE_NUMBER,
+    narrowest_type,
+    unless_missing,
+)
+from pricewright.functions.sql import aliased, or_fail, quote
 from pricewright.operators.columns import with_expressions
 from pricewright.runtime import files
 
@@ -48,7 +54,8 @@ def read_csv(
 def infer_schema(text: DataFrame) -> StructType:
     """The narrowest of bigint, double and string that holds every value of each text column."""
     marked = with_expressions(text, {name: unless_missing(quote(name)) for name in text.columns})
-    widest = marked.selectExpr([f"coalesce(max({narrowest_type(quote(name))}), 1)" for name in text.columns]).first()
+    type_numbers = [narrowest_type(quote(name), f"{DECIMAL_NUMBER}|{INFINITE_NUMBER}") for name in text.columns]
+    widest = marked.selectExpr([f"coalesce(max({number}), 1)" for number in type_numbers]).first()
     return StructType.fromDDL(", ".join(f"{quote(name)} {INFERRED_TYPES[n]}" for name, n in zip(text.columns, widest)))
 
 
@@ -70,9 +77,7 @@ def _loose_name(name: str) -> str:
 
 
 def _strict_cast(name: str, type_name: str) -> str:
-    column = quote(name)
-    failure = f"raise_error(concat('Not a {type_name}: ', {column}))"
-    return f"IF({column} IS NULL, NULL, coalesce(try_cast({column} AS {type_name}), {failure}))"
+    return or_fail(f"try_cast({quote(name)} AS {type_name})", quote(name), f"{name} holds what is no {type_name}: ")
 
 
 def write_csv(df: DataFrame, path: str, key: str | None = None) -> None:

@@ -22,6 +22,12 @@ class Snapshot:
     rows: DataFrame
     notes: dict = field(default_factory=dict)
 
+    def publish(self, **notes) -> DataFrame:
+        """Show a staged version to readers."""
+        marker = {"schema": self.rows.schema.jsonValue(), "notes": notes}
+        files.create_text(self.rows.sparkSession, files.join(self.folder, _MARKER), json.dumps(marker))
+        return self.rows
+
 
 def next_version_folder(spark: SparkSession, path: str) -> str:
     """The folder ``version-N`` under ``path`` that follows all earlier ones, finished or not."""
@@ -55,14 +61,9 @@ class SnapshotTable:
         df.write.partitionBy(list(partition_by)).parquet(folder)
         return Snapshot(folder, self.spark.read.schema(df.schema).parquet(folder))
 
-    def publish(self, staged: Snapshot, **notes) -> DataFrame:
-        marker = {"schema": staged.rows.schema.jsonValue(), "notes": notes}
-        files.create_text(self.spark, files.join(staged.folder, _MARKER), json.dumps(marker))
-        return staged.rows
-
     def replace(self, df: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Make ``df`` the table's content and return it as written."""
-        return self.publish(self.stage(df, partition_by), **notes)
+        return self.stage(df, partition_by).publish(**notes)
 
     def history(self) -> Iterator[Snapshot]:
         """The published versions, newest first."""
