@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from pricewright.houses.schema import CODES, GRADES, MEASURES, MEASURES_AND_YEARS, NOMINALS, OPTIONAL_GRADES
-from pricewright.plans.common_sql import AMOUNTS, FLAGS
+from pricewright.plans.common_sql import AMOUNTS
 
 BASELINE = list(MEASURES_AND_YEARS)
 

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pricewright.plans.tables import Tables
+from pricewright.runtime.execution import small_table
 from tests.odd_tables import write_odd_tables
 
 
@@ -41,3 +43,19 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["small_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def tables(spark, small_dir) -> Tables:
+    return Tables(spark, small_dir)
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds a table from a schema and rows, with a leading ``id`` that counts from 1."""
+
+    def build(schema: str, *rows):
+        numbered = [(n, *(row if isinstance(row, tuple) else [row])) for n, row in enumerate(rows, start=1)]
+        return small_table(spark, numbered, f"id bigint, {schema}")
+
+    return build

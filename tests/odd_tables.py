@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pricewright.houses.schema import CODES, GRADES, MEASURES, NOMINALS, YEARS
+from tests.support import INF, NAN
 
-NAN, INF = float("nan"), float("inf")
 ODD_NUMBERS = [None, NAN, INF, -INF, -3.0, -1.0, -0.5, -0.0, 2.5]
 ODD_TEXTS = [None, "", " RL", "rl", "NA", "a.b`c", "it's \"so\" \\", "${env:HOME}", "x=y", "é", "é", "\U0001f3e0", "～"]
 ODD_FIELDS = ['"12"', "+7", "1e3", ".5", "5.", "1.5", " 1", '""', '"NA"', "None", "inf", "1d", "0x1", "9" * 19, '1"', '"1"2', '"a\nb"']

@@ -1,14 +1,18 @@
 """Helpers for building and comparing small tables."""
 
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.plans.tables import SCHEMAS
 
+NAN, INF = float("nan"), float("inf")
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -43,3 +47,15 @@ def values_of(df: DataFrame, column: str) -> list:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def count_jobs(spark: SparkSession, action: Callable) -> int:
+    """How many Spark jobs an action starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
