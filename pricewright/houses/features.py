@@ -18,7 +18,8 @@ from pricewright.operators.encode import OneHot
 from pricewright.operators.impute import fill_with_medians
 from pricewright.operators.quantiles import MEDIAN, summarize_columns, summarize_without_each_group
 from pricewright.operators.ratio_index import RatioIndexModel
-from pricewright.operators.recipes import PLAIN, Operand, Recipe, RecipeFeatures, RecipeModel, form_recipes, source_columns
+from pricewright.operators.recipe_features import RecipeFeatures, RecipeModel
+from pricewright.operators.recipes import PLAIN, Operand, Recipe, form_recipes, source_columns
 from pricewright.operators.recode import RankMaps
 from pricewright.operators.splits import Folds
 from pricewright.operators.targets import LABEL_NAMES
@@ -142,7 +143,8 @@ class HouseFeatures(Fittable):
 
     def _fit_indices(self, sales: DataFrame) -> list[RatioIndexModel]:
         keyed = with_period(sales, self.time_grain)
-        return concurrently(sales.sparkSession, [partial(index.fit, keyed) for index in index_estimators(self._numbers)])
+        fits = [partial(index.fit, keyed) for index in index_estimators(self._numbers)]
+        return concurrently(sales.sparkSession, fits)
 
     def _list_recipes(self, sales: DataFrame) -> Sequence[Recipe]:
         if self.recipes is not None:

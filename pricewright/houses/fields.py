@@ -75,5 +75,6 @@ def derive_fields(houses: DataFrame, rank_maps: RankMaps, fills: Mapping[str, fl
     """Cleaned houses with their derived fields. The columns in ``fills`` become doubles without gaps."""
     require_columns(houses, CLEANED_COLUMNS)
     fields = field_expressions(rank_maps)
-    filled = {name: f"coalesce(double({fields.get(name, name)}), {literal(fill)})" for name, fill in (fills or {}).items()}
-    return with_expressions(houses, fields | filled)
+    for name, fill in (fills or {}).items():
+        fields[name] = f"coalesce(double({fields.get(name, name)}), {literal(fill)})"
+    return with_expressions(houses, fields)

@@ -77,7 +77,9 @@ def merge_deliveries(sales: DataFrame, lines: DataFrame, folder: str) -> Merge:
     return Merge(merged, merged.join(changes, KEY, "left").fillna({"merge_action": "kept"}))
 
 
-def refresh_index(sales: DataFrame, lines: DataFrame, index_path: str, keys: Sequence[str] = ("neighborhood",)) -> DataFrame:
+def refresh_index(
+    sales: DataFrame, lines: DataFrame, index_path: str, keys: Sequence[str] = ("neighborhood",)
+) -> DataFrame:
     """Replace the stored price index by that of the merged history, and show each group before and after.
 
     If no index is stored yet, that of ``sales`` is stored first.

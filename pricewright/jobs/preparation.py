@@ -10,14 +10,25 @@ from pricewright.functions.numeric import non_negative
 from pricewright.houses.features import HouseFeatures, HouseFeaturesModel, indicator_recipes, recipe_roles
 from pricewright.houses.fields import PRICE_PER_SQF
 from pricewright.houses.pricing import PriceTarget, training_rows
-from pricewright.houses.schema import CODES, EXTRAS, GRADES, KEY, MEASURES, NOMINALS, OPTIONAL_GRADES, PRICE, STANDARD_RANKS
+from pricewright.houses.schema import (
+    CODES,
+    EXTRAS,
+    GRADES,
+    KEY,
+    MEASURES,
+    NOMINALS,
+    OPTIONAL_GRADES,
+    PRICE,
+    STANDARD_RANKS,
+)
 from pricewright.operators.columns import LABEL, PASS_THROUGH, refuse_non_finite, title_of, with_expressions
 from pricewright.operators.encode import OneHot
 from pricewright.operators.impute import ImputerModel, fill_with_medians
 from pricewright.operators.outliers import drop_outliers
 from pricewright.operators.profile import ValueRange, value_ranges
 from pricewright.operators.quantiles import MEDIAN, summarize_columns
-from pricewright.operators.recipes import Recipe, RecipeFeatures, form_recipes
+from pricewright.operators.recipe_features import RecipeFeatures
+from pricewright.operators.recipes import Recipe, form_recipes
 from pricewright.operators.recode import RankMaps, recode_ranks
 from pricewright.operators.roles import set_roles
 from pricewright.runtime import files
@@ -42,7 +53,9 @@ REDUNDANT_COLUMNS = (
     "tot_rms_abv_grd",
 )
 
-_SUMMARY_SCHEMA = "dataset string, column_name string, n_rows bigint, min_value double, max_value double, mean_abs double"
+_SUMMARY_SCHEMA = (
+    "dataset string, column_name string, n_rows bigint, min_value double, max_value double, mean_abs double"
+)
 
 
 class FeatureTables(NamedTuple):
@@ -97,37 +110,40 @@ def prepare_tables(
     return publish_checked(train, feature_table(model, houses), model.columns, folder)
 
 
+def _lean(names: Iterable[str]) -> list[str]:
+    return [name for name in names if name not in REDUNDANT_COLUMNS]
+
+
+def _lean_fields(houses: DataFrame, rank_maps: RankMaps) -> DataFrame:
+    valid = with_expressions(houses, {name: non_negative(name) for name in _lean(MEASURES)})
+    ranks = {name: rank_maps.get(name, {}) for name in _lean(GRADES)}
+    return recode_ranks(valid, ranks, fills=dict.fromkeys(OPTIONAL_GRADES, 0))
+
+
+def _shared_levels(first: DataFrame, second: DataFrame) -> dict[str, list[str]]:
+    encoder = OneHot(_lean([*CODES, *NOMINALS]))
+    ours, theirs = encoder.fit(first).levels, encoder.fit(second).levels
+    return {name: [level for level in levels if level in theirs[name]] for name, levels in ours.items()}
+
+
 def prepare_trimmed_tables(
     sales: DataFrame, houses: DataFrame, folder: str, *, rank_maps: RankMaps = STANDARD_RANKS, use_log: bool = True
 ) -> FeatureTables:
     """The leaner preparation: without outlying sales, redundant columns and levels that only one table has."""
-    measures, grades, categories = (
-        [name for name in names if name not in REDUNDANT_COLUMNS] for names in (MEASURES, GRADES, (*CODES, *NOMINALS))
-    )
-    labels = PriceTarget(use_log).labels
-
-    def cleaned(table: DataFrame) -> DataFrame:
-        valid = with_expressions(table, {name: non_negative(name) for name in measures})
-        return recode_ranks(valid, {name: rank_maps.get(name, {}) for name in grades}, fills=dict.fromkeys(OPTIONAL_GRADES, 0))
-
+    labels, measures = PriceTarget(use_log).labels, _lean(MEASURES)
     typical = with_expressions(drop_outliers(sales, PRICE, PRICE_PER_SQF), labels)
-    statistics, of_sales, of_houses = concurrently(
-        sales.sparkSession,
-        [
-            partial(summarize_columns, cleaned(typical), measures, MEDIAN),
-            partial(OneHot(categories).fit, typical),
-            partial(OneHot(categories).fit, houses),
-        ],
-    )
-    shared = {name: [level for level in of_sales.levels[name] if level in of_houses.levels[name]] for name in categories}
-    recipes = [*form_recipes([name for name in measures if name != EXTRAS]), *indicator_recipes(shared)]
+    fields = _lean_fields(typical, rank_maps)
+    passes = [partial(summarize_columns, fields, measures, MEDIAN), partial(_shared_levels, typical, houses)]
+    statistics, levels = concurrently(sales.sparkSession, passes)
+
     medians, once_filled = fill_with_medians(statistics)
     imputer = ImputerModel(medians)
-    model = RecipeFeatures(recipes, strict=True, known=once_filled).fit(imputer.transform(cleaned(typical)))
+    recipes = [*form_recipes(name for name in measures if name != EXTRAS), *indicator_recipes(levels)]
+    model = RecipeFeatures(recipes, strict=True, known=once_filled).fit(imputer.transform(fields))
 
-    def prepared(table: DataFrame, label_names: Sequence[str]) -> DataFrame:
+    def prepared(table: DataFrame, label_names: Iterable[str] = ()) -> DataFrame:
         roles = {KEY: PASS_THROUGH, **dict.fromkeys(label_names, LABEL), EXTRAS: PASS_THROUGH}
-        selected = model.select(imputer.transform(cleaned(spread(table, KEY))), [*roles, *grades])
-        return set_roles(selected, roles | recipe_roles(model))
+        operands = imputer.transform(_lean_fields(spread(table, KEY), rank_maps))
+        return set_roles(model.select(operands, [*roles, *_lean(GRADES)]), roles | recipe_roles(model))
 
-    return publish_checked(prepared(typical, list(labels)), prepared(houses, []), model.columns, folder)
+    return publish_checked(prepared(typical, labels), prepared(houses), model.columns, folder)

@@ -28,7 +28,9 @@ from pricewright.sources.snapshots import Snapshot, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-_PRICE_COLUMNS = (KEY, OFFSET, PREDICTION, PRICE)
+
+def _priced(model: PriceModel, houses: DataFrame) -> DataFrame:
+    return model.transform(spread(houses, KEY)).select(KEY, OFFSET, PREDICTION, PRICE)
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class PricingRun:
     @property
     def training_prices(self) -> DataFrame:
         """What ``prices`` is for the houses, for the sales that the model was fitted on."""
-        return self.model.transform(spread(self.training_rows, KEY)).select(*_PRICE_COLUMNS)
+        return _priced(self.model, self.training_rows)
 
 
 def price_houses(
@@ -89,24 +91,24 @@ def price_houses(
     preparation, n_left_out, folds = concurrently(
         spark, [partial(features.fit, rows), unusable.count, lambda: n_folds and Folds.of(rows, KEY, n_folds)]
     )
-    logger.info("Left out %d sales without a usable price and %d recipes", n_left_out, len(preparation.recipes.rejected))
+    rejected = preparation.recipes.rejected
+    logger.info("Left out %d sales without a usable price and %d recipes", n_left_out, len(rejected))
 
     def fit_and_price() -> tuple[PriceModel, CrossValidation | None, DataFrame]:
         bound, table = learning_task(estimator, preparation, rows, target.label)
         validation = bound.cross_validate(table, folds, refit=True) if folds else None
         model = PriceModel(preparation, validation.model if validation else bound.fit(table), target)
-        return model, validation, materialize(model.transform(houses).select(*_PRICE_COLUMNS), "prices")
-
-    def check_houses() -> None:
-        if recipes is None:
+        prices = materialize(_priced(model, houses), "prices")
+        if recipes is None and not prices.where(f"{PREDICTION} IS NULL").isEmpty():
             refuse_non_finite(preparation.recipes.undefined_on(preparation.operands(houses)))
+        return model, validation, prices
 
     def stage(name: str, table: DataFrame, labels: Iterable[str]) -> Snapshot:
         path = posixpath.join(posixpath.dirname(str(output_path)), "prepared", name)
         return SnapshotTable(spark, path).stage(feature_table(preparation, table, labels))
 
     writes = [partial(stage, TRAIN, rows, target.labels), partial(stage, SCORE, houses, ())] if write_prepared else []
-    (model, validation, prices), _, *staged = concurrently(spark, [fit_and_price, check_houses, *writes])
+    (model, validation, prices), *staged = concurrently(spark, [fit_and_price, *writes])
     for snapshot in staged:
         snapshot.publish()
     if validation:

@@ -34,7 +34,9 @@ def _is_validation(lists: DataFrame, one_in: int) -> str:
     return f"{_IS_FIRST_SET} OR {among_first_rows(lists.where(f'NOT {_IS_FIRST_SET}'), LIST_KEY, wanted - n_first)}"
 
 
-def prepare_tokens(lists: DataFrame, path: str, *, size: int = VOCABULARY_SIZE, validate_one_in: int = 5) -> TokenDataset:
+def prepare_tokens(
+    lists: DataFrame, path: str, *, size: int = VOCABULARY_SIZE, validate_one_in: int = 5
+) -> TokenDataset:
     """Replace the table at ``path`` by the encoded lists, stored in one folder per ``split_name``."""
     encoded = multi_hot(spread(lists, LIST_KEY), "token_ids", size).selectExpr(
         LIST_KEY,

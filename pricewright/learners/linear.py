@@ -21,7 +21,7 @@ from pricewright.learners.validation import PREDICTION, CrossValidation, FoldFit
 from pricewright.operators.columns import require_columns, with_expressions
 from pricewright.operators.least_squares import least_squares_weights, penalized_weights
 from pricewright.operators.moments import Moments, moments_by_group, pool, require_finite
-from pricewright.operators.recipes import RecipeModel
+from pricewright.operators.recipe_features import RecipeModel
 from pricewright.operators.splits import Folds
 from pricewright.runtime.blocks import double_array
 from pricewright.runtime.execution import small_table
@@ -107,9 +107,13 @@ class LinearLearner(Learner):
 
     def _moments(self, df: DataFrame, group: str = "0") -> tuple[list[str], dict[int, Moments]]:
         """The features, and the moments of them and the label for each group of rows."""
-        features = self.recipes.columns if self.recipes else self.feature_names(df)
-        sources, expand = self.recipes.vectorized() if self.recipes else (map(quote, features), None)
-        by_group = moments_by_group(df, double_array([*sources, quote(self.label)]), group, expand)
+        if self.recipes is None:
+            features = self.feature_names(df)
+            cells, expand = double_array(map(quote, [*features, self.label])), None
+        else:
+            features = self.recipes.columns
+            cells, expand = self.recipes.vectorized(quote(self.label))
+        by_group = moments_by_group(df, cells, group, expand)
         require_finite(pool(by_group.values()), [*features, self.label])
         return features, by_group
 

@@ -1,22 +1,17 @@
-"""Finding the useful recipes among far more products and quotients than could ever be stored as columns."""
+"""Finding the useful products and quotients of a set of columns by a sparse fit."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from itertools import combinations, islice, permutations
+from itertools import combinations, permutations
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from pricewright.functions.sql import quote
-from pricewright.learners.linear import ElasticNet, LeastSquares, LinearModel
-from pricewright.operators.moments import Moments, array_moments, moments_by_group, pool
-from pricewright.operators.recipes import Operand, Recipe, RecipeModel
-from pricewright.operators.splits import Folds
-from pricewright.runtime.blocks import add_each, double_array, summarize_arrays
-
-# A candidate is redundant once the chosen recipes explain all but this share of its variance.
-_NOVEL_SHARE = 1e-6
+from pricewright.learners.linear import ElasticNet, LinearModel
+from pricewright.operators.moments import array_moments, require_finite
+from pricewright.operators.recipe_features import RecipeModel
+from pricewright.operators.recipes import Operand, Recipe
 
 
 class SparseFit(NamedTuple):
@@ -27,7 +22,8 @@ class SparseFit(NamedTuple):
 def select_interactions(df: DataFrame, columns: Sequence[str], label: str, alpha: float = 0.005) -> SparseFit:
     """Fit a lasso on the standardised columns, their products and their quotients; return the recipes it keeps.
 
-    A column that is 0 on any row is never a divisor. The candidates exist only inside the tasks.
+    A column that is 0 on any row is never a divisor, and a candidate that overflows is left out.
+    The candidates exist only inside the tasks.
     """
     has_zero = dict(zip(columns, df.selectExpr([f"bool_or({quote(name)} = 0)" for name in columns]).first()))
     operands = [Operand(name) for name in columns]
@@ -36,135 +32,10 @@ def select_interactions(df: DataFrame, columns: Sequence[str], label: str, alpha
         *(Recipe.of(left, "multiply", right) for left, right in combinations(operands, 2)),
         *(Recipe.of(left, "divide", right) for left, right in permutations(operands, 2) if not has_zero[right.column]),
     ]
-    sources, expand = RecipeModel(candidates, {}).vectorized()
-    moments = array_moments(df, double_array([*sources, quote(label)]), expand)
+    moments = array_moments(df, *RecipeModel(candidates).vectorized(quote(label)))
+    require_finite(moments.select([*range(len(columns)), -1]), [*columns, label])
+
     usable = np.flatnonzero(np.isfinite(moments.std[:-1]))
     lasso = ElasticNet(alpha=alpha, l1_share=1.0, standardize=True)
-    model = lasso.solve([candidates[n].name for n in usable], moments.select([*usable, len(candidates)]))
+    model = lasso.solve([candidates[n].name for n in usable], moments.select([*usable, -1]))
     return SparseFit(model, [candidates[n] for n, weight in zip(usable, model.weights) if weight])
-
-
-class ChosenRecipe(NamedTuple):
-    """A recipe, and the cross-validated error of least squares on it and those chosen before it."""
-
-    recipe: Recipe
-    cv_rmse: float
-
-
-def search_recipes(
-    df: DataFrame,
-    singles: RecipeModel,
-    label: str,
-    folds: Folds,
-    *,
-    n_recipes: int = 100,
-    recipes_per_stage: int = 25,
-    shortlist_size: int = 300,
-) -> list[ChosenRecipe]:
-    """Choose recipes from ``singles``, which have one operand each, and from all their products and quotients.
-
-    Each stage adds recipes one by one, always the one that lowers the cross-validated error most.
-    The first stage draws on the singles. Before each later one, every product and quotient is
-    scored against what the chosen recipes leave unexplained, and the best form its shortlist
-    (iterated sure independence screening; Fan and Lv, 2008). A stage takes two passes over ``df``,
-    which holds the operands and should be cached. The errors guide the choice, so they are a
-    little optimistic.
-    """
-    screen = _PairScreen(df, singles, label)
-    chosen: list[ChosenRecipe] = []
-    shortlist = list(singles.recipes)
-    while True:
-        recipes = list(dict.fromkeys([*(choice.recipe for choice in chosen), *shortlist]))
-        sources, expand = replace(singles, recipes=recipes).vectorized()
-        by_fold = list(moments_by_group(df, double_array([*sources, quote(label)]), folds.fold_no, expand).values())
-        picks = _select_forward(by_fold, len(chosen), min(len(chosen) + recipes_per_stage, n_recipes))
-        is_done = len(picks) in (len(chosen), n_recipes)
-        chosen = [ChosenRecipe(recipes[position], cv_rmse) for position, cv_rmse in picks.items()]
-        if is_done:
-            return chosen
-        fit = LeastSquares().solve([choice.recipe.name for choice in chosen], pool(by_fold).select([*picks, len(recipes)]))
-        shortlist = screen.best([choice.recipe for choice in chosen], fit, shortlist_size)
-
-
-def _select_forward(by_fold: Sequence[Moments], n_fixed: int, n_wanted: int) -> dict[int, float]:
-    """Positions of the first ``n_fixed`` columns and the best further ones, each with the error after adding it.
-
-    For each fold, all columns and the label are kept as residuals of a fit on the other folds, so
-    that trying a column is a regression on that column alone.
-    """
-    others = [pool(m for m in by_fold if m is not held_out) for held_out in by_fold]
-    training = np.array([moments.covariance for moments in others])
-    testing = np.array([h.covariance + np.outer(h.mean - o.mean, h.mean - o.mean) for h, o in zip(by_fold, others)])
-    least_variance = _NOVEL_SHARE * training.diagonal(axis1=1, axis2=2)[:, :-1]
-
-    picks: dict[int, float] = {}
-    while len(picks) < n_wanted:
-        variances, squares = (m.diagonal(axis1=1, axis2=2)[:, :-1] for m in (training, testing))
-        with np.errstate(all="ignore"):
-            slopes = training[:, -1, :-1] / variances
-            mse = testing[:, -1, -1:] - 2 * slopes * testing[:, -1, :-1] + slopes**2 * squares
-            errors = np.sqrt(mse.clip(min=0)).mean(axis=0)
-        errors[~((variances > least_variance).all(axis=0) & np.isfinite(errors))] = np.inf
-        best = len(picks) if len(picks) < n_fixed else int(errors.argmin())
-        if len(picks) >= n_fixed and not errors[best] < np.sqrt(testing[:, -1, -1].clip(min=0)).mean():
-            break
-        picks[best] = float(errors[best])
-        for trained, tested in zip(training, testing):
-            explained = trained[best] / trained[best, best]
-            trained -= np.outer(explained, trained[best])
-            tested -= np.outer(explained, tested[best])
-            tested -= np.outer(tested[:, best], explained)
-    return picks
-
-
-class _PairScreen:
-    """Scores every single, product and quotient by how much of a fit's residual it explains.
-
-    With the singles as a matrix S, and P holding 1, S and the reciprocals of S, the sums over all
-    candidates are the matrix products S'P. No candidate is ever computed.
-    """
-
-    def __init__(self, df: DataFrame, singles: RecipeModel, label: str):
-        self._df, self._singles, self._label = df, singles, label
-        sources, expand = singles.vectorized()
-        never_zero = summarize_arrays(df, double_array(sources), lambda block: expand(block).all(axis=0), np.logical_and)
-        self._divisors = np.flatnonzero(never_zero[0])
-        self._scatter: np.ndarray | None = None
-
-    def _gains(self, chosen: Sequence[Recipe], fit: LinearModel) -> np.ndarray:
-        sources, expand = replace(self._singles, recipes=[*self._singles.recipes, *chosen]).vectorized()
-        width, divisors, is_first = len(self._singles.recipes), self._divisors, self._scatter is None
-        weights, intercept = fit.weights, fit.intercept
-
-        def summarize(block: np.ndarray) -> tuple:
-            columns = expand(block)
-            singles, residuals = columns[:, :width], columns[:, -1] - columns[:, width:-1] @ weights - intercept
-            partners = np.column_stack([np.ones(len(block)), singles, 1 / singles[:, divisors]])
-            with_residual = (singles.T * residuals) @ partners
-            if not is_first:
-                return (with_residual,)
-            return with_residual, len(block), singles.T @ partners, np.square(singles.T) @ np.square(partners)
-
-        with_residual, *sums = summarize_arrays(self._df, double_array([*sources, quote(self._label)]), summarize, add_each)[0]
-        with np.errstate(all="ignore"):
-            if is_first:
-                n_rows, totals, squares = sums
-                scatter = squares - totals**2 / n_rows
-                self._scatter = np.where(scatter > _NOVEL_SHARE * squares, scatter, np.inf)
-            return np.nan_to_num(with_residual**2 / self._scatter, posinf=0)
-
-    def best(self, chosen: Sequence[Recipe], fit: LinearModel, count: int) -> list[Recipe]:
-        """The best candidates, taking of the many forms of the same two fields only the best."""
-        gains = self._gains(chosen, fit)
-        operands = [recipe.left for recipe in self._singles.recipes]
-        partners = [(), *(("multiply", operand) for operand in operands), *(("divide", operands[n]) for n in self._divisors)]
-        ranked = zip(*np.unravel_index(np.argsort(-gains, axis=None), gains.shape))
-        shortlist: dict[frozenset, Recipe] = {}
-        for left, partner in islice(ranked, np.count_nonzero(gains)):
-            recipe = Recipe.of(operands[left], *partners[partner])
-            is_mirror_image = 0 < partner <= left
-            if not is_mirror_image:
-                shortlist.setdefault(frozenset(operand.name for operand in recipe.operands), recipe)
-            if len(shortlist) == count:
-                break
-        return list(shortlist.values())

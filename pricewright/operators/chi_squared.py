@@ -45,8 +45,8 @@ class ChiSquaredSelector(Fittable):
     def _fit(self, df: DataFrame) -> ChiSquaredModel:
         require_columns(df, [*self.columns, self.label])
         sums = array_of(f"sum(coalesce({non_negative(f'double({quote(name)})')}, 0D))" for name in self.columns)
-        labelled = df.where(f"{quote(self.label)} IS NOT NULL").groupBy(quote(self.label))
-        with cached(labelled.agg(F.expr("count(*) AS n_rows"), F.expr(f"{sums} AS sums")).select("n_rows", "sums")) as classes:
+        by_label = df.where(f"{quote(self.label)} IS NOT NULL").groupBy(F.col(quote(self.label)).alias("label"))
+        with cached(by_label.agg(F.expr("count(*) AS n_rows"), F.expr(f"{sums} AS sums"))) as classes:
             by_feature = classes.selectExpr("n_rows", "posexplode(sums) AS (column_no, observed)").groupBy("column_no")
             means = dict(by_feature.agg(F.expr("sum(observed) / sum(n_rows)")).collect())
             expected = f"(n_rows * {pick((means.get(n, 0.0) for n in range(len(self.columns))), 'column_no')})"

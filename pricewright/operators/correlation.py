@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import is_finite
-from pricewright.functions.sql import array_of, pick, quote
+from pricewright.functions.sql import array_of, quote
 from pricewright.runtime.blocks import double_array
+from pricewright.runtime.execution import small_table
 
 # The built-in corr fails on a constant column; this is null there.
 PEARSON_R = """IF(min(x) < max(x) AND min(y) < max(y),
@@ -27,15 +28,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each pair uses the rows where its two values are finite, whatever other columns hold. One
     triangle is computed and then mirrored, so the matrix is exactly symmetric.
     """
-    triangle = array_of(f"struct({i} AS i, {j} AS j)" for i, j in combinations_with_replacement(range(len(columns)), 2))
-    mirrored = "IF(i = j, array(struct(i, j)), array(struct(i, j), struct(j AS i, i AS j)))"
-    return (
-        df.selectExpr(f"{double_array([quote(name) for name in columns])} AS cells")
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    triangle = array_of(f"struct({i} AS i, {j} AS j)" for i, j in pairs)
+    points = (
+        df.selectExpr(f"{double_array(map(quote, columns))} AS cells")
         .selectExpr("cells", f"inline({triangle})")
         .selectExpr("i", "j", "cells[i] AS x", "cells[j] AS y")
-        .selectExpr("i", "j", f"IF({_BOTH_FINITE}, x, NULL) AS x", f"IF({_BOTH_FINITE}, y, NULL) AS y")
-        .groupBy("i", "j")
-        .agg(F.expr("count(x) AS n_pairs"), F.expr(f"{PEARSON_R} AS pearson_r"))
-        .selectExpr(f"inline({mirrored})", "n_pairs", "pearson_r")
-        .selectExpr(f"{pick(columns, 'i')} AS left_column", f"{pick(columns, 'j')} AS right_column", "n_pairs", "pearson_r")
+        .where(_BOTH_FINITE)
     )
+    found = points.groupBy("i", "j").agg(F.expr("count(*) AS n_pairs"), F.expr(f"{PEARSON_R} AS pearson_r"))
+    mirrored = sorted({(i, j, columns[a], columns[b]) for i, j in pairs for a, b in [(i, j), (j, i)]})
+    matrix = small_table(df.sparkSession, mirrored, "i int, j int, left_column string, right_column string")
+    return matrix.join(found, ["i", "j"], "left").drop("i", "j").fillna({"n_pairs": 0})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,13 @@ KERNEL_REACH = 39
 NEGLIGIBLE_DENSITY = 1e-30
 
 
-@dataclass(frozen=True)
-class Bins:
+class Bins(NamedTuple):
     """Equal-width bins over the range of a column's finite values."""
 
     n_values: int
     low: float
     high: float
-    count: int
+    n_bins: int
 
     @classmethod
     def from_quartiles(cls, found: ColumnStatistics, max_bins: int) -> Bins:
@@ -53,6 +52,11 @@ def learn_bins(df: DataFrame, columns: Sequence[str], max_bins: int = MAX_BINS)
     return [Bins.from_quartiles(quartiles[name], max_bins) for name in columns]
 
 
+def _by_column(figures: Sequence[tuple]) -> list[str]:
+    """From a tuple of figures per column, an expression per figure that picks it by ``column_no``."""
+    return [pick(values, "column_no") for values in zip(*figures)]
+
+
 def _bin_no(x: str, low: str, high: str, count: str) -> str:
     """A value's bin from 0. The maximum belongs to the last bin."""
     return f"int(least(floor(try_divide({count} * ({x} - {low}), {high} - {low})), {count} - 1))"
@@ -61,10 +65,11 @@ def _bin_no(x: str, low: str, high: str, count: str) -> str:
 def histograms(df: DataFrame, columns: Sequence[str], max_bins: int = MAX_BINS) -> DataFrame:
     """The edges, ``n_values`` and ``density`` of each ``bin_no`` of each column, empty bins included."""
     bins = learn_bins(df, columns, max_bins)
-    n, low, high, count = (pick(values, "column_no") for values in zip(*((b.n_values, b.low, b.high, b.count) for b in bins)))
+    n, low, high, count = _by_column(bins)
     width = f"(({high} - {low}) / {count})"
-    placed = finite_cells(df, columns).selectExpr("column_no", f"{_bin_no('value', low, high, count)} AS bin_no", "1 AS n")
-    every_bin = [(column_no, bin_no, 0) for column_no, found in enumerate(bins) for bin_no in range(found.count)]
+    bin_of_value = _bin_no("value", low, high, count)
+    placed = finite_cells(df, columns).selectExpr("column_no", f"{bin_of_value} AS bin_no", "1 AS n")
+    every_bin = [(column_no, bin_no, 0) for column_no, found in enumerate(bins) for bin_no in range(found.n_bins)]
     counted = placed.union(small_table(df.sparkSession, every_bin, placed.schema)).groupBy("column_no", "bin_no")
     described = counted.agg(F.sum("n").alias("n_values")).selectExpr(
         "column_no",
@@ -88,7 +93,7 @@ def joint_histogram(df: DataFrame, x: str, y: str, max_bins: int = MAX_BINS) ->
         df.sparkSession, [lambda: learn_bins(points, ["x", "y"], max_bins), lambda: correlation(points, "x", "y")]
     )
     placed = [
-        F.expr(aliased(_bin_no(axis, literal(b.low), literal(b.high), literal(b.count)), f"{axis}_bin"))
+        F.expr(aliased(_bin_no(axis, literal(b.low), literal(b.high), literal(b.n_bins)), f"{axis}_bin"))
         for axis, b in zip("xy", bins)
     ]
     cells = points.groupBy(*placed).count()
@@ -125,7 +130,7 @@ def density_curves(
         h = sample_std * found.n_values ** (-1 / 5)
         first, last = found.min_value - GRID_MARGIN * h, found.max_value + GRID_MARGIN * h
         grids.append((h, first, (last - first) / (points - 1), found.n_values * h * math.sqrt(2 * math.pi)))
-    bandwidth, start, step, divisor = (pick(values, "column_no") for values in zip(*grids))
+    bandwidth, start, step, divisor = _by_column(grids)
     grid_value = f"({start} + point_no * {step})"
 
     cell = f"floor((value - {start}) / {bandwidth} * {cells_per_bandwidth})" if cells_per_bandwidth else "value"
@@ -145,4 +150,5 @@ def density_curves(
         .agg(F.expr(f"sum(mass) / {divisor} AS density"))
     )
     density = f"IF(density < {literal(NEGLIGIBLE_DENSITY)}, 0D, density) AS density"
-    return name_columns(summed.selectExpr("column_no", "point_no", f"{grid_value} AS grid_value", density), list(curves))
+    on_grid = summed.selectExpr("column_no", "point_no", f"{grid_value} AS grid_value", density)
+    return name_columns(on_grid, list(curves))

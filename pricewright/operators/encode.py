@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from pricewright.functions.numeric import is_missing
 from pricewright.functions.sql import aliased, array_of, is_in, literal, map_lookup, quote
 from pricewright.operators.cells import explode_cells, name_columns
 from pricewright.operators.columns import CATEGORICAL, ROLE, TITLE, require_columns, storable_names, with_metadata
@@ -32,20 +33,18 @@ def indicator(column: str, level: str) -> str:
 
 
 def _level_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    def as_text(name: str) -> str:
-        text = f"string({quote(name)})"
-        return f"IF(isnan({quote(name)}), NULL, {text})" if df.schema[name].dataType.typeName() in ("float", "double") else text
-
     require_columns(df, columns)
-    cells = explode_cells(df, array_of(map(as_text, columns)), keep)
+    texts = [f"IF({is_missing(df.schema[name])}, NULL, string({quote(name)}))" for name in columns]
+    cells = explode_cells(df, array_of(texts), keep)
     return cells.where("value IS NOT NULL").withColumnRenamed("value", "level")
 
 
 def distinct_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ``column_no`` and ``level`` that occurs, as exact text, with its ``number`` in a numeric column."""
+    cells = _level_cells(df, columns)
     numeric = [n for n, name in enumerate(columns) if isinstance(df.schema[name].dataType, NumericType)]
     number = f"IF({is_in('column_no', numeric)}, try_cast(level AS DECIMAL(38, 18)), NULL)"
-    return _level_cells(df, columns).distinct().selectExpr("column_no", f"{number} AS number", "level")
+    return cells.distinct().selectExpr("column_no", f"{number} AS number", "level")
 
 
 def count_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -61,7 +61,9 @@ def _require_fills(fills: Mapping[str, float | None]) -> None:
         raise ValueError(f"No value to learn a fill from in: {', '.join(empty)}")
 
 
-def fill_with_medians(statistics: Mapping[str, ColumnStatistics]) -> tuple[dict[str, float], dict[str, ColumnStatistics]]:
+def fill_with_medians(
+    statistics: Mapping[str, ColumnStatistics],
+) -> tuple[dict[str, float], dict[str, ColumnStatistics]]:
     """From statistics whose one quantile is the median: the fills, and the columns' statistics once filled."""
     medians = {name: found.quantiles[0] for name, found in statistics.items()}
     _require_fills(medians)

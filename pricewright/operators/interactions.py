@@ -3,6 +3,7 @@
 import warnings
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,10 @@ from pricewright.functions.arrays import ARRAY_OPERATIONS
 from pricewright.functions.numeric import OPERATIONS, combine, finite, operation_name
 from pricewright.functions.sql import quote
 from pricewright.operators.columns import require_columns, with_expressions
-from pricewright.runtime.blocks import double_array, summarize_arrays
+from pricewright.runtime.blocks import double_array, merge_each, summarize_arrays
 from pricewright.runtime.execution import small_table
 from pricewright.runtime.stage import Fittable, Fitted
 
-# Rows taken at a time, so that one column's candidates stay in the processor's cache.
-_SLICE_ROWS = 2048
-
 _CANDIDATE_SCHEMA = (
     "left_column string, combine_op string, right_column string, n_bad bigint, is_accepted boolean, "
     "min_value double, max_value double, mean_abs double"
@@ -77,10 +75,13 @@ class Interactions(Fittable):
     symmetric: bool | None = None
     reverse_differences: bool = False
 
-    def _is_reversed(self, operation: str) -> bool:
-        if self.symmetric is not None:
-            return not self.symmetric
-        return operation == "divide" or (operation == "subtract" and self.reverse_differences)
+    def _partners(self, left: int, operation: str, n_columns: int) -> list[int]:
+        """The positions of the columns that the one at ``left`` is combined with."""
+        if self.symmetric is None:
+            is_reversed = operation == "divide" or (operation == "subtract" and self.reverse_differences)
+        else:
+            is_reversed = not self.symmetric
+        return [right for right in range(0 if is_reversed else left, n_columns) if right != left]
 
     def _fit(self, df: DataFrame) -> InteractionsModel:
         columns = list(dict.fromkeys(self.columns))
@@ -88,42 +89,34 @@ class Interactions(Fittable):
             warnings.warn("Repeated columns count once", stacklevel=3)
         require_columns(df, columns)
         fans = [
-            (left, operation, [r for r in range(len(columns)) if r > left or (r < left and self._is_reversed(operation))])
+            (left, operation, self._partners(left, operation, len(columns)))
             for operation in map(operation_name, self.operations)
             for left in range(len(columns))
         ]
         names = [(columns[left], operation, columns[right]) for left, operation, rights in fans for right in rights]
-        summaries = summarize_arrays(df, double_array(map(quote, columns)), lambda block: _screen(block, fans), _merge)
-        if not summaries:
-            return InteractionsModel([Candidate(*parts, n_bad=0, is_accepted=True) for parts in names])
-        n_rows, figures = summaries[0]
+        merge = merge_each(np.add, np.add, np.minimum, np.maximum, np.add)
+        found = summarize_arrays(df, double_array(map(quote, columns)), partial(_screen, fans), merge)
+        if not found:
+            return InteractionsModel([Candidate(*name, n_bad=0, is_accepted=True) for name in names])
+
+        n_rows, *figures = (np.asarray(values).tolist() for values in found[0])
         return InteractionsModel(
             [
-                Candidate(*parts, int(n_bad), False) if n_bad else Candidate(*parts, 0, True, low, high, total / n_rows)
-                for parts, (n_bad, low, high, total) in zip(names, figures.T.tolist())
+                Candidate(*name, int(n_bad), False) if n_bad else Candidate(*name, 0, True, low, high, total / n_rows)
+                for name, n_bad, low, high, total in zip(names, *figures)
             ]
         )
 
 
-def _screen(block: np.ndarray, fans: Sequence[tuple[int, str, list[int]]]) -> tuple[int, np.ndarray]:
-    """The row count, and per candidate its bad rows, minimum, maximum and sum of absolute values."""
-    summary = None
-    for start in range(0, len(block), _SLICE_ROWS):
-        columns = block[start : start + _SLICE_ROWS].T.copy()
-        columns[np.isinf(columns)] = np.nan
-        figures = []
-        for left, operation, rights in fans:
-            values = columns[rights]
-            ARRAY_OPERATIONS[operation](columns[left], values, out=values)
-            low, high, n_bad = values.min(axis=1), values.max(axis=1), np.zeros(len(rights))
-            for candidate in np.flatnonzero(~(np.isfinite(low) & np.isfinite(high))):
-                n_bad[candidate] = values.shape[1] - np.count_nonzero(np.isfinite(values[candidate]))
-            figures.append([n_bad, low, high, np.abs(values, out=values).sum(axis=1)])
-        part = columns.shape[1], np.hstack(figures)
-        summary = part if summary is None else _merge(summary, part)
-    return summary
-
-
-def _merge(first: tuple[int, np.ndarray], second: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-    merges = (np.add, np.minimum, np.maximum, np.add)
-    return first[0] + second[0], np.array([merge(a, b) for merge, a, b in zip(merges, first[1], second[1])])
+def _screen(fans: Sequence[tuple[int, str, list[int]]], block: np.ndarray) -> tuple:
+    """The row count, and the candidates' bad rows, minima, maxima and sums of absolute values."""
+    columns, figures = block.T.copy(), []
+    columns[np.isinf(columns)] = np.nan
+    for left, operation, rights in fans:
+        values = columns[rights]
+        ARRAY_OPERATIONS[operation](columns[left], values, out=values)
+        low, high, n_bad = values.min(axis=1), values.max(axis=1), np.zeros(len(rights))
+        for candidate in np.flatnonzero(~(np.isfinite(low) & np.isfinite(high))):
+            n_bad[candidate] = len(block) - np.count_nonzero(np.isfinite(values[candidate]))
+        figures.append([n_bad, low, high, np.abs(values, out=values).sum(axis=1)])
+    return len(block), *np.hstack(figures)

@@ -90,7 +90,9 @@ class TableLookup:
 Lookup = InlineLookup | TableLookup
 
 
-def make_lookup(table: DataFrame, max_inline_rows: int = INLINE_ROWS, max_broadcast_rows: int = SMALL_TABLE_ROWS) -> Lookup:
+def make_lookup(
+    table: DataFrame, max_inline_rows: int = INLINE_ROWS, max_broadcast_rows: int = SMALL_TABLE_ROWS
+) -> Lookup:
     """Compute a table of unique keys followed by one number, and keep it in the cheapest form that its size allows."""
     keys, rows = table.columns[:-1], collect_if_small(table, max_broadcast_rows)
     if rows is None:

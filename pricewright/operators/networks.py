@@ -97,9 +97,9 @@ def reconstruction_errors(df: DataFrame, key: str, vector: str, networks: Mappin
             inputs = to_matrix(batch.column(1)).astype(float)
             for net_no, network in enumerate(networks.values()):
                 outputs = _forward(network, inputs)
-                figures = [np.full(len(inputs), net_no, np.int32), outputs.mean(axis=1), np.square(outputs - inputs).mean(axis=1)]
+                figures = [np.full(len(inputs), net_no), outputs.mean(axis=1), np.square(outputs - inputs).mean(axis=1)]
                 yield pa.record_batch([batch.column(0), *figures], [key, "net_no", "mean_output", "mse"])
 
-    schema = f"{quote(key)} {df.schema[key].dataType.simpleString()}, net_no int, mean_output double, mse double"
+    schema = f"{quote(key)} {df.schema[key].dataType.simpleString()}, net_no bigint, mean_output double, mse double"
     scored = df.select(quote(key), quote(vector)).mapInArrow(reconstruct, schema)
-    return scored.selectExpr(quote(key), f"string({pick(networks, 'net_no')}) AS net_name", "mean_output", "mse")
+    return scored.selectExpr(quote(key), f"string({pick(networks, 'int(net_no)')}) AS net_name", "mean_output", "mse")

@@ -1,13 +1,13 @@
 """Finding the gaps, invalid numbers and shapes of a table's columns."""
 
 import math
-from collections.abc import Iterable, Sequence
-from itertools import repeat
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from pricewright.functions.numeric import INFINITY, is_missing
 from pricewright.functions.sql import array_of, chain, literal, quote
@@ -68,9 +68,9 @@ def invalid_columns(
         "n_negative": "value < 0",
     }
     invalid = explode_cells(df, double_array(map(quote, names))).where(chain("OR", list(conditions.values())))
-    counts = invalid.groupBy("column_no").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
     checked = [f"{name} > 0" for name, is_on in zip(conditions, (True, infinite, negative)) if is_on]
-    return name_columns(counts.where(chain("OR", checked)), names)
+    return name_columns(invalid.groupBy("column_no").agg(*counts).where(chain("OR", checked)), names)
 
 
 def select_invalid_columns(df: DataFrame, key: str, *, infinite: bool = True, negative: bool = True) -> DataFrame:
@@ -97,21 +97,16 @@ def invalid_rows(df: DataFrame, key: str, *, negative: bool = True) -> DataFrame
     return selected.selectExpr("*", f"{listing(gaps)} AS missing_columns", f"{listing(negatives)} AS negative_columns")
 
 
-def always_finite(df: DataFrame, expressions: Sequence[str], expand: Expansion = np.asarray) -> Iterable[bool]:
-    """For each numeric expression, or each column that ``expand`` makes of them: is it finite on every row?"""
-
-    def summarize(block: np.ndarray) -> np.ndarray:
-        return np.isfinite(expand(block)).all(axis=0)
-
-    found = summarize_arrays(df, double_array(expressions), summarize, np.logical_and) if expressions else {}
-    return found.get(0, repeat(True))
+def non_finite_positions(df: DataFrame, array: str, expand: Expansion = np.asarray) -> list[int]:
+    """Where an array expression, or what ``expand`` makes of it, is missing or infinite on some row."""
+    found = summarize_arrays(df, array, lambda block: ~np.isfinite(expand(block)).all(axis=0), np.logical_or)
+    return np.flatnonzero(found.get(0, [])).tolist()
 
 
 def assert_finite(df: DataFrame, columns: Sequence[str] | None = None) -> None:
     """Fail, naming the columns, if any numeric cell is missing or infinite."""
-    names = numeric_names(df) if columns is None else columns
-    verdicts = always_finite(df, [quote(name) for name in names])
-    refuse_non_finite([name for name, is_finite in zip(names, verdicts) if not is_finite])
+    if names := numeric_names(df) if columns is None else columns:
+        refuse_non_finite([names[n] for n in non_finite_positions(df, double_array(map(quote, names)))])
 
 
 class ValueRange(NamedTuple):
@@ -161,9 +156,10 @@ def skewed_columns(df: DataFrame, columns: Sequence[str], threshold: float = SKE
 
 def approximate_level_counts(df: DataFrame) -> DataFrame:
     """The exact ``n_values`` and a sketch's ``approx_levels`` of every column, leaving out null and NaN."""
-    hashes = [f"IF({is_missing(field)}, NULL, xxhash64({quote(field.name)}))" for field in df.schema]
-    counts = explode_cells(df, array_of(hashes)).groupBy("column_no").agg(
-        F.count("value").alias("n_values"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("approx_levels"),
-    )
-    return name_columns(counts, df.columns)
+
+    def counts(field: StructField) -> str:
+        sketch = f"hll_sketch_agg(IF({is_missing(field)}, NULL, xxhash64({quote(field.name)})), {SKETCH_BITS})"
+        return f"struct(count_if(NOT {is_missing(field)}) AS n_values, hll_sketch_estimate({sketch}) AS approx_levels)"
+
+    by_column = explode_cells(df.selectExpr(f"{array_of(map(counts, df.schema))} AS counts"), "counts")
+    return name_columns(by_column.select("column_no", "value.*"), df.columns)

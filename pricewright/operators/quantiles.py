@@ -178,7 +178,8 @@ def summarize_without_each_group(
 
     by_group, merged = _summaries(df, [f"double({quote(name)})" for name in columns], group), {}
     for number in by_group:
-        n_rows, by_column = reduce(_merge_summaries, (by_group[other] for other in by_group if other != number), (0, {}))
+        others = [summary for other, summary in by_group.items() if other != number]
+        n_rows, by_column = reduce(_merge_summaries, others, (0, {}))
         merged |= {outside(number, name): (n_rows, by_column.get(n)) for n, name in enumerate(columns)}
     found = _statistics(df, merged, shares)
     return {number: {name: found[outside(number, name)] for name in columns} for number in by_group}

@@ -2,39 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.functions.arrays import ARRAY_FORMS, ARRAY_OPERATIONS
-from pricewright.functions.numeric import (
-    FORMS,
-    OPERATION_SYMBOLS,
-    apply_form,
-    combine,
-    finite,
-    finite_form,
-    operation_name,
-    rescale,
-)
-from pricewright.functions.sql import aliased, quote
-from pricewright.operators.cells import ColumnStatistics, column_statistics
-from pricewright.operators.columns import TITLE, refuse_non_finite, require_columns, storable_names, with_metadata
+from pricewright.functions.numeric import FORMS, OPERATION_SYMBOLS, OPERATIONS, operation_name
+from pricewright.functions.sql import quote
 from pricewright.operators.encode import indicator, indicator_title
 from pricewright.operators.joins import collect_settings
-from pricewright.operators.moments import Expansion
-from pricewright.operators.profile import always_finite
-from pricewright.operators.scale import SCALER_KINDS, ScalerModel
-from pricewright.runtime.blocks import double_array, multiply_rows, to_matrix
+from pricewright.operators.scale import SCALER_KINDS
 from pricewright.runtime.execution import small_table
-from pricewright.runtime.stage import Fittable, Fitted
-
-logger = logging.getLogger(__name__)
 
 PLAIN = "plain"
 ALL_FORMS = (*FORMS, *SCALER_KINDS)
@@ -88,14 +66,16 @@ class Recipe:
     def __post_init__(self) -> None:
         if (self.operation is None) != (self.right is None):
             raise ValueError(f"Recipe {self.name!r} needs both an operation and a right operand, or neither")
-        if self.operation is not None:
-            operation_name(self.operation)
+        if self.operation not in (None, *OPERATIONS):
+            raise ValueError(f"Unknown operation {self.operation!r}; choose from {', '.join(OPERATIONS)}")
 
     @classmethod
     def of(cls, left: Operand, operation: str | None = None, right: Operand | None = None) -> Recipe:
-        """A recipe named by its formula, such as ``root(area)*rooms``."""
-        name = str(left) if operation is None else f"{left}{OPERATION_SYMBOLS[operation_name(operation)]}{right}"
-        return cls(name, left, operation, right)
+        """A recipe named by its formula, such as ``root(area)*rooms``. The operation may be a symbol."""
+        if operation is None:
+            return cls(str(left), left)
+        word = operation_name(operation)
+        return cls(f"{left}{OPERATION_SYMBOLS[word]}{right}", left, word, right)
 
     @property
     def operands(self) -> tuple[Operand, ...]:
@@ -127,151 +107,3 @@ def form_recipes(columns: Iterable[str], forms: Sequence[str] = EXPANDED_FORMS)
 
 def source_columns(recipes: Iterable[Recipe]) -> list[str]:
     return list(dict.fromkeys(operand.column for recipe in recipes for operand in recipe.operands))
-
-
-@dataclass
-class RecipeModel(Fitted):
-    """Computes the accepted recipes with the training rows' scaling. A value that is not finite is null."""
-
-    recipes: Sequence[Recipe]
-    scalers: dict[str, ScalerModel]
-    rejected: Sequence[str] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        """The column that holds each recipe."""
-        return storable_names(recipe.name for recipe in self.recipes)
-
-    @property
-    def inputs(self) -> list[Operand]:
-        """The distinct columns and indicators that the recipes read."""
-        return list(dict.fromkeys(replace(o, form=PLAIN) for recipe in self.recipes for o in recipe.operands))
-
-    def _operand(self, operand: Operand) -> str:
-        if operand.form in SCALER_KINDS:
-            scaler = self.scalers[operand.form]
-            return rescale(operand.source, scaler.centres[operand.name], scaler.scales[operand.name])
-        return apply_form(operand.form, operand.source)
-
-    def _value(self, recipe: Recipe) -> str:
-        left = recipe.left
-        if recipe.right is not None:
-            return finite(combine(recipe.operation, self._operand(left), self._operand(recipe.right)))
-        if left.form in SCALER_KINDS:
-            return finite(self._operand(left))
-        if left.level is not None and left.form == PLAIN:
-            return indicator(left.column, left.level)
-        return finite_form(left.form, left.source)
-
-    def _array_form(self, operand: Operand) -> Callable[[np.ndarray], np.ndarray]:
-        if operand.form not in SCALER_KINDS:
-            return ARRAY_FORMS[operand.form]
-        centre, scale = self.scalers[operand.form].centres[operand.name], self.scalers[operand.form].scales[operand.name]
-        return lambda x: (x - centre) / scale
-
-    def vectorized(self) -> tuple[list[str], Expansion]:
-        """The expressions of ``inputs``, and a function from a matrix of those to one of the features.
-
-        This lets a pass send few columns to its tasks and widen them there. Columns after the
-        operands, such as a label, are passed through.
-        """
-        sources = [operand.source for operand in self.inputs]
-        steps = [
-            (
-                ARRAY_OPERATIONS[operation_name(recipe.operation)] if recipe.operation else np.positive,
-                [(self._array_form(operand), sources.index(operand.source)) for operand in recipe.operands],
-            )
-            for recipe in self.recipes
-        ]
-
-        def expand(block: np.ndarray) -> np.ndarray:
-            columns = block.T.copy()
-            features = np.empty((len(steps) + len(columns) - len(sources), len(block)))
-            for feature, (operation, operands) in zip(features, steps):
-                operation(*(form(columns[position]) for form, position in operands), out=feature)
-            features[len(steps) :] = columns[len(sources) :]
-            return features.T
-
-        return sources, expand
-
-    def weighted_sum(self, weights: np.ndarray) -> Column:
-        """The features' weighted sum, or null if it is not finite; for more features than one expression can hold."""
-        sources, expand = self.vectorized()
-
-        @F.arrow_udf("double")
-        def add_up(operands: pa.Array) -> pa.Array:
-            with np.errstate(all="ignore"):
-                sums = multiply_rows(expand(to_matrix(operands)), weights)
-            return pa.array(sums, mask=~np.isfinite(sums))
-
-        return add_up(F.expr(double_array(sources)))
-
-    def undefined_on(self, df: DataFrame) -> list[str]:
-        """The names of the recipes that are not finite on some row."""
-        sources, expand = self.vectorized()
-        is_finite = always_finite(df, sources, expand)
-        return [recipe.name for recipe, is_defined in zip(self.recipes, is_finite) if not is_defined]
-
-    def is_finite_within(self, recipe: Recipe, ranges: Mapping[str, tuple[float, float]]) -> bool:
-        """Whether the ranges of a recipe's operands alone prove it finite.
-
-        Every form is monotonic on either side of 0, so its extremes lie at the range's ends or at 0.
-        """
-        if any(operand.name not in ranges for operand in recipe.operands):
-            return False
-        with np.errstate(all="ignore"):
-            extremes = [self._array_form(o)(np.clip([-np.inf, 0, np.inf], *ranges[o.name])) for o in recipe.operands]
-            if recipe.operation is not None:
-                operation = operation_name(recipe.operation)
-                if operation == "divide" and not extremes[1].min() * extremes[1].max() > 0:
-                    return False
-                extremes.append(ARRAY_OPERATIONS[operation].outer(*extremes))
-        return all(np.isfinite(values).all() for values in extremes)
-
-    def select(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns followed by the features."""
-        require_columns(df, [*keep, *source_columns(self.recipes)])
-        features = dict(zip(self.columns, self.recipes))
-        if clashes := [name for name in keep if name in features]:
-            raise ValueError(f"Recipes may not be named: {', '.join(clashes)}")
-        selected = df.selectExpr([*map(quote, keep), *(aliased(self._value(r), name) for name, r in features.items())])
-        return with_metadata(selected, {name: {TITLE: r.name} for name, r in features.items() if name != r.name})
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        replaced = set(self.columns)
-        return self.select(df, [name for name in df.columns if name not in replaced])
-
-
-@dataclass
-class RecipeFeatures(Fittable):
-    """Learns the scaling that recipes need, and checks their values.
-
-    A recipe that is not finite on some training row is rejected as a whole: reported and left
-    out, or an error if ``strict``. Only recipes that their operands' ranges leave in doubt are
-    checked row by row. Statistics that the caller already has can be given as ``known``.
-    """
-
-    recipes: Sequence[Recipe]
-    strict: bool = False
-    known: Mapping[str, ColumnStatistics] = field(default_factory=dict)
-
-    def _fit(self, df: DataFrame) -> RecipeModel:
-        recipes = list(dict.fromkeys(self.recipes))
-        if len({recipe.name for recipe in recipes}) < len(recipes):
-            raise ValueError("Different recipes must have different names")
-        require_columns(df, source_columns(recipes))
-        operands = [operand for recipe in recipes for operand in recipe.operands]
-        measured = [o for o in operands if o.name not in self.known and (o.level is None or o.form in SCALER_KINDS)]
-        statistics = {**self.known, **column_statistics(df, {operand.name: operand.source for operand in measured})}
-        scaled = {operand.name: statistics[operand.name] for operand in operands if operand.form in SCALER_KINDS}
-        model = RecipeModel(recipes, {kind: ScalerModel.from_statistics(kind, scaled) for kind in SCALER_KINDS})
-
-        ranges = {operand.name: (0.0, 1.0) for operand in operands if operand.level is not None}
-        ranges |= {name: (s.min_value, s.max_value) for name, s in statistics.items() if s.n_values and not s.n_missing}
-        doubtful = [recipe for recipe in recipes if not model.is_finite_within(recipe, ranges)]
-        rejected = replace(model, recipes=doubtful).undefined_on(df)
-        if self.strict:
-            refuse_non_finite(rejected)
-        if rejected:
-            logger.warning("Recipes rejected because they are not finite on every row: %s", ", ".join(rejected))
-        return replace(model, recipes=[r for r in recipes if r.name not in rejected], rejected=rejected)

@@ -21,7 +21,8 @@ class Transformed(NamedTuple):
 def add_forms(df: DataFrame, columns: Sequence[str], forms: Sequence[str], *, replace: bool = False) -> DataFrame:
     """Append ``COLUMN_FORM`` for each column and fixed form, null where undefined; ``replace`` drops the sources."""
     require_columns(df, columns)
-    widened = with_expressions(df, {f"{name}_{form}": finite_form(form, quote(name)) for name in columns for form in forms})
+    values = {f"{name}_{form}": finite_form(form, quote(name)) for name in columns for form in forms}
+    widened = with_expressions(df, values)
     return drop_columns(widened, columns) if replace else widened
 
 

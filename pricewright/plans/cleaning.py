@@ -32,7 +32,8 @@ def recode_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def recode_lot_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's shape with the three degrees of irregularity merged into one, and a name for the unknown ones."""
     shapes = keep_columns(Tables(spark, data_dir).sales(), [KEY, "lot_shape"])
-    return recode_column(shapes, "lot_shape", {"IR1": "IR", "IR2": "IR", "IR3": "IR"}, fill="unknown", make_numeric=False)
+    merged = {"IR1": "IR", "IR2": "IR", "IR3": "IR"}
+    return recode_column(shapes, "lot_shape", merged, fill="unknown", make_numeric=False)
 
 
 def unknown_grade_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ _TRAINING_CELLS = finite_cells("house_train", MEASURES_AND_YEARS)
 
 def _filled(fills: str) -> str:
     column = f"coalesce({finite('@')}, (SELECT fill FROM fills WHERE column_name = '@')) AS @"
-    return f"WITH fills AS MATERIALIZED ({fills}) SELECT dataset, house_id, {each(column, MEASURES_AND_YEARS)} FROM {BOTH}"
+    return f"""WITH fills AS MATERIALIZED ({fills})
+    SELECT dataset, house_id, {each(column, MEASURES_AND_YEARS)} FROM {BOTH}"""
 
 
 IMPUTE_MEDIAN = _filled(

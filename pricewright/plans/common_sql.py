@@ -32,7 +32,8 @@ def valid(x: str) -> str:
 
 def cells(table: str, columns: Sequence[str], value_type: str = "DOUBLE", keep: str = "house_id") -> str:
     """A subquery with the ``keep`` columns, ``column_no``, ``column_name`` and ``x`` of every cell."""
-    return f"""(SELECT {keep}, unnest(range({len(columns)})) AS column_no, unnest([{each("'@'", columns)}]) AS column_name,
+    return f"""(SELECT {keep}, unnest(range({len(columns)})) AS column_no,
+        unnest([{each("'@'", columns)}]) AS column_name,
         unnest([{each(f"@::{value_type}", columns)}]) AS x FROM {table})"""
 
 
@@ -58,7 +59,8 @@ def price_index(table: str, keys: Sequence[str]) -> str:
 
 
 def with_period(table: str, months: int) -> str:
-    return f"(SELECT * REPLACE ({valid('yr_sold')} AS yr_sold), floor({valid('mo_sold')} / {months})::BIGINT AS period_no FROM {table})"
+    return f"""(SELECT * REPLACE ({valid("yr_sold")} AS yr_sold),
+        floor({valid("mo_sold")} / {months})::BIGINT AS period_no FROM {table})"""
 
 
 def in_form(form: str, operand: str) -> str:
@@ -104,7 +106,8 @@ def derived(table: str) -> str:
         if(yr_sold < year_remod_add, 0, yr_sold - year_remod_add)::DOUBLE AS remodel_age,
         1 / (1 + if(yr_sold < garage_yr_blt, 0, yr_sold - garage_yr_blt)) AS garage_age_inv,
         garage_age_inv * garage_finish * garage_cars AS garage_idx,
-        {each("coalesce(@, 0)", ["open_porch_sf", "enclosed_porch", "three_ssn_porch", "screen_porch"], " + ")} AS prch_sq,
+        coalesce(open_porch_sf, 0) + coalesce(enclosed_porch, 0)
+            + coalesce(three_ssn_porch, 0) + coalesce(screen_porch, 0) AS prch_sq,
         floor(mo_sold / 4)::BIGINT AS season,
         coalesce(abs(yr_sold - year_built) < 2, false) AS new_house,
         coalesce(mo_sold IN (4, 5, 6, 7, 8), false) AS summer_sale,
@@ -130,7 +133,7 @@ fields AS MATERIALIZED (
 unfilled AS MATERIALIZED {cells("fields", [*MEASURES, *AMOUNTS, *GRADES, *FLAGS], keep="dataset, house_id")},
 numbers AS MATERIALIZED (
     SELECT dataset, house_id, column_name, coalesce(x, fill) AS x FROM unfilled
-    JOIN (SELECT column_name, median(x) AS fill FROM unfilled WHERE dataset = 'train' GROUP BY ALL) USING (column_name)),
+    JOIN (SELECT column_name, median(x) AS fill FROM unfilled WHERE dataset = 'train' GROUP BY 1) USING (column_name)),
 categories AS MATERIALIZED {cells("fields", [*CODES, *NOMINALS, "season"], "VARCHAR", "dataset, house_id")}"""
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
@@ -141,7 +144,7 @@ _NUMBER_CHECKS = [
     for position, kind in enumerate(COLUMN_TYPES.values(), start=1)
     if kind != "string"
 ]
-_TYPED_FIELDS = [f"try_cast(f[{n}] AS {kind}) AS {name}" for n, (name, kind) in enumerate(COLUMN_TYPES.items(), start=1)]
+_TYPED_FIELDS = [f"try_cast(f[{n}] AS {kind}) AS {name}" for n, (name, kind) in enumerate(COLUMN_TYPES.items(), 1)]
 
 # Each delivered line with its fields ``f`` and its ``outcome``.
 CLASSIFIED_LINES = f"""(SELECT *, CASE

@@ -44,7 +44,8 @@ _FORMS = f"""ln(if(@ > -1, 1 + @, NULL)) AS @_log, 1 / if(@ > -1, 1 + @, NULL) A
     {finite("@ * @")} AS @_quadratic, {finite("@ * @ * @")} AS @_cubic, sqrt(if(@ >= 0, @, NULL)) AS @_root"""
 
 UNARY_TRANSFORMS = f"""
-SELECT house_id, {each(_FORMS, _AREAS)} FROM (SELECT house_id, {each(f"{finite('@')} AS @", _AREAS)} FROM house_train)"""
+SELECT house_id, {each(_FORMS, _AREAS)}
+FROM (SELECT house_id, {each(f"{finite('@')} AS @", _AREAS)} FROM house_train)"""
 
 _STATISTICS = f"""(
 SELECT column_name, {SCALING}, avg(deviation ^ 3) / avg(deviation ^ 2) ^ 1.5 AS skew
@@ -129,6 +130,7 @@ WITH classes AS (
     FROM {cells(PRICED, MEASURES_AND_YEARS, keep="sale_price")} GROUP BY column_name, sale_price
     WINDOW feature AS (PARTITION BY column_name)),
 scores AS (
-    SELECT column_name, sum((observed - expected) ^ 2 / expected) AS chi2_score FROM classes WHERE expected > 0 GROUP BY 1)
+    SELECT column_name, sum((observed - expected) ^ 2 / expected) AS chi2_score
+    FROM classes WHERE expected > 0 GROUP BY 1)
 SELECT column_name, (row_number() OVER (ORDER BY chi2_score DESC, column_name))::INT AS rank_no, chi2_score
 FROM scores QUALIFY rank_no <= 30"""

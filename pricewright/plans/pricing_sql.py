@@ -43,6 +43,7 @@ numbers AS MATERIALIZED (
     JOIN (SELECT column_name, median(x) AS fill FROM unfilled WHERE dataset = 'train' GROUP BY 1) USING (column_name)),
 categories AS MATERIALIZED {cells("houses", _LEAN_CATEGORIES, "VARCHAR", "dataset")},
 levels AS (
-    SELECT column_name, x AS level FROM categories WHERE x IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT dataset) = 2),
+    SELECT column_name, x AS level FROM categories WHERE x IS NOT NULL
+    GROUP BY 1, 2 HAVING count(DISTINCT dataset) = 2),
 prepared AS ({_SEVEN_FORMS} UNION ALL {_INDICATORS})
 {_SUMMARY}"""

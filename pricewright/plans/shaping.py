@@ -44,7 +44,8 @@ def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     discrete = [name for name, role in final.items() if role != CONTINUOUS]
     n_levels = dict.fromkeys(discrete, 0) | dict(count_levels(tagged, discrete).collect())
     rows = [(name, by_type[name], guessed[name], final[name], n_levels.get(name)) for name in features.columns]
-    return small_table(spark, rows, "column_name string, type_role string, guessed_role string, final_role string, n_levels bigint")
+    schema = "column_name string, type_role string, guessed_role string, final_role string, n_levels bigint"
+    return small_table(spark, rows, schema)
 
 
 def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,11 @@ def merge_each(*merges: Callable) -> Callable[[tuple, tuple], tuple]:
 
 def merge_by_key(merge: Callable[[Summary, Summary], Summary]) -> Callable[[dict, dict], dict]:
     """A merge of dictionaries of summaries, which need not have the same keys."""
-    return lambda first, second: first | {key: merge(first[key], new) if key in first else new for key, new in second.items()}
+
+    def merge_all(first: dict, second: dict) -> dict:
+        return first | second | {key: merge(first[key], second[key]) for key in first.keys() & second.keys()}
+
+    return merge_all
 
 
 def summarize_arrays(

@@ -80,9 +80,8 @@ def infer_types_by_file(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Headers and lines of the wrong shape are left out.
     """
-    well_formed = lines.where(
-        f"NOT startswith(line_text, {literal(names[0] + ',')}) AND {csv.matches('line_text', csv.line_pattern(len(names)))}"
-    )
+    is_header = f"startswith(line_text, {literal(names[0] + ',')})"
+    well_formed = lines.where(f"NOT {is_header} AND {csv.matches('line_text', csv.line_pattern(len(names)))}")
     return (
         well_formed.selectExpr("file_name", f"{csv.split_fields('line_text')} AS fields")
         .selectExpr("file_name", "posexplode_outer(fields) AS (column_no, field)")

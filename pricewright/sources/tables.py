@@ -38,7 +38,9 @@ def read_table(
     return table.to(StructType([field for field in schema if field.name in table.columns]))
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The files that arrive in a folder or match a pattern, as a stream with the declared schema.
 
     Files are Parquet, or CSV whose header lists the declared columns if the path ends in ``.csv``.

@@ -35,7 +35,9 @@ def track_price_index(
     return publish_batches(groups, folder, "complete", lambda current, _: with_index(current), every)
 
 
-def track_estimate_errors(estimates: DataFrame, sales: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
+def track_estimate_errors(
+    estimates: DataFrame, sales: DataFrame, folder: str, *, every: str | None = None
+) -> StreamingQuery:
     """Keep ``n_pairs`` and ``rmsle`` current for each ``estimator`` and ``estimate_month``.
 
     A repeated estimate counts once however late it comes, so the state holds every id seen.
@@ -52,7 +54,7 @@ def track_estimate_errors(estimates: DataFrame, sales: DataFrame, folder: str, *
         )
         if so_far is not None:
             sums = sums.unionByName(so_far.drop("rmsle"))
-        totals = sums.groupBy(groups).agg(F.sum("n_pairs").alias("n_pairs"), F.sum("squared_error").alias("squared_error"))
+        totals = sums.groupBy(groups).agg(*(F.sum(name).alias(name) for name in ("n_pairs", "squared_error")))
         return totals.withColumn("rmsle", F.expr("sqrt(squared_error / n_pairs)"))
 
     with state_on_disk(estimates.sparkSession):

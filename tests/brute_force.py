@@ -68,7 +68,8 @@ def elastic_net(features: np.ndarray, labels: np.ndarray, l1: float, l2: float)
 
 
 def penalized_objective(features, labels, weights, intercept, l1: float, l2: float) -> float:
-    return rms(features @ weights + intercept - labels) ** 2 / 2 + l1 * np.abs(weights).sum() + l2 * (weights**2).sum() / 2
+    penalty = l1 * np.abs(weights).sum() + l2 * (weights**2).sum() / 2
+    return rms(features @ weights + intercept - labels) ** 2 / 2 + penalty
 
 
 def _fields(houses: pd.DataFrame, ranks: pd.DataFrame) -> pd.DataFrame:
@@ -76,7 +77,8 @@ def _fields(houses: pd.DataFrame, ranks: pd.DataFrame) -> pd.DataFrame:
     t = pd.concat([t.where(t >= 0), houses[list(NOMINALS)].fillna({"garage_type": "0"})], axis=1)
     for name, listed in ranks.groupby("column_name"):
         t[name] = houses[name].map(listed.set_index("grade_code").grade_rank).astype(float)
-    t = t.fillna(dict.fromkeys(["lot_frontage", "garage_area", "garage_cars", "garage_yr_blt", *OPTIONAL_GRADES], 0)).copy()
+    absent_means_none = ["lot_frontage", "garage_area", "garage_cars", "garage_yr_blt", *OPTIONAL_GRADES]
+    t = t.fillna(dict.fromkeys(absent_means_none, 0)).copy()
     t["total_sqf"] = t.total_bsmt_sf + t.gr_liv_area
     t["sqf_per_room"] = finite(t.total_sqf / t.tot_rms_abv_grd)
     t["house_age"] = (t.yr_sold - t.year_built).clip(lower=0)
@@ -116,7 +118,8 @@ def in_form(table: pd.DataFrame, training: pd.DataFrame, name: str, form: str) -
     scaled = {"normal": (x - learned.mean()) / learned.std(ddof=0), "scale01": (x - learned.min()) / span}
     if form in scaled:
         return scaled[form] if span else x - learned.min()
-    return {"plain": x, "log": np.log1p(x), "inverse": 1 / (1 + x), "root": x**0.5, "quadratic": x**2, "cubic": x**3}[form]
+    fixed = {"plain": x, "log": np.log1p(x), "inverse": 1 / (1 + x), "root": x**0.5, "quadratic": x**2, "cubic": x**3}
+    return fixed[form]
 
 
 def recipe_tables(training: pd.DataFrame, other: pd.DataFrame, data_dir: str) -> list[pd.DataFrame]:

@@ -12,7 +12,8 @@ from tests.support import INF, NAN
 
 ODD_NUMBERS = [None, NAN, INF, -INF, -3.0, -1.0, -0.5, -0.0, 2.5]
 ODD_TEXTS = [None, "", " RL", "rl", "NA", "a.b`c", "it's \"so\" \\", "${env:HOME}", "x=y", "é", "é", "\U0001f3e0", "～"]
-ODD_FIELDS = ['"12"', "+7", "1e3", ".5", "5.", "1.5", " 1", '""', '"NA"', "None", "inf", "1d", "0x1", "9" * 19, '1"', '"1"2', '"a\nb"']
+ODD_FIELDS = ["+7", "1e3", ".5", "5.", "1.5", " 1", "None", "inf", "1d", "0x1", "9" * 19]
+ODD_QUOTING = ['"12"', '""', '"NA"', '1"', '"1"2', '"a\nb"']
 
 # Keys from here on cannot be told apart as doubles.
 HUGE_KEY = 2**60
@@ -42,7 +43,7 @@ def _damage_lines(rows: list[dict], random: Random) -> list[dict]:
     plain = [row for row in rows if row["line_text"].count(",") == 80 and row["line_text"][0].isdigit()]
     texts = ["", ",", "," * 80, "house_id,", plain[0]["line_text"] + "\n", plain[0]["line_text"] + ","]
     for position in (0, 1, 32, 57, 80):
-        for field in ODD_FIELDS:
+        for field in (*ODD_FIELDS, *ODD_QUOTING):
             fields = random.choice(plain)["line_text"].split(",")
             texts.append(",".join([*fields[:position], field, *fields[position + 1 :]]))
     texts += ["77," + row["line_text"].partition(",")[2] for row in plain]
@@ -67,7 +68,7 @@ def _damage_tokens(rows: list[dict], random: Random) -> list[dict]:
     for row in rows[5:]:
         row["source_set"] = random.choice(["test", "Train"])
     lists = [None, [], [None], [9999, 0, 10_000, -1, 0, None]]
-    return [*rows, *({"list_id": -n, "source_set": "train", "liked": None, "token_ids": ids} for n, ids in enumerate(lists))]
+    return [*rows, *({"list_id": -n, "source_set": "train", "token_ids": ids} for n, ids in enumerate(lists))]
 
 
 def write_odd_tables(source: Path, target: Path) -> str:
@@ -84,9 +85,10 @@ def write_odd_tables(source: Path, target: Path) -> str:
         table = pq.read_table(source / f"{name}.parquet")
         rows = damage(table.to_pylist(), random)
         random.shuffle(rows)
-        (target / f"{name}.parquet").mkdir()
+        folder = target / f"{name}.parquet"
+        folder.mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), target / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{part}.parquet")
     for name in ("rank_maps", "model_recipes", "net_weights"):
         shutil.copyfile(source / f"{name}.parquet", target / f"{name}.parquet")
     return str(target)

@@ -9,7 +9,7 @@ from pricewright.operators.chained import ChainedImputer, ChainedImputerModel
 from pricewright.operators.encode import OneHot, OneHotModel, multi_hot
 from pricewright.operators.impute import Imputer, fill_constant
 from pricewright.operators.outliers import drop_outliers, oversample_outliers
-from pricewright.operators.recode import rank_maps_from_table, recode_column, recode_ranks
+from pricewright.operators.recode import RANK_SCHEMA, rank_maps_from_table, recode_column, recode_ranks
 from tests.brute_force import chained_imputation
 from tests.support import INF, NAN, rows_of, values_of
 
@@ -36,7 +36,7 @@ def test_strict_ranking_names_the_column_and_the_value(table):
 
 def test_a_value_may_not_have_two_ranks(table):
     with pytest.raises(ValueError, match="two ranks"):
-        rank_maps_from_table(table("column_name string, grade_code string, grade_rank int", ("a", "x", 1), ("a", "x", 2)))
+        rank_maps_from_table(table(RANK_SCHEMA, ("a", "x", 1), ("a", "x", 2)))
 
 
 def test_constant_fill_covers_all_numeric_columns_and_keeps_types(table):
@@ -112,7 +112,8 @@ def test_indicators_are_ordered_and_reusable(table, tmp_path, max_inline_levels)
     seen = table("code bigint, zone string", (120, "b"), (20, "B"), (-3, "C (all)"), (None, None))
     OneHot(["code", "zone"], max_inline_levels).fit(seen).save(str(tmp_path / "encoder"))
     encoder = OneHotModel.load(str(tmp_path / "encoder"))
-    assert rows_of(encoder.indicators, "indicator_no", "level") == list(enumerate(["-3", "20", "120", "B", "C (all)", "b"]))
+    levels = ["-3", "20", "120", "B", "C (all)", "b"]
+    assert rows_of(encoder.indicators, "indicator_no", "level") == list(enumerate(levels))
     new = table("code bigint, zone string", (20, "b"), (7, "B"), (None, "unseen"))
     assert values_of(encoder.with_positions(new, "id"), "positions") == [[1, 5], [3], []]
 

@@ -10,15 +10,8 @@ from pricewright.operators.chi_squared import ChiSquaredSelector
 from pricewright.operators.impute import Imputer
 from pricewright.operators.interactions import Interactions, add_interaction
 from pricewright.operators.pca import PrincipalComponents
-from pricewright.operators.recipes import (
-    ALL_FORMS,
-    Operand,
-    Recipe,
-    RecipeFeatures,
-    form_recipes,
-    recipes_from_table,
-    recipes_to_table,
-)
+from pricewright.operators.recipe_features import RecipeFeatures
+from pricewright.operators.recipes import ALL_FORMS, Operand, Recipe, form_recipes, recipes_from_table, recipes_to_table
 from pricewright.operators.scale import Scaler, ScalerModel
 from pricewright.operators.transforms import add_forms, transform_columns
 from tests.support import INF, count_jobs, rows_of, values_of
@@ -30,7 +23,8 @@ def pair(table):
 
 
 def test_forms_are_null_outside_their_domain(table):
-    forms = add_forms(table("x double", -2.0, -1.0, 0.0, 3.0, 1e200, INF), ["x"], ["log", "inverse", "root", "quadratic"])
+    values = table("x double", -2.0, -1.0, 0.0, 3.0, 1e200, INF)
+    forms = add_forms(values, ["x"], ["log", "inverse", "root", "quadratic"])
     assert values_of(forms, "x_log")[:4] == [None, None, 0, pytest.approx(math.log(4))]
     assert values_of(forms, "x_inverse") == [None, None, 1, 0.25, 1e-200, None]
     assert values_of(forms, "x_root") == [None, None, 0, math.sqrt(3), 1e100, None]
@@ -67,7 +61,8 @@ def test_a_fitted_scaler_is_reused_and_cannot_be_mislabelled(pair, table):
 @pytest.mark.parametrize("kind", ["normal", "scale01"])
 def test_scaling_constant_and_empty_columns(table, kind):
     scaler = Scaler(["same", "void"], kind).fit(table("same double, void double", *[(0.1, None)] * 23))
-    assert rows_of(scaler.transform(table("same double, void double", (0.1, 1.0), (1.1, 2.0)))) == [(1, 0, None), (2, 1, None)]
+    other = table("same double, void double", (0.1, 1.0), (1.1, 2.0))
+    assert rows_of(scaler.transform(other)) == [(1, 0, None), (2, 1, None)]
 
 
 def test_pairwise_operations(pair):
@@ -93,8 +88,8 @@ def test_a_recipe_combines_two_forms(pair):
 
 
 def test_recipes_are_rejected_by_training_rows_and_null_on_bad_scoring_rows(table, caplog):
-    a, b = Operand("a"), Operand("b")
-    recipes = [Recipe.of(a, "/", b), Recipe.of(b, "/", a), Recipe.of(a, "/", Operand("b", "normal")), Recipe.of(Operand("a", "log"))]
+    a, b, log_a, normal_b = Operand("a"), Operand("b"), Operand("a", "log"), Operand("b", "normal")
+    recipes = [Recipe.of(a, "/", b), Recipe.of(b, "/", a), Recipe.of(a, "/", normal_b), Recipe.of(log_a)]
     model = RecipeFeatures(recipes).fit(table("a double, b double", (-1.0, 1.0), (0.0, 2.0), (1.0, 3.0)))
     assert model.rejected == ["b/a", "a/normal(b)", "log(a)"] and "b/a" in caplog.text
     assert values_of(model.transform(table("a double, b double", (1.0, 0.0), (1.0, 4.0))), "a/b") == [None, 0.25]
@@ -103,17 +98,20 @@ def test_recipes_are_rejected_by_training_rows_and_null_on_bad_scoring_rows(tabl
 
 
 def test_ranges_spare_the_row_by_row_check(spark, pair):
-    safe, doubtful = ([Recipe.of(Operand("a"), "divide", Operand("b", form))] for form in ("root", "normal"))
-    assert count_jobs(spark, lambda: RecipeFeatures(safe).fit(pair)) < count_jobs(spark, lambda: RecipeFeatures(doubtful).fit(pair))
+    def jobs_to_divide_by(form: str) -> int:
+        estimator = RecipeFeatures([Recipe.of(Operand("a"), "divide", Operand("b", form))])
+        return count_jobs(spark, lambda: estimator.fit(pair))
+
+    assert jobs_to_divide_by("root") < jobs_to_divide_by("normal")
 
 
 def test_recipes_agree_between_sql_and_arrays(table):
     rows = table("x double, zone string, is_new boolean", (0.5, "a=b", True), (2.0, None, False), (7.0, "c", True))
     combined = [Recipe.of(Operand("x", "log"), op, Operand.named("zone=a=b", "normal")) for op in "+-*/"]
     model = RecipeFeatures([*form_recipes(["x", "is_new"], ALL_FORMS), *combined]).fit(rows)
-    sources, expand = model.vectorized()
+    operands, expand = model.vectorized()
     in_sql = np.array(model.select(rows, []).collect())
-    np.testing.assert_allclose(expand(np.array(rows.selectExpr(sources).collect())), in_sql, rtol=1e-14)
+    np.testing.assert_allclose(expand(np.vstack(rows.selectExpr(operands).collect()).astype(float)), in_sql, rtol=1e-14)
     weights = np.arange(in_sql.shape[1], dtype=float)
     np.testing.assert_allclose(np.ravel(rows.select(model.weighted_sum(weights)).collect()), in_sql @ weights)
 
@@ -132,7 +130,8 @@ def test_recipes_survive_a_table_and_unknown_parts_are_named(spark):
 def test_chi_squared_narrows_the_table_to_the_chosen_features(table):
     rows = table("flat double, telling double, zero double, y string", (1.0, 4.0, 0.0, "p"), (1.0, -9.0, None, "q"))
     assert ChiSquaredSelector(["flat", "telling", "zero"], "y").fit(rows).scores == {"telling": 4, "flat": 0}
-    assert ChiSquaredSelector(["flat", "telling", "zero"], "y", count=1).fit(rows).transform(rows).columns == ["id", "telling", "y"]
+    best = ChiSquaredSelector(["flat", "telling", "zero"], "y", count=1).fit(rows)
+    assert best.transform(rows).columns == ["id", "telling", "y"]
 
 
 def test_stages_work_in_a_saved_pipeline(table, tmp_path):

@@ -12,7 +12,8 @@ from tests.brute_force import least_squares, median_filled, priced_sales, rms
 
 
 @pytest.mark.parametrize(
-    ("name", "allowance"), [("fit_random_forest", 1.1), ("fit_gradient_boosting", 1.0), ("fit_regularized_boosting", 1.25)]
+    ("name", "allowance"),
+    [("fit_random_forest", 1.1), ("fit_gradient_boosting", 1.0), ("fit_regularized_boosting", 1.25)],
 )
 def test_trees_compare_with_least_squares(spark, medium_dir, name, allowance):
     sales = priced_sales(medium_dir)

@@ -2,16 +2,18 @@
 
 import logging
 import math
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from pricewright.cli import main
-from pricewright.houses.experiments import compare_learners, cross_validate_with_preparation
+from pricewright.houses.experiments import compare_learners
 from pricewright.houses.features import HouseFeatures
 from pricewright.houses.pricing import PriceEstimator, PriceModel, PriceTarget, training_rows
 from pricewright.houses.schema import HEADER_ALIASES, SALE_SCHEMA, STANDARD_RANKS
+from pricewright.houses.validation import cross_validate_with_preparation
 from pricewright.jobs import deliveries, images
 from pricewright.jobs.preparation import prepare_tables, prepare_trimmed_tables, publish_checked
 from pricewright.jobs.pricing import price_houses
@@ -54,11 +56,13 @@ def test_the_main_job_reports_and_versions_its_output(spark, inputs, small_dir,
     assert first.n_sales_left_out == len(load(small_dir, "house_train")) - len(priced_sales(small_dir)) > 0
     assert f"{first.validation.mean_rmse:.6f}" in caplog.text and first.scoring_rmse is None
 
-    second = price_houses(spark, *inputs, str(tmp_path / "prices.csv"), recipes=recipes[:1], learner="random_forest", n_folds=None)
+    other_options = {"recipes": recipes[:1], "learner": "random_forest", "n_folds": None}
+    second = price_houses(spark, *inputs, str(tmp_path / "prices.csv"), **other_options)
     assert second.export_path.endswith("prices v_01.csv")
     assert rows_of(read_csv(spark, first.export_path)) == rows_of(first.prices, "house_id", "sale_price")
-    assert stored(spark, tmp_path, "prepared", "score").columns == ["house_id", "log(total_sqf)"]
-    assert stored(spark, tmp_path, "prepared", "train").columns == ["house_id", "log_price", "log_net_price", "log(total_sqf)"]
+    train, score = (stored(spark, tmp_path, "prepared", name) for name in ("train", "score"))
+    assert score.columns == ["house_id", "log(total_sqf)"]
+    assert train.columns == ["house_id", "log_price", "log_net_price", "log(total_sqf)"]
 
 
 def test_the_main_job_without_logs_and_on_houses_with_prices(spark, inputs, tmp_path):
@@ -85,7 +89,8 @@ def test_the_main_job_refuses_by_name_and_writes_nothing(spark, inputs, tmp_path
 
 
 def test_the_command_line_prices_csv_files_and_reuses_the_saved_model(spark, tables, small_dir, tmp_path, capsys):
-    headers = {name: name.title().replace("_", "") for name in SALE_SCHEMA.names} | {v: k for k, v in HEADER_ALIASES.items()}
+    headers = {name: name.title().replace("_", "") for name in SALE_SCHEMA.names}
+    headers |= {name: header for header, name in HEADER_ALIASES.items()}
     for name in ("house_train", "house_score"):
         rows = pd.read_parquet(tables.path(name), dtype_backend="pyarrow").rename(columns=headers)
         rows[sorted(rows.columns)].to_csv(tmp_path / f"{name}.csv", index=False, na_rep="NA")
@@ -117,8 +122,9 @@ def test_prepared_tables_hold_labels_roles_and_levels_that_differ_in_case(spark,
     assert {"neighborhood=Quorramere", "neighborhood=QUORRAMERE"} <= set(fields_by_title(score))
     roles = roles_of(train)
     assert list(roles) == train.columns
-    shown = ("price", "misc_val_plain", "lot_area_log", "fence", "has_pool", "garage_type=0")
-    assert [roles[name] for name in shown] == ["label", "pass-through", "continuous", "ordinal", "categorical", "categorical"]
+    assert (roles["price"], roles["misc_val_plain"]) == ("label", "pass-through")
+    assert (roles["lot_area_log"], roles["fence"]) == ("continuous", "ordinal")
+    assert roles["has_pool"] == roles["garage_type=0"] == "categorical"
     assert train.where("price - net_price != misc_val_plain").isEmpty()
 
 
@@ -149,12 +155,14 @@ def test_merging_again_changes_nothing_and_bad_lines_are_set_aside(spark, tables
 
 def test_refreshing_the_index_again_moves_nothing(tables, tmp_path):
     moves = [deliveries.refresh_index(tables.sales(), tables.read("sale_file_lines"), str(tmp_path)) for _ in range(2)]
-    assert [move.where("old_sales != new_sales OR abs(old_index - new_index) > 1e-12").isEmpty() for move in moves] == [False, True]
+    has_moved = "old_sales != new_sales OR abs(old_index - new_index) > 1e-12"
+    assert [move.where(has_moved).isEmpty() for move in moves] == [False, True]
 
 
 def test_retraining_adds_a_model_and_an_export_each_time(spark, tables, tmp_path):
     lines = tables.read("sale_file_lines")
-    first, second = (deliveries.retrain(tables.sales(), sent, tables.houses(), str(tmp_path)) for sent in (lines, lines.union(lines)))
+    first = deliveries.retrain(tables.sales(), lines, tables.houses(), str(tmp_path))
+    second = deliveries.retrain(tables.sales(), lines.union(lines), tables.houses(), str(tmp_path))
     assert first.model_path != second.model_path and second.export_path.endswith("output v_01.csv")
     assert PriceModel.load(first.model_path).preparation.fills == second.model.preparation.fills
     assert_same_table(*(read_csv(spark, run.export_path).toArrow() for run in (first, second)))
@@ -166,7 +174,8 @@ def test_pictures_are_stored_and_other_lines_are_accounted_for(spark, tables, ta
     assert rows_of(images.load_images(lines, str(tmp_path))) == [(2, [5] * 784)]
     assert rows_of(stored(spark, tmp_path, "quarantine"), "image_id") == [(3,), (4,)]
     networks = networks_from_table(tables.read("net_weights"), images.PIXELS)
-    assert [images.reconstruct(some, networks).n_skipped for some in (lines, lines.where("image_id > 2"), lines.limit(0))] == [3, 2, 0]
+    for some, n_skipped in [(lines, 3), (lines.where("image_id > 2"), 2), (lines.limit(0), 0)]:
+        assert images.reconstruct(some, networks).n_skipped == n_skipped
 
 
 def test_token_sets_are_stored_apart_with_the_ignored_ids_counted(spark, tables, small_dir, tmp_path):
@@ -178,14 +187,15 @@ def test_token_sets_are_stored_apart_with_the_ignored_ids_counted(spark, tables,
 
 
 def test_shared_passes_give_the_same_folds_as_separate_fits(spark, tables):
-    learners = ElasticNet(alpha=0.01, l1_share=0.5), ElasticNetCV(alphas=[0.01])
-    shared, separate = (cross_validate_with_preparation(tables.sales(), HouseFeatures(FEW_RECIPES), one, 3) for one in learners)
+    validate = partial(cross_validate_with_preparation, tables.sales(), HouseFeatures(FEW_RECIPES), n_folds=3)
+    shared, separate = validate(ElasticNet(alpha=0.01, l1_share=0.5)), validate(ElasticNetCV(alphas=[0.01]))
     assert_same_table(shared.report(spark).toArrow(), separate.report(spark).toArrow())
 
 
 def test_learners_are_compared_by_name_on_the_same_folds(tables):
     prepared = training_rows(tables.sales())
-    scores = compare_learners(prepared, ["overall_qual"], ["ols", "elastic_net"], n_folds=2, settings={"elastic_net": {"alpha": 0}})
+    unpenalized = {"elastic_net": {"alpha": 0}}
+    scores = compare_learners(prepared, ["overall_qual"], ["ols", "elastic_net"], n_folds=2, settings=unpenalized)
     (_, *first), (_, *second) = rows_of(scores.where("fold_no = 2"))
     assert all(map(math.isclose, first, second))
     with pytest.raises(ValueError, match="crystal_ball"):

@@ -50,7 +50,8 @@ def test_the_index_divides_by_the_unweighted_mean_of_the_groups(table):
     sales = table("place string, ratio double", *[("a", 1.0)] * 3, ("b", 3.0), ("c", None), (None, 9.0))
     indexed = RatioIndex("index", ["place"], "ratio").fit(sales).transform(sales)
     assert values_of(indexed, "index") == [0.5, 0.5, 0.5, 1.5, None, None]
-    assert values_of(RatioIndex("index", ["place"], "ratio").fit(sales.limit(0)).transform(sales), "index") == [None] * 6
+    unlearned = RatioIndex("index", ["place"], "ratio").fit(sales.limit(0))
+    assert values_of(unlearned.transform(sales), "index") == [None] * 6
 
 
 def test_picking_one_row_per_key(table):

@@ -9,14 +9,17 @@ from pyspark.ml import Pipeline
 from pricewright.learners import LEARNERS, make_learner
 from pricewright.learners.base import Regressor
 from pricewright.learners.linear import ElasticNet, LassoCV, LeastSquares, StochasticGradient
-from pricewright.learners.selection import search_recipes, select_interactions
+from pricewright.learners.recipe_search import search_recipes
+from pricewright.learners.selection import select_interactions
 from pricewright.learners.svr import CubicSVR
 from pricewright.learners.validation import cross_validate
 from pricewright.operators.least_squares import penalized_weights
 from pricewright.operators.metrics import rmse, worst_predictions
-from pricewright.operators.recipes import RecipeFeatures, form_recipes
+from pricewright.operators.recipe_features import RecipeFeatures
+from pricewright.operators.recipes import form_recipes
 from pricewright.operators.scale import Scaler
 from pricewright.operators.splits import Folds
+from tests.brute_force import rms
 from tests.support import NAN, count_jobs, rows_of, values_of
 
 FEW_TREES = {name: {"n_trees": 5} for name in ("random_forest", "gradient_boosting", "regularized_boosting")}
@@ -24,7 +27,8 @@ FEW_TREES = {name: {"n_trees": 5} for name in ("random_forest", "gradient_boosti
 
 @pytest.fixture(scope="module")
 def sample(spark):
-    features = spark.range(0, 1500, numPartitions=3).selectExpr("id", "randn(1) AS a", "randn(2) AS `b.c`", "randn(3) AS noise")
+    keys = spark.range(0, 1500, numPartitions=3)
+    features = keys.selectExpr("id", "randn(1) AS a", "randn(2) AS `b.c`", "randn(3) AS noise")
     return features.selectExpr("*", "5 + 2 * a - `b.c` + randn(4) / 10 AS label").cache()
 
 
@@ -62,7 +66,7 @@ def test_the_key_and_ignored_columns_are_never_features(sample):
 
 
 def test_least_squares_with_constant_collinear_and_badly_scaled_features(sample):
-    awkward = sample.selectExpr("id", "label", "0.1D AS same", "a * 1e9 AS big", "a + 1e6 AS shifted", "`b.c` / 1e9 AS tiny")
+    awkward = sample.selectExpr("label", "0.1D AS same", "a * 1e9 AS big", "a + 1e6 AS shifted", "`b.c` / 1e9 AS tiny")
     model = LeastSquares().fit(awkward)
     assert model.weights[0] == 0
     assert model.train_rmse == pytest.approx(LeastSquares(features=["a", "b.c"]).fit(sample).train_rmse)
@@ -118,7 +122,7 @@ def test_one_pass_gives_the_same_cross_validation_as_refitting(spark, sample):
 def test_error_measures(table):
     rows = table("guess bigint, truth double", (3, 1.0), (4, 6.0), (None, 1.0))
     assert rmse(rows, "truth", "guess") == 2
-    assert rmse(rows, "truth", "guess", take_log=True) == pytest.approx(math.hypot(math.log(2), math.log(5 / 7)) / math.sqrt(2))
+    assert rmse(rows, "truth", "guess", take_log=True) == pytest.approx(rms(np.log([4 / 2, 5 / 7])))
     assert values_of(worst_predictions(rows, "truth", "guess", "id", top=1), "id") == [1]
 
 

@@ -1,6 +1,7 @@
 """Properties of the plans that decide how they behave on far larger tables."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -15,7 +16,16 @@ from tests.support import count_jobs, physical_plan
 
 @pytest.mark.parametrize(
     "name",
-    ["derive_features", "recode_grades", "impute_median", "scale_standard", "one_hot_encode", "index_lookup", "drop_outliers", "score_with_saved_model"],
+    [
+        "derive_features",
+        "recode_grades",
+        "impute_median",
+        "scale_standard",
+        "one_hot_encode",
+        "index_lookup",
+        "drop_outliers",
+        "score_with_saved_model",
+    ],
 )
 def test_applying_what_was_learned_takes_no_shuffle_join_or_python(spark, small_dir, name):
     assert not re.search("Exchange|Join|Python|Arrow", physical_plan(QUERIES[name](spark, small_dir)))
@@ -43,5 +53,5 @@ def test_worst_rows_are_cut_before_the_shuffle(spark, small_dir):
     "estimator", [Imputer, Scaler, Interactions, lambda columns: ChainedImputer(columns, "house_id")]
 )
 def test_more_columns_take_no_more_jobs(spark, tables, estimator):
-    few, many = (count_jobs(spark, lambda: estimator(columns).fit(tables.sales())) for columns in (MEASURES[4:7], MEASURES))
-    assert few == many
+    few, many = (partial(estimator(columns).fit, tables.sales()) for columns in (MEASURES[4:7], MEASURES))
+    assert count_jobs(spark, few) == count_jobs(spark, many)

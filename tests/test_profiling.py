@@ -29,7 +29,8 @@ def test_the_checks_for_infinite_and_negative_values_can_be_turned_off(faulty):
 
 
 def test_infinity_alone_selects_no_row(faulty):
-    assert rows_of(invalid_rows(faulty, "id"), "id", "missing_columns", "negative_columns") == [(1, "gap", ""), (3, "", "below")]
+    listed = invalid_rows(faulty, "id")
+    assert rows_of(listed, "id", "missing_columns", "negative_columns") == [(1, "gap", ""), (3, "", "below")]
     assert values_of(invalid_rows(faulty, "id", negative=False), "id") == [1]
 
 

@@ -1,6 +1,6 @@
 """Queries that SQL cannot state, against in-memory versions or their promised accuracy."""
 
-from itertools import combinations, combinations_with_replacement, permutations
+from itertools import combinations, combinations_with_replacement, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -66,7 +66,7 @@ def test_prices_net_of_extras(run, sales, houses, data_dir):
 
 def test_all_features_fit_nearly_as_well_as_possible(run, sales, houses, data_dir):
     fields, _ = plain.operands(sales, houses, load(data_dir, "rank_maps"))
-    forms = [(name, form) for name in (*MEASURES[:-1], *AMOUNTS) for form in ("plain", "log", "inverse", "root", "quadratic")]
+    forms = product([*MEASURES[:-1], *AMOUNTS], ["plain", "log", "inverse", "root", "quadratic"])
     columns = [plain.in_form(fields, fields, *form) for form in [*forms, ("misc_val", "log")]]
     indicators = pd.get_dummies(fields[[*CODES, *NOMINALS, "season"]].astype("category"))
     features = pd.DataFrame(np.column_stack([*columns, fields[[*GRADES, *FLAGS]], indicators]).astype(float))
@@ -261,7 +261,8 @@ def test_chained_draws_vary_in_the_gaps_only(run, data_dir):
     completed, missing = pd.DataFrame(copies.mean(axis=0)), gaps[:, frontage]
     known, others = completed[frontage][~missing], completed.drop(columns=frontage)
     predict = least_squares(others[~missing], known)
-    noise = (copies[:, missing, frontage] - predict(others[missing]).to_numpy()) / rms(predict(others[~missing]) - known)
+    residual_std = rms(predict(others[~missing]) - known)
+    noise = (copies[:, missing, frontage] - predict(others[missing]).to_numpy()) / residual_std
     assert noise.std(axis=0).min() > 0
     assert_allclose([noise.mean(), noise.std()], [0, 1], atol=0.1)
 
@@ -286,19 +287,26 @@ def test_approximate_density_curves(run, data_dir):
     exact = run_sql(data_dir, exact_density_curves(MEASURES)).to_pandas().sort_values(keys, ignore_index=True)
     curves = run("density_curves_approx", *keys)
     assert_allclose(curves.grid_value, exact.grid_value, atol=1e-9)
-    assert ((curves.density - exact.density).abs() <= 0.002 * exact.groupby("column_name").density.transform("max")).all()
+    peaks = exact.groupby("column_name").density.transform("max")
+    assert ((curves.density - exact.density).abs() <= 0.002 * peaks).all()
 
 
 def test_image_reconstruction(run, data_dir):
     lines = load(data_dir, "image_lines")
     lines = lines[lines.line_text.str.fullmatch(r"[0-9]{1,3}(,[0-9]{1,3}){784}")]
     pixels = np.array([text.split(",")[1:] for text in lines.line_text], dtype=float)
-    activations = {"sigmoid": lambda x: (1 + np.tanh(x / 2)) / 2, "tanh": np.tanh, "relu": lambda x: x.clip(0), "linear": np.asarray}
+    activations = {
+        "sigmoid": lambda x: (1 + np.tanh(x / 2)) / 2,
+        "tanh": np.tanh,
+        "relu": lambda x: x.clip(0),
+        "linear": np.asarray,
+    }
     errors = run("reconstruct_images")
     for name, units in load(data_dir, "net_weights").sort_values("unit_no").groupby("net_name"):
         signal = pixels
         for _, layer in units.groupby("layer_no"):
-            signal = np.column_stack([activations[u.activation](signal @ u.weights + u.bias) for u in layer.itertuples()])
+            outputs = [activations[unit.activation](signal @ unit.weights + unit.bias) for unit in layer.itertuples()]
+            signal = np.column_stack(outputs)
         of_network = errors[errors.net_name == name]
         assert of_network.image_id.tolist() == lines.image_id.tolist()
         assert_allclose(of_network.mean_output, signal.mean(axis=1))

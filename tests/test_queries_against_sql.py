@@ -15,8 +15,17 @@ from pricewright.plans import (
 from pricewright.plans.catalog import QUERIES
 from tests.support import assert_same_table, run_sql
 
-MODULES = (cleaning_sql, evaluation_sql, features_sql, ingestion_sql, pricing_sql, profiling_sql, shaping_sql, streams_sql)
-STATEMENTS = {name: vars(module)[name.upper()] for module in MODULES for name in QUERIES if name.upper() in vars(module)}
+MODULES = (
+    cleaning_sql,
+    evaluation_sql,
+    features_sql,
+    ingestion_sql,
+    pricing_sql,
+    profiling_sql,
+    shaping_sql,
+    streams_sql,
+)
+STATEMENTS = {name.lower(): sql for module in MODULES for name, sql in vars(module).items() if name.lower() in QUERIES}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

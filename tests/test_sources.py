@@ -67,7 +67,8 @@ def test_exports_take_the_first_free_version(table, tmp_path):
     ],
 )
 def test_line_outcomes(table, outcome, lines):
-    classified = classify_lines(table("line_text string", *lines), StructType.fromDDL("key bigint, x double, note string"))
+    schema = StructType.fromDDL("key bigint, x double, note string")
+    classified = classify_lines(table("line_text string", *lines), schema)
     assert values_of(classified, "outcome") == [outcome] * len(lines)
 
 
@@ -91,8 +92,13 @@ def test_vectors_skip_the_header_and_the_label(table):
 
 def test_networks_are_checked_and_applied(table):
     schema = "net_name string, layer_no int, unit_no int, activation string, bias double, weights array<double>"
-    units = [("n", 2, 1, "linear", 1.0, [1.0, 10.0]), ("n", 1, 2, "relu", 0.0, [-1.0, 0.0]), ("n", 1, 1, "sigmoid", 0.0, [0.0, 1.0])]
-    networks, vectors = networks_from_table(table(schema, *units), 2), table("v array<double>", [-2.0, 0.0], [2.0, -1e6])
+    units = [
+        ("n", 2, 1, "linear", 1.0, [1.0, 10.0]),
+        ("n", 1, 2, "relu", 0.0, [-1.0, 0.0]),
+        ("n", 1, 1, "sigmoid", 0.0, [0.0, 1.0]),
+    ]
+    networks = networks_from_table(table(schema, *units), 2)
+    vectors = table("v array<double>", [-2.0, 0.0], [2.0, -1e6])
     assert values_of(apply_network(vectors, "v", networks["n"]), "output") == [[21.5], [1.0]]
     with pytest.raises(ValueError, match="as many outputs"):
         reconstruction_errors(vectors, "id", "v", networks)

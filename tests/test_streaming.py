@@ -51,14 +51,16 @@ def run_interrupted(spark, odd, tmp_path, folder):
 
 def test_scaler_statistics(spark, odd_dir, folder, run_interrupted):
     run_interrupted("house_train", lambda sales: monitors.track_scaler_statistics(sales, folder))
-    assert_same_table(result_table(spark, folder).read().toArrow(), run_sql(odd_dir, streams_sql.STREAM_SCALER_STATISTICS))
+    statistics = result_table(spark, folder).read()
+    assert_same_table(statistics.toArrow(), run_sql(odd_dir, streams_sql.STREAM_SCALER_STATISTICS))
 
 
 def test_price_index_is_whole_after_every_batch(spark, odd_dir, folder, run_interrupted):
     run_interrupted("house_train", lambda sales: monitors.track_price_index(sales, folder))
     table = result_table(spark, folder)
     assert_same_table(table.read().toArrow(), run_sql(odd_dir, streams_sql.STREAM_PRICE_INDEX))
-    assert [version.rows.selectExpr("avg(price_index)").first()[0] for version in table.history()] == pytest.approx([1] * 3)
+    means = [version.rows.selectExpr("avg(price_index)").first()[0] for version in table.history()]
+    assert means == pytest.approx([1] * 3)
 
 
 def test_estimates_repeated_in_later_batches_count_once(spark, odd, odd_dir, folder, run_interrupted):
