@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pricewright.houses.inputs import read_houses, read_rank_maps, read_recipes, read_sales
 from pricewright.houses.pricing import PriceModel, PriceTarget
 from pricewright.houses.schema import KEY, PRICE, STANDARD_RANKS
-from pricewright.jobs.deliveries import merge_deliveries
+from pricewright.jobs.deliveries import merge_deliveries, retrain
 from pricewright.jobs.preparation import prepare_tables
 from pricewright.jobs.pricing import price_houses
 from pricewright.learners import LEARNERS
@@ -70,6 +70,13 @@ def _merge(args: argparse.Namespace) -> None:
     merge.audit.groupBy("merge_action").count().show()
 
 
+def _retrain(args: argparse.Namespace) -> None:
+    """Refit on the sales with a folder of delivered CSV files applied, and export new prices."""
+    spark = _session()
+    sales, houses = read_sales(spark, args.sales), read_houses(spark, args.houses)
+    print(retrain(sales, read_lines(spark, args.deliveries), houses, args.folder).export_path)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     if args.name not in QUERIES:
@@ -110,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--no-log", dest="log", action="store_false", help="leave prices and extras unlogged")
     add_command("score", _score, "model", "houses", "output")
     add_command("merge", _merge, "sales", "deliveries", "folder")
+    add_command("retrain", _retrain, "sales", "deliveries", "houses", "folder")
     add_command("query", _query, "name", "data_dir").add_argument("--output", metavar="PATH", help="write Parquet here")
     add_command("list", _list)
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import non_negative
 from pricewright.functions.sql import array_of, pick, quote
-from pricewright.operators.columns import drop_columns, require_columns
+from pricewright.operators.columns import drop_columns, keep_columns, require_columns
 from pricewright.runtime.execution import cached, small_table
 from pricewright.runtime.stage import Fittable, Fitted
 
@@ -24,6 +24,10 @@ class ChiSquaredModel(Fitted):
         rows = [(name, rank, score) for rank, (name, score) in enumerate(self.scores.items(), start=1)]
         return small_table(spark, rows, "column_name string, rank_no int, chi2_score double")
 
+    def select(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns followed by the chosen features."""
+        return keep_columns(df, [*keep, *self.scores])
+
     def _transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, self.scores)
         return drop_columns(df, [name for name in self.candidates if name not in self.scores])

@@ -14,7 +14,7 @@ from pricewright.functions.sql import array_of
 Summary = TypeVar("Summary")
 
 # The most partial summaries that are merged in one place.
-MERGE_FAN_IN = 32
+MERGE_FAN_IN = 16
 
 
 def double_array(expressions: Iterable[str]) -> str:

@@ -15,6 +15,9 @@ from pricewright.functions.sql import quote
 
 MAX_CONCURRENT_JOBS = 16
 
+# Parquet is split by row group, so a table with less than this per core leaves most cores idle.
+_SPREAD_BYTES_PER_CORE = 16 * 2**20
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
@@ -41,15 +44,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that is too small to split well, ahead of costly row work.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a table that is too small to split well, ahead of costly row work.
 
-    A scan with more partitions than the cluster has cores is returned as it is, without a shuffle.
+    A table that Spark estimates to be larger is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, quote(key))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df if estimated_bytes > cores * _SPREAD_BYTES_PER_CORE else df.repartition(cores, quote(key))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -132,6 +132,7 @@ def test_chi_squared_narrows_the_table_to_the_chosen_features(table):
     assert ChiSquaredSelector(["flat", "telling", "zero"], "y").fit(rows).scores == {"telling": 4, "flat": 0}
     best = ChiSquaredSelector(["flat", "telling", "zero"], "y", count=1).fit(rows)
     assert best.transform(rows).columns == ["id", "telling", "y"]
+    assert best.select(rows, keep=["id"]).columns == ["id", "telling"]
 
 
 def test_stages_work_in_a_saved_pipeline(table, tmp_path):

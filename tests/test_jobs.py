@@ -2,6 +2,7 @@
 
 import logging
 import math
+import os
 from functools import partial
 from pathlib import Path
 
@@ -19,10 +20,12 @@ from pricewright.jobs.preparation import prepare_tables, prepare_trimmed_tables,
 from pricewright.jobs.pricing import price_houses
 from pricewright.jobs.tokens import prepare_tokens
 from pricewright.learners import ElasticNet, ElasticNetCV
+from pricewright.learners.selection import select_interactions
 from pricewright.operators.alignment import fields_by_title
 from pricewright.operators.networks import networks_from_table
 from pricewright.operators.recipes import Operand, Recipe, recipes_to_table
 from pricewright.operators.roles import roles_of
+from pricewright.plans.catalog import QUERIES
 from pricewright.sources.csv_files import read_csv
 from pricewright.sources.snapshots import SnapshotTable
 from tests.brute_force import load, priced_sales
@@ -108,6 +111,29 @@ def test_the_command_line_prices_csv_files_and_reuses_the_saved_model(spark, tab
         assert_same_table(read_csv(spark, export).toArrow(), expected.select("house_id", "sale_price").toArrow())
 
 
+def test_the_command_line_takes_deliveries_as_files(spark, tables, inputs, small_dir, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = load(small_dir, "sale_file_lines").sort_values(["delivered_at", "line_id"])
+    for second, (name, of_file) in enumerate(lines.groupby("file_name", sort=False)):
+        (inbox / name).write_text("\n".join(of_file.line_text))
+        os.utime(inbox / name, (second, second))
+
+    main(["retrain", inputs[0], str(inbox), inputs[1], str(tmp_path / "run")])
+    export = read_csv(spark, capsys.readouterr().out.strip())
+    assert_same_table(export.toArrow(), QUERIES["retrain_after_deliveries"](spark, small_dir).toArrow())
+
+    main(["merge", inputs[0], str(inbox), str(tmp_path / "history")])
+    expected = deliveries.upsert(tables.sales(), deliveries.latest_sales(tables.read("sale_file_lines")))
+    assert_same_table(stored(spark, tmp_path, "history", "sales").toArrow(), expected.toArrow())
+
+
+def test_the_main_job_accepts_selected_interactions(spark, tables, inputs, tmp_path):
+    kept = select_interactions(training_rows(tables.sales()), ["lot_area", "overall_qual"], "log_price").kept
+    run = price_houses(spark, *inputs, str(tmp_path / "prices.csv"), recipes=kept, n_folds=None, write_prepared=False)
+    assert run.model.regressor.features == [recipe.name for recipe in kept]
+
+
 def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "neighborhood_price_index" in capsys.readouterr().out

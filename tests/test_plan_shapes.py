@@ -11,6 +11,7 @@ from pricewright.operators.impute import Imputer
 from pricewright.operators.interactions import Interactions
 from pricewright.operators.scale import Scaler
 from pricewright.plans.catalog import QUERIES
+from pricewright.runtime.execution import spread
 from tests.support import count_jobs, physical_plan
 
 
@@ -39,6 +40,13 @@ def test_the_index_reads_four_columns_once(spark, small_dir):
     assert {len(columns.split(",")) for columns in re.findall(r"FileScan parquet \[(.*?)]", plan)} == {4}
 
 
+def test_only_small_inputs_are_spread_and_deciding_starts_no_job(spark, tables):
+    large, grouped = spark.range(10**12), tables.sales().groupBy("house_id").count()
+    assert spread(large, "id") is large
+    assert "Exchange" in physical_plan(spread(tables.sales(), "house_id"))
+    assert count_jobs(spark, lambda: spread(grouped, "house_id")) == 0
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [In(sale_type" in physical_plan(QUERIES["filter_sale_types"](spark, small_dir))
 
