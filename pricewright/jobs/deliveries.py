@@ -14,9 +14,9 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from pricewright.houses.indices import price_index
 from pricewright.houses.pricing import PriceEstimator, PriceModel
 from pricewright.houses.schema import KEY, PRICE, SALE_SCHEMA
-from pricewright.operators.joins import attach_columns
+from pricewright.operators.joins import attach_columns, broadcast_if_few
 from pricewright.runtime import files
-from pricewright.runtime.execution import concurrently, spread
+from pricewright.runtime.execution import concurrently
 from pricewright.runtime.scratch import materialize
 from pricewright.sources.csv_files import export_versioned
 from pricewright.sources.csv_lines import IS_MALFORMED, classify_lines, latest_records
@@ -45,17 +45,18 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def accept_deliveries(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Parse the deliveries once: return the latest sales and set the malformed lines aside."""
     quarantine = SnapshotTable(lines.sparkSession, quarantine_path)
-    accept = partial(materialize, latest_sales(spread(lines, "line_id")), "deliveries")
+    accept = partial(materialize, latest_sales(lines), "deliveries")
     return concurrently(lines.sparkSession, [accept, partial(quarantine.replace, malformed_lines(lines))])[0]
 
 
 def upsert(sales: DataFrame, delivered: DataFrame) -> DataFrame:
     """The sales with each delivered one replacing its house's row, or added.
 
-    The history is only filtered by the delivered keys, so it is not shuffled while Spark finds
-    those small enough to broadcast.
+    The history is only filtered by the delivered keys, so it is not shuffled while those are few
+    enough to broadcast.
     """
-    return sales.join(delivered.select(KEY), KEY, "left_anti").unionByName(delivered.selectExpr(sales.columns))
+    untouched = sales.join(broadcast_if_few(delivered.select(KEY)), KEY, "left_anti")
+    return untouched.unionByName(delivered.selectExpr(sales.columns))
 
 
 class Merge(NamedTuple):
@@ -69,12 +70,11 @@ def merge_deliveries(sales: DataFrame, lines: DataFrame, folder: str) -> Merge:
     """Replace the table ``sales`` in a folder by the merged history, and ``quarantine`` by the bad lines."""
     delivered = accept_deliveries(lines, files.join(folder, "quarantine"))
     merged = SnapshotTable(sales.sparkSession, files.join(folder, "sales")).replace(upsert(sales, delivered))
-    changes = (
-        delivered.select(KEY, "line_id")
-        .join(sales.selectExpr(KEY, "true AS was_stored"), KEY, "left")
-        .selectExpr(KEY, "IF(was_stored, 'updated', 'inserted') AS merge_action", "line_id")
-    )
-    return Merge(merged, merged.join(changes, KEY, "left").fillna({"merge_action": "kept"}))
+    keys = broadcast_if_few(delivered.select(KEY))
+    kept = merged.join(keys, KEY, "left_anti").selectExpr("*", "'kept' AS merge_action")
+    replaced = sales.join(keys, KEY, "left_semi").selectExpr(KEY, "'updated' AS merge_action")
+    changed = delivered.select(*sales.columns, "line_id").join(replaced.hint("merge"), KEY, "left")
+    return Merge(merged, kept.unionByName(changed.fillna({"merge_action": "inserted"}), allowMissingColumns=True))
 
 
 def refresh_index(
@@ -90,7 +90,7 @@ def refresh_index(
         sales.sparkSession,
         [
             lambda: store.read() if store.current() else store.replace(price_index(used, keys)),
-            lambda: materialize(latest_sales(spread(lines, "line_id")).select(used.columns), "deliveries"),
+            lambda: materialize(latest_sales(lines).select(used.columns), "deliveries"),
         ],
     )
     new = store.replace(price_index(upsert(used, delivered), keys))

@@ -78,7 +78,10 @@ def describe_columns(
 
 @dataclass(frozen=True)
 class ColumnStatistics:
-    """Statistics of a column's finite values. The deviation and skewness are those of a population."""
+    """Statistics of a column's finite values. The deviation and skewness are those of a population.
+
+    ``is_whole`` is set if the values are known to be whole numbers.
+    """
 
     n_missing: int = 0
     n_values: int = 0
@@ -88,6 +91,7 @@ class ColumnStatistics:
     max_value: float | None = None
     skew_value: float | None = None
     quantiles: Sequence[float | None] = ()
+    is_whole: bool = False
 
     def filled_with(self, fill: float) -> ColumnStatistics:
         """The count, range, mean and deviation that the column has once its gaps hold ``fill``."""
@@ -97,7 +101,8 @@ class ColumnStatistics:
         share = self.n_missing / n_rows
         std = math.sqrt((1 - share) * (self.std_value * self.std_value + share * gap * gap))
         low, high = min(self.min_value, fill), max(self.max_value, fill)
-        return ColumnStatistics(0, n_rows, self.mean_value + share * gap, std, low, high)
+        is_whole = self.is_whole and fill % 1 == 0
+        return ColumnStatistics(0, n_rows, self.mean_value + share * gap, std, low, high, is_whole=is_whole)
 
 
 def column_statistics(

@@ -1,4 +1,8 @@
-"""Joins that hold up when the looked-up table is large or one key has a large share of the rows."""
+"""Joins that hold up when the looked-up table is large or one key has a large share of the rows.
+
+Spark's size estimate for a few columns of a wide Parquet table can be fifty times too low. So a
+table is broadcast here only after it is measured, and is otherwise marked for a shuffle join.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +18,8 @@ from pricewright.runtime.scratch import materialize
 # A table is collected or broadcast only if it is within both limits.
 SMALL_TABLE_ROWS = 50_000
 SMALL_TABLE_CHARACTERS = 8_000_000
+# Rows of fixed width may be more numerous.
+BROADCAST_KEYS = 2_000_000
 
 # Up to this size, searching a constant map costs less than copying a wide row through a join.
 INLINE_ROWS = 256
@@ -37,6 +43,11 @@ def collect_settings(df: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_few(numbers: DataFrame, max_rows: int = BROADCAST_KEYS) -> DataFrame:
+    """Count a stored table of a few numeric columns, and mark it for the join that suits its size."""
+    return F.broadcast(numbers) if numbers.count() <= max_rows else numbers.hint("merge")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, keys_of: DataFrame | None = None
 ) -> DataFrame:
@@ -57,7 +68,7 @@ def salted_join(
         is_frequent = is_in(key_hash, hashes.freqItems(["key_hash"], 0.5 / salts).first()[0])
     salted = rows.selectExpr("*", f"IF({is_frequent}, spark_partition_id() % {salts}, 0) AS _salt")
     replicated = table.selectExpr("*", f"explode(IF({is_frequent}, sequence(0, {salts - 1}), array(0))) AS _salt")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)

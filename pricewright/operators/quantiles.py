@@ -145,6 +145,7 @@ def _statistics(
             min_value=lows[0].item(),
             max_value=highs[-1].item(),
             quantiles=tuple(quantile(expression, share * (moments.n_rows - 1)) for share in shares),
+            is_whole=bool(((lows == highs) & (lows % 1 == 0)).all()),
         )
 
     return {expression: describe(expression, *found) for expression, found in columns.items()}

@@ -9,6 +9,7 @@ import numpy as np
 
 from pricewright.functions.arrays import ARRAY_FORMS, ARRAY_OPERATIONS
 from pricewright.functions.sql import map_lookup, quote
+from pricewright.operators.cells import ColumnStatistics
 from pricewright.operators.moments import Expansion
 from pricewright.operators.recipes import Operand, Recipe
 from pricewright.operators.scale import ScalerModel
@@ -17,6 +18,8 @@ from pricewright.runtime.blocks import double_array
 Scalers = Mapping[str, ScalerModel]
 ArrayFunction = Callable[[np.ndarray], np.ndarray]
 
+_ANY_INDICATOR = ColumnStatistics(min_value=0.0, max_value=1.0, is_whole=True)
+
 
 def _array_form(operand: Operand, scalers: Scalers) -> ArrayFunction:
     if operand.form in ARRAY_FORMS:
@@ -83,17 +86,23 @@ class OperandLayout:
         return expand
 
 
-def is_finite_within(recipe: Recipe, ranges: Mapping[str, tuple[float, float]], scalers: Scalers) -> bool:
-    """Whether the ranges of a recipe's operands alone prove it finite.
+def _critical_values(operand: Operand, found: ColumnStatistics, scalers: Scalers) -> np.ndarray:
+    """The values that an operand could take that are farthest from 0 and nearest to it.
 
-    Every form is monotonic on either side of 0, so its extremes lie at the range's ends or at 0.
+    Every form is monotonic on either side of its root, so they lie at the range's ends or next to the root.
     """
-    if any(operand.name not in ranges for operand in recipe.operands):
+    root = scalers[operand.form].centres[operand.name] if operand.form in scalers else 0.0
+    near_root = [np.floor(root), np.ceil(root)] if found.is_whole else [root]
+    return _array_form(operand, scalers)(np.clip([-np.inf, np.inf, *near_root], found.min_value, found.max_value))
+
+
+def is_surely_finite(recipe: Recipe, statistics: Mapping[str, ColumnStatistics], scalers: Scalers) -> bool:
+    """Whether the statistics of a recipe's operands alone prove it finite on every row."""
+    known = [statistics[operand.name] if operand.level is None else _ANY_INDICATOR for operand in recipe.operands]
+    if any(found.n_missing or found.min_value is None for found in known):
         return False
     with np.errstate(all="ignore"):
-        extremes = [_array_form(o, scalers)(np.clip([-np.inf, 0, np.inf], *ranges[o.name])) for o in recipe.operands]
-        if recipe.operation == "divide" and not extremes[1].min() * extremes[1].max() > 0:
-            return False
+        values = [_critical_values(operand, found, scalers) for operand, found in zip(recipe.operands, known)]
         if recipe.operation is not None:
-            extremes.append(ARRAY_OPERATIONS[recipe.operation].outer(*extremes))
-    return all(np.isfinite(values).all() for values in extremes)
+            values.append(ARRAY_OPERATIONS[recipe.operation].outer(*values))
+    return all(np.isfinite(some).all() for some in values)

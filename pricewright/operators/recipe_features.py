@@ -16,7 +16,7 @@ from pricewright.operators.columns import TITLE, refuse_non_finite, require_colu
 from pricewright.operators.encode import indicator
 from pricewright.operators.moments import Expansion
 from pricewright.operators.profile import non_finite_positions
-from pricewright.operators.recipe_arrays import OperandLayout, Scalers, is_finite_within
+from pricewright.operators.recipe_arrays import OperandLayout, Scalers, is_surely_finite
 from pricewright.operators.recipes import PLAIN, Operand, Recipe, source_columns
 from pricewright.operators.scale import SCALER_KINDS, ScalerModel
 from pricewright.runtime.blocks import to_matrix
@@ -95,8 +95,8 @@ class RecipeFeatures(Fittable):
     """Learns the scaling that recipes need, and checks their values.
 
     A recipe that is not finite on some training row is rejected as a whole: reported and left
-    out, or an error if ``strict``. Only recipes that their operands' ranges leave in doubt are
-    checked row by row. Statistics that the caller already has can be given as ``known``.
+    out, or an error if ``strict``. Only recipes that their operands' statistics leave in doubt
+    are checked row by row. Statistics that the caller already has can be given as ``known``.
     """
 
     recipes: Sequence[Recipe]
@@ -115,11 +115,7 @@ class RecipeFeatures(Fittable):
         scaled = {operand.name: statistics[operand.name] for operand in operands if operand.form in SCALER_KINDS}
         scalers = {kind: ScalerModel.from_statistics(kind, scaled) for kind in SCALER_KINDS}
 
-        ranges = {operand.name: (0.0, 1.0) for operand in operands if operand.level is not None}
-        for name, found in statistics.items():
-            if found.n_values and not found.n_missing:
-                ranges[name] = (found.min_value, found.max_value)
-        doubtful = [recipe for recipe in recipes if not is_finite_within(recipe, ranges, scalers)]
+        doubtful = [recipe for recipe in recipes if not is_surely_finite(recipe, statistics, scalers)]
         rejected = RecipeModel(doubtful, scalers).undefined_on(df)
         if self.strict:
             refuse_non_finite(rejected)

@@ -42,10 +42,12 @@ def _class_path(value: object) -> str:
 
 
 def _find_class(class_path: str) -> type:
-    if not class_path.startswith(_LOADABLE_PACKAGES):
-        raise ValueError(f"A saved stage may not name the class {class_path}")
+    """One of this package's dataclasses or an MLlib model. A saved file can name nothing else."""
     module, _, name = class_path.rpartition(".")
-    return getattr(importlib.import_module(module), name)
+    found = getattr(importlib.import_module(module), name) if module.startswith(_LOADABLE_PACKAGES) else None
+    if not (isinstance(found, type) and (dataclasses.is_dataclass(found) or issubclass(found, JavaMLWritable))):
+        raise ValueError(f"A saved stage may not name {class_path}")
+    return found
 
 
 def _metadata_file(path: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pricewright.functions import csv_syntax as csv
 from pricewright.functions.sql import aliased, literal, pick, quote
+from pricewright.runtime.execution import spread
 
 HEADER = "header"
 RECORD = "record"
@@ -71,8 +72,9 @@ def latest_records(classified: DataFrame, schema: StructType, order_by: Sequence
         classified.where(IS_RECORD)
         .groupBy(key)
         .agg(F.max(F.struct(*order_by, "line_text")).alias("latest"), F.count("*").alias("n_versions"))
+        .select("latest.*", "n_versions")
     )
-    return parse_records(winners.select("latest.*", "n_versions"), schema, keep=[*order_by, "n_versions"])
+    return parse_records(spread(winners, "line_text"), schema, keep=[*order_by, "n_versions"])
 
 
 def infer_types_by_file(lines: DataFrame, names: Sequence[str]) -> DataFrame:

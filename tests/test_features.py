@@ -4,15 +4,20 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml import Pipeline, PipelineModel
 
+from pricewright.operators.cells import ColumnStatistics
 from pricewright.operators.chi_squared import ChiSquaredSelector
 from pricewright.operators.impute import Imputer
 from pricewright.operators.interactions import Interactions, add_interaction
 from pricewright.operators.pca import PrincipalComponents
-from pricewright.operators.recipe_features import RecipeFeatures
+from pricewright.operators.quantiles import summarize_columns
+from pricewright.operators.recipe_arrays import is_surely_finite
+from pricewright.operators.recipe_features import RecipeFeatures, RecipeModel
 from pricewright.operators.recipes import ALL_FORMS, Operand, Recipe, form_recipes, recipes_from_table, recipes_to_table
-from pricewright.operators.scale import Scaler, ScalerModel
+from pricewright.operators.scale import SCALER_KINDS, Scaler, ScalerModel
 from pricewright.operators.transforms import add_forms, transform_columns
 from tests.support import INF, count_jobs, rows_of, values_of
 
@@ -97,12 +102,32 @@ def test_recipes_are_rejected_by_training_rows_and_null_on_bad_scoring_rows(tabl
         RecipeFeatures(recipes, strict=True).fit(table("a double, b double", (0.0, 1.0)))
 
 
-def test_ranges_spare_the_row_by_row_check(spark, pair):
-    def jobs_to_divide_by(form: str) -> int:
-        estimator = RecipeFeatures([Recipe.of(Operand("a"), "divide", Operand("b", form))])
-        return count_jobs(spark, lambda: estimator.fit(pair))
-
-    assert jobs_to_divide_by("root") < jobs_to_divide_by("normal")
+def test_only_doubtful_recipes_are_checked_row_by_row(spark, table):
+    def jobs_to_divide_by(form: str, *values: float) -> int:
+        rows = table("b double", *values)
+        recipe = Recipe.of(Operand("b"), "divide", Operand("b", form))
+        estimator = RecipeFeatures([recipe], known=summarize_columns(rows, ["b"], []))
+        return count_jobs(spark, lambda: estimator.fit(rows))
+
+    assert jobs_to_divide_by("root", 0.5, 2.0) == jobs_to_divide_by("normal", 0.0, 1.0) == 0
+    assert jobs_to_divide_by("normal", 0.5, 2.0) == jobs_to_divide_by("normal", 0.0, 2.0) == 1
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.lists(st.integers(-3, 3) | st.floats(-1e150, 1e150), min_size=1, max_size=4),
+    st.sampled_from(ALL_FORMS),
+    st.sampled_from("+-*/"),
+    st.sampled_from(ALL_FORMS),
+)
+def test_a_recipe_that_is_proved_finite_is_finite(values, left_form, operation, right_form):
+    x = np.array(values, dtype=float)
+    statistics = {"x": ColumnStatistics(0, len(x), x.mean(), x.std(), x.min(), x.max(), is_whole=all(x % 1 == 0))}
+    scalers = {kind: ScalerModel.from_statistics(kind, statistics) for kind in SCALER_KINDS}
+    recipe = Recipe.of(Operand("x", left_form), operation, Operand("x", right_form))
+    if is_surely_finite(recipe, statistics, scalers):
+        with np.errstate(all="ignore"):
+            assert np.isfinite(RecipeModel([recipe], scalers).vectorized()[1](x[:, None])).all()
 
 
 def test_recipes_agree_between_sql_and_arrays(table):

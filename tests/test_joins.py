@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.operators import joins
-from pricewright.operators.joins import collect_if_small, make_lookup, pick_per_key, salted_join
+from pricewright.operators.joins import broadcast_if_few, collect_if_small, make_lookup, pick_per_key, salted_join
 from pricewright.operators.ratio_index import RatioIndex, RatioIndexModel
 from tests.support import physical_plan, rows_of, values_of
 
@@ -40,6 +40,11 @@ def test_a_lookup_gives_the_same_at_every_size(table, shuffle_joins_only, tmp_pa
     assert join in physical_plan(attached) if join else "Join" not in physical_plan(attached)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_keys_are_broadcast_by_their_count_and_not_by_an_estimate(spark, limit, join):
+    assert join in physical_plan(spark.range(10).join(broadcast_if_few(spark.range(3), limit), "id", "left_anti"))
+
+
 def test_few_but_long_keys_do_not_count_as_small(table, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_CHARACTERS", 10)
     assert collect_if_small(table("key string", "short")) is not None
