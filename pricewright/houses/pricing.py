@@ -10,9 +10,10 @@ from pricewright.houses.fields import IS_PRICED, KNOWN_EXTRAS
 from pricewright.houses.schema import KEY, MEASURES_AND_YEARS, OFFSET, PRICE
 from pricewright.learners.base import Learner, Regressor
 from pricewright.learners.linear import LeastSquares, LinearLearner, LinearModel
-from pricewright.learners.validation import PREDICTION
+from pricewright.learners.validation import PREDICTION, CrossValidation
 from pricewright.operators.columns import keep_columns, with_expressions
 from pricewright.operators.impute import Imputer, ImputerModel
+from pricewright.operators.splits import Folds
 from pricewright.operators.targets import label_expressions, label_name
 from pricewright.runtime.execution import spread
 from pricewright.runtime.scratch import materialize
@@ -94,7 +95,9 @@ class PriceModel(Fitted):
         return with_expressions(predicted, {PRICE: self.target.price})
 
 
-def learning_task(learner: Learner, preparation: Preparation, rows: DataFrame, label: str) -> tuple[Learner, DataFrame]:
+def _learning_task(
+    learner: Learner, preparation: Preparation, rows: DataFrame, label: str
+) -> tuple[Learner, DataFrame]:
     """The learner, set to the prepared features, and the table for it to learn from.
 
     A linear learner computes recipes inside its one pass. The others read their table many times,
@@ -110,6 +113,18 @@ def learning_task(learner: Learner, preparation: Preparation, rows: DataFrame, l
     return learner, preparation.transform(rows)
 
 
+def fit_price_model(
+    learner: Learner, preparation: Preparation, rows: DataFrame, target: PriceTarget, folds: Folds | None = None
+) -> tuple[PriceModel, CrossValidation | None]:
+    """Fit a learner behind a fitted preparation, and cross-validate it if ``folds`` are given."""
+    bound, table = _learning_task(learner, preparation, rows, target.label)
+    if folds is None:
+        return PriceModel(preparation, bound.fit(table), target), None
+    validated = bound.cross_validate(table, folds, refit=True)
+    fits = [replace(fit, model=PriceModel(preparation, fit.model, target)) for fit in validated.fits]
+    return PriceModel(preparation, validated.model, target), CrossValidation(folds, fits)
+
+
 @dataclass
 class PriceEstimator(Fittable):
     """Fits a preparation and then a learner on the usable rows of a table of sales."""
@@ -120,6 +135,4 @@ class PriceEstimator(Fittable):
 
     def _fit(self, sales: DataFrame) -> PriceModel:
         rows = training_rows(sales, self.target)
-        preparation = self.preparation.fit(rows)
-        learner, table = learning_task(self.learner, preparation, rows, self.target.label)
-        return PriceModel(preparation, learner.fit(table), self.target)
+        return fit_price_model(self.learner, self.preparation.fit(rows), rows, self.target)[0]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.houses.features import HouseFeatures
 from pricewright.houses.inputs import read_houses, read_sales
-from pricewright.houses.pricing import PriceModel, PriceTarget, learning_task, training_rows
+from pricewright.houses.pricing import PriceModel, PriceTarget, fit_price_model, training_rows
 from pricewright.houses.schema import KEY, OFFSET, PRICE, STANDARD_RANKS
 from pricewright.jobs.preparation import SCORE, TRAIN, feature_table
 from pricewright.learners import make_learner
@@ -89,15 +89,13 @@ def price_houses(
 
     rows, unusable = training_rows(sales, target), sales.where(f"{target.is_usable} IS NOT TRUE")
     preparation, n_left_out, folds = concurrently(
-        spark, [partial(features.fit, rows), unusable.count, lambda: n_folds and Folds.of(rows, KEY, n_folds)]
+        spark, [partial(features.fit, rows), unusable.count, lambda: Folds.of(rows, KEY, n_folds) if n_folds else None]
     )
     rejected = preparation.recipes.rejected
     logger.info("Left out %d sales without a usable price and %d recipes", n_left_out, len(rejected))
 
     def fit_and_price() -> tuple[PriceModel, CrossValidation | None, DataFrame]:
-        bound, table = learning_task(estimator, preparation, rows, target.label)
-        validation = bound.cross_validate(table, folds, refit=True) if folds else None
-        model = PriceModel(preparation, validation.model if validation else bound.fit(table), target)
+        model, validation = fit_price_model(estimator, preparation, rows, target, folds)
         prices = materialize(_priced(model, houses), "prices")
         if recipes is None and not prices.where(f"{PREDICTION} IS NULL").isEmpty():
             refuse_non_finite(preparation.recipes.undefined_on(preparation.operands(houses)))

@@ -10,6 +10,7 @@ import math
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from statistics import fmean
 
 import numpy as np
@@ -24,7 +25,7 @@ from pricewright.operators.moments import Moments, moments_by_group, pool, requi
 from pricewright.operators.recipe_features import RecipeModel
 from pricewright.operators.splits import Folds
 from pricewright.runtime.blocks import double_array
-from pricewright.runtime.execution import small_table
+from pricewright.runtime.execution import concurrently, small_table
 
 INTERCEPT = "intercept"
 
@@ -117,27 +118,39 @@ class LinearLearner(Learner):
         require_finite(pool(by_group.values()), [*features, self.label])
         return features, by_group
 
+    def _fit_part(self, rows: DataFrame, features: Sequence[str], moments: Moments) -> LinearModel:
+        """The fit on some of the rows, whose pooled moments are already known."""
+        return self.fit(rows)
+
+    def cross_validate(self, df: DataFrame, folds: Folds, *, refit: bool = False) -> CrossValidation:
+        """The held-out errors follow from each fold's moments, so no row has to be predicted."""
+        features, by_fold = self._moments(df, folds.fold_no)
+
+        def fit_fold(fold_no: int, held_out: Moments) -> FoldFit:
+            model = self._fit_part(folds.split(df, fold_no)[0], features, _without(by_fold, fold_no))
+            return FoldFit(fold_no, model, held_out.n_rows, math.sqrt(model.mse(held_out)))
+
+        def fit_all() -> LinearModel | None:
+            return self._fit_part(df, features, pool(by_fold.values())) if refit else None
+
+        *fits, model = concurrently(df.sparkSession, [*(partial(fit_fold, *fold) for fold in by_fold.items()), fit_all])
+        return _LinearCrossValidation(folds, fits, model)
+
 
 class DirectLearner(LinearLearner):
-    """A learner whose fit depends on the training rows through their pooled moments alone."""
+    """A learner that needs only the rows' pooled moments, so that a whole cross-validation takes one pass."""
 
     @abstractmethod
     def solve(self, features: Sequence[str], moments: Moments) -> LinearModel:
         """The model for moments whose last column is the label."""
 
+    def _fit_part(self, rows: DataFrame, features: Sequence[str], moments: Moments) -> LinearModel:
+        return self.solve(features, moments)
+
     def _fit(self, df: DataFrame) -> LinearModel:
         features, by_group = self._moments(df)
         return self.solve(features, by_group[0])
 
-    def cross_validate(self, df: DataFrame, folds: Folds, *, refit: bool = False) -> CrossValidation:
-        """All folds' fits and held-out errors, and the fit on all rows, from one pass."""
-        features, by_fold = self._moments(df, folds.fold_no)
-        fits = []
-        for fold_no, held_out in by_fold.items():
-            model = self.solve(features, _without(by_fold, fold_no))
-            fits.append(FoldFit(fold_no, model, held_out.n_rows, math.sqrt(model.mse(held_out))))
-        return _LinearCrossValidation(folds, fits, self.solve(features, pool(by_fold.values())) if refit else None)
-
 
 @dataclass(kw_only=True)
 class LeastSquares(DirectLearner):

@@ -1,33 +1,43 @@
-"""The two session settings that the jobs rely on."""
+"""The few session settings that the jobs rely on. A value that the session sets itself always wins."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LEAST_STATE_PARTITIONS = 8
+
+
+def _set_if_unset(spark: SparkSession, settings: dict[str, str | int]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Have Spark split generated methods that the JVM would only interpret, unless the session says otherwise.
+    """Have Spark split generated methods that the JVM would only interpret.
 
     HotSpot does not compile methods above 8,000 bytes, and whole-stage code for a hundred
     features exceeds that, which makes each pass about four times slower. Results do not change.
     """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+    _set_if_unset(spark, {"spark.sql.codegen.hugeMethodLimit": 8000})
     return spark
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def stream_settings(spark: SparkSession, *, state_on_disk: bool = False) -> Iterator[None]:
+    """Streams started in this block get a state partition per core, optionally kept in RocksDB.
+
+    Every partition is committed in every micro-batch, and adaptive execution cannot merge them.
+    """
+    settings = {"spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTITIONS)}
+    if state_on_disk:
+        settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+    changed = _set_if_unset(spark, settings)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in changed:
+            spark.conf.unset(key)

@@ -15,7 +15,6 @@ from pricewright.houses.fields import VALID_PRICE_PER_SQF
 from pricewright.houses.schema import KEY, MEASURES
 from pricewright.operators.cells import SCALING_STATISTICS, describe_columns
 from pricewright.operators.ratio_index import group_ratios, with_index
-from pricewright.runtime.session import state_on_disk
 from pricewright.streaming.publish import publish_batches
 
 
@@ -45,8 +44,8 @@ def track_estimate_errors(
     usable = estimates.where(f"{KEY} IS NOT NULL AND {non_negative('estimate')} IS NOT NULL")
     groups = ["estimator", "estimate_month"]
 
-    def add_batch(unseen: DataFrame, so_far: DataFrame | None) -> DataFrame:
-        sums = with_sale_prices(unseen, sales).selectExpr(
+    def add_batch(batch: DataFrame, so_far: DataFrame | None) -> DataFrame:
+        sums = with_sale_prices(batch, sales).selectExpr(
             "estimator",
             "date_format(estimated_at, 'yyyy-MM') AS estimate_month",
             "1L AS n_pairs",
@@ -57,5 +56,5 @@ def track_estimate_errors(
         totals = sums.groupBy(groups).agg(*(F.sum(name).alias(name) for name in ("n_pairs", "squared_error")))
         return totals.withColumn("rmsle", F.expr("sqrt(squared_error / n_pairs)"))
 
-    with state_on_disk(estimates.sparkSession):
-        return publish_batches(usable.dropDuplicates(["estimate_id"]), folder, "append", add_batch, every)
+    unseen = usable.dropDuplicates(["estimate_id"])
+    return publish_batches(unseen, folder, "append", add_batch, every, state_on_disk=True)

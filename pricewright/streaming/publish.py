@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricewright.runtime import files
 from pricewright.runtime.execution import cached
+from pricewright.runtime.session import stream_settings
 from pricewright.sources.snapshots import Snapshot, SnapshotTable
 
 
@@ -31,6 +32,8 @@ def publish_batches(
     output_mode: str,
     next_table: Callable[[DataFrame, DataFrame | None], DataFrame],
     every: str | None = None,
+    *,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     """After each micro-batch, replace the folder's table by ``next_table(batch, table so far)``."""
 
@@ -43,4 +46,5 @@ def publish_batches(
             if not is_replayed(latest, batch_id):
                 table.replace(next_table(batch, latest.rows if latest else None), batch_id=batch_id)
 
-    return resumable_writer(stream, folder, every).outputMode(output_mode).foreachBatch(publish).start()
+    with stream_settings(stream.sparkSession, state_on_disk=state_on_disk):
+        return resumable_writer(stream, folder, every).outputMode(output_mode).foreachBatch(publish).start()

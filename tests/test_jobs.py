@@ -19,9 +19,10 @@ from pricewright.jobs import deliveries, images
 from pricewright.jobs.preparation import prepare_tables, prepare_trimmed_tables, publish_checked
 from pricewright.jobs.pricing import price_houses
 from pricewright.jobs.tokens import prepare_tokens
-from pricewright.learners import ElasticNet, ElasticNetCV
+from pricewright.learners import LEARNERS, ElasticNet, ElasticNetCV
 from pricewright.learners.selection import select_interactions
 from pricewright.operators.alignment import fields_by_title
+from pricewright.operators.metrics import rmse
 from pricewright.operators.networks import networks_from_table
 from pricewright.operators.recipes import Operand, Recipe, recipes_to_table
 from pricewright.operators.roles import roles_of
@@ -29,7 +30,7 @@ from pricewright.plans.catalog import QUERIES
 from pricewright.sources.csv_files import read_csv
 from pricewright.sources.snapshots import SnapshotTable
 from tests.brute_force import load, priced_sales
-from tests.support import INF, assert_same_table, rows_of
+from tests.support import FEW_TREES, INF, assert_same_table, rows_of
 
 FEW_RECIPES = [
     Recipe.of(Operand("total_sqf", "log")),
@@ -58,8 +59,10 @@ def test_the_main_job_reports_and_versions_its_output(spark, inputs, small_dir,
     assert first.rejected_recipes == ["per_pool"]
     assert first.n_sales_left_out == len(load(small_dir, "house_train")) - len(priced_sales(small_dir)) > 0
     assert f"{first.validation.mean_rmse:.6f}" in caplog.text and first.scoring_rmse is None
+    held_out = first.validation.out_of_fold(first.training_rows).where(first.validation.folds.holds(2))
+    assert rmse(held_out, "log_price", "prediction") == pytest.approx(first.validation.fits[1].rmse)
 
-    other_options = {"recipes": recipes[:1], "learner": "random_forest", "n_folds": None}
+    other_options = {"recipes": recipes[:1], "n_folds": None}
     second = price_houses(spark, *inputs, str(tmp_path / "prices.csv"), **other_options)
     assert second.export_path.endswith("prices v_01.csv")
     assert rows_of(read_csv(spark, first.export_path)) == rows_of(first.prices, "house_id", "sale_price")
@@ -68,6 +71,14 @@ def test_the_main_job_reports_and_versions_its_output(spark, inputs, small_dir,
     assert train.columns == ["house_id", "log_price", "log_net_price", "log(total_sqf)"]
 
 
+@pytest.mark.parametrize("learner", LEARNERS)
+def test_the_main_job_cross_validates_and_prices_with_each_learner(spark, inputs, small_dir, tmp_path, learner):
+    options = {"recipes": FEW_RECIPES, "learner_settings": FEW_TREES.get(learner), "write_prepared": False}
+    run = price_houses(spark, *inputs, str(tmp_path / "prices.csv"), learner=learner, n_folds=2, **options)
+    assert run.validation.mean_rmse < priced_sales(small_dir).y.std()
+    assert run.prices.where("sale_price > 0").count() == len(load(small_dir, "house_score"))
+
+
 def test_the_main_job_without_logs_and_on_houses_with_prices(spark, inputs, tmp_path):
     options = {"recipes": FEW_RECIPES, "target": PriceTarget(use_log=False), "n_folds": None, "write_prepared": False}
     run = price_houses(spark, inputs[0], inputs[0], str(tmp_path / "prices.csv"), time_grain="month", **options)

@@ -20,9 +20,7 @@ from pricewright.operators.recipes import form_recipes
 from pricewright.operators.scale import Scaler
 from pricewright.operators.splits import Folds
 from tests.brute_force import rms
-from tests.support import NAN, count_jobs, rows_of, values_of
-
-FEW_TREES = {name: {"n_trees": 5} for name in ("random_forest", "gradient_boosting", "regularized_boosting")}
+from tests.support import FEW_TREES, NAN, count_jobs, rows_of, values_of
 
 
 @pytest.fixture(scope="module")
