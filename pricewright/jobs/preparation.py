@@ -106,8 +106,8 @@ def prepare_tables(
     target = PriceTarget(use_log)
     rows = training_rows(sales, target)
     model = HouseFeatures(recipes, rank_maps, log_extras=use_log).fit(rows)
-    train = feature_table(model, rows, target.labels)
-    return publish_checked(train, feature_table(model, houses), model.columns, folder)
+    tables = [partial(feature_table, model, rows, target.labels), partial(feature_table, model, houses)]
+    return publish_checked(*concurrently(sales.sparkSession, tables), model.columns, folder)
 
 
 def _lean(names: Iterable[str]) -> list[str]:

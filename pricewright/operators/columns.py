@@ -94,16 +94,17 @@ def with_metadata(df: DataFrame, metadata: Mapping[str, dict]) -> DataFrame:
     return df.select([tagged(field) for field in df.schema])
 
 
+def caseless(name: str) -> str:
+    """A form that is equal for any two names that Spark would take for the same column."""
+    return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+
 def storable_names(titles: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """A column name for each title, distinct even to a session or file format that ignores case.
 
     Titles such as ``zone=RL`` and ``zone=rl`` come from data. The first keeps its name and later
     ones get a suffix, ``zone=rl~2``. Backticks and dollar signs become underscores.
     """
-
-    def caseless(name: str) -> str:
-        return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
-
     used = set(map(caseless, taken))
     names = []
     for title in titles:

@@ -44,7 +44,7 @@ def collect_settings(df: DataFrame, what: str) -> list[Row]:
 
 
 def broadcast_if_few(numbers: DataFrame, max_rows: int = BROADCAST_KEYS) -> DataFrame:
-    """Count a stored table of a few numeric columns, and mark it for the join that suits its size."""
+    """Count a stored or cached table of a few numeric columns, and mark it for the join that suits its size."""
     return F.broadcast(numbers) if numbers.count() <= max_rows else numbers.hint("merge")
 
 

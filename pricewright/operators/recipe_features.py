@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pricewright.functions.numeric import apply_form, combine, finite, finite_form, rescale
 from pricewright.functions.sql import aliased, quote
 from pricewright.operators.cells import ColumnStatistics, column_statistics
-from pricewright.operators.columns import TITLE, refuse_non_finite, require_columns, storable_names, with_metadata
+from pricewright.operators.columns import (
+    TITLE,
+    caseless,
+    refuse_non_finite,
+    require_columns,
+    storable_names,
+    with_metadata,
+)
 from pricewright.operators.encode import indicator
 from pricewright.operators.moments import Expansion
 from pricewright.operators.profile import non_finite_positions
@@ -65,8 +72,8 @@ class RecipeModel(Fitted):
         return with_metadata(df.selectExpr([*map(quote, keep), *values]), titles)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        replaced = set(self.columns)
-        return self.select(df, [name for name in df.columns if name not in replaced])
+        replaced = set(map(caseless, self.columns))
+        return self.select(df, [name for name in df.columns if caseless(name) not in replaced])
 
     def vectorized(self, *trailing: str) -> tuple[str, Expansion]:
         """An array expression of the operands and ``trailing``, and the function that makes features of it."""

@@ -14,6 +14,7 @@ from pricewright.houses.estimates import LOG_ERROR, with_sale_prices
 from pricewright.houses.fields import VALID_PRICE_PER_SQF
 from pricewright.houses.schema import KEY, MEASURES
 from pricewright.operators.cells import SCALING_STATISTICS, describe_columns
+from pricewright.operators.joins import broadcast_if_few
 from pricewright.operators.ratio_index import group_ratios, with_index
 from pricewright.streaming.publish import publish_batches
 
@@ -34,18 +35,30 @@ def track_price_index(
     return publish_batches(groups, folder, "complete", lambda current, _: with_index(current), every)
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row in just the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them first.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    arrivals = stamped.groupBy(stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return arrivals.where("is_new").drop("is_new")
+
+
 def track_estimate_errors(
     estimates: DataFrame, sales: DataFrame, folder: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``n_pairs`` and ``rmsle`` current for each ``estimator`` and ``estimate_month``.
 
-    A repeated estimate counts once however late it comes, so the state holds every id seen.
+    A repeated estimate counts once however late it comes, so the state holds every one seen. Only
+    the sales that a micro-batch mentions are shuffled for it.
     """
     usable = estimates.where(f"{KEY} IS NOT NULL AND {non_negative('estimate')} IS NOT NULL")
     groups = ["estimator", "estimate_month"]
 
     def add_batch(batch: DataFrame, so_far: DataFrame | None) -> DataFrame:
-        sums = with_sale_prices(batch, sales).selectExpr(
+        mentioned = sales.join(broadcast_if_few(batch.select(KEY).distinct()), KEY, "left_semi")
+        sums = with_sale_prices(batch, mentioned).selectExpr(
             "estimator",
             "date_format(estimated_at, 'yyyy-MM') AS estimate_month",
             "1L AS n_pairs",
@@ -56,5 +69,4 @@ def track_estimate_errors(
         totals = sums.groupBy(groups).agg(*(F.sum(name).alias(name) for name in ("n_pairs", "squared_error")))
         return totals.withColumn("rmsle", F.expr("sqrt(squared_error / n_pairs)"))
 
-    unseen = usable.dropDuplicates(["estimate_id"])
-    return publish_batches(unseen, folder, "append", add_batch, every, state_on_disk=True)
+    return publish_batches(_first_arrivals(usable), folder, "update", add_batch, every, state_on_disk=True)

@@ -92,6 +92,11 @@ def test_a_recipe_combines_two_forms(pair):
     assert values_of(RecipeFeatures([recipe]).fit(pair).transform(pair), "quadratic(a)*cubic(b)") == [27, 256]
 
 
+def test_a_recipe_replaces_a_column_whose_name_differs_only_in_case(pair):
+    built = RecipeFeatures([Recipe("A", Operand("a", "cubic"))]).fit(pair).transform(pair)
+    assert built.columns == ["id", "b", "A"] and values_of(built, "A") == [1, 8]
+
+
 def test_recipes_are_rejected_by_training_rows_and_null_on_bad_scoring_rows(table, caplog):
     a, b, log_a, normal_b = Operand("a"), Operand("b"), Operand("a", "log"), Operand("b", "normal")
     recipes = [Recipe.of(a, "/", b), Recipe.of(b, "/", a), Recipe.of(a, "/", normal_b), Recipe.of(log_a)]
