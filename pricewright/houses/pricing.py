@@ -86,7 +86,8 @@ class PriceModel(Fitted):
         preparation, regressor = self.preparation, self.regressor
         is_long_sum = isinstance(regressor, LinearModel) and len(regressor.features) > _MANY_RECIPES
         if is_long_sum and isinstance(preparation, HouseFeaturesModel):
-            prediction = preparation.recipes.weighted_sum(regressor.weights) + regressor.intercept
+            recipes = preparation.recipes.only(regressor.features)
+            prediction = recipes.weighted_sum(regressor.weights) + regressor.intercept
             return preparation.operands(houses).withColumn(PREDICTION, prediction)
         return regressor.transform(preparation.transform(houses))
 
@@ -103,12 +104,13 @@ def _learning_task(
     A linear learner computes recipes inside its one pass. The others read their table many times,
     so it is written out first.
     """
-    learner = replace(learner, label=label, key=KEY, features=preparation.columns)
+    features = [name for name in preparation.columns if name not in learner.ignore]
+    learner = replace(learner, label=label, key=KEY, features=features)
     if not isinstance(learner, LinearLearner):
-        prepared = keep_columns(preparation.transform(spread(rows, KEY)), [KEY, label, *preparation.columns])
+        prepared = keep_columns(preparation.transform(spread(rows, KEY)), [KEY, label, *features])
         return learner, materialize(prepared, "features")
     if isinstance(preparation, HouseFeaturesModel):
-        operands = preparation.operands(spread(rows, KEY) if len(learner.features) > _MANY_RECIPES else rows)
+        operands = preparation.operands(spread(rows, KEY) if len(features) > _MANY_RECIPES else rows)
         return replace(learner, recipes=preparation.recipes), operands
     return learner, preparation.transform(rows)
 

@@ -80,7 +80,7 @@ def price_houses(
     version of ``output_path``, and the feature tables replace those in the folder ``prepared``
     beside it. Without ``recipes`` all features are used. With them, a recipe that is not finite on
     every training row is left out, and a house with an undefined feature gets no price. Nothing is
-    published unless the whole run succeeds.
+    published if the fit or the pricing fails.
     """
     tune_for_wide_tables(spark)
     estimator = make_learner(learner, **(learner_settings or {}))

@@ -112,8 +112,8 @@ class LinearLearner(Learner):
             features = self.feature_names(df)
             cells, expand = double_array(map(quote, [*features, self.label])), None
         else:
-            features = self.recipes.columns
-            cells, expand = self.recipes.vectorized(quote(self.label))
+            features = self.features or self.recipes.columns
+            cells, expand = self.recipes.only(features).vectorized(quote(self.label))
         by_group = moments_by_group(df, cells, group, expand)
         require_finite(pool(by_group.values()), [*features, self.label])
         return features, by_group

@@ -1,5 +1,7 @@
 """Building the features that recipes describe, with the scaling of the training rows."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -45,6 +47,11 @@ class RecipeModel(Fitted):
         """The column that holds each recipe."""
         return storable_names(recipe.name for recipe in self.recipes)
 
+    def only(self, columns: Sequence[str]) -> RecipeModel:
+        """The model of just the recipes behind some of ``columns``."""
+        by_column = dict(zip(self.columns, self.recipes))
+        return RecipeModel([by_column[name] for name in columns], self.scalers)
+
     def _operand(self, operand: Operand) -> str:
         if operand.form in SCALER_KINDS:
             scaler = self.scalers[operand.form]

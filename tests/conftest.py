@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pricewright.plans.catalog import QUERIES
 from pricewright.plans.tables import Tables
 from pricewright.runtime.execution import small_table
 from tests.odd_tables import write_odd_tables
@@ -40,11 +42,25 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
     return write_odd_tables(Path(small_dir), tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="session", params=["small_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def start_queries(spark, request):
+    """Starts the queries that a module's selected tests name, a few at a time, as one leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda data_dir: {name: pool.submit(run, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def tables(spark, small_dir) -> Tables:
     return Tables(spark, small_dir)

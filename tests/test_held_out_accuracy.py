@@ -11,15 +11,20 @@ from pricewright.plans.tables import Tables
 from tests.brute_force import least_squares, median_filled, priced_sales, rms
 
 
+@pytest.fixture(scope="module")
+def running(start_queries, medium_dir):
+    return start_queries(medium_dir)
+
+
 @pytest.mark.parametrize(
     ("name", "allowance"),
     [("fit_random_forest", 1.1), ("fit_gradient_boosting", 1.0), ("fit_regularized_boosting", 1.25)],
 )
-def test_trees_compare_with_least_squares(spark, medium_dir, name, allowance):
+def test_trees_compare_with_least_squares(running, medium_dir, name, allowance):
     sales = priced_sales(medium_dir)
     training, held_out = sales[sales.house_id % 5 != 0], sales[sales.house_id % 5 == 0]
     baseline = least_squares(median_filled(training, training), training.y)(median_filled(held_out, training))
-    predicted = QUERIES[name](spark, medium_dir).toPandas().sort_values("house_id")
+    predicted = running[name].result().to_pandas().sort_values("house_id")
     np.testing.assert_allclose(predicted.log_price, held_out.y)
     assert rms((predicted.log_prediction - predicted.log_price).to_numpy()) <= allowance * rms(baseline - held_out.y)
 

@@ -79,6 +79,13 @@ def test_the_main_job_cross_validates_and_prices_with_each_learner(spark, inputs
     assert run.prices.where("sale_price > 0").count() == len(load(small_dir, "house_score"))
 
 
+def test_a_price_model_leaves_out_the_features_that_its_learner_ignores(tables):
+    ignoring = PriceEstimator(HouseFeatures(FEW_RECIPES), ElasticNet(ignore=["overall_qual"])).fit(tables.sales())
+    without = PriceEstimator(HouseFeatures(FEW_RECIPES[::2]), ElasticNet()).fit(tables.sales())
+    assert ignoring.regressor.features == without.regressor.features
+    assert ignoring.regressor.weights == pytest.approx(without.regressor.weights)
+
+
 def test_the_main_job_without_logs_and_on_houses_with_prices(spark, inputs, tmp_path):
     options = {"recipes": FEW_RECIPES, "target": PriceTarget(use_log=False), "n_folds": None, "write_prepared": False}
     run = price_houses(spark, inputs[0], inputs[0], str(tmp_path / "prices.csv"), time_grain="month", **options)

@@ -28,8 +28,13 @@ MODULES = (
 STATEMENTS = {name.lower(): sql for module in MODULES for name, sql in vars(module).items() if name.lower() in QUERIES}
 
 
+@pytest.fixture(scope="module")
+def running(start_queries, data_dir):
+    return start_queries(data_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(running, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
     assert len(expected) > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(running[name].result(), expected)
