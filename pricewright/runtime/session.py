@@ -9,20 +9,32 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _LEAST_STATE_PARTITIONS = 8
 
 
-def _set_if_unset(spark: SparkSession, settings: dict[str, str | int]) -> list[str]:
+def set_if_unset(spark: SparkSession, settings: dict[str, str | int]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
     return unset
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+    """Apply, for one block, the settings that the session leaves open."""
+    changed = set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
 def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
     """Have Spark split generated methods that the JVM would only interpret.
 
     HotSpot does not compile methods above 8,000 bytes, and whole-stage code for a hundred
     features exceeds that, which makes each pass about four times slower. Results do not change.
     """
-    _set_if_unset(spark, {"spark.sql.codegen.hugeMethodLimit": 8000})
+    set_if_unset(spark, {"spark.sql.codegen.hugeMethodLimit": 8000})
     return spark
 
 
@@ -35,9 +47,5 @@ def stream_settings(spark: SparkSession, *, state_on_disk: bool = False) -> Iter
     settings = {"spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTITIONS)}
     if state_on_disk:
         settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
-    changed = _set_if_unset(spark, settings)
-    try:
+    with default_settings(spark, settings):
         yield
-    finally:
-        for key in changed:
-            spark.conf.unset(key)
