@@ -50,6 +50,9 @@ _LENGTH_CLASSES = 12
 _N_STATES = 2 * len(ROLES)
 _TABLE_WIDTHS = (_N_STATES, len(_CUES), _LENGTH_CLASSES, len(_ENDINGS) + 1)
 
+# The pseudo-count of a cue that contradicts its state: so low that an unusual length cannot outvote a marker.
+_MISLEADING_CUE = 1e-9
+
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT_SCHEMA = """turns array<struct<role: string, content: string>>, chat string,
@@ -61,7 +64,7 @@ class TranscriptParser(Fittable):
     """Counts the model from transcripts whose ``turn_lines`` list each turn's ``role`` and ``n_lines``.
 
     Transcripts without that list, and turns with a null or unknown role, are passed over. The counts
-    start from a weak belief that markers mean what they say, so an empty table gives a usable model.
+    start from the belief that markers mean what they say, so an empty table gives a usable model.
     """
 
     text: str = "transcript"
@@ -203,7 +206,7 @@ def _prior_counts() -> list[np.ndarray]:
     transitions[:, ::2] = 0.1
     transitions[-1, 0] = 1
     cues, *others = (np.ones((_N_STATES, width)) for width in _TABLE_WIDTHS[1:])
-    cues *= 0.001
+    cues *= _MISLEADING_CUE
     for number, role in enumerate(ROLES):
         opening, continuing, reply = 2 * number, 2 * number + 1, "assistant" if role in ("user", "tool") else "user"
         transitions[opening : continuing + 1, [continuing, 2 * ROLES.index(reply)]] = 1
