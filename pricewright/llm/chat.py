@@ -52,6 +52,8 @@ _TABLE_WIDTHS = (_N_STATES, len(_CUES), _LENGTH_CLASSES, len(_ENDINGS) + 1)
 
 # The pseudo-count of a cue that contradicts its state: so low that an unusual length cannot outvote a marker.
 _MISLEADING_CUE = 1e-9
+# The prior keeps this weight however much is counted, so a kind of line that training lacked stays plausible.
+_PRIOR_SHARE = 0.05
 
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -76,7 +78,8 @@ class TranscriptParser(Fittable):
         tables = _prior_counts()
         for table, state, value, count in counts.groupBy("table", "state", "value").agg(F.sum("n")).collect():
             tables[table][state, value] += count
-        return TranscriptModel(self.text, [table / table.sum(axis=1, keepdims=True) for table in tables])
+        shares = zip(map(_row_shares, tables), map(_row_shares, _prior_counts()))
+        return TranscriptModel(self.text, [seen + _PRIOR_SHARE * (prior - seen) for seen, prior in shares])
 
 
 @dataclass
@@ -200,6 +203,10 @@ def _count_events(transcripts: pa.Array, turn_lines: pa.Array) -> np.ndarray:
     return np.array([(*event, count) for event, count in counts.items()], np.int64).reshape(-1, 4).T
 
 
+def _row_shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=1, keepdims=True)
+
+
 def _prior_counts() -> list[np.ndarray]:
     """Pseudo-counts: a turn continues in its own role only, speakers alternate, and markers open turns."""
     transitions = np.zeros((_N_STATES + 1, _N_STATES))
