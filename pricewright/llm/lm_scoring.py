@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.expressions import column, text_or_empty, windows_of
-from pricewright.llm.staging import stage
+from pricewright.llm.staging import look_up, stage
 from pricewright.operators.joins import broadcast_if_few
 
 # A token is a run of letters and digits, or one other visible character.
@@ -98,8 +98,7 @@ def _with_probabilities(counts: DataFrame, places: Sequence[str], n_symbols: int
         shorter = counts.groupBy(*places[1:]).agg(*(F.sum(model).alias(model) for model in MODELS))
         shorter = _with_probabilities(shorter, places[1:], n_symbols, discount).drop(*MODELS)
         shorter = shorter.withColumnsRenamed({f"{model}_probability": f"{model}_shorter" for model in MODELS})
-        known = counts.join(counts.groupBy(context).agg(*sums).hint("merge"), context)
-        known = known.join(shorter.hint("merge"), list(places[1:]))
+        known = look_up(look_up(counts, counts.groupBy(context).agg(*sums), context), shorter, places[1:])
     else:
         constants = counts.agg(*sums).first().asDict() | {f"{model}_shorter": 1 / n_symbols for model in MODELS}
         known = counts.withColumns({name: F.lit(value or 0) for name, value in constants.items()})

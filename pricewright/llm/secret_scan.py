@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.expressions import column, let, neutral_names, original_columns, text_or_empty
-from pricewright.llm.staging import releasing_shuffles, stage
-from pricewright.operators.joins import broadcast_if_few
+from pricewright.llm.staging import look_up, releasing_shuffles, stage
 from pricewright.runtime import files
 from pricewright.runtime.scratch import scratch_folder
 
@@ -79,13 +78,18 @@ class SecretLedger:
     def update(self, docs: DataFrame, text: str = "text") -> None:
         """Scan each distinct text once, with the rule versions that have not seen it yet."""
         blobs = docs.select(_blob_id(text).alias("blob_id"), text_or_empty(text).alias("text"))
-        if files.exists(self._spark, self._path):
-            unseen = stage(self._unseen(blobs.select("blob_id").distinct()), "unseen-blobs")
-            pending = blobs.join(broadcast_if_few(unseen, _BROADCAST_PAIRS // len(self._rules)), "blob_id")
-        else:
-            pending = blobs.withColumn("versions", self._versions)
         with releasing_shuffles(self._spark):
-            _scan(pending.dropDuplicates(["blob_id"]), self._rules).write.mode("append").parquet(self._path)
+            _scan(self._pending(blobs), self._rules).write.mode("append").parquet(self._path)
+
+    def _pending(self, blobs: DataFrame) -> DataFrame:
+        """One copy of each blob that some rules have not seen. If those are few, no other text is shuffled."""
+        distinct = blobs.dropDuplicates(["blob_id"])
+        if not files.exists(self._spark, self._path):
+            return distinct.withColumn("versions", self._versions)
+        unseen = stage(self._unseen(distinct.select("blob_id")), "unseen-blobs")
+        if unseen.count() * len(self._rules) <= _BROADCAST_PAIRS:
+            return blobs.join(F.broadcast(unseen), "blob_id").dropDuplicates(["blob_id"])
+        return distinct.join(unseen.hint("merge"), "blob_id")
 
     def _unseen(self, blob_ids: DataFrame) -> DataFrame:
         seen = self.read().groupBy("blob_id").agg(F.flatten(F.collect_set("versions")).alias("seen"))
@@ -104,7 +108,7 @@ class SecretLedger:
         )
         per_blob = current.where("rule_no >= 0").groupBy("blob_id").agg(secrets.alias("secrets"))
         rows = docs.withColumn("blob_id", _blob_id(text)).drop("secrets")
-        joined = rows.join(per_blob.hint("merge"), "blob_id", "left")
+        joined = look_up(rows, per_blob, ["blob_id"], "left")
         return joined.select(*map(column, rows.columns), F.coalesce("secrets", F.array()).alias("secrets"))
 
 

@@ -1,5 +1,6 @@
 """Intermediate tables between the phases of a corpus job."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,3 +18,12 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Store a table in the shared folder, so that a job needs the shuffle space of one phase at a time."""
     with releasing_shuffles(df.sparkSession):
         return materialize(df, purpose)
+
+
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, with an aggregate by that key.
+
+    Adaptive execution splits a frequent key's rows over many tasks only if both sides of the join
+    come straight from a shuffle. So the aggregate is stored first, instead of lending its partitions.
+    """
+    return rows.join(stage(summary, "summary").hint("merge"), list(keys), how)
