@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.staging import stage
+from pricewright.llm.staging import look_up, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,15 +28,16 @@ def _are_stars(pointers: DataFrame) -> bool:
 
 
 def _lowest(pointers: DataFrame, key: str) -> DataFrame:
-    return pointers.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest")).hint("merge")
+    return pointers.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest"))
 
 
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Move every pointer on to the lowest node that its target points to."""
-    return pointers.join(_lowest(pointers, "root"), "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = look_up(pointers, _lowest(pointers, "root"), ["root"], "left")
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Make every node, and all that it points to, point to the lowest of them."""
-    joined = pointers.join(_lowest(pointers, "node"), "node")
+    joined = look_up(pointers, _lowest(pointers, "node"), ["node"])
     return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")

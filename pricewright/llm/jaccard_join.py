@@ -25,7 +25,7 @@ from pricewright.llm.batches import Words, flat_map, hash_strings, list_array, o
 from pricewright.llm.expressions import column
 from pricewright.llm.linking import LINK_SCHEMA, fold_copies, summarize_links, tiles, with_link_groups
 from pricewright.llm.set_skipping import similar_sets
-from pricewright.llm.staging import stage
+from pricewright.llm.staging import look_up, stage
 
 # The bits above a shingle's hash take the magnitude of its frequency, so that one number orders it.
 HASH_BITS = 58
@@ -147,7 +147,7 @@ def _order_by_rarity(classes: DataFrame, similarity: Fraction) -> DataFrame:
     ranks = held.groupBy("shingle").count().where("count > 1")
     ranks = ranks.select("shingle", F.least(F.floor(F.log2("count")), F.lit(_MAX_MAGNITUDE)).alias("magnitude"))
     shared = (
-        held.join(ranks.hint("merge"), "shingle")
+        look_up(held, ranks, ["shingle"])
         .groupBy("class_no")
         .agg(F.sort_array(F.collect_list(F.shiftleft("magnitude", HASH_BITS) + F.col("shingle"))).alias("shared"))
         .join(classes.select("class_no", "copies", "size").hint("merge"), "class_no")

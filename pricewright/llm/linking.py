@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricewright.llm.components import connected_components
-from pricewright.llm.staging import stage
+from pricewright.llm.staging import look_up, stage
 
 LINK_SCHEMA = "class_no long, root long, n_links long"
 
@@ -33,15 +33,15 @@ def tiles(members: DataFrame, group: Sequence[str], weight: Column, block_weight
     """
     n_blocks = F.least(F.ceil(F.sum(weight) / block_weight), F.count("*")).alias("n_blocks")
     sizes = members.groupBy(*group).agg(n_blocks, F.count("*").alias("n_members")).where("n_members > 1")
-    placed = members.join(sizes.drop("n_members").hint("merge"), list(group)).selectExpr(
+    placed = look_up(members, sizes.drop("n_members"), group).selectExpr(
         "*", "pmod(xxhash64(class_no), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other"
     )
     tiled = placed.selectExpr(
         "* EXCEPT (marks, n_blocks, own, other)",
         "marks * 4 + CASE WHEN own < other THEN 1 WHEN own > other THEN 2 ELSE 0 END AS marks",
-        "least(own, other) * n_blocks + greatest(own, other) AS tile",
+        f"struct({', '.join(group)}, least(own, other) AS low, greatest(own, other) AS high) AS tile",
     )
-    return tiled.groupBy(*group, "tile")
+    return tiled.groupBy("tile")
 
 
 def summarize_links(tile: pa.Table, answers: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
@@ -69,6 +69,6 @@ def with_link_groups(rows: DataFrame, classes: DataFrame, links: DataFrame) -> D
     )
     linked = stage(linked.where("n_links > 0"), "linked-classes")
     names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(names.hint("merge"), "root").select("fingerprint", "n_links", "component_id")
+    named = look_up(linked, names, ["root"]).select("fingerprint", "n_links", "component_id")
     defaults = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")}
     return rows.join(named.hint("merge"), "fingerprint", "left").withColumns(defaults).drop("fingerprint")
