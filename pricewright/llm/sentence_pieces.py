@@ -6,7 +6,6 @@ remembers the short ones. Unigram and byte-pair models both give the ids that Se
 """
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +16,11 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from pricewright.llm.batches import list_array, offsets_of, once_per_worker, valid_text, with_computed
 from pricewright.llm.expressions import column
-from pricewright.llm.viterbi import MergeSegmenter, Segmenter
+from pricewright.llm.viterbi import Memo, MergeSegmenter, Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_REMEMBERED_STRETCHES = 2**18
 _REMEMBERED_BYTES = 48
 
 
@@ -81,7 +79,7 @@ class Vocabulary:
         self._ids = {entry.piece: number for number, entry in enumerate(model.pieces) if entry.type == entry.NORMAL}
         scores = {piece: model.pieces[number].score for piece, number in self._ids.items()}
         self._segmenter = MergeSegmenter(scores) if settings.model_type == settings.BPE else Segmenter(scores)
-        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._encode_stretch)
+        self._remembered, self._packed_ids = Memo(self._encode_stretch), Memo(self._pack_ids)
 
         # Which byte may follow which inside a piece. Continuation bytes always may, to keep characters whole.
         self._joined = np.zeros((256, 256), bool)
@@ -105,7 +103,7 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         stretches = _binary_array(cuts, data).dictionary_encode()
         packed = [
-            self._remembered(stretch) if len(stretch) <= _REMEMBERED_BYTES else self._encode_stretch(stretch)
+            self._remembered[stretch] if len(stretch) <= _REMEMBERED_BYTES else self._encode_stretch(stretch)
             for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
         ]
         byte_offsets, id_bytes = _buffers(pa.array(packed, pa.binary()).take(stretches.indices))
@@ -116,13 +114,12 @@ class Vocabulary:
         return list_array(offsets, ids, texts.is_null())
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
-        ids = []
-        for piece in self._segmenter.segment(stretch.decode()):
-            if piece in self._ids or not self._byte_ids:
-                ids.append(self._ids.get(piece, self._unknown))
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-        return np.array(ids, np.int32).tobytes()
+        return b"".join([self._packed_ids[piece] for piece in self._segmenter.segment(stretch.decode())])
+
+    def _pack_ids(self, piece: str) -> bytes:
+        if piece in self._ids or not self._byte_ids:
+            return np.int32(self._ids.get(piece, self._unknown)).tobytes()
+        return np.array([self._byte_ids[byte] for byte in piece.encode()], np.int32).tobytes()
 
     def _merge_unknown_runs(self, offsets: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_kept = (ids != self._unknown) | (np.roll(ids, 1) != self._unknown)

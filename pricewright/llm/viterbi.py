@@ -1,26 +1,26 @@
 """Streaming Viterbi segmentation of a text into the pieces of a vocabulary."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from math import inf
+from sys import intern
 
 # What SentencePiece takes off its lowest score for a character that is not in the vocabulary.
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_PAIRS = 2**18
+# The last piece of the best path to a boundary, whose length is the backpointer, and that path's score.
+Boundary = tuple[str, float]
+
 
+class Memo(dict):
+    """A function's results by argument, all forgotten at once when full. A hit costs less than in ``lru_cache``."""
 
-@dataclass(slots=True, eq=False)
-class Path:
-    """The best way to reach a boundary: its last piece, and a backpointer to the path before that."""
+    def __init__(self, compute: Callable, capacity: int = 2**20):
+        self._compute, self._capacity = compute, capacity
 
-    end: int = 0
-    piece: str = ""
-    score: float = 0.0
-    back: Path | None = None
+    def __missing__(self, argument):
+        if len(self) >= self._capacity:
+            self.clear()
+        return self.setdefault(argument, self._compute(argument))
 
 
 class Segmenter:
@@ -29,8 +29,9 @@ class Segmenter:
     def __init__(self, scores: Mapping[str, float]):
         self.scores = scores
         self.max_length = max(map(len, scores))
-        self._unfinished = {piece[:length] for piece in scores for length in range(1, len(piece))}
+        self._unfinished = {piece[:length] for piece in scores for length in range(len(piece))}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._endings = Memo(self._match_endings)
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield pieces while still reading. A character outside the vocabulary is a piece of its own.
@@ -39,21 +40,31 @@ class Segmenter:
         end within one piece length. Whatever lies before the boundary where their backpointers meet
         can no longer change, and is committed as soon as it would outgrow that window.
         """
-        best = committed = Path()
-        survivors = [(best, "")]
-        for end, character in enumerate(characters, start=1):
-            grown = [(path, text + character) for path, text in survivors]
-            best = self._choose(end, [step for step in grown[:-1] if step[1] in self.scores] + grown[-1:])
-            survivors = [step for step in grown if step[1] in self._unfinished] + [(best, "")]
-            if end - committed.end >= self.max_length:
-                committed = _meeting_point({path for path, _ in survivors})
-                yield from _commit(committed)
-        yield from _commit(best)
-
-    def _choose(self, end: int, steps: Sequence[tuple[Path, str]]) -> Path:
-        """The best of the ways to reach a boundary, which come longest piece first."""
-        paths = (Path(end, text, path.score + self.scores.get(text, self._unknown_score), path) for path, text in steps)
-        return max(paths, key=lambda path: path.score)
+        window, open_text = [("", 0.0)], ""
+        for character in characters:
+            open_text, pieces = self._endings[open_text + character]
+            window.append(self._choose(window, pieces))
+            if len(window) > self.max_length:
+                yield from _commit(window, self._meeting_point(window, open_text))
+        yield from _commit(window, len(window) - 1)
+
+    def _match_endings(self, text: str) -> tuple[str, list[str]]:
+        """The longest ending that may still grow into a piece, and the endings that are pieces, longest first."""
+        endings = [intern(text[start:]) for start in range(len(text) + 1)]
+        pieces = [ending for ending in endings if ending in self.scores or len(ending) == 1]
+        return next(ending for ending in endings if ending in self._unfinished), pieces
+
+    def _choose(self, window: Sequence[Boundary], pieces: Sequence[str]) -> Boundary:
+        steps = ((piece, window[-len(piece)][1] + self.scores.get(piece, self._unknown_score)) for piece in pieces)
+        return max(steps, key=lambda step: step[1])
+
+    def _meeting_point(self, window: Sequence[Boundary], open_text: str) -> int:
+        first = len(window) - 1 - len(open_text)
+        survivors = {first + start for start in range(len(open_text) + 1) if open_text[start:] in self._unfinished}
+        while len(survivors) > 1:
+            survivors.remove(latest := max(survivors))
+            survivors.add(latest - len(window[latest][0]))
+        return survivors.pop()
 
 
 class MergeSegmenter(Segmenter):
@@ -65,37 +76,30 @@ class MergeSegmenter(Segmenter):
 
     def __init__(self, scores: Mapping[str, float]):
         super().__init__(scores)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._may_follow = Memo(self._stay_apart)
 
-    def _choose(self, end: int, steps: Sequence[tuple[Path, str]]) -> Path:
-        for path, text in steps[:-1]:
-            if self._may_follow(path.piece, text):
-                return Path(end, text, back=path)
-        return Path(end, steps[-1][1], back=steps[-1][0])
+    def _choose(self, window: Sequence[Boundary], pieces: Sequence[str]) -> Boundary:
+        for piece in pieces:
+            if len(piece) == 1 or self._may_follow[window[-len(piece)][0], piece]:
+                break
+        return piece, 0.0
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        parts = list(left + right)
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        parts = list("".join(pair))
         while len(parts) > 1:
             priorities = [self.scores.get(first + second, -inf) for first, second in zip(parts, parts[1:])]
             if (highest := max(priorities)) == -inf:
                 break
             place = priorities.index(highest)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts[-1] == right
-
-
-def _meeting_point(paths: set[Path]) -> Path:
-    while len(paths) > 1:
-        latest = max(paths, key=lambda path: path.end)
-        paths = paths - {latest} | {latest.back}
-    return paths.pop()
+        return parts[-1] == pair[1]
 
 
-def _commit(last: Path) -> list[str]:
-    """The pieces since the previous commit. Their backpointers are dropped."""
-    pieces, path = [], last
-    while path.back:
-        pieces.append(path.piece)
-        path = path.back
-    last.back = None
+def _commit(window: list[Boundary], boundary: int) -> list[str]:
+    """The pieces up to a boundary, which becomes the start of the window."""
+    pieces, place = [], boundary
+    while place:
+        pieces.append(window[place][0])
+        place -= len(pieces[-1])
+    del window[:boundary]
     return pieces[::-1]
