@@ -50,8 +50,8 @@ _LENGTH_CLASSES = 12
 _N_STATES = 2 * len(ROLES)
 _TABLE_WIDTHS = (_N_STATES, len(_CUES), _LENGTH_CLASSES, len(_ENDINGS) + 1)
 
-# The pseudo-count of a cue that contradicts its state: so low that an unusual length cannot outvote a marker.
-_MISLEADING_CUE = 1e-9
+# The pseudo-count of a turn that continues although a stranger's name or the layout suggests a new one.
+_MISLEADING_CUE = 1e-3
 # The prior keeps this weight however much is counted, so a kind of line that training lacked stays plausible.
 _PRIOR_SHARE = 0.05
 
@@ -208,12 +208,11 @@ def _row_shares(counts: np.ndarray) -> np.ndarray:
 
 
 def _prior_counts() -> list[np.ndarray]:
-    """Pseudo-counts: a turn continues in its own role only, speakers alternate, and markers open turns."""
+    """Pseudo-counts: a turn continues in its own role only, speakers alternate, and a role's name opens its turn."""
     transitions = np.zeros((_N_STATES + 1, _N_STATES))
     transitions[:, ::2] = 0.1
     transitions[-1, 0] = 1
-    cues, *others = (np.ones((_N_STATES, width)) for width in _TABLE_WIDTHS[1:])
-    cues *= _MISLEADING_CUE
+    cues, others = np.zeros((_N_STATES, len(_CUES))), [np.ones((_N_STATES, width)) for width in _TABLE_WIDTHS[2:]]
     for number, role in enumerate(ROLES):
         opening, continuing, reply = 2 * number, 2 * number + 1, "assistant" if role in ("user", "tool") else "user"
         transitions[opening : continuing + 1, [continuing, 2 * ROLES.index(reply)]] = 1
@@ -221,5 +220,5 @@ def _prior_counts() -> list[np.ndarray]:
             if speaker == role or speaker not in ROLES:
                 is_paragraph = speaker == "none in transcript" and layout == "after blank line"
                 opens = speaker in (role, *_STRANGERS) or layout == "first line" or is_paragraph
-                cues[opening if opens else continuing, cue] = 1
+                cues[[opening, continuing], cue] = (1, _MISLEADING_CUE) if opens else (0, 1)
     return [transitions, cues, *others]
