@@ -6,16 +6,23 @@ from pyspark.sql.types import StructType
 from pricewright.houses.schema import HEADER_ALIASES, PRICE, SALE_SCHEMA
 from pricewright.operators.recipes import RECIPE_SCHEMA, Recipe, recipes_from_table
 from pricewright.operators.recode import RANK_SCHEMA, RankMaps, rank_maps_from_table
-from pricewright.sources.tables import read_table
+from pricewright.runtime.scratch import materialize
+from pricewright.sources.tables import is_csv, read_table
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, SALE_SCHEMA, aliases=HEADER_ALIASES)
+def read_sales(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    return _read_wide_table(spark, path, multiline=multiline)
 
 
-def read_houses(spark: SparkSession, path: str) -> DataFrame:
+def read_houses(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Houses to be priced, with their real prices if they have any."""
-    return read_table(spark, path, SALE_SCHEMA, aliases=HEADER_ALIASES, optional=[PRICE])
+    return _read_wide_table(spark, path, multiline=multiline, optional=[PRICE])
+
+
+def _read_wide_table(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Jobs make several passes over a few columns each, so CSV is parsed and checked once and then stored."""
+    table = read_table(spark, path, SALE_SCHEMA, aliases=HEADER_ALIASES, **options)
+    return materialize(table, "parsed-csv") if is_csv(path) else table
 
 
 def read_recipes(spark: SparkSession, path: str) -> list[Recipe]:

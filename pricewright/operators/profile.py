@@ -7,10 +7,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from pricewright.functions.numeric import INFINITY, is_missing
-from pricewright.functions.sql import array_of, chain, literal, quote
+from pricewright.functions.sql import array_of, chain, literal, pick, quote
 from pricewright.operators.cells import describe_columns, explode_cells, name_columns
 from pricewright.operators.columns import keep_columns, numeric_names, refuse_non_finite
 from pricewright.operators.moments import Expansion
@@ -149,6 +149,32 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(df.sparkSession, rows, _PROFILE_SCHEMA)
 
 
+def describe_contents(df: DataFrame) -> DataFrame:
+    """Each column's ``column_type``, ``n_rows`` and null count ``n_missing``; no rows for an empty table.
+
+    A numeric column also has ``mean_abs``. A text column has its total ``n_chars``, and as
+    ``n_multiline`` the number of its cells that hold a line feed.
+    """
+
+    def cell(field: StructField) -> str:
+        name, is_text = quote(field.name), isinstance(field.dataType, StringType)
+        number = name if isinstance(field.dataType, NumericType) else "NULL"
+        text = f"coalesce({name}, '')" if is_text else "string(NULL)"
+        return f"struct({name} IS NULL AS is_null, double({number}) AS number, {text} AS text)"
+
+    figures = {
+        "n_rows": "count(*)",
+        "n_missing": "count_if(value.is_null)",
+        "mean_abs": "avg(abs(value.number))",
+        "n_chars": "sum(length(value.text))",
+        "n_multiline": "sum(int(contains(value.text, chr(10))))",
+    }
+    cells = explode_cells(df, array_of(map(cell, df.schema)))
+    described = cells.groupBy("column_no").agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+    column_type = f"{pick((kind for _, kind in df.dtypes), 'column_no')} AS column_type"
+    return name_columns(described.selectExpr("column_no", column_type, *figures), df.columns)
+
+
 def skewed_columns(df: DataFrame, columns: Sequence[str], threshold: float = SKEW_THRESHOLD) -> DataFrame:
     """``n_values`` and ``skew_value`` of the columns whose population skewness is above the threshold."""
     return describe_columns(df, columns, ["n_values", "skew_value"]).where(f"skew_value > {literal(threshold)}")

@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, hadoop_path = _resolve(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
+def rename_to_first_free(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """Give a folder the first of some paths that is not taken, and return that path."""
+    system, source = _resolve(spark, folder)
+    for name in names:
+        _, target = _resolve(spark, name)
+        if system.exists(target):
+            continue
+        if not system.rename(source, target):
+            raise OSError(f"Could not rename {folder} to {name}")
+        # If another writer took the name meanwhile, Hadoop has moved the folder into theirs.
+        _, source = _resolve(spark, join(name, source.getName()))
+        if not system.exists(source):
+            return name
+    raise FileExistsError(f"Every name for {folder} is taken")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
     system, target = _resolve(spark, path)

@@ -3,9 +3,9 @@
 import itertools
 import posixpath
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark counts a line's fields only if it parses all of them, so columns are not pruned in the parser.
+STRICT_READING = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+
 
 def read_csv(
     spark: SparkSession,
@@ -37,24 +40,33 @@ def read_csv(
     *,
     aliases: Mapping[str, str] | None = None,
     optional: Sequence[str] = (),
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV with a header, turning every missing mark into null.
 
     Without a schema, types are inferred from all values. With one, its columns are found by
     header name, whatever their order, case or underscores; ``aliases`` maps other header names to
-    declared ones. It is an error if a value does not fit its type, or a column that is not
-    ``optional`` is absent. ``multiline`` allows line breaks inside quotes, at the price of reading
-    each file in one task.
+    declared ones. It is an error if a row has too many or too few fields, a value does not fit its
+    type, or a column that is not ``optional`` is absent. Quoted text may span lines, so each file is
+    read by one task. For very large files without such text, turn ``multiline`` off to split them.
     """
-    text = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(str(path))
+    text = read_csv_text(spark, path, multiline)
     return parse_text_columns(text, schema or infer_schema(text), aliases, optional)
 
 
-def infer_schema(text: DataFrame) -> StructType:
-    """The narrowest of bigint, double and string that holds every value of each text column."""
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Every field as text, under the name that the header gives it."""
+    return spark.read.options(**STRICT_READING, multiLine=multiline).csv(str(path))
+
+
+def infer_schema(text: DataFrame, infinities: bool = True) -> StructType:
+    """The narrowest of bigint, double and string that holds every value of each text column.
+
+    With ``infinities``, words such as "inf" count as numbers.
+    """
+    double_pattern = f"{DECIMAL_NUMBER}|{INFINITE_NUMBER}" if infinities else DECIMAL_NUMBER
     marked = with_expressions(text, {name: unless_missing(quote(name)) for name in text.columns})
-    type_numbers = [narrowest_type(quote(name), f"{DECIMAL_NUMBER}|{INFINITE_NUMBER}") for name in text.columns]
+    type_numbers = [narrowest_type(quote(name), double_pattern) for name in text.columns]
     widest = marked.selectExpr([f"coalesce(max({number}), 1)" for number in type_numbers]).first()
     return StructType.fromDDL(", ".join(f"{quote(name)} {INFERRED_TYPES[n]}" for name, n in zip(text.columns, widest)))
 
@@ -88,16 +100,12 @@ def write_csv(df: DataFrame, path: str, key: str | None = None) -> None:
 
 
 def export_versioned(df: DataFrame, path: str, key: str | None = None) -> str:
-    """Write CSV to the first free one of ``name.csv``, ``name v_01.csv``, ... and return that path."""
+    """Write CSV to the first free one of ``name.csv``, ``name v_01.csv``, ... and return that path.
+
+    The export gets its name only when complete. Until then it is a hidden folder beside that path.
+    """
+    draft = posixpath.join(posixpath.dirname(str(path)), f".export-{uuid.uuid4().hex}")
+    write_csv(df, draft, key)
     stem, extension = posixpath.splitext(str(path))
-    for version in itertools.count():
-        target = f"{stem} v_{version:02d}{extension}" if version else str(path)
-        if files.exists(df.sparkSession, target):
-            continue
-        try:
-            write_csv(df, target, key)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-        else:
-            return target
+    later_versions = (f"{stem} v_{version:02d}{extension}" for version in itertools.count(1))
+    return files.rename_to_first_free(df.sparkSession, draft, itertools.chain([str(path)], later_versions))

@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced without a moment in which they cannot be read."""
+"""Tables that are replaced without a moment in which they cannot be read."""
 
 import json
 import re
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricewright.runtime import files
+from pricewright.sources.csv_files import CSV_DIALECT
+
+FILE_FORMATS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": True}}
 
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"version-(\d+)")
@@ -21,10 +24,11 @@ class Snapshot:
     folder: str
     rows: DataFrame
     notes: dict = field(default_factory=dict)
+    file_format: str = "parquet"
 
     def publish(self, **notes) -> DataFrame:
         """Show a staged version to readers."""
-        marker = {"schema": self.rows.schema.jsonValue(), "notes": notes}
+        marker = {"schema": self.rows.schema.jsonValue(), "format": self.file_format, "notes": notes}
         files.create_text(self.rows.sparkSession, files.join(self.folder, _MARKER), json.dumps(marker))
         return self.rows
 
@@ -55,11 +59,15 @@ class SnapshotTable:
     spark: SparkSession
     path: str
 
-    def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
+    def stage(self, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Snapshot:
         """Write the next version without showing it to readers, so that it can be checked first."""
         folder = next_version_folder(self.spark, self.path)
-        df.write.partitionBy(list(partition_by)).parquet(folder)
-        return Snapshot(folder, self.spark.read.schema(df.schema).parquet(folder))
+        df.write.partitionBy(list(partition_by)).save(folder, file_format, **FILE_FORMATS[file_format])
+        return self._open(folder, df.schema, {}, file_format)
+
+    def _open(self, folder: str, schema: StructType, notes: dict, file_format: str) -> Snapshot:
+        rows = self.spark.read.load(folder, file_format, schema, **FILE_FORMATS[file_format])
+        return Snapshot(folder, rows, notes, file_format)
 
     def replace(self, df: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Make ``df`` the table's content and return it as written."""
@@ -71,8 +79,8 @@ class SnapshotTable:
             folder = _version_folder(self.path, number)
             if files.exists(self.spark, files.join(folder, _MARKER)):
                 marker = json.loads(files.read_text(self.spark, files.join(folder, _MARKER)))
-                rows = self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(folder)
-                yield Snapshot(folder, rows, marker["notes"])
+                schema = StructType.fromJson(marker["schema"])
+                yield self._open(folder, schema, marker["notes"], marker.get("format", "parquet"))
 
     def current(self) -> Snapshot | None:
         return next(self.history(), None)

@@ -8,13 +8,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright.operators.columns import require_columns
 from pricewright.runtime import files
-from pricewright.sources.csv_files import CSV_DIALECT, parse_text_columns, read_csv
+from pricewright.sources.csv_files import STRICT_READING, parse_text_columns, read_csv
 
 # Bounds a micro-batch, and with it the work of any one task, when a stream starts on a large backlog.
 FILES_PER_BATCH = 1000
 
 
-def _is_csv(path: str) -> bool:
+def is_csv(path: str) -> bool:
     return re.search(r"\.csv(\.\w+)?/?\Z", str(path), re.IGNORECASE) is not None
 
 
@@ -25,14 +25,15 @@ def read_table(
     *,
     aliases: Mapping[str, str] | None = None,
     optional: Sequence[str] = (),
+    multiline: bool = True,
 ) -> DataFrame:
     """The declared columns of a Parquet table, or of CSV with a header if the path ends in ``.csv``.
 
     A table is refused if it lacks a column that is not ``optional``, or holds one in a type that
-    does not convert.
+    does not convert. See ``read_csv`` for ``aliases`` and ``multiline``.
     """
-    if _is_csv(path):
-        return read_csv(spark, path, schema, aliases=aliases, optional=optional)
+    if is_csv(path):
+        return read_csv(spark, path, schema, aliases=aliases, optional=optional, multiline=multiline)
     table = spark.read.parquet(str(path))
     require_columns(table, [name for name in schema.names if name not in optional])
     return table.to(StructType([field for field in schema if field.name in table.columns]))
@@ -51,8 +52,8 @@ def stream_table(
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A file that is moved in with an old modification time must not be passed over.
     reader = reader.option("maxFileAge", "36500d")
-    if not _is_csv(path):
+    if not is_csv(path):
         return reader.schema(schema).parquet(watched)
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    text = reader.schema(as_text).options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST").csv(watched)
+    text = reader.schema(as_text).options(**STRICT_READING, multiLine=True).csv(watched)
     return parse_text_columns(text, schema)
