@@ -3,19 +3,23 @@
 No row is ever too late to count, so there are no watermarks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.numeric import non_negative
-from pricewright.houses.estimates import LOG_ERROR, with_sale_prices
-from pricewright.houses.fields import VALID_PRICE_PER_SQF
-from pricewright.houses.schema import KEY, MEASURES
+from pricewright.houses.estimates import LOG_ERROR
+from pricewright.houses.fields import IS_PRICED, VALID_PRICE_PER_SQF
+from pricewright.houses.schema import KEY, MEASURES, PRICE
 from pricewright.operators.cells import SCALING_STATISTICS, describe_columns
-from pricewright.operators.joins import broadcast_if_few
+from pricewright.operators.joins import salted_join
 from pricewright.operators.ratio_index import group_ratios, with_index
+from pricewright.runtime import files
+from pricewright.sources.buckets import BucketedTable
 from pricewright.streaming.publish import publish_batches
 
 
@@ -35,30 +39,34 @@ def track_price_index(
     return publish_batches(groups, folder, "complete", lambda current, _: with_index(current), every)
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row in just the micro-batch that first brings it.
+def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row in just the micro-batch that first brings it. The state holds only the keys.
 
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them first.
+    ``dropDuplicates`` alone would send all copies of a row to one task, so each task merges its own first.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    arrivals = stamped.groupBy(stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return arrivals.where("is_new").drop("is_new")
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates([key])
 
 
 def track_estimate_errors(
-    estimates: DataFrame, sales: DataFrame, folder: str, *, every: str | None = None
+    estimates: DataFrame, sales: DataFrame, folder: str, *, rows_per_bucket: int = 250_000, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``n_pairs`` and ``rmsle`` current for each ``estimator`` and ``estimate_month``.
 
-    A repeated estimate counts once however late it comes, so the state holds every one seen. Only
-    the sales that a micro-batch mentions are shuffled for it.
+    A repeated estimate counts once however late it comes. At each start the sale prices are stored
+    in buckets, of which a micro-batch reads only those that hold its houses.
     """
     usable = estimates.where(f"{KEY} IS NOT NULL AND {non_negative('estimate')} IS NOT NULL")
+    priced = sales.where(IS_PRICED).select(KEY, PRICE)
+    prices = BucketedTable.store(priced, KEY, files.join(folder, "prices"), rows_per_bucket)
     groups = ["estimator", "estimate_month"]
 
     def add_batch(batch: DataFrame, so_far: DataFrame | None) -> DataFrame:
-        mentioned = sales.join(broadcast_if_few(batch.select(KEY).distinct()), KEY, "left_semi")
-        sums = with_sale_prices(batch, mentioned).selectExpr(
+        sums = salted_join(batch, prices.buckets_of(batch), [KEY], "inner").selectExpr(
             "estimator",
             "date_format(estimated_at, 'yyyy-MM') AS estimate_month",
             "1L AS n_pairs",
@@ -69,4 +77,5 @@ def track_estimate_errors(
         totals = sums.groupBy(groups).agg(*(F.sum(name).alias(name) for name in ("n_pairs", "squared_error")))
         return totals.withColumn("rmsle", F.expr("sqrt(squared_error / n_pairs)"))
 
-    return publish_batches(_first_arrivals(usable), folder, "update", add_batch, every, state_on_disk=True)
+    arrivals = _first_arrivals(usable, "estimate_id")
+    return publish_batches(arrivals, folder, "append", add_batch, every, state_on_disk=True)

@@ -1,11 +1,14 @@
 """Keeping each sale's current version as delivered lines arrive, in any order.
 
-Rewriting the whole table for every micro-batch would cost in proportion to the history. So a batch
-stores just its own latest records, which readers combine with the last full version, and only
-every few batches writes a full version again.
+The table is a few stored parts that readers combine, each much smaller than the one before. A
+micro-batch writes its own latest records as a new part, and merges with it only the parts that are
+not much larger. So a small batch never reads or rewrites the history, and over its life a record is
+rewritten a logarithmic number of times.
 """
 
-from functools import partial, reduce
+import posixpath
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,45 +18,56 @@ from pricewright.houses.schema import KEY, SALE_SCHEMA
 from pricewright.jobs.deliveries import DELIVERY_ORDER, LINE_SCHEMA, latest_sales, malformed_lines
 from pricewright.runtime import files
 from pricewright.runtime.execution import concurrently, small_table
-from pricewright.sources.snapshots import SnapshotTable
+from pricewright.sources.snapshots import Snapshot, SnapshotTable
 from pricewright.streaming.publish import is_replayed, result_table, resumable_writer
 
 
-def _live_parts(table: SnapshotTable) -> list[DataFrame]:
-    """The last full version and the changes published since."""
-    parts = []
-    for snapshot in table.history():
-        parts.append(snapshot.rows)
-        if snapshot.notes["is_full"]:
-            break
-    return parts
+def _live_parts(table: SnapshotTable) -> list[tuple[str, int]]:
+    """The name and size in bytes of each part of the current table, oldest first."""
+    current = table.current()
+    return current.notes["parts"] if current else []
 
 
-def _combine(parts: list[DataFrame]) -> DataFrame:
+def _combine(table: SnapshotTable, parts: Sequence[tuple[str, int]]) -> DataFrame:
     """Each house's latest record among the parts, with their counts of versions added up."""
+    rows = table.spark.read.parquet(*(files.join(table.path, name) for name, _ in parts))
     if len(parts) == 1:
-        return parts[0]
+        return rows
     latest = F.expr(f"max(struct({', '.join([*DELIVERY_ORDER, *SALE_SCHEMA.names])})) AS latest")
-    combined = reduce(DataFrame.unionByName, parts).groupBy(KEY).agg(latest, F.sum("n_versions").alias("n_versions"))
-    return combined.select("latest.*", "n_versions").selectExpr(parts[0].columns)
+    combined = rows.groupBy(KEY).agg(latest, F.sum("n_versions").alias("n_versions"))
+    return combined.select("latest.*", "n_versions").selectExpr(rows.columns)
+
+
+def _add_part(table: SnapshotTable, changes: DataFrame, batch_id: int, size_ratio: float) -> None:
+    def write(rows: DataFrame) -> tuple[Snapshot, tuple[str, int]]:
+        staged = table.stage(rows)
+        return staged, (posixpath.basename(staged.folder), files.size_in_bytes(table.spark, staged.folder))
+
+    untouched, (staged, newest) = _live_parts(table), write(changes)
+    merging = [newest]
+    while untouched and untouched[-1][1] <= size_ratio * sum(size for _, size in merging):
+        merging.append(untouched.pop())
+    if len(merging) > 1:
+        staged, newest = write(_combine(table, merging))
+    staged.publish(batch_id=batch_id, parts=[*untouched, newest])
 
 
 def _quarantine(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, files.join(folder, "quarantine"))
 
 
-def upsert_arrivals(lines: DataFrame, folder: str, *, max_parts: int = 8, every: str | None = None) -> StreamingQuery:
+def upsert_arrivals(
+    lines: DataFrame, folder: str, *, size_ratio: float = 2, every: str | None = None
+) -> StreamingQuery:
     """Upsert the records among arriving lines and quarantine the malformed ones.
 
-    A reader never has to combine more than ``max_parts`` stored parts.
+    A stored part is rewritten once it is at most ``size_ratio`` times as large as the changes after it.
     """
 
     def store_records(batch: DataFrame, batch_id: int) -> None:
         table = result_table(batch.sparkSession, folder)
         if not is_replayed(table.current(), batch_id):
-            parts, changes = _live_parts(table), latest_sales(batch)
-            is_full = not 0 < len(parts) < max_parts
-            table.replace(_combine([changes, *parts]) if is_full else changes, batch_id=batch_id, is_full=is_full)
+            _add_part(table, latest_sales(batch), batch_id, size_ratio)
 
     def store_malformed(batch: DataFrame, batch_id: int) -> None:
         table = _quarantine(batch.sparkSession, folder)
@@ -68,7 +82,9 @@ def upsert_arrivals(lines: DataFrame, folder: str, *, max_parts: int = 8, every:
 
 def read_current_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each house's latest record so far, with its ``delivered_at``, ``line_id`` and ``n_versions``."""
-    return _combine(_live_parts(result_table(spark, folder)) or [latest_sales(small_table(spark, [], LINE_SCHEMA))])
+    table = result_table(spark, folder)
+    parts = _live_parts(table)
+    return _combine(table, parts) if parts else latest_sales(small_table(spark, [], LINE_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The streaming jobs reach the batch result across batches, restarts and a replayed batch."""
 
 import shutil
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from pricewright.operators.recipes import Operand, Recipe
 from pricewright.plans import streams_sql
 from pricewright.plans.tables import SCHEMAS, Tables
 from pricewright.runtime.execution import small_table
+from pricewright.sources.buckets import BucketedTable
 from pricewright.sources.csv_files import read_csv, write_csv
 from pricewright.sources.tables import stream_table
 from pricewright.streaming import monitors, scoring, upserts
@@ -21,6 +24,17 @@ from pricewright.streaming.publish import result_table
 from tests.support import assert_same_table, run_sql
 
 
+@contextmanager
+def unreadable(paths):
+    """Deliberately corrupts some of the test's own files for one block, so that reading them would fail."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path in contents:
+        path.write_bytes(b"corrupt")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @pytest.fixture
 def odd(spark, odd_dir):
     return Tables(spark, odd_dir)
@@ -64,20 +78,48 @@ def test_price_index_is_whole_after_every_batch(spark, odd_dir, folder, run_inte
 
 
 def test_estimates_repeated_in_later_batches_count_once(spark, odd, odd_dir, folder, run_interrupted):
-    run_interrupted("price_estimates", lambda estimates: monitors.track_estimate_errors(estimates, odd.sales(), folder))
+    track = partial(monitors.track_estimate_errors, sales=odd.sales(), folder=folder, rows_per_bucket=100)
+    run_interrupted("price_estimates", track)
     errors = result_table(spark, folder).read().drop("squared_error")
     assert_same_table(errors.toArrow(), run_sql(odd_dir, streams_sql.STREAM_ESTIMATE_ERRORS))
 
 
-@pytest.mark.parametrize("max_parts", [2, 8], ids=["rewritten", "combined on reading"])
-def test_upserts_keep_all_columns_of_the_latest_record(spark, odd, folder, run_interrupted, max_parts):
+@pytest.mark.parametrize("size_ratio", [9, 0], ids=["rewritten", "combined on reading"])
+def test_upserts_keep_all_columns_of_the_latest_record(spark, odd, folder, run_interrupted, size_ratio):
     assert upserts.read_current_sales(spark, folder).isEmpty() and upserts.read_quarantine(spark, folder).isEmpty()
-    run_interrupted("sale_file_lines", lambda lines: upserts.upsert_arrivals(lines, folder, max_parts=max_parts))
+    run_interrupted("sale_file_lines", lambda lines: upserts.upsert_arrivals(lines, folder, size_ratio=size_ratio))
     lines = odd.read("sale_file_lines")
     assert_same_table(upserts.read_current_sales(spark, folder).toArrow(), latest_sales(lines).toArrow())
     assert_same_table(upserts.read_quarantine(spark, folder).toArrow(), malformed_lines(lines).toArrow())
 
 
+def test_small_batches_neither_read_nor_rewrite_the_history(spark, medium_dir, tmp_path, folder):
+    lines, inbox = Tables(spark, medium_dir).read("sale_file_lines"), str(tmp_path / "inbox")
+    correction = lines.where(f"line_id = {latest_sales(lines).first().line_id}")
+
+    def deliver(some) -> list[str]:
+        some.write.mode("append").parquet(inbox)
+        upserts.upsert_arrivals(stream_table(spark, inbox, lines.schema), folder, size_ratio=1.1).awaitTermination()
+        return [name for name, _ in result_table(spark, folder).current().notes["parts"]]
+
+    (history,) = deliver(lines)
+    with unreadable(Path(folder, "table", history).glob("*.parquet")):
+        parts = [deliver(correction) for _ in range(2)]
+    assert [(len(names), names[0]) for names in parts] == [(2, history)] * 2
+    expected = latest_sales(lines.union(correction).union(correction))
+    assert_same_table(upserts.read_current_sales(spark, folder).toArrow(), expected.toArrow())
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    stored = BucketedTable.store(spark.range(2000), "id", str(tmp_path), rows_per_bucket=100)
+    wanted = spark.range(2).selectExpr("int(id) AS id")
+    touched = {f"bucket_no={row.bucket_no}" for row in stored.rows.where("id < 2").collect()}
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name not in touched]
+    with unreadable(others):
+        assert {0, 1} <= {row.id for row in stored.buckets_of(wanted).collect()}
+    assert len(others) >= 18
+
+
 @pytest.fixture
 def model(odd):
     recipes = [Recipe.of(Operand("gr_liv_area", "normal")), Recipe.of(Operand("neighborhood_index"))]
