@@ -1,6 +1,6 @@
 """Cross-validation over consecutive folds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean, pstdev
@@ -64,14 +64,20 @@ def cross_validate(
     If the estimator is a ``Pipeline`` that includes the preparation, nothing learned from a fold
     can leak into its own score.
     """
+    return score_folds(estimator.fit, df, df, folds, label, refit=refit)
+
+
+def score_folds(
+    fit: Callable[[DataFrame], Transformer], training: DataFrame, df: DataFrame, folds: Folds, label: str, refit: bool
+) -> CrossValidation:
+    """Fit on ``training`` without each fold, and score that fold of ``df``. The tables have the same keys."""
     error = prediction_error(label, PREDICTION)
 
     def fit_fold(fold_no: int) -> FoldFit:
-        training, held_out = folds.split(df, fold_no)
-        model = estimator.fit(training)
+        model, held_out = fit(folds.split(training, fold_no)[0]), df.where(folds.holds(fold_no))
         n_rows, rmse = model.transform(held_out).selectExpr(f"count({error})", root_mean_square(error)).first()
         return FoldFit(fold_no, model, n_rows, rmse)
 
     actions = [partial(fit_fold, fold_no) for fold_no in folds.numbers]
-    *fits, model = concurrently(df.sparkSession, [*actions, lambda: estimator.fit(df) if refit else None])
+    *fits, model = concurrently(df.sparkSession, [*actions, lambda: fit(training) if refit else None])
     return CrossValidation(folds, fits, model)

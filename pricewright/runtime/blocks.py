@@ -58,6 +58,20 @@ def merge_by_key(merge: Callable[[Summary, Summary], Summary]) -> Callable[[dict
     return merge_all
 
 
+def summarize_partitions(
+    df: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], dict], merge: Callable[[Summary, Summary], Summary]
+) -> dict:
+    """Reduce each partition's non-empty batches to summaries by key, and merge those as a tree."""
+    merge_all = merge_by_key(merge)
+
+    def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([pa.array([pickle.dumps(summarize(filter(len, batches)))])], ["summaries"])
+
+    partials = df.mapInArrow(pickled, "summaries binary").rdd
+    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), MERGE_FAN_IN))
+    return partials.treeAggregate({}, lambda total, row: merge_all(total, pickle.loads(row[0])), merge_all, depth)
+
+
 def summarize_arrays(
     df: DataFrame,
     array: str,
@@ -74,17 +88,15 @@ def summarize_arrays(
     """
     merge_groups = merge_by_key(merge)
 
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> dict[int, Summary]:
         total = {}
-        for batch in filter(len, batches):
+        for batch in batches:
             numbers, matrix = batch.column(0).to_numpy(), to_matrix(batch.column(1))
             groups = np.unique(numbers).tolist()
             with np.errstate(all="ignore"):
                 parts = {n: summarize(matrix[numbers == n] if len(groups) > 1 else matrix) for n in groups}
                 total = merge_groups(total, parts)
-        yield pa.record_batch([pa.array([pickle.dumps(total)])], ["summaries"])
+        return total
 
     packed = df.selectExpr(f"int({group}) AS group_no", f"{array} AS cells")
-    partials = packed.mapInArrow(summarize_partition, "summaries binary").rdd
-    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), MERGE_FAN_IN))
-    return partials.treeAggregate({}, lambda total, row: merge_groups(total, pickle.loads(row[0])), merge_groups, depth)
+    return summarize_partitions(packed, summarize_partition, merge)

@@ -19,9 +19,9 @@ MAX_CONCURRENT_JOBS = 16
 _SPREAD_BYTES_PER_CORE = 16 * 2**20
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
+def concurrently(spark: SparkSession, actions: Iterable[Callable], at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
@@ -44,14 +44,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The whole size of the files, or other sources, that a table is computed from. It starts no job."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table that is too small to split well, ahead of costly row work.
+    """Give every core a share of a table whose files are too small to split well, ahead of costly row work.
 
-    A table that Spark estimates to be larger is returned as it is, without a shuffle.
+    A table with larger files is returned as it is, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df if estimated_bytes > cores * _SPREAD_BYTES_PER_CORE else df.repartition(cores, quote(key))
+    return df if input_bytes(df) > cores * _SPREAD_BYTES_PER_CORE else df.repartition(cores, quote(key))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -35,9 +35,3 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The table without its lineage but with its partitions, kept in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
