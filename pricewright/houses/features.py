@@ -1,5 +1,7 @@
 """From raw houses to numeric features, with everything that is learned taken from the training rows."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -14,7 +16,7 @@ from pricewright.houses.schema import CODES, EXTRAS, GRADES, KEY, MEASURES, NOMI
 from pricewright.learners.validation import PREDICTION
 from pricewright.operators.cells import ColumnStatistics
 from pricewright.operators.columns import CATEGORICAL, CONTINUOUS, ORDINAL, PASS_THROUGH
-from pricewright.operators.encode import OneHot
+from pricewright.operators.encode import OneHot, OneHotModel
 from pricewright.operators.impute import fill_with_medians
 from pricewright.operators.quantiles import MEDIAN, summarize_columns, summarize_without_each_group
 from pricewright.operators.ratio_index import RatioIndexModel
@@ -46,13 +48,12 @@ def indicator_recipes(levels: Mapping[str, Sequence[str]]) -> list[Recipe]:
     return [Recipe.of(Operand(column, level=level)) for column in levels for level in levels[column]]
 
 
-def all_recipes(levels: Mapping[str, Sequence[str]], log_extras: bool = True) -> list[Recipe]:
-    """Every measure and amount in seven forms, the extras in one, and all ranks, flags and indicators."""
+def numeric_recipes(log_extras: bool = True) -> list[Recipe]:
+    """Every measure and amount in seven forms, the extras in one, and all ranks and flags."""
     return [
         *form_recipes([name for name in (*MEASURES, *AMOUNTS, *INDICES) if name != EXTRAS]),
         *form_recipes([EXTRAS], ["log" if log_extras else PLAIN]),
         *(Recipe.of(Operand(name)) for name in (*GRADES, *FLAGS)),
-        *indicator_recipes(levels),
     ]
 
 
@@ -76,7 +77,8 @@ def recipe_roles(model: RecipeModel) -> dict[str, str]:
 class HouseFeaturesModel(Fitted):
     """Attaches the price indices to houses, cleans them, derives their fields, fills gaps and computes the recipes.
 
-    A house's features never depend on the other rows of its table.
+    A house's features never depend on the other rows of its table. If there is an ``encoder``, its
+    indicators are features too. They may be any number, so they get no columns unless asked for.
     """
 
     rank_maps: RankMaps
@@ -84,6 +86,14 @@ class HouseFeaturesModel(Fitted):
     indices: Sequence[RatioIndexModel]
     medians: dict[str, float]
     recipes: RecipeModel
+    encoder: OneHotModel | None = None
+
+    def with_indicator_columns(self, levels: Mapping[str, Sequence[str]] | None = None) -> HouseFeaturesModel:
+        """The model with a recipe for each given level, by default all of the encoder's, in place of the encoder."""
+        if self.encoder is None:
+            return self
+        indicators = indicator_recipes(self.encoder.levels if levels is None else levels)
+        return replace(self, recipes=replace(self.recipes, recipes=[*self.recipes.recipes, *indicators]), encoder=None)
 
     @property
     def columns(self) -> list[str]:
@@ -121,7 +131,7 @@ class FoldPreparations(NamedTuple):
 class HouseFeatures(Fittable):
     """Learns indices, medians and scaling from past sales, for just the fields that the recipes use.
 
-    Without ``recipes`` it learns the categories' levels too and builds ``all_recipes``, which must
+    Without ``recipes`` it learns the categories' levels too and builds ``numeric_recipes``, which must
     then all be finite; listed recipes that are not are left out. Gaps are filled after the fields
     are derived, so a derived amount gets its own median.
     """
@@ -146,22 +156,21 @@ class HouseFeatures(Fittable):
         fits = [partial(index.fit, keyed) for index in index_estimators(self._numbers)]
         return concurrently(sales.sparkSession, fits)
 
-    def _list_recipes(self, sales: DataFrame) -> Sequence[Recipe]:
-        if self.recipes is not None:
-            return self.recipes
-        return all_recipes(OneHot(CATEGORIES).fit(derive_fields(sales, self.rank_maps)).levels, self.log_extras)
+    def _fit_encoder(self, sales: DataFrame) -> OneHotModel | None:
+        return OneHot(CATEGORIES).fit(derive_fields(sales, self.rank_maps)) if self.recipes is None else None
 
     def _finish(
         self,
         sales: DataFrame,
-        recipes: Sequence[Recipe],
+        encoder: OneHotModel | None,
         indices: Sequence[RatioIndexModel],
         statistics: Mapping[str, ColumnStatistics],
     ) -> HouseFeaturesModel:
         medians, once_filled = fill_with_medians(statistics)
         operands = derive_fields(_with_indices(sales, self.time_grain, indices), self.rank_maps, medians)
+        recipes = numeric_recipes(self.log_extras) if self.recipes is None else self.recipes
         recipe_model = RecipeFeatures(recipes, strict=self.recipes is None, known=once_filled).fit(operands)
-        return HouseFeaturesModel(self.rank_maps, self.time_grain, indices, medians, recipe_model)
+        return HouseFeaturesModel(self.rank_maps, self.time_grain, indices, medians, recipe_model, encoder)
 
     def _fit(self, sales: DataFrame) -> HouseFeaturesModel:
         def measure() -> tuple[list[RatioIndexModel], dict[str, ColumnStatistics]]:
@@ -169,8 +178,8 @@ class HouseFeatures(Fittable):
             fields = derive_fields(_with_indices(sales, self.time_grain, indices), self.rank_maps)
             return indices, summarize_columns(fields, self._numbers, MEDIAN)
 
-        recipes, measured = concurrently(sales.sparkSession, [partial(self._list_recipes, sales), measure])
-        return self._finish(sales, recipes, *measured)
+        encoder, measured = concurrently(sales.sparkSession, [partial(self._fit_encoder, sales), measure])
+        return self._finish(sales, encoder, *measured)
 
     def fit_without_each_fold(self, sales: DataFrame, folds: Folds) -> FoldPreparations:
         """The same models as one ``fit`` per fold on the other folds, but sharing the pass over the wide rows."""
@@ -183,6 +192,6 @@ class HouseFeatures(Fittable):
 
         def finish(fold_no: int, rows: DataFrame) -> HouseFeaturesModel:
             of_fold = {name: statistics[fold_no][fold_column(name, fold_no)] for name in self._numbers}
-            return self._finish(rows, self._list_recipes(rows), indices[fold_no], of_fold)
+            return self._finish(rows, self._fit_encoder(rows), indices[fold_no], of_fold).with_indicator_columns()
 
         return FoldPreparations(concurrently_by_name(spark, finish, training), fields)

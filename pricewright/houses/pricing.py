@@ -5,18 +5,20 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 
 from pricewright.functions.numeric import finite
-from pricewright.houses.features import HouseFeatures, HouseFeaturesModel
+from pricewright.functions.sql import aliased, quote
+from pricewright.houses.features import CATEGORIES, HouseFeatures, HouseFeaturesModel
 from pricewright.houses.fields import IS_PRICED, KNOWN_EXTRAS
 from pricewright.houses.schema import KEY, MEASURES_AND_YEARS, OFFSET, PRICE
 from pricewright.learners.base import Learner, Regressor
+from pricewright.learners.level_effects import LeastSquaresWithLevels, LevelEffectsModel
 from pricewright.learners.linear import LeastSquares, LinearLearner, LinearModel
 from pricewright.learners.validation import PREDICTION, CrossValidation
 from pricewright.operators.columns import keep_columns, with_expressions
+from pricewright.operators.encode import split_off_frequent_levels
 from pricewright.operators.impute import Imputer, ImputerModel
 from pricewright.operators.splits import Folds
 from pricewright.operators.targets import label_expressions, label_name
 from pricewright.runtime.execution import spread
-from pricewright.runtime.scratch import materialize
 from pricewright.runtime.stage import Fittable, Fitted
 
 LOG_PRICE = label_name()
@@ -27,6 +29,9 @@ IS_HELD_OUT = f"({KEY} % 5 = 0)"
 # Beyond this, the recipes cost more than the scan, and their weighted sum outgrows a generated method.
 _MANY_RECIPES = 150
 
+# Least squares solves for this many of the most frequent levels directly, and for the others by backfitting.
+_DIRECT_LEVELS = 512
+
 Preparation = HouseFeaturesModel | ImputerModel
 
 
@@ -75,40 +80,56 @@ def median_filled_measures() -> Imputer:
 class PriceModel(Fitted):
     """Appends ``offset_value``, ``prediction`` and a predicted ``sale_price`` to raw houses, which it cleans.
 
-    It holds all that it learned, so a saved copy scores without the training data.
+    The features themselves are not returned, however many there are; ``preparation`` gives them. The
+    model holds all that it learned, so a saved copy scores without the training data.
     """
 
     preparation: Preparation
     regressor: Regressor
     target: PriceTarget
 
-    def _predict(self, houses: DataFrame) -> DataFrame:
-        preparation, regressor = self.preparation, self.regressor
-        is_long_sum = isinstance(regressor, LinearModel) and len(regressor.features) > _MANY_RECIPES
-        if is_long_sum and isinstance(preparation, HouseFeaturesModel):
-            recipes = preparation.recipes.only(regressor.features)
-            prediction = recipes.weighted_sum(regressor.weights) + regressor.intercept
-            return preparation.operands(houses).withColumn(PREDICTION, prediction)
-        return regressor.transform(preparation.transform(houses))
+    def _predict(self, houses: DataFrame, regressor: Regressor) -> DataFrame:
+        if not isinstance(self.preparation, HouseFeaturesModel):
+            return regressor.transform(self.preparation.transform(houses))
+        if isinstance(regressor, LevelEffectsModel):
+            return regressor.add_effects(self._predict(houses, regressor.linear))
+        recipes, operands = self.preparation.recipes, self.preparation.operands(houses.drop(PREDICTION))
+        if isinstance(regressor, LinearModel) and len(regressor.features) > _MANY_RECIPES:
+            weighted_sum = recipes.only(regressor.features).weighted_sum(regressor.weights)
+            return operands.withColumn(PREDICTION, weighted_sum + regressor.intercept)
+        # A recipe may have the name of a field, so the fields pass by under other names.
+        aliases = {f"_field_{number}": name for number, name in enumerate(operands.columns)}
+        doubled = operands.selectExpr("*", *(aliased(quote(name), alias) for alias, name in aliases.items()))
+        predicted = regressor.transform(recipes.select(doubled, list(aliases)))
+        return predicted.selectExpr(*(aliased(alias, name) for alias, name in aliases.items()), PREDICTION)
 
     def _transform(self, houses: DataFrame) -> DataFrame:
-        predicted = self._predict(with_expressions(houses, {OFFSET: self.target.offset}))
+        predicted = self._predict(with_expressions(houses, {OFFSET: self.target.offset}), self.regressor)
         return with_expressions(predicted, {PRICE: self.target.price})
 
 
+def _with_indicators(learner: Learner, preparation: Preparation, rows: DataFrame) -> tuple[Learner, Preparation]:
+    """A learner and a preparation that between them use all the indicators that were learned."""
+    if not isinstance(preparation, HouseFeaturesModel) or preparation.encoder is None:
+        return learner, preparation
+    if not isinstance(learner, LeastSquares) or preparation.encoder.n_indicators <= _DIRECT_LEVELS:
+        return learner, preparation.with_indicator_columns()
+    frequent, others = split_off_frequent_levels(preparation.operands(rows), CATEGORIES, _DIRECT_LEVELS)
+    preparation = preparation.with_indicator_columns(frequent)
+    return LeastSquaresWithLevels(recipes=preparation.recipes, levels=others, ignore=learner.ignore), preparation
+
+
 def _learning_task(
     learner: Learner, preparation: Preparation, rows: DataFrame, label: str
 ) -> tuple[Learner, DataFrame]:
     """The learner, set to the prepared features, and the table for it to learn from.
 
-    A linear learner computes recipes inside its one pass. The others read their table many times,
-    so it is written out first.
+    A linear learner computes recipes inside its passes, so its table holds only their operands.
     """
     features = [name for name in preparation.columns if name not in learner.ignore]
     learner = replace(learner, label=label, key=KEY, features=features)
-    if not isinstance(learner, LinearLearner):
-        prepared = keep_columns(preparation.transform(spread(rows, KEY)), [KEY, label, *features])
-        return learner, materialize(prepared, "features")
+    if not isinstance(learner, (LinearLearner, LeastSquaresWithLevels)):
+        return learner, keep_columns(preparation.transform(spread(rows, KEY)), [KEY, label, *features])
     if isinstance(preparation, HouseFeaturesModel):
         operands = preparation.operands(spread(rows, KEY) if len(features) > _MANY_RECIPES else rows)
         return replace(learner, recipes=preparation.recipes), operands
@@ -119,6 +140,7 @@ def fit_price_model(
     learner: Learner, preparation: Preparation, rows: DataFrame, target: PriceTarget, folds: Folds | None = None
 ) -> tuple[PriceModel, CrossValidation | None]:
     """Fit a learner behind a fitted preparation, and cross-validate it if ``folds`` are given."""
+    learner, preparation = _with_indicators(learner, preparation, rows)
     bound, table = _learning_task(learner, preparation, rows, target.label)
     if folds is None:
         return PriceModel(preparation, bound.fit(table), target), None

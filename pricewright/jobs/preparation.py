@@ -1,13 +1,20 @@
-"""Writing the training and scoring houses as numeric feature tables with the same columns."""
+"""Writing the training and scoring houses as numeric feature tables with the same columns.
 
-from collections.abc import Iterable, Sequence
-from functools import partial
+Learned indicators are stored sparsely, since there may be any number of them. The column
+``indicators`` lists the numbers of those that are 1 in a row, and a table of that name beside the
+feature tables gives the column and level behind each number.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import non_negative
-from pricewright.houses.features import HouseFeatures, HouseFeaturesModel, indicator_recipes, recipe_roles
+from pricewright.functions.sql import literal
+from pricewright.houses.features import HouseFeatures, HouseFeaturesModel, recipe_roles
 from pricewright.houses.fields import PRICE_PER_SQF
 from pricewright.houses.pricing import PriceTarget, training_rows
 from pricewright.houses.schema import (
@@ -21,13 +28,23 @@ from pricewright.houses.schema import (
     PRICE,
     STANDARD_RANKS,
 )
-from pricewright.operators.columns import LABEL, PASS_THROUGH, refuse_non_finite, title_of, with_expressions
-from pricewright.operators.encode import OneHot
+from pricewright.operators.alignment import align_indicators
+from pricewright.operators.columns import (
+    CATEGORICAL,
+    LABEL,
+    ORDINAL,
+    PASS_THROUGH,
+    ROLE,
+    refuse_non_finite,
+    title_of,
+    with_expressions,
+)
+from pricewright.operators.encode import OneHotModel
 from pricewright.operators.impute import ImputerModel, fill_with_medians
 from pricewright.operators.outliers import drop_outliers
-from pricewright.operators.profile import ValueRange, value_ranges
+from pricewright.operators.profile import value_ranges
 from pricewright.operators.quantiles import MEDIAN, summarize_columns
-from pricewright.operators.recipe_features import RecipeFeatures
+from pricewright.operators.recipe_features import RecipeFeatures, RecipeModel
 from pricewright.operators.recipes import Recipe, form_recipes
 from pricewright.operators.recode import RankMaps, recode_ranks
 from pricewright.operators.roles import set_roles
@@ -36,6 +53,7 @@ from pricewright.runtime.execution import concurrently, concurrently_by_name, sm
 from pricewright.sources.snapshots import Snapshot, SnapshotTable
 
 TRAIN, SCORE = "train", "score"
+INDICATORS = "indicators"
 
 # Columns that say little, or little that other columns do not say.
 REDUNDANT_COLUMNS = (
@@ -53,9 +71,7 @@ REDUNDANT_COLUMNS = (
     "tot_rms_abv_grd",
 )
 
-_SUMMARY_SCHEMA = (
-    "dataset string, column_name string, n_rows bigint, min_value double, max_value double, mean_abs double"
-)
+_SUMMARY = "dataset string, column_name string, n_rows bigint, min_value double, max_value double, mean_abs double"
 
 
 class FeatureTables(NamedTuple):
@@ -69,24 +85,62 @@ class FeatureTables(NamedTuple):
 def feature_table(model: HouseFeaturesModel, houses: DataFrame, labels: Iterable[str] = ()) -> DataFrame:
     """The key, any labels and the features, each tagged with its role."""
     kept = {KEY: PASS_THROUGH, **dict.fromkeys(labels, LABEL)}
-    return set_roles(model.select(spread(houses, KEY), list(kept)), kept | recipe_roles(model.recipes))
+    return _select_features(model.operands(spread(houses, KEY)), kept, model.recipes, model.encoder)
 
 
-def publish_checked(train: DataFrame, score: DataFrame, features: Sequence[str], folder: str) -> FeatureTables:
-    """Replace the tables ``train`` and ``score`` in a folder, but only if all features of both are finite."""
-    spark = train.sparkSession
+def _select_features(
+    operands: DataFrame, kept: dict[str, str], recipes: RecipeModel, encoder: OneHotModel | None
+) -> DataFrame:
+    if encoder:
+        operands, kept = encoder.with_positions(operands, KEY, INDICATORS), kept | {INDICATORS: CATEGORICAL}
+    return set_roles(recipes.select(operands, list(kept)), kept | recipe_roles(recipes))
+
+
+def stage_features(
+    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet", encoder: OneHotModel | None = None
+) -> dict[str, Snapshot]:
+    """Write, but do not yet publish, named feature tables and the list of an encoder's indicators.
 
-    def stage(name: str, table: DataFrame) -> tuple[Snapshot, dict[str, ValueRange]]:
-        staged = SnapshotTable(spark, files.join(folder, name)).stage(table)
-        ranges = value_ranges(staged.rows, features)
-        return staged, {title_of(field): ranges[field.name] for field in table.schema if field.name in ranges}
+    CSV has no arrays, so there a row's indicators are a JSON list.
+    """
+
+    def stage(name: str, table: DataFrame) -> Snapshot:
+        if file_format == "csv" and INDICATORS in table.columns:
+            table = with_expressions(table, {INDICATORS: f"to_json({INDICATORS})"})
+        return SnapshotTable(table.sparkSession, files.join(folder, name)).stage(table, file_format=file_format)
+
+    listing = {INDICATORS: encoder.indicators.withColumn(ROLE, F.lit(CATEGORICAL))} if encoder else {}
+    return concurrently_by_name(tables[TRAIN].sparkSession, stage, {**tables, **listing})
 
-    written = concurrently_by_name(spark, stage, {TRAIN: train, SCORE: score})
-    described = [(name, title, found) for name, (_, ranges) in written.items() for title, found in ranges.items()]
+
+def publish_checked(
+    train: DataFrame,
+    score: DataFrame,
+    features: Sequence[str],
+    folder: str,
+    file_format: str = "parquet",
+    encoder: OneHotModel | None = None,
+) -> FeatureTables:
+    """Replace the tables ``train`` and ``score`` in a folder, but only if all features of both are finite."""
+    spark, titles = train.sparkSession, {field.name: title_of(field) for field in train.schema}
+    staged = stage_features({TRAIN: train, SCORE: score}, folder, file_format, encoder)
+    written = {name: staged[name].rows for name in (TRAIN, SCORE)}
+    ranges = concurrently_by_name(spark, lambda _, rows: value_ranges(rows, features), written)
+    described = [(name, titles[column], found) for name in written for column, found in ranges[name].items()]
     refuse_non_finite([f"{title} ({name})" for name, title, found in described if not found.is_finite])
-    published = [staged.publish() for staged, _ in written.values()]
-    summary = [(name, title, r.n_rows, r.min_value, r.max_value, r.mean_abs) for name, title, r in described]
-    return FeatureTables(*published, small_table(spark, summary, _SUMMARY_SCHEMA))
+    for snapshot in staged.values():
+        snapshot.publish()
+    figures = [(name, title, r.n_rows, r.min_value, r.max_value, r.mean_abs) for name, title, r in described]
+    summaries = [_describe_indicators(name, rows, encoder) for name, rows in written.items()] if encoder else []
+    return FeatureTables(*written.values(), reduce(DataFrame.union, summaries, small_table(spark, figures, _SUMMARY)))
+
+
+def _describe_indicators(dataset: str, written: DataFrame, encoder: OneHotModel) -> DataFrame:
+    is_text, n_rows = dict(written.dtypes)[INDICATORS] == "string", written.count()
+    ones = encoder.count_ones(written, f"from_json({INDICATORS}, 'array<int>')" if is_text else INDICATORS)
+    share = f"try_divide(n_ones, {n_rows})"
+    extremes = f"double(floor({share}))", f"double(ceil({share}))"
+    return ones.selectExpr(literal(dataset), "column_name", f"{n_rows}L", *extremes, share)
 
 
 def prepare_tables(
@@ -97,17 +151,20 @@ def prepare_tables(
     rank_maps: RankMaps = STANDARD_RANKS,
     recipes: Sequence[Recipe] | None = None,
     use_log: bool = True,
+    time_grain: str = "season",
+    file_format: str = "parquet",
 ) -> FeatureTables:
     """Learn the features from the priced sales, and write them for those and for the houses to be priced.
 
     Without recipes all features are built. The training table also holds both labels, and
-    ``use_log`` decides whether they and the worth of extras are logged.
+    ``use_log`` decides whether they and the worth of extras are logged. The time index is by "season"
+    or "month", and the tables are "parquet" or "csv".
     """
     target = PriceTarget(use_log)
     rows = training_rows(sales, target)
-    model = HouseFeatures(recipes, rank_maps, log_extras=use_log).fit(rows)
+    model = HouseFeatures(recipes, rank_maps, time_grain, log_extras=use_log).fit(rows)
     tables = [partial(feature_table, model, rows, target.labels), partial(feature_table, model, houses)]
-    return publish_checked(*concurrently(sales.sparkSession, tables), model.columns, folder)
+    return publish_checked(*concurrently(sales.sparkSession, tables), model.columns, folder, file_format, model.encoder)
 
 
 def _lean(names: Iterable[str]) -> list[str]:
@@ -120,30 +177,31 @@ def _lean_fields(houses: DataFrame, rank_maps: RankMaps) -> DataFrame:
     return recode_ranks(valid, ranks, fills=dict.fromkeys(OPTIONAL_GRADES, 0))
 
 
-def _shared_levels(first: DataFrame, second: DataFrame) -> dict[str, list[str]]:
-    encoder = OneHot(_lean([*CODES, *NOMINALS]))
-    ours, theirs = encoder.fit(first).levels, encoder.fit(second).levels
-    return {name: [level for level in levels if level in theirs[name]] for name, levels in ours.items()}
-
-
 def prepare_trimmed_tables(
-    sales: DataFrame, houses: DataFrame, folder: str, *, rank_maps: RankMaps = STANDARD_RANKS, use_log: bool = True
+    sales: DataFrame,
+    houses: DataFrame,
+    folder: str,
+    *,
+    rank_maps: RankMaps = STANDARD_RANKS,
+    use_log: bool = True,
+    file_format: str = "parquet",
 ) -> FeatureTables:
     """The leaner preparation: without outlying sales, redundant columns and levels that only one table has."""
     labels, measures = PriceTarget(use_log).labels, _lean(MEASURES)
     typical = with_expressions(drop_outliers(sales, PRICE, PRICE_PER_SQF), labels)
     fields = _lean_fields(typical, rank_maps)
-    passes = [partial(summarize_columns, fields, measures, MEDIAN), partial(_shared_levels, typical, houses)]
-    statistics, levels = concurrently(sales.sparkSession, passes)
+    align = partial(align_indicators, typical, houses, KEY, _lean([*CODES, *NOMINALS]), shared_only=True)
+    statistics, aligned = concurrently(sales.sparkSession, [partial(summarize_columns, fields, measures, MEDIAN), align])
 
     medians, once_filled = fill_with_medians(statistics)
     imputer = ImputerModel(medians)
-    recipes = [*form_recipes(name for name in measures if name != EXTRAS), *indicator_recipes(levels)]
+    recipes = form_recipes(name for name in measures if name != EXTRAS)
     model = RecipeFeatures(recipes, strict=True, known=once_filled).fit(imputer.transform(fields))
 
     def prepared(table: DataFrame, label_names: Iterable[str] = ()) -> DataFrame:
-        roles = {KEY: PASS_THROUGH, **dict.fromkeys(label_names, LABEL), EXTRAS: PASS_THROUGH}
+        kept = {KEY: PASS_THROUGH, **dict.fromkeys(label_names, LABEL), EXTRAS: PASS_THROUGH}
         operands = imputer.transform(_lean_fields(spread(table, KEY), rank_maps))
-        return set_roles(model.select(operands, [*roles, *_lean(GRADES)]), roles | recipe_roles(model))
+        return _select_features(operands, kept | dict.fromkeys(_lean(GRADES), ORDINAL), model, aligned.encoder)
 
-    return publish_checked(prepared(typical, labels), prepared(houses), model.columns, folder)
+    tables = prepared(typical, labels), prepared(houses)
+    return publish_checked(*tables, model.columns, folder, file_format, aligned.encoder)

@@ -12,7 +12,7 @@ from pricewright.houses.features import HouseFeatures
 from pricewright.houses.inputs import read_houses, read_sales
 from pricewright.houses.pricing import PriceModel, PriceTarget, fit_price_model, training_rows
 from pricewright.houses.schema import KEY, OFFSET, PRICE, STANDARD_RANKS
-from pricewright.jobs.preparation import SCORE, TRAIN, feature_table
+from pricewright.jobs.preparation import SCORE, TRAIN, feature_table, stage_features
 from pricewright.learners import make_learner
 from pricewright.learners.validation import PREDICTION, CrossValidation
 from pricewright.operators.columns import refuse_non_finite
@@ -24,7 +24,7 @@ from pricewright.runtime.execution import concurrently, spread
 from pricewright.runtime.scratch import materialize
 from pricewright.runtime.session import tune_for_wide_tables
 from pricewright.sources.csv_files import export_versioned
-from pricewright.sources.snapshots import Snapshot, SnapshotTable
+from pricewright.sources.snapshots import Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -73,19 +73,24 @@ def price_houses(
     learner_settings: Mapping | None = None,
     n_folds: int | None = 5,
     write_prepared: bool = True,
+    file_format: str = "parquet",
+    multiline: bool = True,
 ) -> PricingRun:
     """Prepare features, fit and cross-validate a learner, and export one price per house.
 
-    Both inputs are Parquet tables or CSV files with a header. The prices go to the next free
-    version of ``output_path``, and the feature tables replace those in the folder ``prepared``
-    beside it. Without ``recipes`` all features are used. With them, a recipe that is not finite on
+    Both inputs are Parquet tables or CSV files with a header; see ``read_csv`` for ``multiline``. The
+    prices go to the next free version of ``output_path``, and the feature tables, in ``file_format``,
+    replace those in the folder ``prepared`` beside it.
+
+    Without ``recipes`` all features are used. With them, a recipe that is not finite on
     every training row is left out, and a house with an undefined feature gets no price. Nothing is
     published if the fit or the pricing fails.
     """
     tune_for_wide_tables(spark)
     estimator = make_learner(learner, **(learner_settings or {}))
     features = HouseFeatures(recipes, rank_maps, time_grain, log_extras=target.use_log)
-    sales, houses = read_sales(spark, training_path), read_houses(spark, scoring_path)
+    sales = read_sales(spark, training_path, multiline=multiline)
+    houses = read_houses(spark, scoring_path, multiline=multiline)
 
     rows, unusable = training_rows(sales, target), sales.where(f"{target.is_usable} IS NOT TRUE")
     preparation, n_left_out, folds = concurrently(
@@ -101,12 +106,12 @@ def price_houses(
             refuse_non_finite(preparation.recipes.undefined_on(preparation.operands(houses)))
         return model, validation, prices
 
-    def stage(name: str, table: DataFrame, labels: Iterable[str]) -> Snapshot:
-        path = posixpath.join(posixpath.dirname(str(output_path)), "prepared", name)
-        return SnapshotTable(spark, path).stage(feature_table(preparation, table, labels))
+    def stage_prepared() -> Iterable[Snapshot]:
+        tables = {TRAIN: feature_table(preparation, rows, target.labels), SCORE: feature_table(preparation, houses)}
+        folder = posixpath.join(posixpath.dirname(str(output_path)), "prepared")
+        return stage_features(tables, folder, file_format, preparation.encoder).values()
 
-    writes = [partial(stage, TRAIN, rows, target.labels), partial(stage, SCORE, houses, ())] if write_prepared else []
-    (model, validation, prices), *staged = concurrently(spark, [fit_and_price, *writes])
+    (model, validation, prices), staged = concurrently(spark, [fit_and_price, stage_prepared if write_prepared else list])
     for snapshot in staged:
         snapshot.publish()
     if validation:

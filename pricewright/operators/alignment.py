@@ -1,13 +1,15 @@
 """Giving tables the same columns, and stacking them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from pricewright.functions.sql import aliased, literal, quote
 from pricewright.operators.columns import TITLE, storable_names, title_of, with_metadata
+from pricewright.operators.encode import OneHotModel, distinct_levels
 
 
 def fields_by_title(df: DataFrame) -> dict[str, StructField]:
@@ -43,6 +45,28 @@ def align_intersect(first: DataFrame, second: DataFrame) -> tuple[DataFrame, Dat
     return _conform(first, wanted), _conform(second, wanted)
 
 
+class AlignedIndicators(NamedTuple):
+    """Two tables whose ``positions`` number the same indicators, and the encoder that lists those."""
+
+    first: DataFrame
+    second: DataFrame
+    encoder: OneHotModel
+
+
+def align_indicators(
+    first: DataFrame, second: DataFrame, key: str, columns: Sequence[str], *, shared_only: bool = False
+) -> AlignedIndicators:
+    """One-hot encode two tables by the levels of either, or only by those of both.
+
+    This is ``align_union`` or ``align_intersect`` in sparse form. Each table's own levels are aligned as
+    a table, so the cost does not grow with rows times levels.
+    """
+    ours, theirs = distinct_levels(first, columns), distinct_levels(second, columns)
+    in_tables = ours.union(theirs).groupBy(ours.columns).count()
+    encoder = OneHotModel.of(columns, in_tables.where(f"count >= {2 if shared_only else 1}").drop("count"))
+    return AlignedIndicators(encoder.with_positions(first, key), encoder.with_positions(second, key), encoder)
+
+
 def stack_rows(tables: Mapping[str, DataFrame], tag: str = "dataset") -> DataFrame:
     """All rows of all tables, with each table's name in a first column ``tag``.
 

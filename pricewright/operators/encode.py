@@ -1,6 +1,8 @@
 """Categories and lists of ids as 0/1 indicators."""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
@@ -15,10 +17,11 @@ from pricewright.operators.columns import CATEGORICAL, ROLE, TITLE, require_colu
 from pricewright.operators.joins import collect_if_small, salted_join
 from pricewright.operators.splits import number_rows
 from pricewright.runtime.execution import small_table
+from pricewright.runtime.scratch import materialize
 from pricewright.runtime.stage import Fittable, Fitted
 
-# The most indicators that are spelled out in a plan, as columns or as constants.
-MAX_INLINE_LEVELS = 4096
+# Up to this many levels are looked up in a constant map, and more by a join.
+MAX_INLINE_LEVELS = 1024
 
 _INDICATOR_SCHEMA = "indicator_no int, column_name string, level string"
 
@@ -39,6 +42,35 @@ def _level_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return cells.where("value IS NOT NULL").withColumnRenamed("value", "level")
 
 
+def named_level_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns with the ``column_name`` and ``level`` of every cell that has a value."""
+    return name_columns(_level_cells(df, columns, keep), columns)
+
+
+def levels_by_column(columns: Sequence[str], levels: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
+    grouped = {name: [] for name in columns}
+    for name, level in levels:
+        grouped[name].append(level)
+    return grouped
+
+
+def split_off_frequent_levels(
+    df: DataFrame, columns: Sequence[str], count: int
+) -> tuple[dict[str, list[str]], DataFrame]:
+    """The ``count`` most frequent levels by column, and a table of the ``column_name`` and ``level`` of all others."""
+    counted = materialize(named_level_cells(df, columns).groupBy("column_name", "level").count(), "levels")
+    frequent = counted.orderBy(F.desc("count"), "column_name", "level").limit(count).drop("count")
+    others = counted.drop("count").join(F.broadcast(frequent), frequent.columns, "left_anti")
+    return levels_by_column(columns, frequent.collect()), others
+
+
+def levels_in_several_groups(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, list[str]]:
+    """By column, the levels whose rows do not all have the same value of the expression ``group``."""
+    cells = named_level_cells(df.selectExpr("*", f"{group} AS _group"), columns, ["_group"])
+    spans = cells.groupBy("column_name", "level").agg(F.expr("min(_group) < max(_group) AS is_shared"))
+    return levels_by_column(columns, sorted(spans.where("is_shared").drop("is_shared").collect()))
+
+
 def distinct_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ``column_no`` and ``level`` that occurs, as exact text, with its ``number`` in a numeric column."""
     cells = _level_cells(df, columns)
@@ -66,11 +98,26 @@ class OneHotModel(Fitted):
     n_indicators: int
     inline_levels: dict[str, list[str]] | None
 
+    @classmethod
+    def of(cls, columns: Sequence[str], found: DataFrame, max_inline_levels: int = MAX_INLINE_LEVELS) -> OneHotModel:
+        """The encoder of the levels in a table that has the form of ``distinct_levels``."""
+        rows = collect_if_small(found, max_inline_levels)
+        if rows is None:
+            numbered, count = number_rows(found, found.columns, "indicator_no", start=0)
+            numbered = numbered.selectExpr("int(indicator_no) AS indicator_no", "column_no", "level")
+            return cls(columns, name_columns(numbered, columns), count, None)
+        rows.sort(key=lambda row: (row.column_no, row.number is not None, row.number, row.level))
+        listed = [(number, columns[row.column_no], row.level) for number, row in enumerate(rows)]
+        levels = levels_by_column(columns, (entry[1:] for entry in listed))
+        return cls(columns, small_table(found.sparkSession, listed, _INDICATOR_SCHEMA), len(rows), levels)
+
     @property
     def levels(self) -> Mapping[str, Sequence[str]]:
-        if self.inline_levels is None:
-            raise ValueError(f"{self.n_indicators} indicators are too many for one column each; use with_positions")
-        return self.inline_levels
+        """Every level by column, for uses that give each a column of its own."""
+        if self.inline_levels is not None:
+            return self.inline_levels
+        listed = self.indicators.orderBy("indicator_no").select("column_name", "level")
+        return levels_by_column(self.columns, listed.toLocalIterator())
 
     def _transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by one 0/1 column per indicator, titled ``COLUMN=LEVEL``."""
@@ -95,13 +142,19 @@ class OneHotModel(Fitted):
         return df.selectExpr("*", aliased(f"array_compact({array_of(positions)})", name))
 
     def _join_positions(self, df: DataFrame, key: str, name: str) -> DataFrame:
-        cells = name_columns(_level_cells(df, self.columns, keep=[key]), self.columns)
+        cells = named_level_cells(df, self.columns, [key])
         matched = salted_join(cells, self.indicators, ["column_name", "level"], "inner")
         # A row has at most one position per encoded column.
         positions = matched.groupBy(quote(key)).agg(F.expr("sort_array(collect_list(indicator_no)) AS _positions"))
-        joined = df.join(positions, key, "left")
+        joined = df.join(positions.hint("merge"), key, "left")
         return joined.selectExpr(*map(quote, df.columns), aliased("coalesce(_positions, array())", name))
 
+    def count_ones(self, encoded: DataFrame, positions: str = "positions") -> DataFrame:
+        """For every indicator, its title as ``column_name`` and ``n_ones``, the rows whose positions list it."""
+        ones = encoded.selectExpr(f"explode({positions}) AS indicator_no").groupBy("indicator_no").count()
+        counted = self.indicators.join(ones.hint("merge"), "indicator_no", "left")
+        return counted.selectExpr("concat(column_name, '=', level) AS column_name", "coalesce(count, 0) AS n_ones")
+
 
 @dataclass
 class OneHot(Fittable):
@@ -114,16 +167,7 @@ class OneHot(Fittable):
     max_inline_levels: int = MAX_INLINE_LEVELS
 
     def _fit(self, df: DataFrame) -> OneHotModel:
-        found = distinct_levels(df, self.columns)
-        rows = collect_if_small(found, self.max_inline_levels)
-        if rows is None:
-            numbered, count = number_rows(found, found.columns, "indicator_no", start=0)
-            numbered = numbered.selectExpr("int(indicator_no) AS indicator_no", "column_no", "level")
-            return OneHotModel(self.columns, name_columns(numbered, self.columns), count, None)
-        rows.sort(key=lambda row: (row.column_no, row.number is not None, row.number, row.level))
-        listed = [(number, self.columns[row.column_no], row.level) for number, row in enumerate(rows)]
-        levels = {name: [level for _, column, level in listed if column == name] for name in self.columns}
-        return OneHotModel(self.columns, small_table(df.sparkSession, listed, _INDICATOR_SCHEMA), len(rows), levels)
+        return OneHotModel.of(self.columns, distinct_levels(df, self.columns), self.max_inline_levels)
 
 
 def ids_in_range(column: str, size: int) -> str:

@@ -1,12 +1,10 @@
 """Choosing columns and rows, and making tables agree."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.houses.fields import PRICE_PER_SQF
 from pricewright.houses.schema import CODES, EXTRAS, KEY, NOMINALS, ORDINARY_SALE_TYPES, PRICE
-from pricewright.jobs.preparation import SCORE
+from pricewright.jobs.preparation import SCORE, TRAIN
 from pricewright.operators import alignment, outliers, profile, targets
 from pricewright.operators.columns import (
     CATEGORICAL,
@@ -18,12 +16,12 @@ from pricewright.operators.columns import (
     names_matching,
     numeric_names,
 )
-from pricewright.operators.encode import OneHot, count_levels
+from pricewright.operators.encode import count_levels
 from pricewright.operators.recode import recode_ranks
 from pricewright.operators.roles import cast_categorical, infer_roles, roles_of, set_roles, split_by_role
 from pricewright.operators.splits import TRAINING, VALIDATION, number_rows
 from pricewright.plans.tables import Tables
-from pricewright.runtime.execution import concurrently_by_name, small_table, spread
+from pricewright.runtime.execution import small_table
 
 
 def select_columns_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,41 +94,25 @@ def stack_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("dataset", KEY, "neighborhood", "gr_liv_area", PRICE)
 
 
-def _encoded_separately(tables: Tables) -> dict[str, DataFrame]:
-    """Both tables' categories, each one-hot encoded by its own levels."""
-    categories = [*CODES, *NOMINALS]
-
-    def encode(_: str, houses: DataFrame) -> DataFrame:
-        return OneHot(categories).fit(houses).transform(keep_columns(spread(houses, KEY), categories))
-
-    return concurrently_by_name(tables.spark, encode, tables.both())
-
-
-def _count_ones(spark: SparkSession, encoded: dict[str, DataFrame], aligned: Sequence[DataFrame]) -> DataFrame:
-    """Per ``dataset`` and column of its aligned table, ``n_ones`` and whether the alignment added it."""
-
-    def count(dataset: str, table: DataFrame) -> DataFrame:
-        before, after = alignment.fields_by_title(encoded[dataset]), alignment.fields_by_title(table)
-        ranges = profile.value_ranges(table, table.columns)
-        rows = [(title, int(ranges[field.name].total_abs), title not in before) for title, field in after.items()]
-        return small_table(spark, rows, "column_name string, n_ones bigint, was_added boolean")
-
-    return alignment.stack_rows(concurrently_by_name(spark, count, dict(zip(encoded, aligned))))
+def _aligned_ones(tables: Tables, shared_only: bool = False) -> DataFrame:
+    """Per ``dataset`` and aligned indicator, ``n_ones`` and whether the alignment added it to that table."""
+    *aligned, encoder = alignment.align_indicators(
+        tables.sales(), tables.houses(), KEY, [*CODES, *NOMINALS], shared_only=shared_only
+    )
+    counts = alignment.stack_rows({name: encoder.count_ones(table) for name, table in zip((TRAIN, SCORE), aligned)})
+    return counts.selectExpr("*", "n_ones = 0 AS was_added")
 
 
 def align_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators of both separately encoded tables, after each is given the other's as zeros."""
-    encoded = _encoded_separately(Tables(spark, data_dir))
-    return _count_ones(spark, encoded, alignment.align_union(*encoded.values()))
+    return _aligned_ones(Tables(spark, data_dir))
 
 
 def align_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that both separately encoded tables have."""
-    encoded = _encoded_separately(Tables(spark, data_dir))
-    return _count_ones(spark, encoded, alignment.align_intersect(*encoded.values())).drop("was_added")
+    return _aligned_ones(Tables(spark, data_dir), shared_only=True).drop("was_added")
 
 
 def align_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators of the separately encoded houses, after they are given those of the sales as zeros."""
-    sales, houses = _encoded_separately(Tables(spark, data_dir)).values()
-    return _count_ones(spark, {SCORE: houses}, [alignment.align_to(houses, sales)]).drop("dataset")
+    return _aligned_ones(Tables(spark, data_dir)).where(f"dataset = '{SCORE}'").drop("dataset")

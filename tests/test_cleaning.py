@@ -122,8 +122,8 @@ def test_indicator_columns(table):
     zones = table("zone string, size double", ("1.5 R&D", NAN), (None, 2.5))
     encoded = OneHot(["zone", "size"]).fit(zones).transform(zones)
     assert encoded.columns == ["id", "zone=1.5 R&D", "size=2.5"] and rows_of(encoded) == [(1, 1, 0), (2, 0, 1)]
-    with pytest.raises(ValueError, match="too many"):
-        OneHot(["zone", "size"], max_inline_levels=1).fit(zones).transform(zones)
+    from_table = OneHot(["zone", "size"], max_inline_levels=1).fit(zones).transform(zones)
+    assert from_table.schema == encoded.schema and rows_of(from_table) == rows_of(encoded)
 
 
 def test_multi_hot_vectors(table):

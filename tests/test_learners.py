@@ -1,6 +1,7 @@
 """The learners, cross-validation, error measures and the search for recipes."""
 
 import math
+from itertools import combinations_with_replacement, permutations
 
 import numpy as np
 import pytest
@@ -8,18 +9,20 @@ from pyspark.ml import Pipeline
 
 from pricewright.learners import LEARNERS, make_learner
 from pricewright.learners.base import Regressor
+from pricewright.learners.cubic_terms import sum_terms, weigh_terms
 from pricewright.learners.linear import ElasticNet, LassoCV, LeastSquares, StochasticGradient
 from pricewright.learners.recipe_search import search_recipes
 from pricewright.learners.selection import select_interactions
 from pricewright.learners.svr import CubicSVR
+from pricewright.learners.trees import RegularizedBoosting
 from pricewright.learners.validation import cross_validate
 from pricewright.operators.least_squares import penalized_weights
 from pricewright.operators.metrics import rmse, worst_predictions
 from pricewright.operators.recipe_features import RecipeFeatures
-from pricewright.operators.recipes import form_recipes
+from pricewright.operators.recipes import Operand, Recipe, form_recipes
 from pricewright.operators.scale import Scaler
 from pricewright.operators.splits import Folds
-from tests.brute_force import rms
+from tests.brute_force import consecutive_folds, rms
 from tests.support import FEW_TREES, NAN, count_jobs, rows_of, values_of
 
 
@@ -95,11 +98,67 @@ def test_gradient_descent_depends_on_its_seed_but_not_on_partitions(sample):
     assert not np.allclose(StochasticGradient(seed=1).fit(sample).weights, weights, rtol=1e-9, atol=0)
 
 
-def test_landmarks_that_span_the_kernel_give_the_exact_fit(sample):
-    cubic = sample.selectExpr("id", "a", "noise", "a * a * noise + randn(5) / 5 AS label")
-    exact, expanded = CubicSVR().fit(cubic), CubicSVR(max_monomials=0, n_landmarks=30).fit(cubic)
-    assert exact.landmarks is None and len(expanded.landmarks) == 30
-    assert expanded.train_loss == pytest.approx(exact.train_loss, rel=1e-3)
+def dual_svr_objective(kernel: np.ndarray, labels: np.ndarray, cost: float = 1000, epsilon: float = 0.1) -> float:
+    """A lower bound on the optimum that is tight to six digits: the dual, solved by a barrier method."""
+    signs = np.repeat([1.0, -1.0], len(labels))
+    curvature, gain = np.tile(kernel, (2, 2)) * np.outer(signs, signs), signs * np.tile(labels, 2) - epsilon
+    alphas = np.full(len(signs), cost / 2)
+    for barrier in np.geomspace(1e3, 1e-9, 80):
+        slope = gain - curvature @ alphas + barrier * (1 / alphas - 1 / (cost - alphas))
+        bent = curvature + np.diag(barrier * (1 / alphas**2 + 1 / (cost - alphas) ** 2))
+        free, forced = np.linalg.solve(bent, np.column_stack([slope, signs])).T
+        step = free - forced * (signs @ free) / (signs @ forced)
+        alphas += step / max(1, np.maximum(-step / alphas, step / (cost - alphas)).max() / 0.95)
+    return gain @ alphas - alphas @ curvature @ alphas / 2
+
+
+@pytest.mark.parametrize(("n_features", "preconditioner_rows"), [(4, 0), (24, 0), (24, 400)])
+def test_the_kernel_fit_reaches_the_exact_optimum_at_any_width(table, n_features, preconditioner_rows):
+    random = np.random.default_rng(0)
+    features = random.normal(size=(600, n_features)) + random.normal(size=(600, 1))
+    labels = 12 + features[:, 0] / 3 + features[:, 1] ** 2 * features[:, 2] / 20 + random.normal(0, 0.15, 600)
+    schema = ", ".join(f"{name} double" for name in [*(f"x{n}" for n in range(n_features)), "label"])
+    rows = table(schema, *map(tuple, np.column_stack([features, labels]).tolist()))
+    model = CubicSVR(preconditioner_rows=preconditioner_rows).fit(rows)
+
+    errors = np.abs(values_of(model.transform(rows), "prediction") - labels)
+    reached = model.weights @ model.weights / 2 + 1000 * np.maximum(errors - 0.1, 0).sum()
+    unit = (features - features.mean(axis=0)) / features.std(axis=0)
+    optimum = dual_svr_objective((unit @ unit.T / n_features) ** 3, labels)
+    assert optimum <= reached <= 1.05 * optimum
+
+
+def test_the_explicit_terms_give_the_cubic_kernel():
+    rows, others, shares = (np.random.default_rng(0).normal(size=shape) for shape in [(7, 30), (5, 30), 5])
+    np.testing.assert_allclose(weigh_terms(rows, sum_terms(others, shares)), (rows @ others.T) ** 3 @ shares)
+
+
+def test_boosted_splits_remove_their_penalty_and_leaves_are_shrunk(sample):
+    model = RegularizedBoosting(n_trees=4, row_share=1, leaf_penalty=3).fit(sample)
+    cells = np.array(rows_of(sample, *model.features, "label"))
+    residuals = cells[:, -1] - cells[:, -1].mean()
+
+    def check(tree, node: int, members: np.ndarray) -> None:
+        own, (left, right) = residuals[members], tree.children[node]
+        if left == node:
+            assert tree.values[node] == pytest.approx(np.sign(own.sum()) * max(abs(own.sum()) - 3, 0) / len(own))
+            return
+        goes_left = cells[members, tree.columns[node]] <= tree.thresholds[node]
+        removed = len(own) * own.var() - sum(len(side) * side.var() for side in (own[goes_left], own[~goes_left]))
+        assert removed == pytest.approx(tree.gains[node]) and removed >= 6.19
+        check(tree, left, members[goes_left])
+        check(tree, right, members[~goes_left])
+
+    for tree in model.trees:
+        check(tree, 0, np.arange(len(cells)))
+        residuals = residuals - 0.198 * tree.predict(cells)
+    assert len(model.trees) == 4 and model.trees[0].depth > 4
+    np.testing.assert_allclose(values_of(model.transform(sample), "prediction"), cells[:, -1] - residuals)
+
+
+def test_a_small_table_is_not_fitted_in_one_task(spark, sample):
+    packed = make_learner("random_forest").pack(sample.coalesce(1))
+    assert packed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_two_rows_in_two_folds_predict_each_other(table):
@@ -137,7 +196,37 @@ def test_the_sparse_fit_finds_planted_interactions(planted):
 
 def test_the_search_finds_planted_interactions_and_reports_their_true_error(planted):
     singles, folds = RecipeFeatures(form_recipes("abcde", ["plain", "log"])).fit(planted), Folds.of(planted, "id", 3)
-    recipes, errors = zip(*search_recipes(planted, singles, "label", folds, n_recipes=10, recipes_per_stage=4))
-    assert list(errors) == sorted(errors, reverse=True) and errors[-1] < 0.1 * errors[3]
+    recipes, errors = zip(*search_recipes(planted, singles, "label", folds, n_recipes=10))
+    assert [recipe.name for recipe in recipes[:2]] == ["a*b", "c/d"]
+    assert list(errors) == sorted(errors, reverse=True) and errors[-1] < 0.011
     chosen = RecipeFeatures(recipes).fit(planted).select(planted, ["id", "label"])
     assert LeastSquares().cross_validate(chosen, folds).mean_rmse == pytest.approx(errors[-1])
+
+
+@pytest.mark.parametrize("block_size", [3, 64])
+def test_the_search_equals_trying_every_candidate(planted, block_size):
+    rows = planted.where("id < 150").selectExpr(
+        "* EXCEPT (label)", "IF(id = 7, 'once', string(id % 3)) AS zone", "ln(a + b * c) + int(id % 3 = 1) / e AS label"
+    )
+    indicators = [Recipe.of(Operand("zone", level=level)) for level in ("0", "1", "2", "once")]
+    singles = RecipeFeatures([*form_recipes("abce", ["plain", "log"]), *indicators]).fit(rows)
+    found = search_recipes(rows, singles, "label", Folds.of(rows, "id", 3), n_recipes=7, block_size=block_size)
+
+    _, labels, *columns = np.array(rows_of(singles.select(rows, ["id", "label"])), float).T
+    values = {str(recipe.left): column for recipe, column in zip(singles.recipes, columns)}
+    candidates = values | {f"{a}*{b}": values[a] * values[b] for a, b in combinations_with_replacement(values, 2)}
+    candidates |= {f"{a}/{b}": values[a] / values[b] for a, b in permutations(values, 2) if values[b].all()}
+
+    def error(names: list[str]) -> float:
+        design = np.column_stack([np.ones(len(labels)), *(candidates[name] for name in names)])
+        errors = []
+        for fold in consecutive_folds(len(labels), 3):
+            weights, _, rank, _ = np.linalg.lstsq(design[~fold], labels[~fold])
+            errors.append(rms(design[fold] @ weights - labels[fold]) if rank == len(weights) else math.inf)
+        return np.mean(errors)
+
+    chosen = []
+    for recipe, cv_rmse in found:
+        chosen.append(min(candidates, key=lambda name: error([*chosen, name])))
+        assert (recipe.name, cv_rmse) == (chosen[-1], pytest.approx(error(chosen)))
+    assert len(chosen) == 7
