@@ -19,9 +19,11 @@ VALID_PRICE_PER_SQF = (
     f"try_divide(IF({IS_PRICED}, {PRICE}, NULL), {non_negative('total_bsmt_sf')} + {non_negative('gr_liv_area')})"
 )
 
+MONTHS_PER_SEASON = 4
+
 # The period of the year in which a sale falls, at each grain of the time index.
 PERIODS = {
-    "season": f"floor({non_negative('mo_sold')} / 4)",
+    "season": f"floor({non_negative('mo_sold')} / {MONTHS_PER_SEASON})",
     "month": f"floor({non_negative('mo_sold')})",
 }
 

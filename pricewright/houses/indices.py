@@ -3,8 +3,9 @@
 from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricewright.houses.fields import PERIODS, VALID_PRICE_PER_SQF
+from pricewright.houses.fields import MONTHS_PER_SEASON, PERIODS, VALID_PRICE_PER_SQF
 from pricewright.operators.columns import require_columns
 from pricewright.operators.ratio_index import RatioIndex, group_ratios, with_index
 
@@ -24,6 +25,15 @@ def with_period(houses: DataFrame, grain: str) -> DataFrame:
     return houses.selectExpr("*", f"IF(yr_sold >= 0, {PERIODS[grain]}, NULL) AS period_no")
 
 
+def time_indices(sales: DataFrame) -> dict[str, DataFrame]:
+    """The time index by month and by season. Seasons are rolled up from the months, so the sales are read once."""
+    months = group_ratios(with_period(sales, "month"), INDICES["time_index"], VALID_PRICE_PER_SQF)
+    seasons = months.groupBy("yr_sold", F.expr(f"period_no DIV {MONTHS_PER_SEASON} AS period_no")).agg(
+        F.expr("sum(n_sales) AS n_sales"), F.expr("sum(n_sales * mean_ratio) / sum(n_sales) AS mean_ratio")
+    )
+    return {"month": with_index(months), "season": with_index(seasons)}
+
+
 def index_estimators(names: Container[str] = INDICES) -> list[RatioIndex]:
     """The estimators of the named indices, for tables that have ``period_no``."""
     return [RatioIndex(name, keys, VALID_PRICE_PER_SQF) for name, keys in INDICES.items() if name in names]

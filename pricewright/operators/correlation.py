@@ -1,20 +1,20 @@
 """Pearson correlation over the rows where both columns have a value."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricewright.functions.numeric import is_finite
-from pricewright.functions.sql import array_of, quote
-from pricewright.runtime.blocks import double_array
+from pricewright.functions.sql import quote
+from pricewright.runtime.blocks import double_array, summarize_arrays
 from pricewright.runtime.execution import small_table
 
 # The built-in corr fails on a constant column; this is null there.
 PEARSON_R = """IF(min(x) < max(x) AND min(y) < max(y),
     try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"""
 _BOTH_FINITE = f"{is_finite('x')} AND {is_finite('y')}"
+_MATRIX_SCHEMA = "left_column string, right_column string, n_pairs bigint, pearson_r double"
 
 
 def correlation(df: DataFrame, first: str, second: str) -> float | None:
@@ -25,18 +25,38 @@ def correlation(df: DataFrame, first: str, second: str) -> float | None:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_pairs`` and ``pearson_r`` for each ``left_column`` and ``right_column``, in both orders.
 
-    Each pair uses the rows where its two values are finite, whatever other columns hold. One
-    triangle is computed and then mirrored, so the matrix is exactly symmetric.
+    Each pair uses the rows where its two values are finite, whatever other columns hold. All pairs
+    come from a few masked matrix products per batch, in one pass.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    triangle = array_of(f"struct({i} AS i, {j} AS j)" for i, j in pairs)
-    points = (
-        df.selectExpr(f"{double_array(map(quote, columns))} AS cells")
-        .selectExpr("cells", f"inline({triangle})")
-        .selectExpr("i", "j", "cells[i] AS x", "cells[j] AS y")
-        .where(_BOTH_FINITE)
-    )
-    found = points.groupBy("i", "j").agg(F.expr("count(*) AS n_pairs"), F.expr(f"{PEARSON_R} AS pearson_r"))
-    mirrored = sorted({(i, j, columns[a], columns[b]) for i, j in pairs for a, b in [(i, j), (j, i)]})
-    matrix = small_table(df.sparkSession, mirrored, "i int, j int, left_column string, right_column string")
-    return matrix.join(found, ["i", "j"], "left").drop("i", "j").fillna({"n_pairs": 0})
+    found = summarize_arrays(df, double_array(map(quote, columns)), _pair_sums, _pool_pair_sums)
+    counts, _, squares, products, least, most = found.get(0) or _pair_sums(np.full((1, len(columns)), np.nan))
+    with np.errstate(all="ignore"):
+        pearson_r = (products + products.T) / 2 / (np.sqrt(squares) * np.sqrt(squares.T))
+    varies = (least < most) & (least < most).T
+    rows = [
+        (columns[i], columns[j], int(counts[i, j]), float(pearson_r[i, j]) if varies[i, j] else None)
+        for i, j in np.ndindex(counts.shape)
+    ]
+    return small_table(df.sparkSession, rows, _MATRIX_SCHEMA)
+
+
+def _pair_sums(block: np.ndarray) -> tuple[np.ndarray, ...]:
+    """At [i, j], over the rows that have both: the count, i's mean and scatter, their co-scatter, and i's range."""
+    is_present = np.isfinite(block)
+    shift = np.ma.median(np.ma.masked_invalid(block), axis=0).filled(0)
+    values, present = np.where(is_present, block - shift, 0), is_present.astype(float)
+    counts, sums = present.T @ present, values.T @ present
+    means = sums / np.maximum(counts, 1)
+    lows, highs = np.where(is_present, block, np.inf).T.copy(), np.where(is_present, block, -np.inf).T.copy()
+    least = np.column_stack([lows.min(axis=1, where=rows, initial=np.inf) for rows in is_present.T])
+    most = np.column_stack([highs.max(axis=1, where=rows, initial=-np.inf) for rows in is_present.T])
+    squares, products = np.square(values).T @ present - sums * means, values.T @ values - sums * means.T
+    return counts, means + shift[:, None], squares, products, least, most
+
+
+def _pool_pair_sums(first: tuple, second: tuple) -> tuple[np.ndarray, ...]:
+    counts, means, squares, products, least, most = zip(first, second)
+    gap, share = means[1] - means[0], counts[1] / np.maximum(sum(counts), 1)
+    between = gap * share * counts[0]
+    pooled = sum(squares) + between * gap, sum(products) + between * gap.T
+    return sum(counts), means[0] + gap * share, *pooled, np.minimum(*least), np.maximum(*most)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.sql import quote
 from pricewright.runtime.blocks import double_array, from_matrix, summarize_arrays, to_matrix
+from pricewright.runtime.execution import cached
 from pricewright.runtime.scratch import materialize
 
 # The sums are collected if they fit in this much memory, and stay distributed otherwise.
@@ -125,7 +126,8 @@ def pattern_products(
     )
     width = len(columns)
     max_patterns = max_collected_bytes // (8 * (width + (width + 1) ** 2))
-    collected = table.limit(max_patterns + 1).toArrow()
-    if len(collected) > max_patterns:
-        return DistributedPatterns(table, width)
+    with cached(table):
+        collected = table.limit(max_patterns + 1).toArrow()
+        if len(collected) > max_patterns:
+            return DistributedPatterns(table, width)
     return CollectedPatterns(to_matrix(collected.column(0).combine_chunks()), width)

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.houses.fields import DERIVED_FIELDS, IS_PRICED, derive_fields
-from pricewright.houses.indices import INDICES, index_estimators, price_index, with_period
+from pricewright.houses.indices import INDICES, index_estimators, price_index, time_indices, with_period
 from pricewright.houses.pricing import training_rows
 from pricewright.houses.schema import KEY, MEASURES, MEASURES_AND_YEARS, PRICE
 from pricewright.operators.alignment import stack_rows
@@ -37,9 +37,7 @@ def neighborhood_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's price level per square foot in each month and in each season of each year."""
-    sales = Tables(spark, data_dir).sales()
-    indices = {grain: price_index(with_period(sales, grain), INDICES["time_index"]) for grain in ("month", "season")}
-    return stack_rows(indices, tag="grain").drop("mean_ratio")
+    return stack_rows(time_indices(Tables(spark, data_dir).sales()), tag="grain").drop("mean_ratio")
 
 
 def index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
