@@ -5,12 +5,15 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.houses.fields import PERIODS
 from pricewright.houses.inputs import read_houses, read_rank_maps, read_recipes, read_sales
 from pricewright.houses.pricing import PriceModel, PriceTarget
 from pricewright.houses.schema import KEY, PRICE, STANDARD_RANKS
 from pricewright.jobs.deliveries import merge_deliveries, retrain
+from pricewright.jobs.evaluation import evaluate_on_deliveries
+from pricewright.jobs.loading import load_csv
 from pricewright.jobs.preparation import prepare_tables
 from pricewright.jobs.pricing import price_houses
 from pricewright.learners import LEARNERS
@@ -18,6 +21,7 @@ from pricewright.plans.catalog import QUERIES
 from pricewright.runtime.session import tune_for_wide_tables
 from pricewright.sources.csv_files import export_versioned
 from pricewright.sources.csv_lines import read_lines
+from pricewright.sources.snapshots import FILE_FORMATS
 
 
 def _session() -> SparkSession:
@@ -28,9 +32,19 @@ def _feature_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {
         "recipes": read_recipes(spark, args.recipes) if args.recipes else None,
         "rank_maps": read_rank_maps(spark, args.ranks) if args.ranks else STANDARD_RANKS,
+        "time_grain": args.time_grain,
+        "file_format": args.format,
     }
 
 
+def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_sales(spark, args.sales, multiline=args.multiline)
+
+
+def _houses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_houses(spark, args.houses, multiline=args.multiline)
+
+
 def _price(args: argparse.Namespace) -> None:
     """Fit on past sales and export a price for each house."""
     spark = _session()
@@ -43,6 +57,7 @@ def _price(args: argparse.Namespace) -> None:
         learner_settings=args.settings,
         target=PriceTarget(args.log, args.net_of_extras),
         n_folds=args.folds,
+        multiline=args.multiline,
         **_feature_options(spark, args),
     )
     if args.save_model:
@@ -52,31 +67,44 @@ def _price(args: argparse.Namespace) -> None:
 
 def _score(args: argparse.Namespace) -> None:
     """Export a price for each house from a saved model."""
-    houses = read_houses(_session(), args.houses)
+    houses = _houses(_session(), args)
     print(export_versioned(PriceModel.load(args.model).transform(houses).select(KEY, PRICE), args.output, KEY))
 
 
 def _prepare(args: argparse.Namespace) -> None:
     """Write the sales and the houses as numeric feature tables."""
     spark = _session()
-    sales, houses = read_sales(spark, args.sales), read_houses(spark, args.houses)
+    sales, houses = _sales(spark, args), _houses(spark, args)
     prepare_tables(sales, houses, args.folder, use_log=args.log, **_feature_options(spark, args)).summary.show()
 
 
 def _merge(args: argparse.Namespace) -> None:
     """Apply a folder of delivered CSV files to the sales."""
     spark = _session()
-    merge = merge_deliveries(read_sales(spark, args.sales), read_lines(spark, args.deliveries), args.folder)
+    merge = merge_deliveries(_sales(spark, args), read_lines(spark, args.deliveries), args.folder)
     merge.audit.groupBy("merge_action").count().show()
 
 
 def _retrain(args: argparse.Namespace) -> None:
     """Refit on the sales with a folder of delivered CSV files applied, and export new prices."""
     spark = _session()
-    sales, houses = read_sales(spark, args.sales), read_houses(spark, args.houses)
+    sales, houses = _sales(spark, args), _houses(spark, args)
     print(retrain(sales, read_lines(spark, args.deliveries), houses, args.folder).export_path)
 
 
+def _evaluate(args: argparse.Namespace) -> None:
+    """Fit on the sales and report the error on the new ones in a folder of delivered CSV files."""
+    spark = _session()
+    sales, lines = _sales(spark, args), read_lines(spark, args.deliveries)
+    evaluation = evaluate_on_deliveries(sales, lines, args.folder, **_feature_options(spark, args))
+    evaluation.errors.orderBy("delivery_month", ascending=False).show()
+
+
+def _load(args: argparse.Namespace) -> None:
+    """Store CSV files of any schema as a table, with the types that their values have."""
+    load_csv(_session(), args.csv, args.table, multiline=args.multiline).printSchema()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     if args.name not in QUERIES:
@@ -103,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(path)
+        if {"sales", "houses", "csv"} & set(paths):
+            splitting = "no quoted text in CSV inputs spans lines, so large files can be split among tasks"
+            command.add_argument("--single-line", dest="multiline", action="store_false", help=splitting)
         return command
 
     price = add_command("price", _price, "sales", "houses", "output")
@@ -111,10 +142,15 @@ def _parser() -> argparse.ArgumentParser:
     price.add_argument("--folds", type=int, default=5, help="folds of the cross-validation; 0 skips it")
     price.add_argument("--net-of-extras", action="store_true", help="model the price less the worth of extras")
     price.add_argument("--save-model", metavar="PATH")
-    for command in (price, add_command("prepare", _prepare, "sales", "houses", "folder")):
+    prepare = add_command("prepare", _prepare, "sales", "houses", "folder")
+    for command in (price, prepare):
         command.add_argument("--recipes", metavar="PATH", help="table of the features to use; all if omitted")
-        command.add_argument("--ranks", metavar="PATH", help="table of the grades' ranks; the standard ones if omitted")
         command.add_argument("--no-log", dest="log", action="store_false", help="leave prices and extras unlogged")
+    for command in (price, prepare, add_command("evaluate", _evaluate, "sales", "deliveries", "recipes", "folder")):
+        command.add_argument("--ranks", metavar="PATH", help="table of the grades' ranks; the standard ones if omitted")
+        command.add_argument("--time-grain", choices=PERIODS, default="season", help="period of the time index")
+        command.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the feature tables")
+    add_command("load", _load, "csv", "table")
     add_command("score", _score, "model", "houses", "output")
     add_command("merge", _merge, "sales", "deliveries", "folder")
     add_command("retrain", _retrain, "sales", "deliveries", "houses", "folder")

@@ -1,15 +1,20 @@
-"""Loading floor-plan pictures from CSV lines, and scoring how well autoencoders reconstruct them."""
+"""Loading floor-plan pictures from CSV lines, training autoencoders on them, and scoring their reconstructions."""
 
 import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricewright.operators.networks import Network, reconstruction_errors
+from pricewright.learners.network_training import NetworkTrainer
+from pricewright.operators.moments import Moments, array_moments
+from pricewright.operators.networks import Layer, Network, forward, network_to_table, reconstruction_errors
 from pricewright.runtime import files
+from pricewright.runtime.blocks import summarize_arrays, to_matrix
 from pricewright.runtime.execution import concurrently, spread
 from pricewright.runtime.scratch import materialize
 from pricewright.sources.csv_lines import IS_MALFORMED, IS_RECORD
@@ -21,6 +26,11 @@ logger = logging.getLogger(__name__)
 IMAGE_KEY = "image_id"
 PIXELS = 28 * 28
 _PIXEL_PATTERN = "[0-9]{1,3}+"
+_WHITE = 255
+
+# The deviation of a sigmoid unit's input at the start of training, small enough for it to be nearly linear.
+_START_DEVIATION = 0.5
+_SIGMOID_SLOPE = 0.25
 
 
 def _classify(lines: DataFrame) -> DataFrame:
@@ -52,3 +62,68 @@ def reconstruct(lines: DataFrame, networks: Mapping[str, Network]) -> Reconstruc
     n_skipped = counts.get["n_skipped"]
     logger.info("Skipped %d lines that are not pictures", n_skipped)
     return Reconstruction(errors, n_skipped)
+
+
+class Autoencoder(NamedTuple):
+    """The stored units, their error on the pictures, and the error before training and after each pass."""
+
+    units: DataFrame
+    mse: float | None
+    losses: list[float]
+
+
+def train_autoencoder(
+    lines: DataFrame, path: str, *, n_hidden: int = 32, n_passes: int = 5, learning_rate: float = 2e-5, seed: int = 0
+) -> Autoencoder:
+    """Train two sigmoid layers and a linear one to reproduce all pictures, and replace the table at ``path`` by them.
+
+    Training starts from the pictures' principal components, and the best weights of any pass are kept.
+    They apply to unscaled pixels. Without pictures the table has no units.
+    """
+    spark, pictures = lines.sparkSession, materialize(_pictures(_classify(lines)), "pictures")
+    store = SnapshotTable(spark, path)
+    if pictures.isEmpty():
+        return Autoencoder(store.replace(network_to_table(spark, "autoencoder", [])), None, [])
+    moments = array_moments(pictures, "vector", lambda pixels: pixels / _WHITE)
+    mean, network = moments.mean, _principal_network(moments, n_hidden)
+
+    def examples(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        centred = to_matrix(rows["vector"]) / _WHITE - mean
+        return centred, centred
+
+    def measure(network: Network, pass_no: int) -> tuple[float, Network]:
+        unscaled = _for_raw_pixels(network, mean)
+        squares = summarize_arrays(pictures, "vector", lambda x: np.square(forward(unscaled, 1.0 * x) - x).sum(), np.add)
+        loss = float(squares[0]) / (moments.n_rows * PIXELS)
+        logger.info("Mean squared error after %d passes: %.4f", pass_no, loss)
+        return loss, unscaled
+
+    trainer, results = NetworkTrainer(examples, IMAGE_KEY, learning_rate, seed=seed), [measure(network, 0)]
+    for pass_no in range(1, n_passes + 1):
+        network = trainer.run_pass(pictures, network, pass_no)
+        results.append(measure(network, pass_no))
+    mse, best = min(results, key=lambda result: result[0])
+    return Autoencoder(store.replace(network_to_table(spark, "autoencoder", best)), mse, [loss for loss, _ in results])
+
+
+def _principal_network(moments: Moments, n_hidden: int) -> Network:
+    """An autoencoder of centred pixels that passes their leading principal components through its sigmoids."""
+    variances, directions = np.linalg.eigh(moments.covariance)
+    deviations = np.sqrt(variances[-n_hidden:].clip(min=_WHITE**-2)) / _START_DEVIATION
+    directions, sigmoids = directions[:, -n_hidden:], np.full(n_hidden, "sigmoid")
+    passing, decoding = np.eye(n_hidden) / _SIGMOID_SLOPE, (directions * deviations).T / _SIGMOID_SLOPE
+    return [
+        Layer(directions / deviations, np.zeros(n_hidden), sigmoids),
+        Layer(passing, -passing.sum(axis=0) / 2, sigmoids),
+        Layer(decoding, -decoding.sum(axis=0) / 2, np.full(PIXELS, "linear")),
+    ]
+
+
+def _for_raw_pixels(network: Network, mean: np.ndarray) -> Network:
+    """Fold the scaling and centring of the pixels into the first and last layer."""
+    first, middle, last = network
+    return [
+        first._replace(weights=first.weights / _WHITE, biases=first.biases - mean @ first.weights),
+        middle,
+        last._replace(weights=last.weights * _WHITE, biases=(last.biases + mean) * _WHITE),
+    ]

@@ -1,12 +1,20 @@
-"""Turning reviews, given as lists of word ids, into labelled 0/1 vectors for training and validation."""
+"""Turning reviews, given as lists of word ids, into labelled 0/1 vectors, and training a network on them."""
 
 import logging
+from statistics import fmean
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricewright.operators.encode import multi_hot
+from pricewright.learners.network_training import NetworkTrainer, random_network
+from pricewright.learners.validation import PREDICTION
+from pricewright.operators.encode import active_ids, ids_in_range, multi_hot
+from pricewright.operators.networks import Network, forward, network_to_table
 from pricewright.operators.splits import TRAINING, VALIDATION, among_first_rows
+from pricewright.runtime import files
 from pricewright.runtime.execution import spread
 from pricewright.sources.snapshots import SnapshotTable
 
@@ -16,6 +24,10 @@ LIST_KEY = "list_id"
 VOCABULARY_SIZE = 10_000
 
 _IS_FIRST_SET = "(source_set <=> 'train')"
+_IS_LABELLED = "label_value IN (0, 1)"
+
+_REVIEW_LAYERS = ((50, "relu"), (50, "relu"), (50, "relu"), (1, "relu"))
+_REVIEW_DROPOUT = (0.3, 0.2)
 
 
 class TokenDataset(NamedTuple):
@@ -49,3 +61,55 @@ def prepare_tokens(
     n_ignored = rows.selectExpr("coalesce(sum(n_ignored), 0)").first()[0]
     logger.info("Ignored %d ids that are null or outside the vocabulary", n_ignored)
     return TokenDataset(rows, n_ignored)
+
+
+def score_reviews(lists: DataFrame, network: Network, ids: str = "token_ids") -> DataFrame:
+    """Append the network's ``prediction`` for each list's 0/1 vector, without ever spelling that vector out."""
+    weights, n_units = network[0].weights, len(network[0].biases)
+    on_sums = [network[0]._replace(weights=np.eye(n_units)), *network[1:]]
+
+    @F.arrow_udf("double")
+    def predict(positions: pa.Array) -> pa.Array:
+        sums = np.array([weights[active].sum(axis=0) for active in positions.to_numpy(zero_copy_only=False)])
+        return pa.array(forward(on_sums, sums)[:, 0])
+
+    return lists.withColumn(PREDICTION, predict(F.expr(active_ids(ids_in_range(ids, len(weights))))))
+
+
+class ReviewNetwork(NamedTuple):
+    """The stored units, the scored validation rows, and their mean squared logarithmic error after each pass."""
+
+    units: DataFrame
+    validation: DataFrame
+    errors: list[float]
+
+
+def train_review_network(lists: DataFrame, folder: str, *, n_passes: int = 5, seed: int = 0) -> ReviewNetwork:
+    """Train a dense network to predict ``liked``, replacing the tables ``dataset`` and ``network`` in a folder.
+
+    Only the training rows labelled 0 or 1 are learned from. The validation rows are just reported on.
+    """
+    dataset = prepare_tokens(lists, files.join(folder, "dataset")).rows
+    rows = dataset.select(LIST_KEY, "split_name", "label_value", F.unwrap_udt("vector")["indices"].alias("token_ids"))
+    training = rows.where(f"split_name = '{TRAINING}' AND {_IS_LABELLED}")
+    validation = rows.where(f"split_name = '{VALIDATION}'")
+    network, errors = random_network(VOCABULARY_SIZE, _REVIEW_LAYERS, seed), []
+    # The last unit starts between the labels, since a relu that is off for every row never learns.
+    network[-1].biases[:] = 0.5
+    trainer = NetworkTrainer(_review_examples, LIST_KEY, dropout=_REVIEW_DROPOUT, seed=seed)
+    for pass_no in range(1, n_passes + 1):
+        network = trainer.run_pass(training, network, pass_no)
+        judged = score_reviews(validation.where(_IS_LABELLED), network)
+        (error,) = judged.selectExpr(f"avg(pow(log1p({PREDICTION}) - log1p(label_value), 2))").first()
+        if error is not None:
+            errors.append(error)
+            logger.info("Validation error after pass %d: %.6f; mean so far: %.6f", pass_no, error, fmean(errors))
+    store = SnapshotTable(lists.sparkSession, files.join(folder, "network"))
+    units = store.replace(network_to_table(lists.sparkSession, "reviews", network))
+    return ReviewNetwork(units, score_reviews(validation, network), errors)
+
+
+def _review_examples(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    ids, vectors = rows["token_ids"], np.zeros((len(rows), VOCABULARY_SIZE))
+    vectors[np.repeat(np.arange(len(rows)), ids.value_lengths().to_numpy()), ids.flatten().to_numpy()] = 1
+    return vectors, rows["label_value"].to_numpy()[:, None]

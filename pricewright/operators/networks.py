@@ -9,11 +9,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.sql import pick, quote
 from pricewright.runtime.blocks import from_matrix, multiply_rows, to_matrix
+from pricewright.runtime.execution import small_table
+
+UNIT_SCHEMA = "net_name string, layer_no int, unit_no int, activation string, bias double, weights array<double>"
 
 # Networks are collected and sent to every task, so their total size is limited.
 MAX_WEIGHTS = 10_000_000
@@ -53,6 +56,16 @@ def networks_from_table(units: DataFrame, n_inputs: int) -> dict[str, Network]:
     return networks
 
 
+def network_to_table(spark: SparkSession, name: str, network: Network) -> DataFrame:
+    """One row per unit, as ``networks_from_table`` reads them."""
+    units = [
+        (name, layer_no, unit_no, *unit)
+        for layer_no, (weights, biases, activations) in enumerate(network, start=1)
+        for unit_no, unit in enumerate(zip(activations.tolist(), biases.tolist(), weights.T.tolist()), start=1)
+    ]
+    return small_table(spark, units, UNIT_SCHEMA)
+
+
 def _layer(units: Sequence[Row], n_inputs: int, where: str) -> Layer:
     for unit in units:
         if unit.activation not in ACTIVATIONS:
@@ -63,7 +76,8 @@ def _layer(units: Sequence[Row], n_inputs: int, where: str) -> Layer:
     return Layer(weights, np.array([unit.bias for unit in units]), np.array([unit.activation for unit in units]))
 
 
-def _forward(network: Network, signal: np.ndarray) -> np.ndarray:
+def forward(network: Network, signal: np.ndarray) -> np.ndarray:
+    """The last layer's outputs for each row of inputs. Equal rows give equal outputs."""
     for weights, biases, activations in network:
         signal = multiply_rows(signal, weights) + biases
         kinds = set(activations)
@@ -77,10 +91,10 @@ def apply_network(df: DataFrame, vector: str, network: Network, name: str = "out
     """Append the last layer's outputs for each vector, as an array."""
 
     @F.arrow_udf("array<double>")
-    def forward(vectors: pa.Array) -> pa.Array:
-        return from_matrix(_forward(network, to_matrix(vectors).astype(float)))
+    def outputs(vectors: pa.Array) -> pa.Array:
+        return from_matrix(forward(network, to_matrix(vectors).astype(float)))
 
-    return df.withColumn(name, forward(quote(vector)))
+    return df.withColumn(name, outputs(quote(vector)))
 
 
 def reconstruction_errors(df: DataFrame, key: str, vector: str, networks: Mapping[str, Network]) -> DataFrame:
@@ -96,7 +110,7 @@ def reconstruction_errors(df: DataFrame, key: str, vector: str, networks: Mappin
         for batch in filter(len, batches):
             inputs = to_matrix(batch.column(1)).astype(float)
             for net_no, network in enumerate(networks.values()):
-                outputs = _forward(network, inputs)
+                outputs = forward(network, inputs)
                 figures = [np.full(len(inputs), net_no), outputs.mean(axis=1), np.square(outputs - inputs).mean(axis=1)]
                 yield pa.record_batch([batch.column(0), *figures], [key, "net_no", "mean_output", "mse"])
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.numeric import is_finite
 from pricewright.houses.estimates import one_estimate_per_house
 from pricewright.houses.schema import KEY, PRICE, SALE_SCHEMA
-from pricewright.jobs import deliveries, images
-from pricewright.jobs.tokens import LIST_KEY, prepare_tokens
+from pricewright.jobs import deliveries, images, tokens
 from pricewright.operators.alignment import stack_rows
 from pricewright.operators.networks import networks_from_table
 from pricewright.plans.tables import Tables
@@ -66,11 +65,11 @@ def export_predictions_versioned(spark: SparkSession, data_dir: str) -> DataFram
 def read_image_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pictures as vectors, and give three check sums of each as written."""
     vectors = images.load_images(Tables(spark, data_dir).read("image_lines"), scratch_folder(spark, "images"))
-    pixels = vectors.selectExpr(images.IMAGE_KEY, "posexplode(vector) AS (position, pixel)")
-    return pixels.groupBy(images.IMAGE_KEY).agg(
-        F.expr("int(count_if(pixel != 0)) AS n_lit"),
-        F.expr("sum(pixel) AS pixel_sum"),
-        F.expr("sum(pixel * (position + 1)) AS position_sum"),
+    return vectors.selectExpr(
+        images.IMAGE_KEY,
+        "size(array_remove(vector, 0S)) AS n_lit",
+        "aggregate(vector, 0L, (total, pixel) -> total + pixel) AS pixel_sum",
+        "aggregate(transform(vector, (pixel, n) -> pixel * (n + 1)), 0L, (total, term) -> total + term) AS position_sum",
     )
 
 
@@ -83,11 +82,25 @@ def reconstruct_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_token_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reviews as 0/1 vectors split into validation and training, and list each one's ids as written."""
-    dataset = prepare_tokens(Tables(spark, data_dir).read("token_lists"), scratch_folder(spark, "tokens"))
+    dataset = tokens.prepare_tokens(Tables(spark, data_dir).read("token_lists"), scratch_folder(spark, "tokens"))
     return dataset.rows.withColumn("active", F.unwrap_udt("vector")["indices"]).selectExpr(
-        LIST_KEY,
+        tokens.LIST_KEY,
         "split_name",
         "label_value",
         "size(active) AS n_active",
         "concat_ws(',', CAST(active AS ARRAY<STRING>)) AS active_ids",
     )
+
+
+def train_review_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each validation review's viewer liked the house, by a dense network trained on the other reviews."""
+    trained = tokens.train_review_network(Tables(spark, data_dir).read("token_lists"), scratch_folder(spark, "reviews"))
+    return trained.validation.select(tokens.LIST_KEY, "label_value", "prediction")
+
+
+def train_image_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weight of an autoencoder trained on all pictures, with a unit's bias as its input 0."""
+    trained = images.train_autoencoder(Tables(spark, data_dir).read("image_lines"), scratch_folder(spark, "autoencoder"))
+    weights = "posexplode(array_prepend(weights, bias)) AS (input_no, weight)"
+    listed = trained.units.selectExpr("layer_no", "unit_no", weights)
+    return listed.withColumn("train_mse", F.lit(trained.mse).cast("double"))

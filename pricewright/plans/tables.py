@@ -9,6 +9,7 @@ from pricewright.houses.features import HouseFeatures
 from pricewright.houses.schema import GRADES, HOUSE_SCHEMA, SALE_SCHEMA
 from pricewright.jobs.deliveries import LINE_SCHEMA
 from pricewright.jobs.preparation import SCORE, TRAIN
+from pricewright.operators.networks import UNIT_SCHEMA
 from pricewright.operators.recipes import RECIPE_SCHEMA, Recipe, recipes_from_table
 from pricewright.operators.recode import RANK_SCHEMA, RankMaps, rank_maps_from_table
 from pricewright.runtime import files
@@ -24,7 +25,7 @@ SCHEMAS = {
     "token_lists": "list_id bigint, source_set string, liked int, token_ids array<int>",
     "rank_maps": RANK_SCHEMA,
     "model_recipes": RECIPE_SCHEMA,
-    "net_weights": "net_name string, layer_no int, unit_no int, activation string, bias double, weights array<double>",
+    "net_weights": UNIT_SCHEMA,
 }
 
 

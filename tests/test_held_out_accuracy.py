@@ -1,14 +1,22 @@
-"""Tree ensembles and searched recipes, at their full settings, against a baseline on sales that they never saw."""
+"""Learners, networks and searched recipes, at their full settings, against baselines on rows that they never saw."""
+
+import os
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from pricewright.houses.features import HouseFeatures
 from pricewright.houses.pricing import LOG_PRICE, PriceEstimator, training_rows
+from pricewright.jobs import images, tokens
+from pricewright.learners import LEARNERS
+from pricewright.learners.network_training import gradients, random_network
+from pricewright.operators.networks import forward, networks_from_table
 from pricewright.operators.recipes import recipes_from_table
 from pricewright.plans.catalog import QUERIES
 from pricewright.plans.tables import Tables
-from tests.brute_force import least_squares, median_filled, priced_sales, rms
+from tests.brute_force import consecutive_folds, least_squares, load, median_filled, priced_sales, rms
+from tests.support import values_of
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +47,59 @@ def test_searched_recipes_beat_the_baseline_on_other_sales(spark, tables, small_
         return predicted.selectExpr(f"median(abs(prediction - {LOG_PRICE}))").first()[0]
 
     assert typical_error(PriceEstimator(HouseFeatures(recipes_from_table(found)))) < typical_error(PriceEstimator())
+
+
+def test_all_learners_are_compared_on_the_same_five_folds(spark, small_dir):
+    sales, scores = priced_sales(small_dir), QUERIES["compare_learners"](spark, small_dir).toPandas()
+    assert len(scores) == 45 and set(scores.learner) == set(LEARNERS) and np.isfinite(scores.rmse).all()
+    for learner, own in scores.sort_values("fold_no").groupby("learner"):
+        assert own.n_rows.tolist() == [fold.sum() for fold in consecutive_folds(len(sales), 5)]
+        np.testing.assert_allclose(own.mean_rmse, own.rmse.mean())
+        assert learner == "poly_svr" or own.rmse.mean() < sales.y.std()
+
+
+def test_backpropagation_matches_finite_differences():
+    network = random_network(4, [(3, "tanh"), (3, "relu"), (3, "sigmoid"), (2, "linear")])
+    inputs, targets = np.split(np.random.default_rng(1).normal(size=(5, 6)), [4], axis=1)
+    values = [array for layer in network for array in (layer.weights, layer.biases)]
+    for array, slopes in zip(values, gradients(network, inputs, targets), strict=True):
+        for place in np.ndindex(array.shape):
+            before = np.square(forward(network, inputs) - targets).mean()
+            array[place] += 1e-8
+            change = np.square(forward(network, inputs) - targets).mean() - before
+            assert change / 1e-8 == pytest.approx(slopes[place], abs=1e-5)
+
+
+def test_the_review_network_beats_the_mean_and_scores_other_lists(spark, table, tmp_path):
+    lists = Tables(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))).read("token_lists")
+    trained = tokens.train_review_network(lists, str(tmp_path))
+    judged = trained.validation.where("label_value IN (0, 1)").toPandas()
+    assert np.square(judged.prediction - judged.label_value).mean() <= 0.8 * judged.label_value.var(ddof=0)
+    assert trained.errors[-1] == pytest.approx(rms(np.log1p(judged.prediction) - np.log1p(judged.label_value)) ** 2)
+
+    network = networks_from_table(trained.units, tokens.VOCABULARY_SIZE)["reviews"]
+    first = judged.token_ids[0].tolist()
+    others = table("token_ids array<int>", *((ids,) for ids in ([*first[::-1], *first, None, -1], None, [10_000])))
+    scores = values_of(tokens.score_reviews(others, network), "prediction")
+    assert scores[0] == judged.prediction[0] and scores[1] == scores[2] >= 0
+
+
+def test_the_autoencoder_halves_the_error_of_the_mean_picture(spark, medium_dir):
+    lines = load(medium_dir, "image_lines").line_text
+    pixels = np.array([line.split(",")[1:] for line in lines[lines.str.fullmatch(r"[0-9]{1,3}(,[0-9]{1,3}){784}")]], float)
+    weights = QUERIES["train_image_autoencoder"](spark, medium_dir).toPandas()
+    signal = pixels
+    for layer_no, layer in weights.groupby("layer_no"):
+        matrix = layer.pivot(index="input_no", columns="unit_no", values="weight").to_numpy()
+        signal = matrix[0] + signal @ matrix[1:]
+        signal = 1 / (1 + np.exp(-signal)) if layer_no < 3 else signal
+    np.testing.assert_allclose(weights.train_mse, np.square(signal - pixels).mean())
+    assert len(weights) == 52_048 and weights.train_mse[0] <= pixels.var(axis=0).mean() / 2
+
+
+def test_a_trained_autoencoder_scores_pictures_and_needs_some(tables, tmp_path):
+    lines = tables.read("image_lines")
+    trained = images.train_autoencoder(lines, str(tmp_path), n_passes=2)
+    errors = images.reconstruct(lines, networks_from_table(trained.units, images.PIXELS)).errors
+    assert errors.selectExpr("avg(mse)").first()[0] == pytest.approx(trained.mse) == min(trained.losses)
+    assert images.train_autoencoder(lines.limit(0), str(tmp_path)).units.isEmpty()

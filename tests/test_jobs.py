@@ -8,26 +8,27 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright.cli import main
 from pricewright.houses.experiments import compare_learners
 from pricewright.houses.features import HouseFeatures
 from pricewright.houses.pricing import PriceEstimator, PriceModel, PriceTarget, training_rows
-from pricewright.houses.schema import HEADER_ALIASES, SALE_SCHEMA, STANDARD_RANKS
+from pricewright.houses.schema import HEADER_ALIASES, MEASURES, SALE_SCHEMA, STANDARD_RANKS
 from pricewright.houses.validation import cross_validate_with_preparation
 from pricewright.jobs import deliveries, images
+from pricewright.jobs.evaluation import evaluate_on_deliveries
 from pricewright.jobs.preparation import prepare_tables, prepare_trimmed_tables, publish_checked
 from pricewright.jobs.pricing import price_houses
 from pricewright.jobs.tokens import prepare_tokens
 from pricewright.learners import LEARNERS, ElasticNet, ElasticNetCV
 from pricewright.learners.selection import select_interactions
-from pricewright.operators.alignment import fields_by_title
 from pricewright.operators.metrics import rmse
 from pricewright.operators.networks import networks_from_table
-from pricewright.operators.recipes import Operand, Recipe, recipes_to_table
+from pricewright.operators.recipes import Operand, Recipe, form_recipes, recipes_to_table
 from pricewright.operators.roles import roles_of
 from pricewright.plans.catalog import QUERIES
-from pricewright.sources.csv_files import read_csv
+from pricewright.sources.csv_files import read_csv, write_csv
 from pricewright.sources.snapshots import SnapshotTable
 from tests.brute_force import load, priced_sales
 from tests.support import FEW_TREES, INF, assert_same_table, rows_of
@@ -163,12 +164,16 @@ def test_prepared_tables_hold_labels_roles_and_levels_that_differ_in_case(spark,
     prepare_tables(tables.sales(), tables.houses(), str(tmp_path), use_log=False)
     train, score = (spark.read.parquet(str(tmp_path / name / "version-000001")) for name in ("train", "score"))
     assert [name for name in train.columns if name not in score.columns] == ["price", "net_price"]
-    assert {"neighborhood=Quorramere", "neighborhood=QUORRAMERE"} <= set(fields_by_title(score))
+    indicators = {row[1:3]: row for row in stored(spark, tmp_path, "indicators").collect()}
+    for level in ("Quorramere", "QUORRAMERE"):
+        marked = train.where(f"array_contains(indicators, {indicators['neighborhood', level].indicator_no})")
+        expected = training_rows(tables.sales()).where(f"neighborhood = '{level}'")
+        assert rows_of(marked, "house_id") == rows_of(expected, "house_id")
     roles = roles_of(train)
     assert list(roles) == train.columns
     assert (roles["price"], roles["misc_val_plain"]) == ("label", "pass-through")
     assert (roles["lot_area_log"], roles["fence"]) == ("continuous", "ordinal")
-    assert roles["has_pool"] == roles["garage_type=0"] == "categorical"
+    assert roles["has_pool"] == roles["indicators"] == indicators["garage_type", "0"].role == "categorical"
     assert train.where("price - net_price != misc_val_plain").isEmpty()
 
 
@@ -244,3 +249,47 @@ def test_learners_are_compared_by_name_on_the_same_folds(tables):
     assert all(map(math.isclose, first, second))
     with pytest.raises(ValueError, match="crystal_ball"):
         compare_learners(prepared, ["overall_qual"], ["ols", "crystal_ball"])
+
+
+def test_a_price_model_returns_the_same_columns_at_every_width(tables):
+    recipes = [*FEW_RECIPES, *form_recipes(MEASURES)]
+    narrow, wide = (PriceEstimator(HouseFeatures(recipes[:count])).fit(tables.sales()) for count in (100, 200))
+    assert narrow.transform(tables.houses()).dtypes == wide.transform(tables.houses()).dtypes
+
+
+def test_quoted_line_breaks_give_the_same_rows_and_prices_as_parquet(spark, tables, tmp_path):
+    remark = F.expr("IF(house_id % 10 = 0, concat('a \"shed\",', chr(10), 'see notes'), misc_feature)")
+    sales, paths = tables.sales().withColumn("misc_feature", remark), [str(tmp_path / f"{n}.csv") for n in range(3)]
+    write_csv(sales, paths[0])
+    write_csv(tables.houses().withColumn("misc_feature", remark), paths[1])
+    run = price_houses(spark, *paths, recipes=FEW_RECIPES, n_folds=None, write_prepared=False)
+    broken = [rows.where("contains(misc_feature, chr(10))") for rows in (run.training_rows, training_rows(sales))]
+    assert rows_of(broken[0], "house_id", "misc_feature") == rows_of(broken[1], "house_id", "misc_feature") != []
+    expected = PriceEstimator(HouseFeatures(FEW_RECIPES)).fit(sales).transform(tables.houses())
+    assert_same_table(*(prices.select("house_id", "sale_price").toArrow() for prices in (run.prices, expected)))
+
+
+def test_the_command_line_prepares_csv_tables_with_a_monthly_index(spark, tables, inputs, tmp_path):
+    recipes = [Recipe.of(Operand("time_index"))]
+    recipes_to_table(spark, recipes).write.parquet(str(tmp_path / "recipes"))
+    options = ["--recipes", str(tmp_path / "recipes"), "--format", "csv", "--time-grain", "month"]
+    main(["prepare", *inputs, str(tmp_path), *options])
+    monthly = HouseFeatures(recipes, time_grain="month").fit(training_rows(tables.sales()))
+    written = read_csv(spark, tmp_path / "score" / "version-000001")
+    assert_same_table(written.toArrow(), monthly.select(tables.houses(), ["house_id"]).toArrow())
+    assert written.select("time_index").distinct().count() > 30
+
+
+def test_all_features_are_described_alike_as_csv_and_as_parquet(tables, tmp_path):
+    prepare = partial(prepare_trimmed_tables, tables.sales(), tables.houses(), str(tmp_path))
+    assert_same_table(*(prepare(file_format=name).summary.toArrow() for name in ("csv", "parquet")))
+
+
+def test_the_evaluation_writes_prices_and_labelled_tables(spark, tables, tmp_path):
+    evaluate = partial(evaluate_on_deliveries, tables.sales(), folder=str(tmp_path), recipes=FEW_RECIPES)
+    prices = evaluate(tables.read("sale_file_lines"), file_format="csv").prices
+    train, score = (stored(spark, tmp_path, name) for name in ("train", "score"))
+    assert train.columns == score.columns == ["house_id", "log_price", "log_net_price", *(r.name for r in FEW_RECIPES)]
+    known = score.selectExpr("house_id", "expm1(log_price) AS known_price")
+    assert_same_table(prices.where("predicted_price > 0").select(known.columns).toArrow(), known.toArrow())
+    assert [row[:4] for row in evaluate(tables.read("sale_file_lines").limit(0)).errors.collect()] == [("all", 0, 0, None)]

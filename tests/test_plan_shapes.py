@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from pricewright.operators.impute import Imputer
 from pricewright.operators.interactions import Interactions
 from pricewright.operators.scale import Scaler
 from pricewright.plans.catalog import QUERIES
-from pricewright.runtime.execution import spread
+from pricewright.runtime.execution import input_bytes, spread
 from tests.support import count_jobs, physical_plan
 
 
@@ -47,6 +48,14 @@ def test_only_small_inputs_are_spread_and_deciding_starts_no_job(spark, tables):
     assert count_jobs(spark, lambda: spread(grouped, "house_id")) == 0
 
 
+def test_a_narrow_selection_does_not_make_its_input_look_small(tables):
+    assert input_bytes(tables.sales().select("house_id")) == Path(tables.path("house_train")).stat().st_size
+
+
+def test_picture_sums_take_no_shuffle(spark, small_dir):
+    assert not re.search("Exchange|Generate", physical_plan(QUERIES["read_image_vectors"](spark, small_dir)))
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [In(sale_type" in physical_plan(QUERIES["filter_sale_types"](spark, small_dir))
 

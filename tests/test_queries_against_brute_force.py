@@ -311,3 +311,18 @@ def test_image_reconstruction(run, data_dir):
         assert of_network.image_id.tolist() == lines.image_id.tolist()
         assert_allclose(of_network.mean_output, signal.mean(axis=1))
         assert_allclose(of_network.mse, np.square(signal - pixels).mean(axis=1))
+
+
+def test_new_sales_are_judged_by_a_model_of_the_old_ones(run, sales, data_dir):
+    delivered = run_sql(data_dir, f"FROM {LATEST_RECORDS} ANTI JOIN house_train USING (house_id)").to_pandas()
+    new = plain.priced(delivered)
+    training, unseen = plain.recipe_tables(sales, new, data_dir)
+    predict = least_squares(training, sales.y)
+    errors = pd.Series(predict(unseen) - new.y)
+    by_month = {**dict(list(errors.groupby(new.delivered_at.dt.strftime("%Y-%m")))), "all": errors}
+
+    judged = run("evaluate_on_new_sales")
+    assert judged.delivery_month.tolist() == list(by_month)
+    assert list(zip(judged.n_scored, judged.n_unscored)) == [(e.count(), e.isna().sum()) for e in by_month.values()]
+    assert_allclose(judged.rmsle, [np.sqrt(np.square(e).mean()) for e in by_month.values()], rtol=1e-6)
+    assert_allclose(judged.train_rmsle, rms(predict(training) - sales.y), rtol=1e-6)

@@ -6,12 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from pricewright.cli import main
+from pricewright.jobs.loading import load_csv
 from pricewright.operators.networks import apply_network, networks_from_table, reconstruction_errors
+from pricewright.operators.profile import describe_contents
 from pricewright.runtime.scratch import checkpoint_root
 from pricewright.sources.csv_files import export_versioned, read_csv, write_csv
 from pricewright.sources.csv_lines import classify_lines, latest_records, read_lines
 from pricewright.sources.snapshots import SnapshotTable
-from pricewright.sources.tables import read_table
+from pricewright.sources.tables import read_table, stream_table
 from pricewright.sources.vectors import classify_vector_lines, parse_vectors
 from tests.support import INF, rows_of, values_of
 
@@ -129,3 +132,42 @@ def test_a_cluster_never_gets_a_machine_local_folder():
     assert checkpoint_root(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(session({}))
+
+
+@pytest.mark.parametrize("bad_line", ["2,cut", "2,one,too,many"])
+def test_a_line_of_the_wrong_length_is_refused_whichever_columns_are_read(spark, tmp_path, bad_line):
+    (tmp_path / "a.csv").write_text(f"key,a,b\n1,x,y\n{bad_line}\n")
+    schema = StructType.fromDDL("key bigint, a string, b string")
+    rows = read_table(spark, tmp_path / "a.csv", schema)
+    stream = stream_table(spark, tmp_path / "a.csv", schema).select("key").writeStream.trigger(availableNow=True)
+    actions = [rows.count, rows.select("key").collect, rows.where("key = 1").collect]
+    actions += [lambda: stream.format("noop").start().awaitTermination()]
+    for action in [*actions, lambda: load_csv(spark, tmp_path / "a.csv", str(tmp_path / "table"))]:
+        with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+            action()
+    assert not (tmp_path / "table").exists()
+
+
+def test_files_of_unknown_schema_load_as_one_typed_table(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('key,size,note,word\n1,-2," two\n""lines""",inf\n')
+    (tmp_path / "in" / "b.csv").write_text("key,size,note,word\r\n2,NA,NA,1\r\n2,NA,NA,1\r\n")
+    main(["load", str(tmp_path / "in"), str(tmp_path / "table")])
+    loaded = SnapshotTable(spark, str(tmp_path / "table")).read()
+    assert rows_of(loaded) == [(1, -2, ' two\n"lines"', "inf"), (2, None, None, "1"), (2, None, None, "1")]
+    assert rows_of(describe_contents(loaded)) == [
+        ("key", "bigint", 3, 0, 5 / 3, None, None),
+        ("note", "string", 3, 2, None, 12, 1),
+        ("size", "double", 3, 2, 2, None, None),
+        ("word", "string", 3, 0, None, 5, 0),
+    ]
+    assert describe_contents(loaded.limit(0)).isEmpty()
+
+
+def test_the_retry_of_a_failed_export_still_gets_the_first_name(spark, tmp_path):
+    failing = spark.range(100).selectExpr("IF(id < 90, id, raise_error('stopped midway')) AS id")
+    with pytest.raises(Exception, match="stopped midway"):
+        export_versioned(failing, tmp_path / "output.csv")
+    assert not (tmp_path / "output.csv").exists()
+    assert export_versioned(spark.range(100), tmp_path / "output.csv") == str(tmp_path / "output.csv")
+    assert read_csv(spark, tmp_path / "output.csv").count() == 100
