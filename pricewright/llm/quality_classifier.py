@@ -84,7 +84,8 @@ class QualityClassifier(Fittable):
         labels = self.labels.select(column(self.key), column(self.label).cast("int")).toDF("id", "label")
         labels = labels.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
         chosen = labels.orderBy(F.xxhash64("id"), "id").limit(self.max_examples)
-        examples = docs.select(column(self.key), valid_text(self.text)).toDF("id", "text").join(F.broadcast(chosen), "id")
+        texts = docs.select(column(self.key), valid_text(self.text)).toDF("id", "text")
+        examples = texts.join(F.broadcast(chosen), "id")
         sharded = examples.repartitionById(self.n_shards, F.pmod(F.hash("id"), F.lit(self.n_shards)))
         return sharded.sortWithinPartitions(F.xxhash64("id", "text")).select("text", "label")
 

@@ -14,6 +14,7 @@ from pricewright.llm.secret_scan import GENERIC_RULES, scan_secrets
 from pricewright.llm.sentence_pieces import encode_pieces
 from pricewright.operators.joins import broadcast_if_few
 from pricewright.runtime import files
+from pricewright.runtime.execution import spread
 
 # Dealt out to the sources in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,6 +25,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. If they are one small file, which a single task would read, they are dealt out to all cores."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return spread(docs, "doc_id") if len(docs.inputFiles()) == 1 else docs
+
+
 def fold_of(key: str, n_folds: int) -> Column:
     """A fold number that any tool can work out from a key, to hold the same rows out everywhere."""
     return F.crc32(F.col(key).cast("string")) % n_folds
@@ -37,20 +44,20 @@ def learn_quality_filter(docs: DataFrame, labels: DataFrame) -> QualityFilter:
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by filters that never saw the third of the documents marked ``held_out``."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", fold_of("doc_id", 3) == 1)
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold_of("doc_id", 3) == 1)
     filters = LanguageIdentifier().fit(docs.where("NOT held_out"))
     return filters.transform(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return encode_pieces(docs).select("doc_id", "n_tokens", "round_trips", "token_ids")
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, where documents link that share 85% of their 4-word shingles."""
-    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    return jaccard_join(read_documents(spark, data_dir), width=4, threshold=0.85)
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +70,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
@@ -73,7 +80,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and the verdict of the base rules and the learned decision list."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     judged = learn_quality_filter(docs, read_corpus_table(spark, data_dir, "labels")).transform(docs)
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *statistics, "base_failed", "kept", "rejected_by")
@@ -81,13 +88,13 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes of each document."""
-    planned = plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    planned = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, by a model that never saw the labels of the fifth marked ``held_out``."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), fold_of("doc_id", 5) == 0
+    docs, held_out = read_documents(spark, data_dir), fold_of("doc_id", 5) == 0
     model = QualityClassifier(read_corpus_table(spark, data_dir, "labels").where(~held_out)).fit(docs)
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
     return model.transform(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -95,8 +102,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_against_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like the benchmark's texts than like the corpus; lower is closer."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return cross_entropy_difference(docs, benchmark)
+    return cross_entropy_difference(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pricewright.llm.staging import look_up, releasing_shuffles, stage
 from pricewright.runtime import files
 from pricewright.runtime.scratch import scratch_folder
 
-LEDGER_SCHEMA = "blob_id string, versions array<string>, findings array<struct<version: string, start: long, end: long>>"
+LEDGER_SCHEMA = """blob_id string, versions array<string>,
+    findings array<struct<version: string, start: long, end: long>>"""
 
 # So many pairs of blob and rule version may be broadcast; more are joined by a shuffle.
 _BROADCAST_PAIRS = 500_000
@@ -44,13 +45,21 @@ class Rule:
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 # Credentials that have a published format of their own.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+    ),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),

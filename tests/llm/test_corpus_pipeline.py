@@ -16,7 +16,11 @@ CLEAN = [(n, prose(n, 80 + n), "en", ["a", "b", None][n % 3]) for n in range(30)
 SPAM = [(100 + n, prose(100 + n, 80 + n).replace(" ", " | "), "en", "a") for n in range(30)]
 TOO_SHORT = [(200, None, None, None), (201, "", "en", "a"), (202, "three short words", "en", "a")]
 COPIES = [CLEAN[0], (300, CLEAN[1][1], "en", "b"), (301, edited(CLEAN[29][1], 1, 0), "en", "b")]
-UNUSUAL = [(400, f"{prose(400, 70)} {SECRET}", None, "a"), (None, prose(401, 70), "en", "a"), (402, prose(402, 30_000), "en", "c")]
+UNUSUAL = [
+    (400, f"{prose(400, 70)} {SECRET}", None, "a"),
+    (None, prose(401, 70), "en", "a"),
+    (402, prose(402, 30_000), "en", "c"),
+]
 
 
 def write_tables(spark, folder, rows: list[tuple]) -> str:
@@ -75,7 +79,8 @@ def test_the_ids_spell_the_mix(results):
 @pytest.mark.parametrize("stage_no", [1, 2, 4])
 def test_later_stages_keep_null_and_empty_texts(spark, stage_no):
     _, apply_stage = corpus_pipeline.STAGES[stage_no]
-    assert {row.doc_id for row in apply_stage(spark, documents(spark, TOO_SHORT), "unused").collect()} == {200, 201, 202}
+    kept = apply_stage(spark, documents(spark, TOO_SHORT), "unused")
+    assert {row.doc_id for row in kept.collect()} == {200, 201, 202}
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

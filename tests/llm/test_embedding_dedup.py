@@ -21,8 +21,8 @@ def brute_force(rows: list[tuple], threshold: float) -> Counter:
         values /= np.abs(values).max()
         return (label, len(values)), values / np.linalg.norm(values)
 
-    items = [direction(vector, label) for _, vector, label in rows]
-    groups = link_groups([row[0] for row in rows], items, lambda a, b: a and b and a[0] == b[0] and a[1] @ b[1] >= threshold)
+    keys, items = [row[0] for row in rows], [direction(vector, label) for _, vector, label in rows]
+    groups = link_groups(keys, items, lambda a, b: a and b and a[0] == b[0] and a[1] @ b[1] >= threshold)
     return Counter((key, n_links, component, key in (None, component)) for key, component, n_links in groups)
 
 
@@ -40,7 +40,8 @@ def odd_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("threshold", "options"), [(0.98, {}), (0.98, {"block_rows": 40, "seed": 3}), (0.9, {"subspace_dims": 5, "grid_dims": 2})]
+    ("threshold", "options"),
+    [(0.98, {}), (0.98, {"block_rows": 40, "seed": 3}), (0.9, {"subspace_dims": 5, "grid_dims": 2})]
 )
 def test_odd_rows_against_all_pairs(spark, threshold, options):
     rows = odd_rows()

@@ -59,8 +59,8 @@ def test_odd_rows_against_plain_models(spark, table, order, max_broadcast_rows):
     rows += [(30, None), (31, ""), (32, " \n"), (33, "É?"), (34, prose(0, 30_000, "abcd")), (None, "ab"), rows[0]]
     rows += [(35, rows[1][1])]
     docs = documents(spark, rows).withColumns({name: F.lit("old") for name in ("id", "score", "ngram")})
-    scored = cross_entropy_difference(docs, table("text string", *target), order=order, max_broadcast_rows=max_broadcast_rows)
-    results = by_key(scored)
+    wanted = table("text string", *target)
+    results = by_key(cross_entropy_difference(docs, wanted, order=order, max_broadcast_rows=max_broadcast_rows))
     assert results == brute_force(rows, target, order)
     assert max(results[n][-1] for n in range(5)) < min(results[n][-1] for n in range(5, 30))
 

@@ -28,14 +28,16 @@ def targets_by_hand(sizes: Counter) -> dict:
 
 
 def assert_is_a_good_mix(plan: list, docs: list) -> None:
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((doc.doc_id, len(words(doc.text))) for doc in docs)
+    expected_sizes = Counter((doc.doc_id, len(words(doc.text))) for doc in docs)
+    assert Counter((row.doc_id, row.size) for row in plan) == expected_sizes
     sizes = Counter()
     for row in plan:
         sizes[row.source] += row.size
     for source, target in targets_by_hand(sizes).items():
         own, rate = [row for row in plan if row.source == source], target / max(sizes[source], 1)
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
-        assert all(row.copies in (math.floor(rate), math.ceil(rate)) and row.taken == row.copies * row.size for row in own)
+        assert all(row.copies in (math.floor(rate), math.ceil(rate)) for row in own)
+        assert all(row.taken == row.copies * row.size for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
 
@@ -60,7 +62,8 @@ def test_odd_rows_meet_their_targets_however_they_are_partitioned(spark, odd_doc
 
 def test_named_weights_and_the_seed(spark):
     docs = documents(spark, [(n, "one two", "en", ["a", None, "unlisted"][n % 3]) for n in range(300)])
-    plans = [rows_of(plan_mix(docs, {"a": 3, None: 1}, total_share=0.2, seed=seed), "source", "copies") for seed in (0, 1)]
+    weights = {"a": 3, None: 1}
+    plans = [rows_of(plan_mix(docs, weights, total_share=0.2, seed=seed), "source", "copies") for seed in (0, 1)]
     assert plans[0] != plans[1]
     for plan in plans:
         assert Counter(source for source, copies in plan for _ in range(copies)) == {"a": 45, None: 15}
@@ -74,9 +77,9 @@ def test_a_budget_beyond_all_limits_fills_every_source(spark):
 def test_prefix_sums_run_on_across_partitions(spark, table):
     rows = [(None if n % 10 == 0 else "hot", n % 7) for n in range(500)]
     with default_settings(spark, MANY_PARTITIONS):
-        summed = rows_of(with_prefix_sums(table("g string, v long", *rows), "g", ["id"], F.col("v"), "total"), "g", "total")
+        summed = rows_of(with_prefix_sums(table("g string, v long", *rows), "g", ["id"], F.col("v"), "total"))
     for group in ("hot", None):
-        assert [total for g, total in summed if g == group] == list(accumulate(v for g, v in rows if g == group))
+        assert [total for _, g, _, total in summed if g == group] == [*accumulate(v for g, v in rows if g == group)]
 
 
 def test_empty_table(spark):

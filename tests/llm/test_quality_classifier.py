@@ -75,5 +75,6 @@ def test_empty_tables(spark, model, docs, labels):
 
 def test_held_out_accuracy(spark, medium_dir):
     judged = classify_quality(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
-    recalls = dict(judged.where("held_out").selectExpr("quality", "int(quality = predicted) AS hit").groupBy("quality").avg("hit").collect())
+    hits = judged.where("held_out").selectExpr("quality", "int(quality = predicted) AS hit")
+    recalls = dict(hits.groupBy("quality").avg("hit").collect())
     assert recalls[0] > 0.8 and recalls[1] > 0.97

@@ -25,7 +25,8 @@ def brute_force(text: str | None) -> tuple:
 def test_statistics_of_odd_texts(table):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = [None, "", " \n\n ", "a", "a b c", "a a a a", "x\nx\n x\n\nx\r\n", "😀 é <#>\x0b|", prose(3, 49)]
-    texts += [prose(3, 50), prose(3, 50), half_repeated, half_repeated.replace(prose(2, 2), "one"), prose(4, 80_000, "ab")]
+    texts += [prose(3, 50), prose(3, 50), half_repeated, half_repeated.replace(prose(2, 2), "one")]
+    texts += [prose(4, 80_000, "ab")]
     docs = table("text string, n_words string, kept int, quality int", *((text, "old", 7, None) for text in texts))
     judged = QualityRules().fit(docs).transform(docs)
     expected = list(map(brute_force, texts))

@@ -80,9 +80,11 @@ def test_redaction_merges_overlaps_and_keeps_the_rest(table):
         f"{HEX}, " * 5000: "#, " * 5000,
     }
     rows = [(text, -1, "other") for text in [*cases, "clean", "", None]]
-    redacted = redact_secrets(table("text string, n_chars long, secrets string", *rows), length="n_chars", placeholder="#")
+    docs = table("text string, n_chars long, secrets string", *rows)
+    redacted = redact_secrets(docs, length="n_chars", placeholder="#")
     assert redacted.dtypes == [("id", "bigint"), ("text", "string"), ("n_chars", "bigint"), ("secrets", "string")]
-    assert [row[1:] for row in rows_of(redacted)] == [*((text, len(text), "other") for text in cases.values()), *rows[4:]]
+    changed = [(text, len(text), "other") for text in cases.values()]
+    assert [row[1:] for row in rows_of(redacted)] == [*changed, *rows[len(cases) :]]
 
 
 def test_empty_table(table):
