@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.llm.jaccard_join import drop_near_duplicates
 from pricewright.llm.mixing import mix_sources
-from pricewright.llm.queries import SOURCE_WEIGHTS, learn_quality_filter, read_corpus_table
+from pricewright.llm.queries import SOURCE_WEIGHTS, learn_quality_filter, read_corpus_table, read_documents
 from pricewright.llm.secret_scan import redact_secrets
 from pricewright.llm.sentence_pieces import encode_pieces
 from pricewright.llm.staging import stage
@@ -26,7 +26,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count ``n_chars`` anew. Other rows, null texts too, stay as they are."""
+    """Put a placeholder for each secret and count ``n_chars`` anew. Other rows, and null texts, stay the same."""
     return redact_secrets(docs, length="n_chars")
 
 
@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir), name)
     return docs
