@@ -93,7 +93,7 @@ def train_autoencoder(
 
     def measure(network: Network, pass_no: int) -> tuple[float, Network]:
         unscaled = _for_raw_pixels(network, mean)
-        squares = summarize_arrays(pictures, "vector", lambda x: np.square(forward(unscaled, 1.0 * x) - x).sum(), np.add)
+        squares = summarize_arrays(pictures, "vector", lambda x: np.square(forward(unscaled, x) - x).sum(), np.add)
         loss = float(squares[0]) / (moments.n_rows * PIXELS)
         logger.info("Mean squared error after %d passes: %.4f", pass_no, loss)
         return loss, unscaled

@@ -191,7 +191,8 @@ def prepare_trimmed_tables(
     typical = with_expressions(drop_outliers(sales, PRICE, PRICE_PER_SQF), labels)
     fields = _lean_fields(typical, rank_maps)
     align = partial(align_indicators, typical, houses, KEY, _lean([*CODES, *NOMINALS]), shared_only=True)
-    statistics, aligned = concurrently(sales.sparkSession, [partial(summarize_columns, fields, measures, MEDIAN), align])
+    measure = partial(summarize_columns, fields, measures, MEDIAN)
+    statistics, aligned = concurrently(sales.sparkSession, [measure, align])
 
     medians, once_filled = fill_with_medians(statistics)
     imputer = ImputerModel(medians)

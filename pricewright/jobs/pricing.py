@@ -107,11 +107,13 @@ def price_houses(
         return model, validation, prices
 
     def stage_prepared() -> Iterable[Snapshot]:
+        if not write_prepared:
+            return []
         tables = {TRAIN: feature_table(preparation, rows, target.labels), SCORE: feature_table(preparation, houses)}
         folder = posixpath.join(posixpath.dirname(str(output_path)), "prepared")
         return stage_features(tables, folder, file_format, preparation.encoder).values()
 
-    (model, validation, prices), staged = concurrently(spark, [fit_and_price, stage_prepared if write_prepared else list])
+    (model, validation, prices), staged = concurrently(spark, [fit_and_price, stage_prepared])
     for snapshot in staged:
         snapshot.publish()
     if validation:

@@ -47,14 +47,14 @@ class LeastSquaresWithLevels(Learner):
     """Fits ``recipes`` together with the indicators that ``levels`` lists by ``column_name`` and ``level``.
 
     Backfitting alternates between an exact fit of the recipes and moving each level's weight by its
-    rows' mean residual, and converges to the joint least-squares fit. A round costs in proportion to the
+    rows' mean residual, and converges to the joint least-squares fit. A sweep costs in proportion to the
     rows, however many levels there are. It ends when the error falls by less than ``tolerance``.
     """
 
     recipes: RecipeModel
     levels: DataFrame
     tolerance: float = 1e-3
-    max_rounds: int = 100
+    max_sweeps: int = 100
 
     def _fit(self, df: DataFrame) -> LevelEffectsModel:
         features = self.features or self.recipes.columns
@@ -65,7 +65,7 @@ class LeastSquaresWithLevels(Learner):
         dense = LeastSquares(label="_rest", key=self.key, features=features, recipes=self.recipes)
         adjusted, effects = rows.withColumn("_rest", F.col(quote(self.label))), cells.limit(0)
         linear = dense.fit(adjusted)
-        for _ in range(self.max_rounds):
+        for _ in range(self.max_sweeps):
             residual = F.col("_rest") - recipes.weighted_sum(linear.weights) - linear.intercept
             residuals = adjusted.select(quote(self.key), residual.alias("residual"))
             # A row with several listed levels shares its residual among them, so that the joint move cannot overshoot.
@@ -81,7 +81,7 @@ class LeastSquaresWithLevels(Learner):
             if previous_error - linear.train_rmse <= self.tolerance * linear.train_rmse:
                 break
         else:
-            logger.warning("The levels' weights were still improving after %d rounds", self.max_rounds)
+            logger.warning("The levels' weights were still improving after %d sweeps", self.max_sweeps)
         by_category = {name: effects.where(F.col("column_name") == name) for name in categories}
         lookups = {name: make_lookup(own.selectExpr("level AS _level", "effect")) for name, own in by_category.items()}
         return LevelEffectsModel(features, linear, lookups)

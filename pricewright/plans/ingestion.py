@@ -65,11 +65,12 @@ def export_predictions_versioned(spark: SparkSession, data_dir: str) -> DataFram
 def read_image_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pictures as vectors, and give three check sums of each as written."""
     vectors = images.load_images(Tables(spark, data_dir).read("image_lines"), scratch_folder(spark, "images"))
+    weighted = "transform(vector, (pixel, place) -> pixel * (place + 1))"
     return vectors.selectExpr(
         images.IMAGE_KEY,
         "size(array_remove(vector, 0S)) AS n_lit",
         "aggregate(vector, 0L, (total, pixel) -> total + pixel) AS pixel_sum",
-        "aggregate(transform(vector, (pixel, n) -> pixel * (n + 1)), 0L, (total, term) -> total + term) AS position_sum",
+        f"aggregate({weighted}, 0L, (total, term) -> total + term) AS position_sum",
     )
 
 
@@ -100,7 +101,8 @@ def train_review_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_image_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight of an autoencoder trained on all pictures, with a unit's bias as its input 0."""
-    trained = images.train_autoencoder(Tables(spark, data_dir).read("image_lines"), scratch_folder(spark, "autoencoder"))
+    lines = Tables(spark, data_dir).read("image_lines")
+    trained = images.train_autoencoder(lines, scratch_folder(spark, "autoencoder"))
     weights = "posexplode(array_prepend(weights, bias)) AS (input_no, weight)"
     listed = trained.units.selectExpr("layer_no", "unit_no", weights)
     return listed.withColumn("train_mse", F.lit(trained.mse).cast("double"))

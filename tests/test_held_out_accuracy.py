@@ -86,7 +86,8 @@ def test_the_review_network_beats_the_mean_and_scores_other_lists(spark, table,
 
 def test_the_autoencoder_halves_the_error_of_the_mean_picture(spark, medium_dir):
     lines = load(medium_dir, "image_lines").line_text
-    pixels = np.array([line.split(",")[1:] for line in lines[lines.str.fullmatch(r"[0-9]{1,3}(,[0-9]{1,3}){784}")]], float)
+    pictures = lines[lines.str.fullmatch(r"[0-9]{1,3}(,[0-9]{1,3}){784}")]
+    pixels = np.array([line.split(",")[1:] for line in pictures], float)
     weights = QUERIES["train_image_autoencoder"](spark, medium_dir).toPandas()
     signal = pixels
     for layer_no, layer in weights.groupby("layer_no"):

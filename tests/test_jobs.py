@@ -292,4 +292,5 @@ def test_the_evaluation_writes_prices_and_labelled_tables(spark, tables, tmp_pat
     assert train.columns == score.columns == ["house_id", "log_price", "log_net_price", *(r.name for r in FEW_RECIPES)]
     known = score.selectExpr("house_id", "expm1(log_price) AS known_price")
     assert_same_table(prices.where("predicted_price > 0").select(known.columns).toArrow(), known.toArrow())
-    assert [row[:4] for row in evaluate(tables.read("sale_file_lines").limit(0)).errors.collect()] == [("all", 0, 0, None)]
+    without_deliveries = evaluate(tables.read("sale_file_lines").limit(0)).errors
+    assert [row[:4] for row in without_deliveries.collect()] == [("all", 0, 0, None)]

@@ -88,7 +88,7 @@ EIGHT_PRICES = [1, 2, 3, 4, 5, 6, 7, 13]
 
 def test_column_histograms(run):
     histograms = run("column_histograms", house_train={"sale_price": [*EIGHT_PRICES, NAN], "pool_area": [5] * 9})
-    prices = [("sale_price", n, 1 + 3 * n, 4 + 3 * n, count, approx(count / 24)) for n, count in enumerate([3, 3, 1, 1])]
+    prices = [("sale_price", k, 1 + 3 * k, 4 + 3 * k, n, approx(n / 24)) for k, n in enumerate([3, 3, 1, 1])]
     assert sorted(histograms.collect()) == [("pool_area", 0, 5, 5, 9, None), *prices]
 
 
