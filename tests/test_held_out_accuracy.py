@@ -78,7 +78,7 @@ def test_the_review_network_beats_the_mean_and_scores_other_lists(spark, table,
     assert trained.errors[-1] == pytest.approx(rms(np.log1p(judged.prediction) - np.log1p(judged.label_value)) ** 2)
 
     network = networks_from_table(trained.units, tokens.VOCABULARY_SIZE)["reviews"]
-    first = judged.token_ids[0].tolist()
+    first = list(judged.token_ids[0])
     others = table("token_ids array<int>", *((ids,) for ids in ([*first[::-1], *first, None, -1], None, [10_000])))
     scores = values_of(tokens.score_reviews(others, network), "prediction")
     assert scores[0] == judged.prediction[0] and scores[1] == scores[2] >= 0

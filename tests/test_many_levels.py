@@ -13,6 +13,7 @@ import pytest
 from pricewright.houses.features import CATEGORIES
 from pricewright.houses.fields import AMOUNTS, FLAGS
 from pricewright.houses.schema import GRADES, MEASURES
+from pricewright.plans.tables import SCHEMAS
 from tests import brute_force as plain
 from tests.support import assert_same_table, run_sql
 from tests.test_queries_against_sql import STATEMENTS
@@ -22,7 +23,8 @@ from tests.test_queries_against_sql import STATEMENTS
 def many_levels_dir(medium_dir, tmp_path_factory) -> str:
     """Every two sales, in order of their keys, have a made-up neighborhood of their own; half of these have a house."""
     folder = tmp_path_factory.mktemp("levels")
-    shutil.copy(Path(medium_dir, "rank_maps.parquet"), folder)
+    for name in SCHEMAS:
+        shutil.copyfile(Path(medium_dir, f"{name}.parquet"), folder / f"{name}.parquet")
     for name, step in [("house_train", 0.5), ("house_score", 2.01)]:
         houses = pq.read_table(Path(medium_dir, f"{name}.parquet")).sort_by("house_id")
         places = pa.array([f"Block {int(number * step)}" for number in range(len(houses))])
