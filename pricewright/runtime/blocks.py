@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import TypeVar
 
 import numpy as np
@@ -67,9 +68,13 @@ def summarize_partitions(
     def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([pickle.dumps(summarize(filter(len, batches)))])], ["summaries"])
 
+    def add(total: dict, row: tuple[bytes]) -> dict:
+        return merge_all(total, pickle.loads(row[0]))
+
     partials = df.mapInArrow(pickled, "summaries binary").rdd
     depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), MERGE_FAN_IN))
-    return partials.treeAggregate({}, lambda total, row: merge_all(total, pickle.loads(row[0])), merge_all, depth)
+    # A tree of one level is merged right here, which spares each task a second Python worker.
+    return reduce(add, partials.collect(), {}) if depth == 1 else partials.treeAggregate({}, add, merge_all, depth)
 
 
 def summarize_arrays(
