@@ -49,7 +49,10 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def start_queries(spark, request):
-    """Starts the queries that a module's selected tests name, a few at a time, as one leaves most cores idle."""
+    """Starts the queries that a module's selected tests name, a few at a time, as one leaves most cores idle.
+
+    A query that is to read another folder than the rest is given it by name.
+    """
     selected = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
@@ -57,7 +60,7 @@ def start_queries(spark, request):
         return QUERIES[name](spark, data_dir).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        yield lambda data_dir: {name: pool.submit(run, name, data_dir) for name in names}
+        yield lambda data_dir, **others: {name: pool.submit(run, name, others.get(name, data_dir)) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

@@ -20,8 +20,8 @@ from tests.support import values_of
 
 
 @pytest.fixture(scope="module")
-def running(start_queries, medium_dir):
-    return start_queries(medium_dir)
+def running(start_queries, small_dir, medium_dir):
+    return start_queries(medium_dir, search_feature_recipes=small_dir, compare_learners=small_dir)
 
 
 @pytest.mark.parametrize(
@@ -37,8 +37,9 @@ def test_trees_compare_with_least_squares(running, medium_dir, name, allowance):
     assert rms((predicted.log_prediction - predicted.log_price).to_numpy()) <= allowance * rms(baseline - held_out.y)
 
 
-def test_searched_recipes_beat_the_baseline_on_other_sales(spark, tables, small_dir, medium_dir):
-    found = QUERIES["search_feature_recipes"](spark, small_dir)
+@pytest.mark.parametrize("name", ["search_feature_recipes"])
+def test_searched_recipes_beat_the_baseline_on_other_sales(spark, running, tables, medium_dir, name):
+    found = spark.createDataFrame(running[name].result())
     errors = [row.cv_rmse for row in found.orderBy("rank_no").collect()]
     assert len(errors) == 100 and errors == sorted(errors, reverse=True)
 
@@ -49,8 +50,9 @@ def test_searched_recipes_beat_the_baseline_on_other_sales(spark, tables, small_
     assert typical_error(PriceEstimator(HouseFeatures(recipes_from_table(found)))) < typical_error(PriceEstimator())
 
 
-def test_all_learners_are_compared_on_the_same_five_folds(spark, small_dir):
-    sales, scores = priced_sales(small_dir), QUERIES["compare_learners"](spark, small_dir).toPandas()
+@pytest.mark.parametrize("name", ["compare_learners"])
+def test_all_learners_are_compared_on_the_same_five_folds(running, small_dir, name):
+    sales, scores = priced_sales(small_dir), running[name].result().to_pandas()
     assert len(scores) == 45 and set(scores.learner) == set(LEARNERS) and np.isfinite(scores.rmse).all()
     for learner, own in scores.sort_values("fold_no").groupby("learner"):
         assert own.n_rows.tolist() == [fold.sum() for fold in consecutive_folds(len(sales), 5)]
