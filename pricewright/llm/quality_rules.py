@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.sql import aliased
 from pricewright.llm.decision_lists import Rule, first_match, learn_rules
-from pricewright.llm.expressions import (
-    WORD,
-    column,
-    let,
-    neutral_names,
-    original_columns,
-    text_or_empty,
-    windows_of,
-    words_of,
-)
+from pricewright.llm.expressions import WORD, column, let, neutral_names, original_columns, text_or_empty, words_of
 from pricewright.llm.staging import stage
 from pricewright.runtime.stage import Fittable, Fitted
 
@@ -70,22 +61,30 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a text of n words takes n log n steps."""
+    """Windows are first matched by a hash, packed into one number with their start, and only then by their words."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + place] for place in range(_REPEAT_WIDTH)]
+
+    def spell_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
     starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WIDTH)
-    windows = F.arrays_zip(*windows_of(words, _REPEAT_WIDTH), starts)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+    suspects = F.transform(_repeated(hashed, lambda packed: F.shiftright(packed, 32)), spell_out)
+    repeats = _repeated(suspects, lambda suspect: suspect.phrase)["start"]
+    covered = F.flatten(F.transform(repeats, lambda start: F.sequence(start, start + (_REPEAT_WIDTH - 1))))
+    return F.when(F.size(words) > _REPEAT_WIDTH, F.size(F.array_distinct(covered))).otherwise(0)
 
-    def count(ordered: Column) -> Column:
-        def repeats(number: Column) -> Column:
-            one, other = ordered[number], ordered[number - 1]
-            return (one["2"] == other["2"]) & (one["1"] == other["1"]) & (one["0"] == other["0"])
 
-        def covered(number: Column) -> Column:
-            return F.array(*(ordered[n]["3"] + place for n in (number - 1, number) for place in range(_REPEAT_WIDTH)))
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. They must sort by key, which makes those neighbours."""
 
-        repeated = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), repeats)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, n: key(item).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
 
-    return F.when(F.size(words) > _REPEAT_WIDTH, let(F.sort_array(windows), count)).otherwise(0)
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 @dataclass
