@@ -72,10 +72,10 @@ def link_embeddings(
 
     placed = subspaces.place_on_grid(classes)
     schema = placed.drop("point").schema
-    in_range = tiles(placed, _CELL, F.lit(1), block_rows).applyInArrow(lambda t: subspaces.range_join(t), schema)
+    in_range = tiles(placed, _CELL, block_rows).applyInArrow(lambda tile: subspaces.range_join(tile), schema)
     vectors = classes.select("class_no", "copies", "vector", "rotated")
     candidates = stage(in_range.distinct(), "vectors-in-range").join(vectors.hint("merge"), "class_no")
-    links = tiles(candidates, _CELL, F.lit(1), block_rows).applyInArrow(
+    links = tiles(candidates, _CELL, block_rows).applyInArrow(
         lambda tile: summarize_links(tile, subspaces.verify(tile)), LINK_SCHEMA
     )
     grouped = with_link_groups(rows.select("id", "fingerprint"), classes, links)

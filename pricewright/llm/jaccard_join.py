@@ -5,7 +5,8 @@
 2. Equal sets are folded into classes, and their shingles are put in order, the rarest first.
 3. Classes are grouped into families by a shingle of their prefix, so that near copies stay together.
    A class also visits any later family that the index lists of its prefix show to be within reach.
-4. Every family is joined with its visitors in tiles of bounded size; see ``set_skipping``.
+4. In a large family, the sets close enough to its consensus all link, and are just counted.
+5. All other pairs of a family and its visitors are joined in tiles of bounded size; see ``set_skipping``.
 
 No step loses a link. Shingles are compared by 58-bit hashes.
 """
@@ -31,8 +32,8 @@ from pricewright.llm.staging import look_up, stage
 HASH_BITS = 58
 _MAX_MAGNITUDE = 31
 
-# A set weighs at least this many shingles in a block, which bounds the number of sets in a tile.
-_LEAST_SET_WEIGHT = 256
+# What a set takes up in a block. The floor bounds the number of sets in a tile.
+_WEIGHT = "greatest(size, 256)"
 
 
 def jaccard_join(
@@ -62,16 +63,15 @@ def jaccard_join(
     classes = fold_copies(sets, "size", "shingles").where("copies > 1 OR shingles IS NOT NULL")
     classes = stage(classes, "shingle-classes")
     ordered = stage(_order_by_rarity(classes, similarity), "ordered-sets")
-    members = stage(_family_members(ordered, similarity), "family-members")
+    members = _with_cores(stage(_family_members(ordered, similarity), "family-members"), similarity, block_shingles)
 
     def join_tile(tile: pa.Table) -> pa.Table:
         shared = tile["shared"].combine_chunks()
         arrays = (shared.flatten(), shared.value_lengths(), tile["size"])
         return summarize_links(tile, similar_sets(*(array.to_numpy() for array in arrays), similarity))
 
-    weight = F.greatest("size", F.lit(_LEAST_SET_WEIGHT))
-    links = tiles(members, ["family"], weight, block_shingles).applyInArrow(join_tile, LINK_SCHEMA)
-    grouped = with_link_groups(sets.drop("shingles"), classes, links)
+    links = tiles(members, ["family"], block_shingles, _WEIGHT, "in_core").applyInArrow(join_tile, LINK_SCHEMA)
+    grouped = with_link_groups(sets.drop("shingles"), classes, links.union(_core_links(members)))
     return grouped.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links")
 
 
@@ -178,3 +178,34 @@ def _family_members(ordered: DataFrame, similarity: Fraction) -> DataFrame:
     own = ordered.drop("prefix")
     visitors = visits.join(own.drop("family").hint("merge"), "class_no")
     return own.withColumn("marks", F.lit(0)).unionByName(visitors.withColumn("marks", F.lit(1)))
+
+
+def _with_cores(members: DataFrame, similarity: Fraction, block_shingles: int) -> DataFrame:
+    """Add ``in_core``, for the sets of a family larger than a block that are sure to link with each other.
+
+    Let the consensus C hold the shingles that most of the family have. Two sets that lack m of them in
+    all, and have e others, share at least |C| - m out of at most |C| + e. So they link at similarity t
+    if each one's m + t e is at most (1 - t) |C| / 2.
+    """
+    sizes = members.groupBy("family").agg(F.count("*").alias("n_members"), F.expr(f"sum({_WEIGHT}) AS weight"))
+    large = sizes.where(F.col("weight") > block_shingles).drop("weight")
+    if large.isEmpty():
+        return members.withColumn("in_core", F.lit(False))
+    held = look_up(members, large, ["family"]).select(*large.columns, F.explode("shared").alias("shingle"))
+    # As one key, these are not counted in the join's partitions, where a family would be a single task.
+    counts = held.groupBy(F.struct(held.columns).alias("held")).count().select("held.*", "count")
+    usual = counts.where("2 * count > n_members")
+    consensus = usual.groupBy("family").agg(F.collect_list("shingle").alias("consensus"))
+    n_usual, n_common = F.size("consensus").cast("long"), F.size(F.array_intersect("shared", "consensus"))
+    cost = (n_usual - n_common) * similarity.denominator + (F.col("size") - n_common) * similarity.numerator
+    in_core = F.coalesce(2 * cost <= n_usual * (similarity.denominator - similarity.numerator), F.lit(False))
+    marked = look_up(members, consensus, ["family"], "left").withColumn("in_core", in_core)
+    return stage(marked.drop("consensus"), "family-cores")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """The links within each core, except those between two visitors, which another family counts."""
+    core = members.where("in_core").select("family", "class_no", "copies", "marks")
+    sums = ["sum(copies) AS n_all", "sum(IF(marks = 0, copies, 0)) AS n_at_home", "min(class_no) AS root"]
+    totals = core.groupBy("family").agg(*map(F.expr, sums))
+    return look_up(core, totals, ["family"]).selectExpr("class_no", "root", "IF(marks = 0, n_all - copies, n_at_home)")

@@ -25,19 +25,30 @@ def fold_copies(rows: DataFrame, *content: str) -> DataFrame:
     return classes.withColumn("class_no", F.monotonically_increasing_id())
 
 
-def tiles(members: DataFrame, group: Sequence[str], weight: Column, block_weight: int) -> GroupedData:
+def tiles(
+    members: DataFrame, group: Sequence[str], block_weight: int, weight: str = "1", is_settled: str = "false"
+) -> GroupedData:
     """Cut each group into blocks of about ``block_weight``, and bring every two blocks together once.
 
+    Members for which ``is_settled`` need no comparing with each other, so they meet only the rest.
     Two members are to be compared only if their ``marks`` have no bit in common. Two low bits are
     added here, which keep a block from being compared with itself in more than one tile.
     """
-    n_blocks = F.least(F.ceil(F.sum(weight) / block_weight), F.count("*")).alias("n_blocks")
-    sizes = members.groupBy(*group).agg(n_blocks, F.count("*").alias("n_members")).where("n_members > 1")
-    placed = look_up(members, sizes.drop("n_members"), group).selectExpr(
-        "*", "pmod(xxhash64(class_no), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other"
+
+    def count_blocks(condition: str) -> Column:
+        return F.expr(f"least(ceil(sum(IF({condition}, {weight}, 0)) / {block_weight}), count_if({condition}))")
+
+    counts = {"n_open": count_blocks(f"NOT {is_settled}"), "n_settled": count_blocks(is_settled), "n": F.count("*")}
+    sizes = members.groupBy(*group).agg(*(count.alias(name) for name, count in counts.items()))
+    lot = "xxhash64(class_no)"
+    placed = look_up(members, sizes.where("n > 1 AND n_open > 0"), group).selectExpr(
+        "*",
+        f"IF({is_settled}, n_open + pmod({lot}, n_settled), pmod({lot}, n_open)) AS own",
+        f"explode(sequence(0, n_open + IF({is_settled}, 0, n_settled) - 1)) AS other",
     )
+    # As one key, a group's tiles leave the partition that the join gave them all.
     tiled = placed.selectExpr(
-        "* EXCEPT (marks, n_blocks, own, other)",
+        "* EXCEPT (marks, n_open, n_settled, n, own, other)",
         "marks * 4 + CASE WHEN own < other THEN 1 WHEN own > other THEN 2 ELSE 0 END AS marks",
         f"struct({', '.join(group)}, least(own, other) AS low, greatest(own, other) AS high) AS tile",
     )

@@ -74,6 +74,14 @@ def test_odd_rows_against_all_pairs(spark, width, percent, block_shingles):
     assert Counter(map(tuple, joined.collect())) == brute_force(rows, width, percent)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_being_tiled(spark, monkeypatch):
+    base = prose(7, 300)
+    rows = [(number, edited(base, 1, number)) for number in range(1500)]
+    monkeypatch.setattr("pricewright.llm.jaccard_join.similar_sets", None)
+    joined = jaccard_join(documents(spark, rows), 4, 0.85, block_shingles=400)
+    assert {row[2:] for row in joined.collect()} == {(0, 1499)}
+
+
 def test_the_corpus_against_all_pairs(spark, small_dir):
     rows = rows_of(read_corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     joined = link_similar_documents(spark, small_dir)
