@@ -4,9 +4,10 @@ Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t
 that distance and spreads it over all coordinates. Cut into m subspaces, such a pair is therefore
 within a budget of (2 - 2t) / m in at least one of them.
 
-Each subspace is range-joined on a grid, moving only its own coordinates. The vectors that have a
-neighbour in range are then fetched whole and their cosines checked. A pair counts only in the first
-subspace and the one grid cell that own it, so the union of the candidates needs no deduplication.
+Each subspace is range-joined on a grid, moving only its own coordinates, and within a task by a k-d
+tree. The clusters of neighbours that it finds are then fetched whole, in small bundles, and their
+cosines checked. A pair counts only in the first subspace and the one grid cell that own it, so the
+union of the candidates needs no deduplication.
 """
 
 import math
@@ -18,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.batches import list_array, offsets_of, once_per_worker, ranges, with_computed
+from pricewright.llm.batches import extend_hashes, list_array, offsets_of, once_per_worker, ranges, with_computed
 from pricewright.llm.expressions import column
 from pricewright.llm.linking import LINK_SCHEMA, fold_copies, summarize_links, tiles, with_link_groups
+from pricewright.llm.range_join import clusters_in_range
 from pricewright.llm.staging import stage
 from pricewright.runtime.blocks import to_matrix
 
@@ -30,6 +32,8 @@ SCALE = 2**14
 # In radii. Wider cells hold more vectors, and narrower ones copy more into their neighbours.
 _CELL_WIDTH = 4
 _ROWS_AT_ONCE = 256
+# Small clusters are verified together, about this many vectors at a time.
+_BUNDLE_ROWS = 128
 _CELL = ["label", "n_dims", "subspace", "cell"]
 
 
@@ -41,7 +45,8 @@ def link_embeddings(
     vector: str = "embedding",
     label: str | None = "label",
     subspace_dims: int = 8,
-    grid_dims: int = 4,
+    grid_dims: int | None = None,
+    block_points: int = 2**15,
     block_rows: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
@@ -53,12 +58,15 @@ def link_embeddings(
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has a null label links
     with nothing. Repeated rows link with each other, and a row with a null key is kept. Other columns
-    are ignored. The last four arguments shape the work and do not change the result: more
-    ``grid_dims`` make smaller cells at the cost of more copies.
+    are ignored.
+
+    The last five arguments shape the work and do not change the result. A task joins two blocks of
+    ``block_points`` points, or verifies two of ``block_rows`` vectors. More ``grid_dims`` make smaller
+    cells at the cost of more copies; by default there are as many as the largest label needs.
     """
-    if not (0 < threshold <= 1 and 1 <= grid_dims <= subspace_dims):
+    if not (0 < threshold <= 1 and 0 <= (grid_dims or 0) <= subspace_dims):
         raise ValueError("The threshold must be above 0 and at most 1, and the grid must fit in a subspace")
-    subspaces = _Subspaces(threshold, subspace_dims, grid_dims, seed)
+    subspaces = _Subspaces(threshold, subspace_dims, seed)
     group = column(label) if label else F.lit(0)
     rows = _fingerprinted(embeddings.select(column(key), group, column(vector)).toDF("id", "label", "vector"))
     rotations = once_per_worker(rows.sparkSession, dict)
@@ -70,12 +78,14 @@ def link_embeddings(
     )
     classes = stage(classes, "vector-classes")
 
-    placed = subspaces.place_on_grid(classes)
-    schema = placed.drop("point").schema
-    in_range = tiles(placed, _CELL, block_rows).applyInArrow(lambda tile: subspaces.range_join(tile), schema)
+    if grid_dims is None:
+        grid_dims = min(_count_halvings(classes, block_points), subspace_dims)
+    placed = subspaces.place_on_grid(classes, grid_dims)
+    schema = placed.drop("point").schema.add("bundle", "long")
+    in_range = tiles(placed, _CELL, block_points).applyInArrow(lambda tile: subspaces.range_join(tile), schema)
     vectors = classes.select("class_no", "copies", "vector", "rotated")
-    candidates = stage(in_range.distinct(), "vectors-in-range").join(vectors.hint("merge"), "class_no")
-    links = tiles(candidates, _CELL, block_rows).applyInArrow(
+    candidates = stage(in_range, "vectors-in-range").join(vectors.hint("merge"), "class_no")
+    links = tiles(candidates, [*_CELL, "bundle"], block_rows).applyInArrow(
         lambda tile: summarize_links(tile, subspaces.verify(tile)), LINK_SCHEMA
     )
     grouped = with_link_groups(rows.select("id", "fingerprint"), classes, links)
@@ -91,6 +101,12 @@ def _fingerprinted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fingerprint", F.when(is_usable, F.struct(*halves)))
 
 
+def _count_halvings(classes: DataFrame, block_points: int) -> int:
+    """How often the largest group of comparable vectors must be halved to fit in one block."""
+    (largest,) = classes.groupBy("label", "n_dims").count().agg(F.max("count")).first()
+    return (((largest or 1) - 1) // block_points).bit_length()
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     matrix = to_matrix(vectors).astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
@@ -101,7 +117,6 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 class _Subspaces:
     threshold: float
     dims: int
-    grid_dims: int
     seed: int
 
     def radius(self, n_subspaces):
@@ -122,7 +137,7 @@ class _Subspaces:
             rotated[ranges(offsets[rows], offsets[rows + 1])] = np.rint(turned * SCALE).ravel()
         return list_array(offsets, rotated)
 
-    def place_on_grid(self, classes: DataFrame) -> DataFrame:
+    def place_on_grid(self, classes: DataFrame, grid_dims: int) -> DataFrame:
         """Each vector's ``point`` in each subspace: in its own cell, and in every higher one within a radius.
 
         A bit of ``marks`` tells along which axis the point has left its own cell. Two points in range
@@ -135,21 +150,25 @@ class _Subspaces:
                 "radius": F.ceil(self.radius(n_subspaces)),
             }
         )
-        axes, width = range(self.grid_dims), F.col("radius") * _CELL_WIDTH
-        home = [F.floor(F.col("point")[axis] / width) for axis in axes]
-        reached = [F.floor((F.col("point")[axis] + F.col("radius")) / width) for axis in axes]
-        crossings = sum((reached[axis] - home[axis]) * 2**axis for axis in axes)
+        axes, radius, width = range(grid_dims), F.col("radius"), F.col("radius") * _CELL_WIDTH
+        # With the overlap centred on 0, the cells on both sides get equally many points.
+        shifted = [F.col("point")[axis] - F.shiftright(radius, 1) for axis in axes]
+        home = [F.floor(shifted[axis] / width) for axis in axes]
+        reached = [F.floor((shifted[axis] + radius) / width) for axis in axes]
+        crossings = sum(((reached[axis] - home[axis]) * 2**axis for axis in axes), F.lit(0).cast("long"))
         copies = points.withColumn("crossings", crossings).withColumn(
             "marks", F.explode(F.expr("filter(sequence(0L, crossings), marks -> marks & crossings = marks)"))
         )
-        cell = F.xxhash64(*(home[axis] + F.getbit("marks", F.lit(axis)) for axis in axes))
+        cell = F.xxhash64("subspace", *(home[axis] + F.getbit("marks", F.lit(axis)) for axis in axes))
         return copies.withColumn("cell", cell).select(*_CELL, "class_no", "marks", "point")
 
+    def _budget(self, tile: pa.Table) -> float:
+        return self.radius(math.ceil(tile["n_dims"][0].as_py() / self.dims)) ** 2
+
     def _in_range(self, tile: pa.Table, points: np.ndarray, rows: slice) -> np.ndarray:
-        budget = self.radius(math.ceil(tile["n_dims"][0].as_py() / self.dims)) ** 2
         points = points.astype(np.float64)
         norms = (points * points).sum(axis=1)
-        return norms[rows, None] + norms - 2 * points[rows] @ points.T <= budget
+        return norms[rows, None] + norms - 2 * points[rows] @ points.T <= self._budget(tile)
 
     def _candidates(self, tile: pa.Table, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """For some rows at a time, which other rows are in range of them and meet them only here."""
@@ -160,10 +179,16 @@ class _Subspaces:
             yield rows, meet_here & self._in_range(tile, points, rows)
 
     def range_join(self, tile: pa.Table) -> pa.Table:
-        """The rows of a tile that have a candidate, with the marks that they had before tiling."""
-        candidates = self._candidates(tile, to_matrix(tile["point"].combine_chunks()))
-        found = tile.filter(np.concatenate([pairs.any(axis=1) for _, pairs in candidates]))
-        return found.select([*_CELL, "class_no"]).append_column("marks", pa.array(found["marks"].to_numpy() >> 2))
+        """The rows of a tile that have a candidate, each with a ``bundle`` that holds all its candidates."""
+        points = to_matrix(tile["point"].combine_chunks())
+        roots = clusters_in_range(points, tile["marks"].to_numpy(), self._budget(tile))
+        sizes = np.bincount(roots)
+        sizes[sizes == 1] = 0
+        bundles = (offsets_of(sizes)[roots] // _BUNDLE_ROWS).astype(np.uint64)
+        for block in ("low", "high"):
+            bundles = extend_hashes(bundles, np.uint64(tile["tile"][0][block].as_py()))
+        found = tile.select([*_CELL, "class_no", "marks"]).append_column("bundle", pa.array(bundles.view(np.int64)))
+        return found.filter(sizes[roots] > 0)
 
     def verify(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         """Each row's candidates that no earlier subspace has and whose cosine reaches the threshold."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.embedding_dedup import link_embeddings
 from pricewright.llm.queries import deduplicate_embeddings, read_corpus_table
+from pricewright.llm.range_join import clusters_in_range
 from pricewright.runtime.execution import small_table
 from tests.llm.corpus import link_groups
 from tests.support import INF, NAN, rows_of
@@ -41,7 +42,12 @@ def odd_rows() -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("threshold", "options"),
-    [(0.98, {}), (0.98, {"block_rows": 40, "seed": 3}), (0.9, {"subspace_dims": 5, "grid_dims": 2})]
+    [
+        (0.98, {}),
+        (0.98, {"block_rows": 40, "seed": 3}),
+        (0.98, {"block_points": 60, "block_rows": 40}),
+        (0.9, {"subspace_dims": 5, "grid_dims": 2}),
+    ],
 )
 def test_odd_rows_against_all_pairs(spark, threshold, options):
     rows = odd_rows()
@@ -49,6 +55,19 @@ def test_odd_rows_against_all_pairs(spark, threshold, options):
     assert Counter(map(tuple, link_embeddings(vectors, threshold, **options).collect())) == brute_force(rows, threshold)
 
 
+@pytest.mark.parametrize("centre", [0, 5000])
+def test_the_range_join_keeps_every_pair_in_range_together(centre):
+    random = np.random.default_rng(0)
+    points, marks = centre + 20 * random.integers(-20, 20, (2000, 3)), random.integers(0, 4, 2000)
+    # Many pairs of this lattice lie exactly on the budget, and the next distance is well beyond it.
+    are_neighbours = (np.square(points[:, None] - points).sum(axis=2) <= 1600) & (marks[:, None] & marks == 0)
+    expected = np.arange(len(points))
+    while ((lowest := np.where(are_neighbours, expected, expected[:, None]).min(axis=1)) != expected).any():
+        expected = lowest
+    assert 1 < len(set(expected)) < len(points)
+    assert clusters_in_range(points, marks, 1600).tolist() == expected.tolist()
+
+
 def test_the_table_against_all_pairs(spark, small_dir):
     rows, linked = rows_of(read_corpus_table(spark, small_dir, "embeddings")), deduplicate_embeddings(spark, small_dir)
     assert linked.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
