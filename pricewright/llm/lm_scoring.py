@@ -1,8 +1,11 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Two n-gram models are counted: one from texts of the wanted kind, and one from all the documents.
-They have the same order, the same smoothing and one vocabulary, that of the target, so a
-difference in loss comes from the text alone. Both models are Spark tables of any size.
+They have the same order, the same smoothing and one vocabulary, which holds every token of both
+and so grows with the corpus. Both models are Spark tables of any size.
+
+They are also matched in the contexts that they tell apart, which are those that the target has
+evidence for. Otherwise the background would win on any rare phrase merely by having counted it.
 """
 
 from collections.abc import Sequence
@@ -18,8 +21,8 @@ from pricewright.operators.joins import broadcast_if_few
 TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
 MODELS = ("target", "background")
 
-# Neither can be a token: the first stands before and after a text, the second for tokens outside the vocabulary.
-_BOUNDARY, _UNKNOWN = " ", "  "
+# Neither can be a token: the first stands before and after a text, the second for contexts that the target lacks.
+_BOUNDARY, _OTHER = " ", "  "
 
 
 def cross_entropy_difference(
@@ -36,8 +39,8 @@ def cross_entropy_difference(
     """One row per key: ``n_tokens``, ``target_loss``, ``background_loss`` and their difference, ``score``.
 
     Losses are bits per lower-cased token, with the end of the text as one more. The lower the score,
-    the more a document is like ``target``. Tokens seen fewer than ``min_count`` times in the target
-    count as one unknown token in both models, which interpolate by absolute discounting.
+    the more a document is like ``target``. Both models interpolate by absolute discounting, and predict
+    every token as itself. As a context, all tokens seen fewer than ``min_count`` times in the target are one.
 
     Null and blank texts count in neither model, and have 0 tokens and null losses. Rows that share a
     key, null included, are scored as one document. An empty target gives a uniform target model.
@@ -48,14 +51,13 @@ def cross_entropy_difference(
     places = [f"word_{place}" for place in range(order)]
     corpus = docs.select(column(key).alias("id"), text_or_empty(text).alias("text"))
     wanted = target.select(F.lit(0).alias("id"), text_or_empty(text).alias("text"))
-    vocabulary = _vocabulary(wanted, min_count)
-    n_symbols, vocabulary = vocabulary.count() + 2, broadcast_if_few(vocabulary, max_broadcast_rows)
+    context_tokens = broadcast_if_few(_recurring_tokens(wanted, min_count), max_broadcast_rows)
 
-    ngrams = _ngrams(corpus, vocabulary, places)
-    both = _ngrams(wanted, vocabulary, places).select(*places, F.lit(True).alias("is_target"))
+    ngrams = _ngrams(corpus, context_tokens, places)
+    both = _ngrams(wanted, context_tokens, places).select(*places, F.lit(True).alias("is_target"))
     both = both.union(ngrams.select(*places, F.lit(False)))
     counts = both.groupBy(*places).agg(*map(F.expr, ["count_if(is_target) target", "count_if(!is_target) background"]))
-    estimated = _with_probabilities(stage(counts, "ngram-counts"), places, n_symbols, discount)
+    estimated = _with_probabilities(stage(counts, "ngram-counts"), places, discount, max_broadcast_rows)
     bits = [(-F.log2(f"{model}_probability")).alias(f"{model}_bits") for model in MODELS]
     losses = stage(estimated.select(F.xxhash64(*places).alias("ngram"), "background", *bits), "ngram-losses")
 
@@ -69,38 +71,42 @@ def _tokens() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
 
 
-def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
+def _recurring_tokens(texts: DataFrame, min_count: int) -> DataFrame:
     counts = texts.select(F.explode(_tokens()).alias("token")).groupBy(F.xxhash64("token").alias("known")).count()
-    return stage(counts.where(F.col("count") >= min_count).select("known"), "vocabulary")
+    return stage(counts.where(F.col("count") >= min_count).select("known"), "context-tokens")
 
 
-def _ngrams(texts: DataFrame, vocabulary: DataFrame, places: Sequence[str]) -> DataFrame:
+def _ngrams(texts: DataFrame, context_tokens: DataFrame, places: Sequence[str]) -> DataFrame:
     """A row for each token and each end of text, with hashes of its context and itself."""
     boundary = F.lit(_BOUNDARY)
     padded = F.concat(F.array_repeat(boundary, len(places) - 1), _tokens(), F.array(boundary))
     tokenized = texts.where(F.col("text").rlike(TOKEN)).select("id", padded.alias("tokens"))
     ngrams = tokenized.select("id", F.inline(F.arrays_zip(*windows_of(F.col("tokens"), len(places)))).alias(*places))
     ngrams = ngrams.withColumns({place: F.xxhash64(place) for place in places})
-    for place in places:
+    for place in places[:-1]:
         is_known = F.col("known").isNotNull() | (F.col(place) == F.xxhash64(boundary))
-        looked_up = ngrams.join(vocabulary, F.col(place) == F.col("known"), "left")
-        ngrams = looked_up.withColumn(place, F.when(is_known, F.col(place)).otherwise(F.xxhash64(F.lit(_UNKNOWN))))
+        looked_up = ngrams.join(context_tokens, F.col(place) == F.col("known"), "left")
+        ngrams = looked_up.withColumn(place, F.when(is_known, F.col(place)).otherwise(F.xxhash64(F.lit(_OTHER))))
         ngrams = ngrams.drop("known")
     return ngrams
 
 
-def _with_probabilities(counts: DataFrame, places: Sequence[str], n_symbols: int, discount: float) -> DataFrame:
+def _with_probabilities(
+    counts: DataFrame, places: Sequence[str], discount: float, max_broadcast_rows: int
+) -> DataFrame:
     """Add each model's probability of an n-gram's last word, interpolated with that under a shorter context."""
     context = list(places[:-1])
     sums = [F.sum(model).alias(f"{model}_total") for model in MODELS]
     sums += [F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in MODELS]
     if context:
         shorter = counts.groupBy(*places[1:]).agg(*(F.sum(model).alias(model) for model in MODELS))
-        shorter = _with_probabilities(shorter, places[1:], n_symbols, discount).drop(*MODELS)
+        shorter = _with_probabilities(stage(shorter, "ngram-counts"), places[1:], discount, max_broadcast_rows)
         shorter = shorter.withColumnsRenamed({f"{model}_probability": f"{model}_shorter" for model in MODELS})
-        known = look_up(look_up(counts, counts.groupBy(context).agg(*sums), context), shorter, places[1:])
+        totals = broadcast_if_few(stage(counts.groupBy(context).agg(*sums), "context-counts"), max_broadcast_rows)
+        known = look_up(counts, shorter.drop(*MODELS), places[1:]).join(totals, context)
     else:
-        constants = counts.agg(*sums).first().asDict() | {f"{model}_shorter": 1 / n_symbols for model in MODELS}
+        uniform = [F.expr(f"try_divide(1, count(*)) AS {model}_shorter") for model in MODELS]
+        constants = counts.agg(*sums, *uniform).first().asDict()
         known = counts.withColumns({name: F.lit(value or 0) for name, value in constants.items()})
 
     def probability(model: str) -> Column:

@@ -16,12 +16,13 @@ def brute_force(rows: list[tuple], target: list[str], order: int) -> dict:
     def tokens(text: str | None) -> list[str]:
         return re.findall(r"[^\W_]+|\S", (text or "").lower())
 
-    vocabulary = {token for token, count in Counter(sum(map(tokens, target), [])).items() if count >= 2}
+    in_target = Counter(sum(map(tokens, target), []))
+    vocabulary = {"</s>", *in_target, *(token for _, text in rows for token in tokens(text))}
 
     def ngrams(text: str | None) -> list[tuple]:
-        known = [token if token in vocabulary else "<unk>" for token in tokens(text)]
-        padded = ["<s>"] * (order - 1) + known + ["</s>"]
-        return [tuple(padded[start : start + order]) for start in range(len(known) + bool(known))]
+        own = tokens(text)
+        contexts = ["<s>"] * (order - 1) + [token if in_target[token] >= 2 else "<other>" for token in own]
+        return [(*contexts[start : start + order - 1], token) for start, token in enumerate([*own, "</s>"]) if own]
 
     def fit(texts: list[str]):
         following = defaultdict(Counter)
@@ -31,7 +32,7 @@ def brute_force(rows: list[tuple], target: list[str], order: int) -> dict:
         totals = {context: seen.total() for context, seen in following.items()}
 
         def probability(ngram: tuple) -> float:
-            shorter = probability(ngram[1:]) if len(ngram) > 1 else 1 / (len(vocabulary) + 2)
+            shorter = probability(ngram[1:]) if len(ngram) > 1 else 1 / len(vocabulary)
             seen = following.get(ngram[:-1])
             return (max(seen[ngram[-1]] - 0.7, 0) + 0.7 * len(seen) * shorter) / totals[ngram[:-1]] if seen else shorter
 
@@ -65,6 +66,13 @@ def test_odd_rows_against_plain_models(spark, table, order, max_broadcast_rows):
     assert max(results[n][-1] for n in range(5)) < min(results[n][-1] for n in range(5, 30))
 
 
+def test_the_background_learns_words_that_the_target_lacks(spark, table):
+    rows = [(0, "seldom"), *((n, "often") for n in range(1, 20))]
+    scored = cross_entropy_difference(documents(spark, rows), table("text string", "a b a b"))
+    losses = dict(rows_of(scored, "doc_id", "background_loss"))
+    assert losses[0] > losses[1] + 2
+
+
 def test_empty_tables(spark, table):
     rows = [(1, "some words")]
     assert by_key(cross_entropy_difference(documents(spark, rows), table("text string"))) == brute_force(rows, [], 2)
