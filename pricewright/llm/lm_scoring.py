@@ -120,16 +120,16 @@ def _with_probabilities(
 def _mean_losses(events: DataFrame, losses: DataFrame, blank_ids: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Frequent n-grams are looked up and summed where the text is read; only the rare ones are shuffled.
 
-    Fewer than k n-grams can each make up more than 1 / k of all, which bounds the broadcast.
+    Fewer than k n-grams can each make up more than 1 / k of all, which bounds the broadcast. The texts
+    are read once for either kind, so that the rare n-grams go through a single shuffle.
     """
     (n_events,) = losses.agg(F.sum("background")).first()
     is_frequent = F.col("background") > (n_events or 0) / max_broadcast_rows
-    frequent, rare = losses.where(is_frequent), losses.where(~is_frequent).drop("background")
-    # A document's frequent n-grams become one row, under a key of its own so that these rows spread evenly.
-    pending = F.when(F.isnull("background"), F.col("ngram")).otherwise(F.xxhash64("id")).alias("ngram")
-    sums = [F.count("*").alias("n_events"), F.count_if(~F.col("is_end")).alias("n_tokens")]
-    sums += [F.sum(f"{model}_bits").alias(f"{model}_sum") for model in MODELS]
-    parts = events.join(F.broadcast(frequent), "ngram", "left").groupBy("id", pending).agg(*sums)
-    parts = parts.join(rare.hint("merge"), "ngram", "left").unionByName(blank_ids, allowMissingColumns=True)
-    means = [f"sum(nvl({model}_sum, n_events * {model}_bits)) / sum(n_events) AS {model}_loss" for model in MODELS]
+    frequent, rare = F.broadcast(losses.where(is_frequent)), losses.where(~is_frequent).hint("merge")
+    bits = [f"{model}_bits" for model in MODELS]
+    sums = ["count(*) AS n_events", "count_if(NOT is_end) AS n_tokens", *(f"sum({name}) AS {name}" for name in bits)]
+    in_place = events.join(frequent, "ngram", "left").groupBy("id").agg(*map(F.expr, sums))
+    shuffled = events.join(frequent, "ngram", "left_anti").join(rare, "ngram").select("id", *bits)
+    parts = in_place.unionByName(shuffled, allowMissingColumns=True).unionByName(blank_ids, allowMissingColumns=True)
+    means = [f"sum({model}_bits) / sum(n_events) AS {model}_loss" for model in MODELS]
     return parts.groupBy("id").agg(*map(F.expr, ["nvl(sum(n_tokens), 0) AS n_tokens", *means]))
