@@ -4,8 +4,7 @@ Two n-gram models are counted: one from texts of the wanted kind, and one from a
 They have the same order, the same smoothing and one vocabulary, which holds every token of both
 and so grows with the corpus. Both models are Spark tables of any size.
 
-They are also matched in the contexts that they tell apart, which are those that the target has
-evidence for. Otherwise the background would win on any rare phrase merely by having counted it.
+That vocabulary serves for contexts as for predicted tokens, so each model counts every n-gram of its texts.
 """
 
 from collections.abc import Sequence
@@ -21,8 +20,8 @@ from pricewright.operators.joins import broadcast_if_few
 TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
 MODELS = ("target", "background")
 
-# Neither can be a token: the first stands before and after a text, the second for contexts that the target lacks.
-_BOUNDARY, _OTHER = " ", "  "
+# Stands before and after a text, and cannot be a token.
+_BOUNDARY = " "
 
 
 def cross_entropy_difference(
@@ -31,7 +30,6 @@ def cross_entropy_difference(
     *,
     order: int = 2,
     discount: float = 0.7,
-    min_count: int = 2,
     key: str = "doc_id",
     text: str = "text",
     max_broadcast_rows: int = 1_000_000,
@@ -39,8 +37,8 @@ def cross_entropy_difference(
     """One row per key: ``n_tokens``, ``target_loss``, ``background_loss`` and their difference, ``score``.
 
     Losses are bits per lower-cased token, with the end of the text as one more. The lower the score,
-    the more a document is like ``target``. Both models interpolate by absolute discounting, and predict
-    every token as itself. As a context, all tokens seen fewer than ``min_count`` times in the target are one.
+    the more a document is like ``target``. Both models interpolate by absolute discounting, and back off
+    to a shorter context where they have not seen the longer one.
 
     Null and blank texts count in neither model, and have 0 tokens and null losses. Rows that share a
     key, null included, are scored as one document. An empty target gives a uniform target model.
@@ -51,10 +49,9 @@ def cross_entropy_difference(
     places = [f"word_{place}" for place in range(order)]
     corpus = docs.select(column(key).alias("id"), text_or_empty(text).alias("text"))
     wanted = target.select(F.lit(0).alias("id"), text_or_empty(text).alias("text"))
-    context_tokens = broadcast_if_few(_recurring_tokens(wanted, min_count), max_broadcast_rows)
 
-    ngrams = _ngrams(corpus, context_tokens, places)
-    both = _ngrams(wanted, context_tokens, places).select(*places, F.lit(True).alias("is_target"))
+    ngrams = _ngrams(corpus, places)
+    both = _ngrams(wanted, places).select(*places, F.lit(True).alias("is_target"))
     both = both.union(ngrams.select(*places, F.lit(False)))
     counts = both.groupBy(*places).agg(*map(F.expr, ["count_if(is_target) target", "count_if(!is_target) background"]))
     estimated = _with_probabilities(stage(counts, "ngram-counts"), places, discount, max_broadcast_rows)
@@ -71,24 +68,13 @@ def _tokens() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
 
 
-def _recurring_tokens(texts: DataFrame, min_count: int) -> DataFrame:
-    counts = texts.select(F.explode(_tokens()).alias("token")).groupBy(F.xxhash64("token").alias("known")).count()
-    return stage(counts.where(F.col("count") >= min_count).select("known"), "context-tokens")
-
-
-def _ngrams(texts: DataFrame, context_tokens: DataFrame, places: Sequence[str]) -> DataFrame:
+def _ngrams(texts: DataFrame, places: Sequence[str]) -> DataFrame:
     """A row for each token and each end of text, with hashes of its context and itself."""
     boundary = F.lit(_BOUNDARY)
     padded = F.concat(F.array_repeat(boundary, len(places) - 1), _tokens(), F.array(boundary))
     tokenized = texts.where(F.col("text").rlike(TOKEN)).select("id", padded.alias("tokens"))
     ngrams = tokenized.select("id", F.inline(F.arrays_zip(*windows_of(F.col("tokens"), len(places)))).alias(*places))
-    ngrams = ngrams.withColumns({place: F.xxhash64(place) for place in places})
-    for place in places[:-1]:
-        is_known = F.col("known").isNotNull() | (F.col(place) == F.xxhash64(boundary))
-        looked_up = ngrams.join(context_tokens, F.col(place) == F.col("known"), "left")
-        ngrams = looked_up.withColumn(place, F.when(is_known, F.col(place)).otherwise(F.xxhash64(F.lit(_OTHER))))
-        ngrams = ngrams.drop("known")
-    return ngrams
+    return ngrams.withColumns({place: F.xxhash64(place) for place in places})
 
 
 def _with_probabilities(

@@ -16,12 +16,12 @@ def brute_force(rows: list[tuple], target: list[str], order: int) -> dict:
     def tokens(text: str | None) -> list[str]:
         return re.findall(r"[^\W_]+|\S", (text or "").lower())
 
-    in_target = Counter(sum(map(tokens, target), []))
+    in_target = sum(map(tokens, target), [])
     vocabulary = {"</s>", *in_target, *(token for _, text in rows for token in tokens(text))}
 
     def ngrams(text: str | None) -> list[tuple]:
         own = tokens(text)
-        contexts = ["<s>"] * (order - 1) + [token if in_target[token] >= 2 else "<other>" for token in own]
+        contexts = ["<s>"] * (order - 1) + own
         return [(*contexts[start : start + order - 1], token) for start, token in enumerate([*own, "</s>"]) if own]
 
     def fit(texts: list[str]):
@@ -73,6 +73,13 @@ def test_the_background_learns_words_that_the_target_lacks(spark, table):
     assert losses[0] > losses[1] + 2
 
 
+def test_the_background_learns_the_order_of_words_that_the_target_lacks(spark, table):
+    rows = [(0, "one three two four"), *((n, "one two three four") for n in range(1, 20))]
+    scored = cross_entropy_difference(documents(spark, rows), table("text string", "a b a b"))
+    losses = dict(rows_of(scored, "doc_id", "background_loss"))
+    assert losses[0] > losses[1] + 2
+
+
 def test_empty_tables(spark, table):
     rows = [(1, "some words")]
     assert by_key(cross_entropy_difference(documents(spark, rows), table("text string"))) == brute_force(rows, [], 2)
