@@ -29,7 +29,7 @@ IS_HELD_OUT = f"({KEY} % 5 = 0)"
 # Beyond this, the recipes cost more than the scan, and their weighted sum outgrows a generated method.
 _MANY_RECIPES = 150
 
-# Least squares solves for this many of the most frequent levels directly, and for the others by backfitting.
+# Least squares solves for this many of the most frequent levels directly, and for the others by conjugate gradients.
 _DIRECT_LEVELS = 512
 
 Preparation = HouseFeaturesModel | ImputerModel

@@ -1,6 +1,6 @@
 """Least squares with an indicator for each of any number of levels, whose weights stay in a table."""
 
-import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,13 +14,15 @@ from pricewright.learners.validation import PREDICTION
 from pricewright.operators.columns import keep_columns
 from pricewright.operators.encode import named_level_cells
 from pricewright.operators.joins import Lookup, make_lookup, salted_join
+from pricewright.operators.least_squares import least_squares_weights
+from pricewright.operators.moments import array_moments
 from pricewright.operators.recipe_features import RecipeModel
 from pricewright.operators.recipes import source_columns
 from pricewright.runtime.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 _LEVEL = ["column_name", "level"]
+# Per level: the move that its rows' residuals ask for, the step that it last took, and its weight so far.
+_STATE = ["move", "step", "effect"]
 
 
 @dataclass
@@ -46,15 +48,15 @@ class LevelEffectsModel(Regressor):
 class LeastSquaresWithLevels(Learner):
     """Fits ``recipes`` together with the indicators that ``levels`` lists by ``column_name`` and ``level``.
 
-    Backfitting alternates between an exact fit of the recipes and moving each level's weight by its
-    rows' mean residual, and converges to the joint least-squares fit. A sweep costs in proportion to the
-    rows, however many levels there are. It ends when the error falls by less than ``tolerance``.
+    The method is conjugate gradients: each sweep fits the recipes exactly together with two directions for
+    the levels' weights, their rows' mean residuals and the previous step. A sweep costs in proportion to the
+    rows, however many levels there are. At the joint least-squares fit, every level's mean residual is 0.
+    Sweeps go on until those means are within ``tolerance`` of the error, or rounding allows no further gain.
     """
 
     recipes: RecipeModel
     levels: DataFrame
-    tolerance: float = 1e-3
-    max_sweeps: int = 100
+    tolerance: float = 1e-6
 
     def _fit(self, df: DataFrame) -> LevelEffectsModel:
         features = self.features or self.recipes.columns
@@ -63,28 +65,42 @@ class LeastSquaresWithLevels(Learner):
         used = keep_columns(df, [self.key, self.label, *source_columns(recipes.recipes)])
         rows, cells = materialize(used, "operands"), self._cells(df, categories)
         dense = LeastSquares(label="_rest", key=self.key, features=features, recipes=self.recipes)
-        adjusted, effects = rows.withColumn("_rest", F.col(quote(self.label))), cells.limit(0)
+        adjusted = rows.withColumn("_rest", F.col(quote(self.label)))
+        effects = cells.limit(0).selectExpr(*_LEVEL, "0D AS step", "0D AS effect")
         linear = dense.fit(adjusted)
-        for _ in range(self.max_sweeps):
-            residual = F.col("_rest") - recipes.weighted_sum(linear.weights) - linear.intercept
-            residuals = adjusted.select(quote(self.key), residual.alias("residual"))
-            # A row with several listed levels shares its residual among them, so that the joint move cannot overshoot.
-            moves = cells.join(residuals.hint("merge"), self.key).groupBy(_LEVEL)
-            moves = moves.agg(F.expr("sum(residual) / sum(n_levels) AS effect"))
-            summed = moves.unionByName(effects, allowMissingColumns=True).groupBy(_LEVEL)
-            effects = materialize(summed.agg(F.sum("effect").alias("effect")), "level-effects")
-            offsets = cells.join(effects.hint("merge"), _LEVEL).groupBy(quote(self.key))
-            offsets = offsets.agg(F.sum("effect").alias("_offset"))
-            adjusted = rows.join(offsets.hint("merge"), self.key, "left")
-            adjusted = adjusted.withColumn("_rest", F.expr(f"{quote(self.label)} - coalesce(_offset, 0)"))
-            previous_error, linear = linear.train_rmse, dense.fit(adjusted)
-            if previous_error - linear.train_rmse <= self.tolerance * linear.train_rmse:
+        weights, previous_error = linear.weights, math.inf
+        while linear.train_rmse < previous_error:
+            residual = F.col("_rest") - recipes.weighted_sum(weights) - linear.intercept
+            state = self._with_moves(effects, cells, adjusted.select(quote(self.key), residual.alias("residual")))
+            (largest_move,) = state.agg(F.expr("nvl(max(abs(move)), 0)")).first()
+            if largest_move <= self.tolerance * linear.train_rmse:
                 break
-        else:
-            logger.warning("The levels' weights were still improving after %d sweeps", self.max_sweeps)
+            adjusted = self._with_offsets(rows, cells, state)
+            moments = array_moments(adjusted, *recipes.vectorized("_move", "_step", "_rest"))
+            joint = least_squares_weights(moments.covariance[:-1, :-1], moments.covariance[:-1, -1])
+            previous_error, linear = linear.train_rmse, LinearModel.of([*features, "_move", "_step"], joint, moments)
+            weights, (of_move, of_step) = joint[:-2], joint[-2:].tolist()
+            step, row_step = (of_move * F.col(f"{mark}move") + of_step * F.col(f"{mark}step") for mark in ("", "_"))
+            effects = state.select(*_LEVEL, step.alias("step"), (F.col("effect") + step).alias("effect"))
+            adjusted = adjusted.withColumn("_rest", F.col("_rest") - row_step)
         by_category = {name: effects.where(F.col("column_name") == name) for name in categories}
         lookups = {name: make_lookup(own.selectExpr("level AS _level", "effect")) for name, own in by_category.items()}
-        return LevelEffectsModel(features, linear, lookups)
+        return LevelEffectsModel(features, dense.fit(adjusted), lookups)
+
+    def _with_moves(self, effects: DataFrame, cells: DataFrame, residuals: DataFrame) -> DataFrame:
+        """The stored state of each level. A row with several listed levels shares its residual among them."""
+        moves = cells.join(residuals.hint("merge"), self.key).groupBy(_LEVEL)
+        moves = moves.agg(F.expr("sum(residual) / sum(n_levels) AS move"))
+        state = moves.unionByName(effects, allowMissingColumns=True).groupBy(_LEVEL)
+        return materialize(state.agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in _STATE)), "level-effects")
+
+    def _with_offsets(self, rows: DataFrame, cells: DataFrame, state: DataFrame) -> DataFrame:
+        """Add the summed state of each row's levels, and the ``_rest`` that their weights leave of the label."""
+        sums = {f"_{name}": F.sum(name) for name in _STATE}
+        offsets = cells.join(state.hint("merge"), _LEVEL).groupBy(quote(self.key))
+        offsets = offsets.agg(*(total.alias(name) for name, total in sums.items()))
+        joined = rows.join(offsets.hint("merge"), self.key, "left").fillna(0, list(sums))
+        return joined.withColumn("_rest", F.col(quote(self.label)) - F.col("_effect"))
 
     def _cells(self, df: DataFrame, categories: Sequence[str]) -> DataFrame:
         """The key, with each listed level that its row has and how many those are."""

@@ -10,6 +10,7 @@ from pyspark.ml import Pipeline
 from pricewright.learners import LEARNERS, make_learner
 from pricewright.learners.base import Regressor
 from pricewright.learners.cubic_terms import sum_terms, weigh_terms
+from pricewright.learners.level_effects import LeastSquaresWithLevels
 from pricewright.learners.linear import ElasticNet, LassoCV, LeastSquares, StochasticGradient
 from pricewright.learners.recipe_search import search_recipes
 from pricewright.learners.selection import select_interactions
@@ -183,6 +184,23 @@ def test_error_measures(table):
     assert values_of(worst_predictions(rows, "truth", "guess", "id", top=1), "id") == [1]
 
 
+def test_levels_that_nearly_determine_a_feature_get_the_exact_fit(table):
+    random = np.random.default_rng(0)
+    zones, kinds = random.integers(8, size=200), random.integers(3, size=200)
+    own_part = random.normal(size=200) / 100
+    sizes, labels = zones + own_part, 50 * own_part + zones % 3 + kinds + random.normal(size=200) / 100
+    columns = (column.tolist() for column in (zones, kinds, sizes, labels))
+    rows = table("zone long, kind long, size double, label double", *zip(*columns))
+    listed = [*(("zone", str(zone)) for zone in range(1, 8)), ("kind", "1"), ("kind", "2")]
+    levels = table("column_name string, level string", *listed).drop("id")
+    recipes = RecipeFeatures(form_recipes(["size"], ["plain"])).fit(rows)
+    model = LeastSquaresWithLevels(recipes=recipes, levels=levels, key="id", label="label").fit(rows)
+
+    design = np.column_stack([sizes, np.eye(8)[zones], np.eye(3)[kinds]])
+    predicted = [value for _, value in sorted(rows_of(model.transform(recipes.transform(rows)), "id", "prediction"))]
+    assert predicted == pytest.approx(design @ np.linalg.lstsq(design, labels)[0], abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     columns = spark.range(2000).selectExpr("id", *(f"1 + 3 * rand({n}00) AS {name}" for n, name in enumerate("abcde")))

@@ -13,6 +13,7 @@ import pytest
 from pricewright.houses.features import CATEGORIES
 from pricewright.houses.fields import AMOUNTS, FLAGS
 from pricewright.houses.schema import GRADES, MEASURES
+from pricewright.operators.least_squares import least_squares_weights
 from pricewright.plans.tables import SCHEMAS
 from tests import brute_force as plain
 from tests.support import assert_same_table, run_sql
@@ -56,10 +57,14 @@ def test_all_features_fit_nearly_as_well_as_possible(running, many_levels_dir, n
     within = cells - cells.groupby(sales.neighborhood.to_numpy()).transform("mean")
     features, labels = within.iloc[:, :-1], within.iloc[:, -1]
     best = plain.rms(plain.least_squares(features, labels)(features) - labels)
+    matrix = features.to_numpy()
+    direct = plain.rms(matrix @ least_squares_weights(matrix.T @ matrix, matrix.T @ labels.to_numpy()) - labels)
 
     predicted = running[name].result().to_pandas().sort_values("house_id")
     assert np.isfinite(predicted.log_prediction).all() and len(predicted) == len(sales) + 2500
-    assert plain.rms(predicted.log_prediction[predicted.dataset == "train"].to_numpy() - sales.y) < 1.02 * best
+    error = plain.rms(predicted.log_prediction[predicted.dataset == "train"].to_numpy() - sales.y)
+    assert error < 1.02 * best
+    assert error == pytest.approx(direct, rel=1e-6)
 
 
 @pytest.mark.parametrize(
