@@ -1,6 +1,8 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(hadoop_path).getLength()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` for one block, after which that new folder is removed."""
+    folder = join(parent, f"temporary-{uuid.uuid4().hex}")
+    system, made = _resolve(spark, folder)
+    system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        system.delete(made, True)
+
+
 def rename_to_first_free(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
     """Give a folder the first of some paths that is not taken, and return that path."""
     system, source = _resolve(spark, folder)

@@ -3,10 +3,12 @@
 import re
 import tempfile
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.runtime import files
+from pricewright.runtime.session import default_settings
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +37,25 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class Revisions:
+    """Stores a table that is rewritten many times. Only the latest version takes room, until it is closed."""
+
+    def __init__(self, purpose: str):
+        self._purpose, self._latest = purpose, ExitStack()
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute the next version, which may be made from the one that it replaces."""
+        spark = df.sparkSession
+        with ExitStack() as pending:
+            own = pending.enter_context(files.temporary_folder(spark, checkpoint_root(spark)))
+            folder = files.join(own, self._purpose)
+            with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+                df.write.parquet(folder)
+            self.close()
+            self._latest = pending.pop_all()
+        return spark.read.schema(df.schema).parquet(folder)
+
+    def close(self) -> None:
+        self._latest.close()
