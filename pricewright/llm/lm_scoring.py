@@ -2,19 +2,28 @@
 
 Two n-gram models are counted: one from texts of the wanted kind, and one from all the documents.
 They have the same order, the same smoothing and one vocabulary, which holds every token of both
-and so grows with the corpus. Both models are Spark tables of any size.
+and so grows with the corpus. Both models are spread over Spark tables of any size.
 
 That vocabulary serves for contexts as for predicted tokens, so each model counts every n-gram of its texts.
+
+The texts are tokenised once and stored in chunks. One shuffle gives each chunk the corpus-wide counts
+of its n-grams, and a second those of their contexts. The texts are then scored chunk by chunk.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from pricewright.llm.expressions import column, text_or_empty, windows_of
-from pricewright.llm.staging import look_up, stage
-from pricewright.operators.joins import broadcast_if_few
+from pricewright.llm.batches import extend_hashes, list_array, map_partitions, offsets_of, ranges
+from pricewright.llm.expressions import column, text_or_empty
+from pricewright.llm.shared_sums import distinct, pack, read_sums, shared_sums, sum_by_place, unpack
+from pricewright.llm.staging import stage
 
 # A token is a run of letters and digits, or one other visible character.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
@@ -22,6 +31,10 @@ MODELS = ("target", "background")
 
 # Stands before and after a text, and cannot be a token.
 _BOUNDARY = " "
+_TOKENS_PER_CHUNK = 2**19
+
+_CHUNK_SCHEMA = "n_tokens long, lengths binary, vocabulary binary, codes binary"
+_BITS_SCHEMA = "n_events long, target_bits double, background_bits double"
 
 
 def cross_entropy_difference(
@@ -42,80 +55,129 @@ def cross_entropy_difference(
 
     Null and blank texts count in neither model, and have 0 tokens and null losses. Rows that share a
     key, null included, are scored as one document. An empty target gives a uniform target model.
-    Other columns are ignored. ``max_broadcast_rows`` does not change the result.
+    Other columns are ignored. The counts are broadcast if the texts have at most ``max_broadcast_rows``
+    n-grams, which does not change the result.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError("The order must be positive, and the discount between 0 and 1")
-    places = [f"word_{place}" for place in range(order)]
     corpus = docs.select(column(key).alias("id"), text_or_empty(text).alias("text"))
-    wanted = target.select(F.lit(0).alias("id"), text_or_empty(text).alias("text"))
-
-    ngrams = _ngrams(corpus, places)
-    both = _ngrams(wanted, places).select(*places, F.lit(True).alias("is_target"))
-    both = both.union(ngrams.select(*places, F.lit(False)))
-    counts = both.groupBy(*places).agg(*map(F.expr, ["count_if(is_target) target", "count_if(!is_target) background"]))
-    estimated = _with_probabilities(stage(counts, "ngram-counts"), places, discount, max_broadcast_rows)
-    bits = [(-F.log2(f"{model}_probability")).alias(f"{model}_bits") for model in MODELS]
-    losses = stage(estimated.select(F.xxhash64(*places).alias("ngram"), "background", *bits), "ngram-losses")
-
-    is_end = F.col(places[-1]) == F.xxhash64(F.lit(_BOUNDARY))
-    events = ngrams.select("id", F.xxhash64(*places).alias("ngram"), is_end.alias("is_end"))
-    scored = _mean_losses(events, losses, corpus.where(~F.col("text").rlike(TOKEN)).select("id"), max_broadcast_rows)
+    key_type = corpus.schema["id"].dataType
+    wanted = target.select(F.lit(None).cast(key_type).alias("id"), text_or_empty(text).alias("text"))
+    both = [_chunks(texts, order).withColumn("model", F.lit(model)) for model, texts in zip(MODELS, (wanted, corpus))]
+    chunks = stage(both[0].union(both[1]).withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
+    n_ngrams = order * (chunks.agg(F.sum("n_tokens")).first()[0] or 0)
+
+    for name, tabulate in (("ngrams", _count_ngrams), ("contexts", _count_contexts)):
+        sums = shared_sums(chunks.where("n_tokens > 0").drop("ids"), partial(tabulate, order=order), n_ngrams, name)
+        chunks = chunks.join(sums.hint("broadcast" if n_ngrams <= max_broadcast_rows else "merge"), "chunk", "left")
+
+    schema = StructType.fromDDL(_BITS_SCHEMA).add("id", key_type)
+    names = schema.names
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, chunk in zip(batch["ids"], batch.drop_columns("ids").to_pylist()):
+                yield pa.record_batch([*_sum_bits(chunk, order, discount), ids.values], names)
+
+    bits = map_partitions(chunks.where("model = 'background'"), score, schema)
+    means = [f"try_divide(sum({model}_bits), sum(n_events)) AS {model}_loss" for model in MODELS]
+    scored = bits.groupBy("id").agg(*map(F.expr, ["nvl(sum(greatest(n_events - 1, 0)), 0) AS n_tokens", *means]))
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss")).withColumnRenamed("id", key)
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
+def _chunks(texts: DataFrame, order: int) -> DataFrame:
+    """A row per run of whole texts: their ``ids``, and their padded tokens as places in a ``vocabulary`` of hashes."""
+    boundary, tokens = F.lit(_BOUNDARY), F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
+    padded = F.concat(F.array_repeat(boundary, order - 1), tokens, F.array(boundary))
+    hashes = F.when(F.col("text").rlike(TOKEN), F.transform(padded, lambda token: F.xxhash64(token)))
+    schema = StructType.fromDDL(_CHUNK_SCHEMA).add("ids", ArrayType(texts.schema["id"].dataType))
+    names, size = schema.names, _TOKENS_PER_CHUNK
 
+    def encode(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids, lists = (values.combine_chunks() for values in pa.Table.from_batches(batches).columns)
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        packed = [[pack(part[:, None])] for part in (lengths, *distinct(lists.flatten()))]
+        return pa.record_batch([[int(lengths.sum())], *packed, list_array([0, len(ids)], ids)], names)
 
-def _ngrams(texts: DataFrame, places: Sequence[str]) -> DataFrame:
-    """A row for each token and each end of text, with hashes of its context and itself."""
-    boundary = F.lit(_BOUNDARY)
-    padded = F.concat(F.array_repeat(boundary, len(places) - 1), _tokens(), F.array(boundary))
-    tokenized = texts.where(F.col("text").rlike(TOKEN)).select("id", padded.alias("tokens"))
-    ngrams = tokenized.select("id", F.inline(F.arrays_zip(*windows_of(F.col("tokens"), len(places)))).alias(*places))
-    return ngrams.withColumns({place: F.xxhash64(place) for place in places})
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in filter(len, batches):
+            held.append(batch)
+            if (n_held := n_held + len(batch) + len(batch["tokens"].values)) >= size:
+                yield encode(held)
+                held, n_held = [], 0
+        if held:
+            yield encode(held)
 
+    return map_partitions(texts.select("id", hashes.alias("tokens")), gather, schema)
 
-def _with_probabilities(
-    counts: DataFrame, places: Sequence[str], discount: float, max_broadcast_rows: int
-) -> DataFrame:
-    """Add each model's probability of an n-gram's last word, interpolated with that under a shorter context."""
-    context = list(places[:-1])
-    sums = [F.sum(model).alias(f"{model}_total") for model in MODELS]
-    sums += [F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in MODELS]
-    if context:
-        shorter = counts.groupBy(*places[1:]).agg(*(F.sum(model).alias(model) for model in MODELS))
-        shorter = _with_probabilities(stage(shorter, "ngram-counts"), places[1:], discount, max_broadcast_rows)
-        shorter = shorter.withColumnsRenamed({f"{model}_probability": f"{model}_shorter" for model in MODELS})
-        totals = broadcast_if_few(stage(counts.groupBy(context).agg(*sums), "context-counts"), max_broadcast_rows)
-        known = look_up(counts, shorter.drop(*MODELS), places[1:]).join(totals, context)
-    else:
-        uniform = [F.expr(f"try_divide(1, count(*)) AS {model}_shorter") for model in MODELS]
-        constants = counts.agg(*sums, *uniform).first().asDict()
-        known = counts.withColumns({name: F.lit(value or 0) for name, value in constants.items()})
-
-    def probability(model: str) -> Column:
-        count, total, kinds, shorter = (F.col(model + suffix) for suffix in ("", "_total", "_kinds", "_shorter"))
-        mass = F.greatest(count - discount, F.lit(0)) + discount * kinds * shorter
-        return F.coalesce(F.try_divide(mass, total), shorter).alias(f"{model}_probability")
-
-    return known.select(*places, *MODELS, *map(probability, MODELS))
-
-
-def _mean_losses(events: DataFrame, losses: DataFrame, blank_ids: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """Frequent n-grams are looked up and summed where the text is read; only the rare ones are shuffled.
-
-    Fewer than k n-grams can each make up more than 1 / k of all, which bounds the broadcast. The texts
-    are read once for either kind, so that the rare n-grams go through a single shuffle.
+
+class _Ngrams(NamedTuple):
+    """The hashes of a chunk's distinct n-grams of all lengths, those of their contexts, and the context of each.
+
+    The events of a text are its tokens and its end. ``events`` has a column for each, with the places
+    of the n-grams that end there, from the shortest.
+    """
+
+    hashes: np.ndarray
+    context_hashes: np.ndarray
+    contexts: np.ndarray
+    events: np.ndarray
+    n_events: np.ndarray
+
+
+def _ngrams(chunk: dict, order: int) -> _Ngrams:
+    lengths, vocabulary, tokens = (unpack(chunk[name])[:, 0] for name in ("lengths", "vocabulary", "codes"))
+    n_events, stops = np.maximum(lengths - (order - 1), 0), offsets_of(lengths)[1:]
+    positions = ranges(stops - n_events, stops)
+    hashes, contexts, events, first = [np.zeros(1, np.uint64)], [], [], 0
+    pairs, codes = np.arange(len(vocabulary)), tokens
+    for level in range(order):
+        if level:
+            pairs, codes = distinct(np.roll(codes, 1) * len(vocabulary) + tokens)
+        context, token = np.divmod(pairs, len(vocabulary))
+        contexts.append(first + context)
+        first += len(hashes[-1])
+        events.append(first - 1 + codes[positions])
+        hashes.append(extend_hashes(hashes[-1][context], vocabulary.view(np.uint64)[token]))
+    # The contexts are the empty n-gram and all but the longest ones.
+    listed = np.concatenate(hashes).view(np.int64)
+    return _Ngrams(listed[1:], listed[:first], np.concatenate(contexts), np.array(events), n_events)
+
+
+def _count_ngrams(chunk: dict, order: int) -> np.ndarray:
+    """Each n-gram of a chunk, and what the chunk adds to its count in each model."""
+    ngrams = _ngrams(chunk, order)
+    counts = np.bincount(ngrams.events.ravel(), minlength=len(ngrams.hashes))
+    return np.column_stack([ngrams.hashes, *(counts * (chunk["model"] == model) for model in MODELS)])
+
+
+def _count_contexts(chunk: dict, order: int) -> np.ndarray:
+    """Each context of a chunk, with the events and the kinds that follow it in each model, and the kinds in any.
+
+    An n-gram is counted only by the chunk that stands for it.
     """
-    (n_events,) = losses.agg(F.sum("background")).first()
-    is_frequent = F.col("background") > (n_events or 0) / max_broadcast_rows
-    frequent, rare = F.broadcast(losses.where(is_frequent)), losses.where(~is_frequent).hint("merge")
-    bits = [f"{model}_bits" for model in MODELS]
-    sums = ["count(*) AS n_events", "count_if(NOT is_end) AS n_tokens", *(f"sum({name}) AS {name}" for name in bits)]
-    in_place = events.join(frequent, "ngram", "left").groupBy("id").agg(*map(F.expr, sums))
-    shuffled = events.join(frequent, "ngram", "left_anti").join(rare, "ngram").select("id", *bits)
-    parts = in_place.unionByName(shuffled, allowMissingColumns=True).unionByName(blank_ids, allowMissingColumns=True)
-    means = [f"sum({model}_bits) / sum(n_events) AS {model}_loss" for model in MODELS]
-    return parts.groupBy("id").agg(*map(F.expr, ["nvl(sum(n_tokens), 0) AS n_tokens", *means]))
+    ngrams = _ngrams(chunk, order)
+    counts, is_own = read_sums(chunk["ngrams"], ngrams.hashes)
+    counts = counts.compress(is_own, axis=0).T
+    numbers = np.vstack([counts, counts > 0, sum(counts) > 0]).T
+    sums = sum_by_place(ngrams.contexts[is_own], numbers, len(ngrams.context_hashes))
+    return np.column_stack([ngrams.context_hashes, sums])
+
+
+def _sum_bits(chunk: dict, order: int, discount: float) -> list[np.ndarray]:
+    """For each text of a chunk, its number of events and their bits under each model."""
+    hashes, context_hashes, contexts, events, n_events = _ngrams(chunk, order)
+    if not n_events.any():
+        return [n_events, *np.zeros((len(MODELS), len(n_events)))]
+    counts, followers = read_sums(chunk["ngrams"], hashes)[0].T, read_sums(chunk["contexts"], context_hashes)[0].T
+    texts, bits = np.repeat(np.arange(len(n_events)), n_events), []
+    for count, totals, kinds in zip(counts, *np.split(followers[:-1], 2)):
+        own = np.maximum(count - discount, 0) / np.maximum(totals, 1)[contexts]
+        backed_off = np.where(totals > 0, discount * kinds / np.maximum(totals, 1), 1)[contexts]
+        # The whole vocabulary follows the empty context.
+        probability = 1 / followers[-1, 0]
+        for ngrams in events:
+            probability = own[ngrams] + backed_off[ngrams] * probability
+        bits.append(np.bincount(texts, -np.log2(probability), len(n_events)))
+    return [n_events, *bits]

@@ -1,13 +1,17 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import fmean
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright.llm import lm_scoring
 from pricewright.llm.lm_scoring import cross_entropy_difference
 from pricewright.llm.queries import read_corpus_table, score_against_benchmark
+from pricewright.runtime.scratch import checkpoint_root
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of, values_of
 
@@ -80,6 +84,23 @@ def test_the_background_learns_the_order_of_words_that_the_target_lacks(spark, t
     assert losses[0] > losses[1] + 2
 
 
+def test_counts_are_shared_between_chunks(spark, table, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TOKENS_PER_CHUNK", 1)
+    rows = [*((n % 25, prose(n, 30, "abc")) for n in range(30)), (30, None), (31, "")]
+    target = [prose(seed, 50, "ab") for seed in range(3)]
+    docs = documents(spark, rows[:30]).repartition(7).union(documents(spark, rows[30:]))
+    assert by_key(cross_entropy_difference(docs, table("text string", *target))) == brute_force(rows, target, 2)
+
+
+def test_the_stored_tables_take_a_few_bytes_per_token(spark, table):
+    words = "transform(sequence(1, 1000), n -> string(pmod(xxhash64(id, n), 5000)))"
+    docs = spark.range(300, numPartitions=2).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    earlier = set(root.rglob("*.parquet"))
+    n_tokens = sum(values_of(cross_entropy_difference(docs, table("text string", "1 2")), "n_tokens"))
+    assert 0 < sum(file.stat().st_size for file in set(root.rglob("*.parquet")) - earlier) < 4 * n_tokens
+
+
 def test_empty_tables(spark, table):
     rows = [(1, "some words")]
     assert by_key(cross_entropy_difference(documents(spark, rows), table("text string"))) == brute_force(rows, [], 2)
