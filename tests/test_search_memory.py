@@ -3,6 +3,9 @@
 import tracemalloc
 from contextlib import closing
 
+import pytest
+
+from pricewright.learners import recipe_search
 from pricewright.learners.recipe_search import search_recipes
 from pricewright.operators.recipe_features import RecipeFeatures
 from pricewright.operators.recipes import Operand, Recipe, form_recipes
@@ -31,6 +34,22 @@ def test_the_sums_of_the_candidates_are_not_collected(spark):
     assert peak < one_sum_per_candidate_and_fold
 
 
+def test_a_long_table_is_searched_from_stored_products_with_the_same_result(spark, monkeypatch):
+    numbers = (f"1 + 3 * rand({number}00) AS {name}" for number, name in enumerate("abc"))
+    rows = spark.range(3000, numPartitions=2).selectExpr("id", "string(id % 20) AS zone", *numbers)
+    rows = rows.selectExpr("*", "ln(a + b * c) + int(zone = '7') / c + randn(1) / 100 AS label")
+    indicators = [Recipe.of(Operand("zone", level=str(level))) for level in range(20)]
+    singles = RecipeFeatures([*form_recipes("abc", ["plain", "log"]), *indicators]).fit(rows)
+    folds = Folds.of(rows, "id", 3)
+    with monkeypatch.context() as patch:
+        patch.delattr(recipe_search._FoldFits, "row_weights")
+        from_products = search_recipes(rows, singles, "label", folds, n_recipes=4)
+    monkeypatch.setattr(recipe_search, "_STORED_PER_CELL", 0)
+    from_rows = search_recipes(rows, singles, "label", folds, n_recipes=4)
+    assert from_products == [(recipe, pytest.approx(error, rel=1e-9)) for recipe, error in from_rows]
+    assert len(from_rows) == 4
+
+
 def test_only_the_latest_revision_takes_room(spark):
     with closing(Revisions("numbers")) as revisions:
         first = revisions.store(spark.range(3))
