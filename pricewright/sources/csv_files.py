@@ -32,6 +32,9 @@ CSV_DIALECT = {
 # Spark counts a line's fields only if it parses all of them, so columns are not pruned in the parser.
 STRICT_READING = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
 
+# A file whose quoted text may span lines is read by one task, so no written part holds more fields than this.
+FIELDS_PER_PART = 2**23
+
 
 def read_csv(
     spark: SparkSession,
@@ -93,10 +96,15 @@ def _strict_cast(name: str, type_name: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, key: str | None = None) -> None:
-    """Write a folder of CSV parts, each with a header and ``key`` as an integer. A taken path is an error."""
+    """Write a folder of CSV parts, each with a header and ``key`` as an integer. A taken path is an error.
+
+    A large partition is written as several parts. ``spark.sql.files.maxRecordsPerFile``, if set, gives their size.
+    """
     if key is not None:
         df = with_expressions(df, {key: f"bigint({quote(key)})"})
-    df.write.options(**CSV_DIALECT).csv(str(path))
+    configured = int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    rows_per_part = configured or max(FIELDS_PER_PART // max(len(df.columns), 1), 1)
+    df.write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_part).csv(str(path))
 
 
 def export_versioned(df: DataFrame, path: str, key: str | None = None) -> str:
