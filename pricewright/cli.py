@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             command.add_argument(path)
         if {"sales", "houses", "csv"} & set(paths):
-            splitting = "no quoted text in CSV inputs spans lines, so large files can be split among tasks"
+            splitting = "no quoted text in CSV inputs spans lines, so large files are split without being copied"
             command.add_argument("--single-line", dest="multiline", action="store_false", help=splitting)
         return command
 

@@ -89,3 +89,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def read_first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    system, hadoop_path = _resolve(spark, path)
+    stream = system.open(hadoop_path)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.functions.csv_syntax import (
@@ -19,6 +20,8 @@ from pricewright.functions.csv_syntax import (
 from pricewright.functions.sql import aliased, or_fail, quote
 from pricewright.operators.columns import with_expressions
 from pricewright.runtime import files
+from pricewright.runtime.execution import input_bytes
+from pricewright.sources.csv_pieces import PIECE, cut_large_files
 
 # Quotes are escaped by doubling, and white space belongs to the value.
 CSV_DIALECT = {
@@ -34,6 +37,8 @@ STRICT_READING = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "co
 
 # A file whose quoted text may span lines is read by one task, so no written part holds more fields than this.
 FIELDS_PER_PART = 2**23
+# For the same reason a larger file than this, in bytes, is cut into pieces before it is read.
+LARGEST_WHOLE_FILE = 2**27
 
 
 def read_csv(
@@ -50,8 +55,8 @@ def read_csv(
     Without a schema, types are inferred from all values. With one, its columns are found by
     header name, whatever their order, case or underscores; ``aliases`` maps other header names to
     declared ones. It is an error if a row has too many or too few fields, a value does not fit its
-    type, or a column that is not ``optional`` is absent. Quoted text may span lines, so each file is
-    read by one task. For very large files without such text, turn ``multiline`` off to split them.
+    type, or a column that is not ``optional`` is absent. Quoted text may span lines, so a large file is
+    first copied into the shared folder in pieces. Without such text, turn ``multiline`` off to spare the copy.
     """
     text = read_csv_text(spark, path, multiline)
     return parse_text_columns(text, schema or infer_schema(text), aliases, optional)
@@ -59,7 +64,15 @@ def read_csv(
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every field as text, under the name that the header gives it."""
-    return spark.read.options(**STRICT_READING, multiLine=multiline).csv(str(path))
+    options = {**STRICT_READING, "multiLine": multiline}
+    text = spark.read.options(**options).csv(str(path))
+    if not multiline or input_bytes(text) <= LARGEST_WHOLE_FILE:
+        return text
+    folder, cut = cut_large_files(spark, str(path), LARGEST_WHOLE_FILE)
+    if not cut:
+        return text
+    pieces = spark.read.schema(text.schema).options(**options).csv(folder).drop(PIECE)
+    return text.where(~F.col("_metadata.file_path").isin(cut)).union(pieces)
 
 
 def infer_schema(text: DataFrame, infinities: bool = True) -> StructType:
